@@ -1,0 +1,214 @@
+"""The command line: one subcommand per job, and ``query`` for everything that reads raw tables."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from cinelake.jobs.archive import archive_delivery, archive_ratings, read_lines
+from cinelake.jobs.explore import overview, read_people
+from cinelake.jobs.ingest import IngestOptions, ingest
+from cinelake.jobs.marts import FACTS, GENRES, MartTargets, build_marts
+from cinelake.jobs.refresh import Refresh
+from cinelake.plans.cleaning import TITLE_LINK_PREFIX
+from cinelake.plans.marts import count_genres, counted_singly
+from cinelake.quality.lines import check_files, quarantine
+from cinelake.queries import available_queries
+from cinelake.reports import dashboard
+from cinelake.session import build_session
+from cinelake.sources.datasets import DATASET_NAMES
+from cinelake.sources.dumps import read_dump
+from cinelake.sources.sinks import Warehouse
+from cinelake.streaming import marts as mart_streams
+from cinelake.streaming import ratings as rating_streams
+from cinelake.streaming.runner import StreamJob, read_arrivals
+
+SHOWN_ROWS = 200
+STREAMS = ("facts", "genre-counts", "distinct-ratings", "current-facts", "load-windows", "vote-surges")
+
+
+def _ingest_options(args: argparse.Namespace) -> IngestOptions:
+    return IngestOptions(args.quoted, args.files, args.link_prefix)
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(args.warehouse_format, dict(args.warehouse_option), args.warehouse_location, args.table_option)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean one dump into a Parquet folder."""
+    ingest(spark, args.source, args.dataset, args.destination, _ingest_options(args))
+
+
+def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the fact table and the genre table from cleaned titles and ratings."""
+    targets = MartTargets(args.facts_folder, args.genres_folder, args.facts_table, args.genres_table)
+    build_marts(spark, args.titles, args.ratings, targets, _warehouse(args), args.files)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest a whole delivery and publish the marts. Fails at the end if any step did."""
+    report = Refresh(
+        spark,
+        args.delivery,
+        args.lake,
+        datasets=args.datasets,
+        options=_ingest_options(args),
+        warehouse=_warehouse(args),
+        database=args.database,
+        journal=args.journal,
+    ).run()
+    report.summary().show(truncate=False)
+    report.raise_for_failures()
+
+
+def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the schema, first rows and row count of a dump."""
+    read = read_people if args.people else read_dump
+    print(overview(read(spark, args.source, quoted=args.quoted)))
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the dashboard's figures from a published facts folder."""
+    facts = counted_singly(spark.read.parquet(args.facts))
+    figures = dashboard.film_totals, dashboard.longest_movie, dashboard.share_per_type, dashboard.films_per_year
+    for figure in (*figures, count_genres):
+        figure(facts).orderBy(1).show(SHOWN_ROWS, truncate=False)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the unsound files of a delivery, and optionally set its damaged lines aside."""
+    lines = read_lines(spark, args.delivery)
+    check_files(lines).where("status <> 'ok'").show(SHOWN_ROWS, truncate=False)
+    if args.quarantine:
+        quarantine(lines, args.quarantine).groupBy("source_name", "reason").count().show(SHOWN_ROWS, truncate=False)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a delivery as the raw tables that queries read."""
+    archive_delivery(spark, args.delivery, args.data_dir, args.previous_delivery)
+    archive_ratings(spark, args.delivery, args.data_dir, args.dump_date)
+    if args.lines:
+        read_lines(spark, args.delivery).write.parquet(f"{args.data_dir}/dump_lines.parquet", "overwrite")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report, audit, history job or model on a folder of raw tables."""
+    extra = {"destination": args.destination} if "destination" in args else {}
+    result = args.query(spark, args.data_dir, **extra)
+    if args.output:
+        result.write.parquet(args.output, "overwrite")
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream over LANDING/TABLE folders. A dataset's name as the stream ingests that dataset."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job = StreamJob(args.folder, trigger, args.state_partitions)
+
+    def arrivals(table: str):
+        return read_arrivals(spark, table, f"{args.landing}/{table}", args.format, args.files_per_batch)
+
+    def titles():
+        if not args.titles:
+            raise SystemExit(f"The stream {args.name} needs --titles")
+        return spark.read.parquet(args.titles)
+
+    match args.name:
+        case "facts":
+            stream = mart_streams.start_facts(job, arrivals("title_basics"), arrivals("title_ratings"))
+        case "genre-counts":
+            stream = mart_streams.start_genre_counts(job, titles(), arrivals("title_ratings"))
+        case "distinct-ratings":
+            stream = rating_streams.start_distinct_ratings(job, arrivals("rating_history"))
+        case "current-facts":
+            stream = rating_streams.start_current_facts(job, titles(), arrivals("rating_history"))
+        case "load-windows":
+            stream = rating_streams.start_load_windows(job, arrivals("rating_history"))
+        case "vote-surges":
+            stream = rating_streams.start_vote_surges(job, arrivals("rating_history"))
+        case dataset:
+            stream = mart_streams.start_ingest(job, dataset, arrivals(dataset))
+    stream.awaitTermination()
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for name, query in available_queries().items():
+        named = names.add_parser(name, help=query.__doc__.splitlines()[0])
+        named.set_defaults(query=query)
+        named.add_argument("data_dir")
+        named.add_argument("--output", help="Parquet folder to replace with the result, instead of printing it")
+        if "destination" in inspect.signature(query).parameters:
+            named.add_argument("--destination", help="where the job keeps its tables (default: scratch)")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. The chosen one's function is in ``run``."""
+    quoting, sizing, linking, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    quoting.add_argument("--quoted", action="store_true", help="double quotes enclose fields")
+    sizing.add_argument("--files", type=int, help="files per folder (default: 20, more for large inputs)")
+    linking.add_argument("--link-prefix", default=TITLE_LINK_PREFIX, help="what precedes the id in a title's link")
+    warehouse.add_argument("--warehouse-format", default="parquet", help="data source that writes the tables")
+    warehouse.add_argument("--warehouse-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    warehouse.add_argument("--warehouse-location", help="folder for the files of catalog tables")
+    warehouse.add_argument("--table-option", help="option through which a connector takes the table's name")
+
+    parser = argparse.ArgumentParser(prog="cinelake")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, positional: Sequence[str], *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added.set_defaults(run=run)
+        for argument in positional:
+            added.add_argument(argument)
+        return added
+
+    command("ingest", _ingest, ["source", "dataset", "destination"], quoting, sizing, linking)
+
+    marts = command("marts", _marts, ["titles", "ratings", "facts_folder", "genres_folder"], sizing, warehouse)
+    marts.add_argument("--facts-table", default=FACTS)
+    marts.add_argument("--genres-table", default=GENRES)
+
+    refresh = command("refresh", _refresh, ["delivery", "lake"], quoting, sizing, linking, warehouse)
+    refresh.add_argument("--datasets", nargs="+", choices=DATASET_NAMES, default=DATASET_NAMES)
+    refresh.add_argument("--database", help="database of the warehouse tables")
+    refresh.add_argument("--journal", help="this delivery's record of finished steps, for resuming")
+
+    explore = command("explore", _explore, ["source"], quoting)
+    explore.add_argument("--people", action="store_true", help="read the people dump typed, not as plain text")
+
+    command("dashboard", _dashboard, ["facts"])
+
+    check = command("check", _check, ["delivery"])
+    check.add_argument("--quarantine", metavar="FOLDER", help="where to sort the lines into good and bad")
+
+    archive = command("archive", _archive, ["delivery", "data_dir"])
+    archive.add_argument("dump_date", type=date.fromisoformat)
+    archive.add_argument("--previous-delivery", help="the delivery of the day before")
+    archive.add_argument("--lines", action="store_true", help="keep the unparsed lines too")
+
+    _add_queries(command("query", _query, []))
+
+    stream = command("stream", _stream, [])
+    stream.add_argument("name", choices=STREAMS + DATASET_NAMES)
+    stream.add_argument("landing")
+    stream.add_argument("folder", help="the stream's output and progress")
+    stream.add_argument("--titles", help="folder of cleaned titles, for genre-counts and current-facts")
+    stream.add_argument("--format", default="dump", help="dump, or a Spark file format")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cinelake").setLevel(logging.INFO)
+    args.run(build_session(), args)

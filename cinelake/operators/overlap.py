@@ -121,7 +121,8 @@ class Overlap:
             anchors = own.seats.where(F.col("group") == F.col("anchor")).drop("anchor")
             in_anchor = spread_join(anchors, top_per_group(seated, ["group"], order, count), ["group"])
             nominees = stack([nominees, in_anchor.withColumn("shared", F.lit(1))])
-        return spread_join(own.members, top_per_group(nominees, ["circle", "shared"], order, count), ["circle"])
+        shortlists = top_per_group(nominees, ["circle", "shared"], order, count)
+        return spread_join(own.members, shortlists, ["circle"]).where(F.col("member") != F.col("partner"))
 
     def _outside_crowds(self, memberships: DataFrame, circles: Circles) -> DataFrame:
         """The memberships of ordinary groups, with the circle and anchor of those who have one."""

@@ -50,7 +50,7 @@ class SpreadRows:
         self._rows, self._on, self._lanes = rows, list(on), None
         hot = hot_keys(rows, on)
         if hot:
-            self._lanes = F.when(F.xxhash64(*on).isin(hot), _lane_count(rows)).otherwise(1)
+            self._lanes = F.when(F.xxhash64(*on).isin(hot), MAX_LANES).otherwise(1)
             self._rows = rows.withColumn("_lane", _one_lane(rows, self._lanes))
             self._on.append("_lane")
 

@@ -11,7 +11,11 @@ from pathlib import Path
 _SHARED_VIEWS = Path(__file__).parent / "plans" / "shared_views.sql"
 
 
+def with_shared_views(statement: str) -> str:
+    """Make a statement self-contained by defining the cleaned tables and marts that it may read."""
+    return f"{_SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_for(query: Callable) -> str:
     """One self-contained statement that gives the same rows as ``query``."""
-    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8")
-    return f"{_SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement})"
+    return with_shared_views(Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8"))

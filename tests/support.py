@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinelake.sources.datasets import RAW_SCHEMAS
-from cinelake.sqltext import sql_for
+from cinelake.sqltext import sql_for, with_shared_views
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -63,6 +63,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
         return [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in columns], connection.sql(statement).fetchall()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may also read the cleaned tables and marts."""
+    return run_sql(data_dir, with_shared_views(statement))[1]
+
+
 def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, which small differences between floats do not disturb."""
 
