@@ -29,7 +29,7 @@ def null_if_missing(text: Column) -> Column:
 def parse_cell(text: Column, data_type: DataType) -> Column:
     """Read a field as its declared type. Missing, malformed and overflowing values become null."""
     if data_type in NUMBER_PATTERNS:
-        return F.when(text.rlike(NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+        return F.when((text != NULL_TOKEN) & text.rlike(NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
     return null_if_missing(text)
 
 

@@ -1,7 +1,5 @@
 """Tables and reports built from the retained daily ratings dumps."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from cinelake.operators.frames import stack
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import daily_readings, is_usable_rating, reading, title_names
 from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.sinks import overwrite_folder
 from cinelake.sources.versioned import VersionedTable
 
 
@@ -41,12 +40,17 @@ def apply_loads(table: VersionedTable, history: DataFrame) -> None:
     """Apply the history in loads, one per calendar day of loading and oldest first, skipping finished ones.
 
     A load's label includes its size, so a day that has gained rows since it was applied is applied again.
+    The pending loads are sorted into folders first, so the history is not read anew for each.
     """
-    loaded_at = F.col("loaded_at")
-    days = history.groupBy(loaded_at.cast("date")).count().collect()
-    for day, row_count in sorted(days):
-        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in (day, day + timedelta(days=1)))
-        apply_load(table, history.where((loaded_at >= start) & (loaded_at < end)), f"{day}-{row_count}")
+    spark = history.sparkSession
+    rows = history.where(is_usable_rating()).withColumn("load_day", F.col("loaded_at").cast("date").cast("string"))
+    # One row per calendar day.
+    labels = {day: f"{day}-{size}" for day, size in rows.groupBy("load_day").count().collect()}
+    pending = sorted(day for day, label in labels.items() if not table.has(label))
+    folder = scratch_folder(spark, "loads")
+    rows.where(F.col("load_day").isin(pending)).write.parquet(folder, mode="append", partitionBy="load_day")
+    for day in pending:
+        apply_load(table, spark.read.schema(history.schema).parquet(f"{folder}/load_day={day}"), labels[day])
 
 
 def rating_periods(history: DataFrame) -> DataFrame:
@@ -112,9 +116,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, destination: str |
 def rating_versions(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the stored history of each title's rating, with validity periods, and return it."""
     destination = destination or f"{scratch_folder(spark, 'history')}/rating_versions"
-    periods = rating_periods(Catalogue(spark, data_dir).rating_history())
-    periods.write.mode("overwrite").parquet(destination)
-    return spark.read.schema(periods.schema).parquet(destination)
+    return overwrite_folder(rating_periods(Catalogue(spark, data_dir).rating_history()), destination)
 
 
 def trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:

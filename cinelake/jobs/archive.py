@@ -9,25 +9,31 @@ from pyspark.sql import functions as F
 from cinelake.operators.skew import spread_join
 from cinelake.session import side_by_side
 from cinelake.sources.datasets import DATASETS, RAW_SCHEMAS, find_dataset
-from cinelake.sources.dumps import read_dump
+from cinelake.sources.dumps import read_whole_dump
 from cinelake.sources.scratch import materialize
+from cinelake.sources.sinks import replace_folder
 
 
-def archive_delivery(spark: SparkSession, delivery: str, data_dir: str, previous_delivery: str | None = None) -> None:
+def archive_delivery(
+    spark: SparkSession, delivery: str, data_dir: str, previous_delivery: str | None = None, *, quoted: bool = True
+) -> None:
     """Replace the seven raw tables, and ``title_basics_prior`` if the day before's delivery is given."""
     sources = {dataset.name: f"{delivery}/{dataset.file_name}" for dataset in DATASETS}
     if previous_delivery:
         sources["title_basics_prior"] = f"{previous_delivery}/{find_dataset('title_basics').file_name}"
-    tables = {name: read_dump(spark, source, RAW_SCHEMAS[name]) for name, source in sources.items()}
-    writes = [partial(rows.write.parquet, f"{data_dir}/{name}.parquet", "overwrite") for name, rows in tables.items()]
-    side_by_side(spark, writes)
 
+    def archive(table: str) -> None:
+        rows = read_whole_dump(spark, sources[table], RAW_SCHEMAS[table], quoted=quoted)
+        replace_folder(rows, f"{data_dir}/{table}.parquet")
 
-def archive_ratings(spark: SparkSession, delivery: str, data_dir: str, dump_date: date) -> None:
+    side_by_side(spark, [partial(archive, table) for table in sources])
+
+
+def archive_ratings(spark: SparkSession, delivery: str, data_dir: str, dump_date: date, *, quoted: bool = True) -> None:
     """Append the ratings dump to ``rating_history``. A second load of a day is kept too, and readers prefer it."""
     dataset = find_dataset("title_ratings")
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    ratings = read_dump(spark, f"{delivery}/{dataset.file_name}", dataset.schema)
+    ratings = read_whole_dump(spark, f"{delivery}/{dataset.file_name}", dataset.schema, quoted=quoted)
     loaded = ratings.withColumns({"dumpDate": F.lit(dump_date), "loadedAt": now_in_utc})
     loaded.write.parquet(f"{data_dir}/rating_history.parquet", "append")
 

@@ -35,7 +35,7 @@ def overview(rows: DataFrame, preview_rows: int = PREVIEW_ROWS) -> Overview:
     return Overview(rows.schema, rows.take(preview_rows), rows.count())
 
 
-def read_people(spark: SparkSession, source: str, *, quoted: bool = False) -> DataFrame:
+def read_people(spark: SparkSession, source: str, *, quoted: bool = True) -> DataFrame:
     """The people dump, typed and renamed, with a sentence that states the year of birth.
 
     Null tokens in text columns stay visible, as the point is to see what was delivered.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans.cleaning import TITLE_LINK_PREFIX, clean
 from cinelake.sources.datasets import find_dataset
-from cinelake.sources.dumps import read_dump
+from cinelake.sources.dumps import read_whole_dump
 from cinelake.sources.sinks import replace_folder
 
 
@@ -15,12 +15,13 @@ class IngestOptions:
     """How dumps are read and stored.
 
     Attributes:
-        quoted: Whether double quotes enclose fields. By default they are ordinary text.
+        quoted: Whether double quotes enclose fields. Turn it off for a publisher that writes cells as they
+            are, or a title that opens with a quote swallows the rest of its line.
         files: Number of files per cleaned folder. By default 20, and more for large dumps.
         link_prefix: What precedes a title's id in its link.
     """
 
-    quoted: bool = False
+    quoted: bool = True
     files: int | None = None
     link_prefix: str = TITLE_LINK_PREFIX
 
@@ -38,5 +39,5 @@ def ingest(
     stop the job; a dump that cannot be read at all does, and leaves ``destination`` as it was.
     """
     dataset = find_dataset(dataset_name)
-    raw = read_dump(spark, source, dataset.schema, quoted=options.quoted)
+    raw = read_whole_dump(spark, source, dataset.schema, quoted=options.quoted)
     return replace_folder(clean(dataset.name, raw, options.link_prefix), destination, options.files)

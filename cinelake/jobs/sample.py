@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import is_missing
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
+from cinelake.plans.entities import about_titles
 from cinelake.session import side_by_side
 from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.sinks import overwrite_folder
 
 _TICKETS = 1_000_000
 
@@ -33,18 +34,14 @@ def write_sample(
     ``tables`` must include ``title_basics``; rows of titles that it lacks are left out. Each table is
     thinned as it is scanned, so only sampled rows are shuffled.
     """
-    spark = tables["title_basics"].sparkSession
     chosen = is_chosen(F.col("tconst"), fraction, seed)
-    titles = tables["title_basics"].where(chosen).select("tconst").distinct()
+    titles = tables["title_basics"].where(chosen)
 
     def write(name: str) -> DataFrame:
-        rows = tables[name].where(chosen)
-        if name != "title_basics":
-            rows = spread_join(rows, titles, ["tconst"], "left_semi")
-        rows.write.mode("overwrite").parquet(f"{destination}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{destination}/{name}")
+        rows = titles if name == "title_basics" else about_titles(tables[name].where(chosen), titles)
+        return overwrite_folder(rows, f"{destination}/{name}")
 
-    return dict(zip(tables, side_by_side(spark, [partial(write, name) for name in tables])))
+    return dict(zip(tables, side_by_side(titles.sparkSession, [partial(write, name) for name in tables])))
 
 
 def sample_catalogue(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

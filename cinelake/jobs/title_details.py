@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import clean
-from cinelake.plans.entities import attributed, best_ratings, listed_people, person_names, title_names
+from cinelake.plans.entities import about_titles, attributed, best_ratings, listed_people, person_names, title_names
 from cinelake.plans.marts import identified
 from cinelake.sources.scratch import reusable, scratch_folder
 from cinelake.sources.sinks import Warehouse
@@ -23,11 +23,11 @@ def _count_per_title(rows: DataFrame, column: str, name: str) -> DataFrame:
     return identified(rows).groupBy("tconst").agg(F.count_distinct(column).alias(name))
 
 
-def _cast_summaries(credits: DataFrame, people: DataFrame) -> DataFrame:
+def _cast_summaries(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """Each title's cast size, and the id and name of its top-billed performer."""
     billing = F.coalesce(F.min("ordering"), F.lit(_UNBILLED))
     summaries = (
-        attributed(credits)
+        about_titles(attributed(credits).select("tconst", "nconst", "ordering"), titles)
         .groupBy("tconst", "nconst")
         .agg(billing.alias("billing"))
         .groupBy("tconst")
@@ -50,7 +50,7 @@ def title_details(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     for part in (
         best_ratings(cleaned["title_ratings"]),
         _count_per_title(listed_people(cleaned["title_crew"], "directors"), "nconst", "director_count"),
-        _cast_summaries(cleaned["title_principals"], cleaned["name_basics"]),
+        _cast_summaries(cleaned["title_basics"], cleaned["title_principals"], cleaned["name_basics"]),
         _count_per_title(cleaned["title_akas"], "region", "region_count"),
         _count_per_title(episodes, "episode", "episode_count"),
     ):

@@ -15,7 +15,7 @@ from cinelake.network.collaborations import by_title
 from cinelake.operators.communities import Communities
 from cinelake.operators.ordering import top_per_group, with_running_total
 from cinelake.operators.overlap import Overlap
-from cinelake.operators.skew import spread_join, tiled_join
+from cinelake.operators.skew import spread_join, tiled_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts, directors
 from cinelake.sources.scratch import materialize, reusable
@@ -54,14 +54,13 @@ def _ranked_pools(overlap: Overlap, troupes: DataFrame) -> DataFrame:
     if overlap.crowds:
         performers = performers.join(overlap.crowds.other.members, "member", "left")
         pools.append(F.when(F.isnull("circle"), _OUTSIDE_CROWDS))
-    pooled = materialize(
+    pooled = reusable(
         performers.select(
             F.explode(F.array_compact(F.array(*pools))).alias("pool"), F.col("member").alias("partner"), "titles"
         )
     )
-    volumes = pooled.groupBy("pool").agg(F.sum("titles").alias("volume"))
     score = F.col("titles") / (F.col("volume") + PRIOR_TITLES)
-    scored = spread_join(pooled, volumes, ["pool"]).select("pool", "partner", score.alias("score"))
+    scored = with_totals(pooled, ["pool"], volume=F.sum("titles")).select("pool", "partner", score.alias("score"))
     rank = F.col("ahead") + 1
     ranked = with_running_total(scored, ["pool"], [F.desc("score"), "partner"], F.lit(1), "ahead")
     return reusable(ranked.withColumns({"rank": rank, "tier": _tier(rank)}).drop("ahead"))

@@ -5,43 +5,55 @@ from pyspark.sql import functions as F
 
 from cinelake.models.features import data_split, title_features
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import spread_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import genre_sets
-from cinelake.sources.scratch import materialize, reusable
+from cinelake.sources.scratch import ScratchTable, reusable
 
 FAMILIES = ["word", "director", "writer"]
 # Every feature counts as if it also had this many titles with the catalogue's overall mix of genres.
 PRIOR_TITLES = 8
+# A feature speaks for a genre if they meet this many standard deviations more often than by chance.
+MIN_SURPRISE = 2
+
+
+def _learn_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each telling feature with the ``evidence`` it gives: a list with one entry per genre at most."""
+    # The null genre stands for all of a feature's titles.
+    genre_or_all = F.explode(F.array_append("genres", F.lit(None).cast("string")))
+    counts = training.select("family", "value", genre_or_all.alias("genre")).groupBy("family", "value", "genre").count()
+    counts = reusable(with_totals(reusable(counts), ["family", "value"], titles=F.max("count")))
+    seen, titles, prior = F.col("count"), F.col("titles"), F.col("prior")
+    weight = F.log((seen + PRIOR_TITLES * prior) / ((titles + PRIOR_TITLES) * prior))
+    return (
+        spread_join(counts.dropna(subset="genre"), priors, ["genre"])
+        .where(seen - titles * prior > MIN_SURPRISE * F.sqrt(titles * prior * (1 - prior)))
+        .groupBy("family", "value")
+        .agg(F.collect_list(F.struct("genre", "prior", weight.alias("weight"))).alias("evidence"))
+    )
 
 
 def suggest_genres(titles: DataFrame, crew: DataFrame) -> DataFrame:
     """Each title with its ``data_split`` and its likeliest genre by naive Bayes.
 
     A genre starts from its share of the training titles, and each of a title's words and crew members
-    adds evidence for the genres it was seen with. Evidence is never negative, so the winner is either a
+    adds evidence for the genres it clearly favours. Evidence is never negative, so the winner is either a
     genre with evidence or the commonest one, and no other needs to be scored.
     """
-    examples = materialize(genre_sets(titles).withColumn("data_split", data_split(F.size("genres") > 0, "unlabelled")))
-    features = title_features(examples, titles, crew, FAMILIES)
-    is_training, genre = F.col("data_split") == "train", F.explode("genres").alias("genre")
-
-    training_titles = examples.where(is_training).agg(F.count("*")).scalar()
+    is_training = F.col("data_split") == "train"
+    stored = ScratchTable(
+        genre_sets(titles).withColumn("data_split", data_split(F.size("genres") > 0, "unlabelled")),
+        training_titles=F.count_if(is_training),
+    )
+    examples = stored.rows
     priors = (
         examples.where(is_training)
-        .select(genre)
+        .select(F.explode("genres").alias("genre"))
         .groupBy("genre")
-        .count()
-        .select("genre", (F.col("count") / training_titles).alias("prior"))
-    )
-    seen = features.where(is_training).select("family", "value", genre).groupBy("family", "value", "genre").count()
-    weight = F.log1p(F.col("count") / (PRIOR_TITLES * F.col("prior"))).alias("weight")
-    # A feature's list has one entry per genre at most.
-    evidence = (
-        spread_join(reusable(seen), priors, ["genre"])
-        .groupBy("family", "value")
-        .agg(F.collect_list(F.struct("genre", "prior", weight)).alias("evidence"))
+        .agg((F.count("*") / stored.totals["training_titles"]).alias("prior"))
     )
+    features = title_features(examples, titles, crew, FAMILIES)
+    evidence = _learn_evidence(features.where(is_training), priors)
 
     commonest = priors.agg(F.max(F.struct("prior", "genre"))).scalar()
     fallbacks = examples.withColumn("fallback", commonest).select(

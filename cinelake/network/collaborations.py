@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.overlap import Overlap, with_group_count
-from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import attributed, casts, directors, movies, title_ids
+from cinelake.plans.entities import about_titles, casts, directors, movies
 
 
 def by_title(people: DataFrame) -> DataFrame:
@@ -20,7 +19,8 @@ def _jaccard() -> Column:
 
 def find_costar_pairs(credits: DataFrame, min_titles: int = 2) -> DataFrame:
     """Pairs of performers with several common titles, and those as a share of the titles of either."""
-    pairs = Overlap(with_group_count(by_title(casts(credits)))).repeated_pairs(min_titles)
+    parts = with_group_count(by_title(casts(credits)))
+    pairs = Overlap(parts.where(F.col("groups") >= min_titles)).repeated_pairs(min_titles)
     return pairs.select("member", "partner", "shared", _jaccard()).toDF(
         "nconst_a", "nconst_b", "shared_titles", "overlap"
     )
@@ -38,11 +38,10 @@ def find_regulars(crew: DataFrame, credits: DataFrame, count: int = 3) -> DataFr
 
 def find_similar_movies(titles: DataFrame, credits: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For each movie, those whose casts are most alike: common performers over the performers of either."""
-    parts = attributed(credits).select("tconst", "nconst")
-    movie_casts = casts(spread_join(parts, title_ids(movies(titles)), ["tconst"]))
+    movie_casts = casts(about_titles(credits.select("tconst", "nconst"), movies(titles)))
     by_performer = movie_casts.select(F.col("nconst").alias("group"), F.col("tconst").alias("member"))
     return (
-        Overlap(with_group_count(by_performer))
+        Overlap(with_group_count(by_performer).where(F.col("groups") >= min_shared))
         .best_partners(count, _jaccard(), min_shared, prefer_low=["partner_groups"])
         .select("member", "rank", "partner", "shared", "score")
         .toDF("tconst", "similarity_rank", "similar_tconst", "shared_performers", "similarity")

@@ -9,8 +9,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import stack
-from cinelake.operators.skew import SpreadRows, spread_join
+from cinelake.operators.frames import both_ways, stack
+from cinelake.operators.overlap import with_group_count
+from cinelake.operators.skew import spread_join, with_totals
 from cinelake.sources.scratch import ScratchTable, materialize, reusable
 
 # A member or group this many times the size of the average one says little about who belongs together.
@@ -19,13 +20,9 @@ _HUB_FACTOR = 100
 _MIN_SHARE_OF_BEST_GAIN = 0.5
 
 
-def _sizes(memberships: DataFrame, column: str, name: str) -> tuple[DataFrame, float]:
-    """The memberships per value of ``column``, and the number beyond which a value is a hub."""
-    sizes = ScratchTable(
-        memberships.groupBy(column).agg(F.count("*").alias(name)), total=F.sum(name), mean=F.avg(name)
-    )
-    total, mean = sizes.totals["total"] or 0, sizes.totals["mean"] or 0
-    return sizes.rows, min(2 * math.sqrt(total), _HUB_FACTOR * mean)
+def _hub_size(memberships: int, holders: float | None) -> float:
+    """The size beyond which one of the ``holders`` of the memberships, a member or a group, is a hub."""
+    return min(2 * math.sqrt(memberships), _HUB_FACTOR * memberships / round(holders or 1))
 
 
 def _winning_labels(votes: DataFrame, voter: str) -> DataFrame:
@@ -48,17 +45,18 @@ class Communities:
     """
 
     def __init__(self, memberships: DataFrame):
-        memberships = materialize(memberships)
-        members, busiest = _sizes(memberships, "member", "groups")
-        groups, largest = _sizes(memberships, "group", "members")
-        informative = groups.where(F.col("members").between(2, largest))
-        links = materialize(
-            spread_join(reusable(spread_join(memberships, informative, ["group"])), members, ["member"])
+        links = ScratchTable(
+            with_totals(reusable(with_group_count(memberships)), ["group"], members=F.count("*")),
+            count=F.count("*"),
+            members=F.sum(1 / F.col("groups")),
+            groups=F.sum(1 / F.col("members")),
         )
+        busiest, largest = (_hub_size(links.totals["count"], links.totals[kind]) for kind in ("members", "groups"))
+        informative = links.rows.where(F.col("members").between(2, largest))
         # Hubs are left out of this side, and large groups out of both, so no key of these joins is hot.
-        self._from_members = links.where(F.col("groups") <= busiest).select("group", "member")
-        self._from_groups = links.select("group", "member", (F.col("members") - 1).alias("weight"))
-        self.labels = members.select("member", F.struct("groups", "member").alias("label"))
+        self._from_members = informative.where(F.col("groups") <= busiest).select("group", "member")
+        self._from_groups = informative.select("group", "member", (F.col("members") - 1).alias("weight"))
+        self.labels = links.rows.select("member", F.struct("groups", "member").alias("label")).distinct()
 
     def propagate(self) -> None:
         """Give each group the label of most of its members, then each member that of most of its company."""
@@ -67,20 +65,18 @@ class Communities:
 
     def merge(self) -> int:
         """Merge each community into the larger one that raises modularity most. Returns how many merged."""
-        ends = (
-            self._from_members.join(self.labels, "member")
-            .join(self._group_labels().withColumnRenamed("label", "other"), "group")
-            .selectExpr("stack(2, label, other, other, label) AS (label, other)")
-        )
+        of_groups = self._group_labels().withColumnRenamed("label", "other")
+        ends = both_ways(self._votes().join(of_groups, "group"), "label", "other")
         ties = ScratchTable(ends.groupBy("label", "other").agg(F.count("*").alias("ties")), total=F.sum("ties"))
         volumes = ties.rows.groupBy("label").agg(F.sum("ties").cast("double").alias("volume"))
         outward = reusable(spread_join(ties.rows.where(F.col("label") != F.col("other")), volumes, ["label"]))
         gain = F.col("ties") - F.col("volume") * F.col("other_volume") / (ties.totals["total"] or 1)
         is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
+        best_larger = F.max(F.when(is_larger, F.struct(gain.alias("gain"), "other")))
         mergers = ScratchTable(
             spread_join(outward, volumes.toDF("other", "other_volume"), ["other"])
             .groupBy("label")
-            .agg(F.max(F.when(is_larger, F.struct(gain.alias("gain"), "other"))).alias("best"), F.max(gain).alias("top"))
+            .agg(best_larger.alias("best"), F.max(gain).alias("top"))
             .where((F.col("best.gain") > 0) & (F.col("best.gain") >= _MIN_SHARE_OF_BEST_GAIN * F.col("top")))
             .select("label", F.col("best.other").alias("target")),
             count=F.count("*"),
@@ -88,16 +84,19 @@ class Communities:
         # A target may be merging as well, so mergers are followed twice.
         labels = self.labels
         for store in (reusable, materialize):
-            moved = SpreadRows(labels, ["label"]).join(mergers.rows, "left")
+            moved = spread_join(labels, mergers.rows, ["label"], "left")
             labels = store(moved.select("member", F.coalesce("target", "label").alias("label")))
         self.labels = labels
         return mergers.totals["count"]
 
+    def _votes(self) -> DataFrame:
+        return self._from_members.join(self.labels, "member").select("group", "label").repartition("group")
+
     def _group_labels(self) -> DataFrame:
-        return _winning_labels(self._from_members.join(self.labels, "member").withColumn("weight", F.lit(1)), "group")
+        return _winning_labels(self._votes().withColumn("weight", F.lit(1)), "group")
 
 
 def name_communities(labels: DataFrame, name: str) -> DataFrame:
     """Each ``member`` with the least member that shares its label, ``NAME_id``, and their number, ``NAME_size``."""
-    summaries = labels.groupBy("label").agg(F.min("member").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
-    return spread_join(labels, summaries, ["label"]).drop("label")
+    totals = {f"{name}_id": F.min("member"), f"{name}_size": F.count("*")}
+    return with_totals(labels, ["label"], **totals).drop("label")

@@ -6,28 +6,27 @@ however large a group is.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.communities import name_communities
+from cinelake.operators.frames import both_ways, stack
+from cinelake.operators.skew import spread_join, with_totals
 from cinelake.sources.scratch import ScratchTable, materialize, reusable
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forward = F.struct("node", "neighbour")
-    backward = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forward, backward)))
+# Under one order, the leader of a large component keeps winning and so absorbs all its neighbours at each step.
+# Drawing a new order now and then keeps an unlucky one from slowing the contraction of a chain.
+_STEPS_PER_ORDER = 4
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node``'s ``leader``: the first of itself and its neighbours in an order drawn from ``seed``."""
 
-    def ticket(name: str):
+    def ticket(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("id"))
 
     first = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return _both_ways(edges).groupBy("node").agg(first.id.alias("leader"))
+    return both_ways(edges, "node", "neighbour").groupBy("node").agg(first.id.alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -44,25 +43,21 @@ def components(memberships: DataFrame) -> DataFrame:
     logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     memberships = materialize(memberships)
-    heads = memberships.groupBy("group").agg(F.min("member").alias("neighbour"))
-    edges = spread_join(memberships, heads, ["group"]).select(F.col("member").alias("node"), "neighbour")
+    stars = with_totals(memberships, ["group"], neighbour=F.min("member"))
+    edges = stars.select(F.col("member").alias("node"), "neighbour")
     levels = [memberships.select(F.col("member").alias("node"), F.col("member").alias("leader")).distinct()]
-    for seed in count():
+    for step in count():
         stored = ScratchTable(edges.where(F.col("node") != F.col("neighbour")).distinct(), edges=F.count("*"))
         if not stored.totals["edges"]:
             break
-        elected = reusable(_elect_leaders(stored.rows, seed))
+        elected = reusable(_elect_leaders(stored.rows, step // _STEPS_PER_ORDER))
         levels.append(materialize(_follow(elected, "leader", elected)))
         edges = _follow(reusable(_follow(stored.rows, "node", levels[-1])), "neighbour", levels[-1])
 
     roots = levels.pop()
     for level in reversed(levels):
         roots = _follow(level, "leader", roots)
-    roots = materialize(roots)
-    summaries = roots.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return spread_join(roots, summaries, ["leader"]).select(
-        F.col("node").alias("member"), "component_id", "component_size"
-    )
+    return name_communities(reusable(roots.toDF("member", "label")), "component")
 
 
 def distances(memberships: DataFrame, source: str | None) -> DataFrame:
@@ -80,5 +75,5 @@ def distances(memberships: DataFrame, source: str | None) -> DataFrame:
             return stack([*found, stored.rows]).select("member", "distance").distinct()
         frontier, waiting = stored.rows.where(is_reached), stored.rows.where(~is_reached).drop("distance")
         found.append(frontier)
-        arrivals = spread_join(waiting, frontier.select("group").distinct(), ["group"]).select("member").distinct()
+        arrivals = spread_join(waiting, frontier.select("group"), ["group"], "left_semi").select("member").distinct()
         unexplored = spread_join(waiting, arrivals.withColumn("distance", F.lit(distance)), ["member"], "left")

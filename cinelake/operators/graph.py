@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import stack
+from cinelake.operators.frames import both_ways, stack
 from cinelake.operators.overlap import Overlap
 from cinelake.operators.skew import SpreadRows
 from cinelake.sources.scratch import ScratchTable, materialize
@@ -21,8 +21,9 @@ class MemberGraph:
 
     def __init__(self, memberships: DataFrame):
         overlap = Overlap(memberships)
-        edges = overlap.ordinary_pairs().where(F.col("shared_crowds") == 0).select("member", "partner")
-        self._edges = SpreadRows(materialize(edges), ["partner"])
+        one_way = overlap.ordinary_pairs(ascending=True).where(F.col("shared_crowds") == 0)
+        self._pairs = materialize(both_ways(one_way, "member", "partner"))
+        self._edges = SpreadRows(self._pairs, ["partner"])
         self._crowds = overlap.crowds
         if self._crowds:
             circles = self._crowds.own
@@ -30,7 +31,7 @@ class MemberGraph:
             self._seats = SpreadRows(circles.seats.select("circle", "group"), ["circle"])
             self._anchors = SpreadRows(circles.seats.where(F.col("group") == F.col("anchor")), ["group"])
             self._side_links = SpreadRows(self._crowds.links.where(~F.col("in_anchor")), ["partner_circle"])
-        self.members = overlap.members.select("member").distinct()
+        self._members = overlap.members.select("member").distinct()
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
@@ -57,7 +58,9 @@ class MemberGraph:
 
     def degrees(self) -> DataFrame:
         """Each ``member`` that has neighbours, with their number as ``degree``."""
-        ones = self.members.withColumn("value", F.lit(1))
+        if not self._crowds:
+            return self._pairs.groupBy("member").agg(F.count("*").alias("degree"))
+        ones = self._members.withColumn("value", F.lit(1))
         return self.send(ones).groupBy("member").agg(F.sum("value").alias("degree"))
 
 
@@ -72,14 +75,27 @@ def _gather(state: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_accurate(state: DataFrame, largest_residual: float) -> bool:
+    """Whether the residuals prove every rank to be within its tolerance.
+
+    A residual of ``1 - damping`` everywhere would put each rank off by itself, and one of that times the
+    degree would put it off by its degree. Most of the tolerance is spent on the first kind. The rest goes to
+    the second, which spares a hub from being solved to the same absolute precision as everyone else.
+    """
+    excess = (F.abs("residual") / largest_residual - 0.9) / F.col("degree")
+    allowance = 0.09 * F.col("rank") / F.col("degree")
+    return state.agg(F.coalesce(F.max(excess) <= F.min(allowance), F.lit(True))).first()[0]
+
+
 def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``member``, ``degree`` and ``rank``. Ranks average 1, and each is off by at most ``tolerance`` of itself.
 
     The graph is undirected, so the PageRank equation is symmetric once scaled by degree, and conjugate
-    gradients solve it in about a third of the passes of power iteration. Each pass over the edges also
-    yields the inner products for its step. The ranks are the equation's answer to ``1 - damping``
-    everywhere, so a residual below that times ``tolerance`` proves the promised accuracy.
+    gradients solve it in about a third of the passes of power iteration. Each pass over the edges applies the
+    equation to the search ``direction``, giving its ``image``, and yields the inner products for the step.
     """
+    if not 0 < tolerance <= 0.1:
+        raise ValueError("The tolerance must be above 0 and at most 0.1")
     degree, residual, direction, image = map(F.col, ("degree", "residual", "direction", "image"))
     largest_residual = (1 - damping) * tolerance
 
@@ -87,27 +103,27 @@ def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01
         shares = state.select("member", (direction / degree).alias("value"))
         return ScratchTable(
             _gather(state, graph.send(shares)).withColumn("image", direction - damping * F.col("value")),
-            rr=F.sum(residual * residual / degree),
-            ri=F.sum(residual * image / degree),
-            ii=F.sum(image * image / degree),
-            di=F.sum(direction * image / degree),
-            good_enough=F.sum(largest_residual**2 / degree),
+            error=F.sum(residual * residual / degree),
+            slope=F.sum(residual * image / degree),
+            bend=F.sum(image * image / degree),
+            curvature=F.sum(direction * image / degree),
+            worth_checking=F.sum(largest_residual**2 / degree),
         )
 
     ones = {"rank": F.lit(1.0), "direction": F.lit(1.0), "residual": F.lit(1 - damping)}
     stored = apply_equation(materialize(graph.degrees()).withColumns(ones))
     state = stored.rows.withColumn("residual", residual - image).withColumn("direction", residual)
     might_be_done = True
-    while not (might_be_done and state.where(F.abs(residual) > largest_residual).isEmpty()):
+    while not (might_be_done and _is_accurate(state, largest_residual)):
         previous, stored = stored, apply_equation(state.drop("image", "value"))
         previous.discard()
         sums = stored.totals
-        step = sums["rr"] / sums["di"]
-        remaining = max(sums["rr"] - 2 * step * sums["ri"] + step**2 * sums["ii"], 0.0)
+        step = sums["error"] / sums["curvature"]
+        error_left = max(sums["error"] - 2 * step * sums["slope"] + step**2 * sums["bend"], 0.0)
         state = stored.rows.withColumns(
             {"rank": F.col("rank") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual + remaining / sums["rr"] * direction)
-        might_be_done = remaining <= sums["good_enough"]
+        ).withColumn("direction", residual + error_left / sums["error"] * direction)
+        might_be_done = error_left <= sums["worth_checking"]
     return state.select("member", "degree", "rank")
 
 

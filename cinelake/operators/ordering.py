@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.sources.scratch import fits_one_task, materialize
+from cinelake.sources.scratch import materialize
+from cinelake.sources.sizes import fits_one_task
 
 _PIECE = ["_group", "_slice"]
 

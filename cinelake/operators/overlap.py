@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.crowds import Circles, Crowds, as_partners
 from cinelake.operators.frames import stack
 from cinelake.operators.ordering import top_per_group
-from cinelake.operators.skew import spread_join, tiled_join
+from cinelake.operators.skew import spread_join, tiled_join, with_totals
 from cinelake.sources.scratch import ScratchTable, materialize, reusable
 
 MAX_PAIRS_PER_GROUP = 100 * 100
@@ -16,8 +16,7 @@ MAX_PAIRS_PER_GROUP = 100 * 100
 
 def with_group_count(memberships: DataFrame) -> DataFrame:
     """Add ``groups``, the number of groups that the row's ``member`` belongs to."""
-    memberships = reusable(memberships)
-    return spread_join(memberships, memberships.groupBy("member").agg(F.count("*").alias("groups")), ["member"])
+    return with_totals(reusable(memberships), ["member"], groups=F.count("*"))
 
 
 class Overlap:

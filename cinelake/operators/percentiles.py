@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.ordering import with_running_total
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import with_totals
 from cinelake.sources.scratch import reusable
 
 
@@ -19,12 +19,11 @@ def exact_percentiles(
     values, interpolated linearly. Rows are first reduced to a histogram, and running totals tell which
     positions each of its values occupies.
     """
-    histogram = reusable(
+    histogram = (
         rows.dropna(subset=value)
         .groupBy(F.struct(*group_by).alias("group"), F.col(value).cast("double").alias("value"))
         .agg(F.sum(weight).alias("count"))
     )
-    totals = histogram.groupBy("group").agg(F.sum("count").alias("total"))
     placed = reusable(with_running_total(histogram, ["group"], ["value"], F.col("count"), "first_position"))
 
     def value_at(position: Column) -> Column:
@@ -36,7 +35,7 @@ def exact_percentiles(
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        spread_join(placed, totals, ["group"])
+        with_totals(placed, ["group"], total=F.sum("count"))
         .groupBy("group", "total")
         .agg(*(percentile(level).alias(name) for name, level in levels.items()))
         .select("group.*", F.col("total").alias(weight), *levels)

@@ -1,30 +1,28 @@
-"""Joins that spread hot keys over many tasks.
+"""Joins and per-key totals that spread hot keys over many tasks.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
-rules out the common join to a per-key aggregate. These joins find hot keys with a sketch and salt
-those keys alone. The sketch costs a pass over the key, run when the join is declared; inputs that
-fit one task skip it.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which rules out the
+common join to a per-key aggregate, and it never splits a window. These operators find hot keys with a sketch
+and salt those keys alone: a hot key's rows are dealt out over *lanes*. The sketch costs a pass over the key,
+run when the operator is declared, so the rows should be cheap to compute. Inputs that fit one task skip it.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.frequent import frequent_values
-from cinelake.sources.scratch import fits_one_task
+from cinelake.sources.sizes import fits_one_task, shuffle_partitions
 
 MAX_LANES = 2000
 
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def _lane_count(rows: DataFrame) -> int:
-    return min(4 * _shuffle_partitions(rows), MAX_LANES)
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_LANES)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
@@ -47,18 +45,30 @@ class SpreadRows:
     """Rows whose hot keys are dealt out over lanes, ready for any number of joins on those keys."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._on, self._lanes = rows, list(on), None
-        hot = hot_keys(rows, on)
-        if hot:
+        self._rows, self._key, self._lanes = rows, list(on), None
+        if hot := hot_keys(rows, on):
             self._lanes = F.when(F.xxhash64(*on).isin(hot), MAX_LANES).otherwise(1)
             self._rows = rows.withColumn("_lane", _one_lane(rows, self._lanes))
-            self._on.append("_lane")
+
+    @property
+    def is_skewed(self) -> bool:
+        """Whether any key is hot."""
+        return self._lanes is not None
+
+    @property
+    def _on(self) -> list[str]:
+        return [*self._key, "_lane"] if self.is_skewed else self._key
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a table with few rows per key. Its rows for hot keys are copied to every lane."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
+        """Join to a table, whose rows for hot keys are copied to every lane.
+
+        For an inner or left join the table must have few rows per key. A semi or anti join takes any table.
+        """
+        if how not in ("inner", "left", *_FILTERING_JOINS):
             raise ValueError(f"A {how} join would repeat the unmatched rows of the table")
-        if self._lanes is not None:
+        if how in _FILTERING_JOINS and (self.is_skewed or not fits_one_task(table)):
+            table = table.select(*self._key).distinct()
+        if self.is_skewed:
             table = table.withColumn("_lane", _every_lane(self._lanes))
         return self._rows.join(table, self._on, how).drop("_lane")
 
@@ -69,8 +79,8 @@ class SpreadRows:
         if fits_one_task(plain):
             yield
             return
-        laid_out = plain.repartition(_shuffle_partitions(plain), *self._on).sortWithinPartitions(*self._on)
-        self._rows = laid_out.persist()
+        partitioned = plain.repartition(shuffle_partitions(plain.sparkSession), *self._on)
+        self._rows = partitioned.sortWithinPartitions(*self._on).persist()
         try:
             yield
         finally:
@@ -79,10 +89,22 @@ class SpreadRows:
 
 
 def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(table, on, how)`` where ``rows`` may have hot keys and ``table`` has few rows per key."""
+    """``rows.join(table, on, how)`` where ``rows`` may have hot keys. See :meth:`SpreadRows.join`."""
     return SpreadRows(rows, on).join(table, how)
 
 
+def with_totals(rows: DataFrame, per: Sequence[str], **totals: Column) -> DataFrame:
+    """Add to each row the named aggregates over all rows that share its key, which must not be null.
+
+    That is a window, in a single shuffle, unless a key is hot. Then the aggregates are joined back instead.
+    """
+    spread = SpreadRows(rows, per)
+    if not spread.is_skewed:
+        return rows.withColumns({name: total.over(Window.partitionBy(*per)) for name, total in totals.items()})
+    per_key = rows.groupBy(*per).agg(*(total.alias(name) for name, total in totals.items()))
+    return spread.join(per_key).select(*rows.columns, *totals)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys.
 

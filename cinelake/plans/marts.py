@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.lists import all_items
-from cinelake.operators.skew import spread_join, tiled_join
-from cinelake.sources.scratch import reusable
+from cinelake.operators.skew import spread_join, tiled_join, with_totals
 
 FACT_COLUMNS = {
     "tconst": "string",
@@ -77,7 +76,6 @@ def count_genres(counted: DataFrame) -> DataFrame:
     Each genre of a fact counts once for every fact of the same title, so a title with one fact adds 1
     and a title with two adds 4. That product is taken from counts, not by pairing the facts.
     """
-    lists = reusable(counted.groupBy("tconst", "genres").agg(F.sum("fact_count").alias("list_facts")))
-    titles = lists.groupBy("tconst").agg(F.sum("list_facts").alias("title_facts"))
-    weight = F.col("list_facts") * F.col("title_facts")
-    return sum_per_genre(spread_join(lists, titles, ["tconst"]).select("genres", weight.alias("weight")))
+    lists = identified(counted).select("tconst", "genres", "fact_count")
+    sized = with_totals(lists, ["tconst"], title_facts=F.sum("fact_count"))
+    return sum_per_genre(sized.withColumn("weight", F.col("fact_count") * F.col("title_facts")))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField
 from cinelake.functions.cells import null_if_missing
 from cinelake.functions.lists import trimmed_items
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import cleaned_name, tidy
 from cinelake.plans.entities import attributed, listed_people
@@ -78,20 +78,25 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def find_repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys that occur more than once. A ``variant_count`` of 1 means plain copies; more means conflicts."""
 
-    def repeats(name: str, raw: DataFrame) -> DataFrame:
+    def keyed(name: str, raw: DataFrame) -> DataFrame:
         key = [cleaned_name(column) for column in find_dataset(name).key]
         rows = tidy(raw).dropna(subset=key)
-        ordering = F.col("ordering") if "ordering" in key else F.lit(None).cast("int")
-        variants = rows.groupBy(*rows.columns).count()
-        return variants.select(
-            F.lit(name).alias("table_name"), F.col(key[0]).alias("record_id"), ordering.alias("ordering"), "count"
+        return rows.select(
+            F.col(key[0]).alias("record_id"),
+            (F.col("ordering") if "ordering" in key else F.lit(0)).alias("ordering"),
+            F.lit(name).alias("table_name"),
+            F.struct(*rows.drop(*key).columns).alias(name),
         )
 
+    record = ["record_id", "ordering", "table_name"]
+    is_ordered = F.col("table_name").isin([name for name in tables if "ordering" in find_dataset(name).key])
     return (
-        stack(repeats(name, raw) for name, raw in tables.items())
-        .groupBy("table_name", "record_id", "ordering")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
+        with_totals(stack(keyed(name, raw) for name, raw in tables.items()), record, row_count=F.count("*"))
         .where(F.col("row_count") > 1)
+        .distinct()
+        .groupBy("table_name", "record_id", "ordering", "row_count")
+        .agg(F.count("*").alias("variant_count"))
+        .withColumn("ordering", F.when(is_ordered, F.col("ordering")))
     )
 
 
@@ -140,12 +145,12 @@ def compare_directors(crew: DataFrame, all_credits: DataFrame) -> DataFrame:
             credited.withColumns({"in_crew": F.lit(False), "in_credits": F.lit(True)}),
         ]
     )
-    sides = [F.bool_or("in_crew").alias("in_crew"), F.bool_or("in_credits").alias("in_credits")]
-    on_both = F.col("in_crew") & F.col("in_credits")
-    people = reusable(claims.groupBy("tconst", "nconst").agg(*sides))
-    comparable = people.groupBy("tconst").agg(*sides).where(on_both).select("tconst")
-    return spread_join(people.where(~on_both), comparable, ["tconst"]).select(
-        "tconst", "nconst", F.when(F.col("in_crew"), "crew").otherwise("credits").alias("only_in")
+    in_crew, in_credits = F.bool_or("in_crew"), F.bool_or("in_credits")
+    people = claims.groupBy("tconst", "nconst").agg(in_crew.alias("in_crew"), in_credits.alias("in_credits"))
+    return (
+        with_totals(reusable(people), ["tconst"], has_crew=in_crew, has_credits=in_credits)
+        .where(F.col("has_crew") & F.col("has_credits") & (F.col("in_crew") != F.col("in_credits")))
+        .select("tconst", "nconst", F.when(F.col("in_crew"), "crew").otherwise("credits").alias("only_in"))
     )
 
 

@@ -8,7 +8,6 @@ from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import PLAUSIBLE_YEARS, attributed
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import reusable
 
 
 def count_characters(credits: DataFrame) -> DataFrame:
@@ -42,9 +41,7 @@ def summarise_careers(credits: DataFrame, all_titles: DataFrame) -> DataFrame:
 
     Only plausible years count, so a performer's set of years has 171 entries at most.
     """
-    parts = (
-        attributed(credits).groupBy("tconst", "nconst").agg(F.bool_or(F.col("ordering") == 1).alias("is_lead"))
-    )
+    parts = attributed(credits).select("tconst", "nconst", "ordering")
     title_years = (
         identified(all_titles)
         .where(F.col("start_year").between(*PLAUSIBLE_YEARS))
@@ -53,7 +50,9 @@ def summarise_careers(credits: DataFrame, all_titles: DataFrame) -> DataFrame:
     )
     years = F.sort_array(F.collect_set("year"))
     return (
-        spread_join(reusable(parts), title_years, ["tconst"], "left")
+        spread_join(parts, title_years, ["tconst"], "left")
+        .groupBy("tconst", "year", "nconst")
+        .agg(F.bool_or(F.col("ordering") == 1).alias("is_lead"))
         .groupBy("nconst")
         .agg(F.count("*").alias("title_count"), F.count_if("is_lead").alias("lead_count"), years.alias("years"))
         .select(

@@ -8,7 +8,7 @@ from cinelake.functions.lists import all_items, trimmed_items
 from cinelake.operators.ordering import with_running_total
 from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import best_ratings, casts, directors, person_names, title_ids, title_names
+from cinelake.plans.entities import best_ratings, casts, listed_people, person_names, title_ids, title_names
 from cinelake.plans.marts import identified
 from cinelake.sources.scratch import reusable
 
@@ -20,27 +20,27 @@ def name_crew(crew: DataFrame, people: DataFrame) -> DataFrame:
         .withColumnsRenamed({"directors": "director", "writers": "writer"})
         .unpivot("tconst", ["director", "writer"], "crew_role", "people")
     )
-    members = (
-        lists.select("tconst", "crew_role", F.posexplode(all_items(F.col("people"))).alias("offset", "item"))
-        .withColumn("nconst", F.trim("item"))
+    items = (
+        lists.select("tconst", "crew_role", F.posexplode(all_items(F.col("people"))).alias("offset", "nconst"))
+        .withColumn("nconst", F.trim("nconst"))
         .where(F.col("nconst") != "")
-        .groupBy("tconst", "crew_role", "nconst")
+    )
+    return (
+        spread_join(items, person_names(people), ["nconst"], "left")
+        .groupBy("tconst", "crew_role", "nconst", "primary_name")
         .agg((F.min("offset") + 1).alias("list_position"))
+        .select("tconst", "crew_role", "nconst", "list_position", "primary_name")
     )
-    named = spread_join(reusable(members), person_names(people), ["nconst"], "left")
-    return named.select(*members.columns, "primary_name")
 
 
 def resolve_known_for(people: DataFrame, all_titles: DataFrame, all_credits: DataFrame) -> DataFrame:
     """Each title a person is known for, whether the catalogue has it, and whether it credits them."""
-    claims = (
-        people.dropna(subset="nconst")
-        .select("nconst", F.explode(trimmed_items(F.col("known_for_titles"))).alias("tconst"))
-        .distinct()
-    )
+    claimed_title = F.explode(trimmed_items(F.col("known_for_titles")))
+    claims = people.dropna(subset="nconst").select("nconst", claimed_title.alias("tconst"))
     titles = title_names(all_titles).withColumn("in_catalogue", F.lit(True))
     return (
-        spread_join(reusable(claims), titles, ["tconst"], "left")
+        spread_join(claims, titles, ["tconst"], "left")
+        .distinct()
         .join(casts(all_credits).withColumn("is_credited", F.lit(True)), ["tconst", "nconst"], "left")
         .fillna(False, ["in_catalogue", "is_credited"])
         .select("nconst", "tconst", "in_catalogue", "primary_title", "is_credited")
@@ -74,7 +74,8 @@ def rank_directors(crew: DataFrame, titles: DataFrame, ratings: DataFrame) -> Da
     rated = best_ratings(ratings).join(title_ids(titles), "tconst")
     votes = F.col("number_of_votes")
     totals = reusable(
-        spread_join(reusable(directors(crew)), rated, ["tconst"])
+        spread_join(listed_people(crew, "directors"), rated, ["tconst"])
+        .distinct()
         .groupBy("nconst")
         .agg(
             F.count("*").alias("title_count"),

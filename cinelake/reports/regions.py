@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import title_ids
+from cinelake.plans.entities import about_titles
 from cinelake.plans.marts import identified
 
 
@@ -12,13 +13,14 @@ def choose_local_titles(akas: DataFrame, titles: DataFrame, all_titles: DataFram
     """The name to show for each of the cleaned ``titles`` in each region.
 
     Display names come first, then the publisher's order, then the least name. A title is renamed if no
-    row of ``all_titles``, of any type, gives it that name. The joins see one row per title and region.
+    row of ``all_titles``, of any type, gives it that name.
     """
     preference = F.struct(
         ~F.col("types").eqNullSafe("display"), F.col("ordering").isNull(), F.col("ordering"), F.col("title")
     )
+    names = akas.dropna(subset=["region", "title"]).select("tconst", "region", "title", "types", "ordering")
     chosen = (
-        akas.dropna(subset=["tconst", "region", "title"])
+        about_titles(names, titles)
         .groupBy("tconst", "region")
         .agg(F.min(preference).title.alias("local_title"), F.count_distinct("title").alias("name_count"))
     )
@@ -28,10 +30,8 @@ def choose_local_titles(akas: DataFrame, titles: DataFrame, all_titles: DataFram
         .distinct()
         .withColumn("is_usual", F.lit(True))
     )
-    return (
-        chosen.join(title_ids(titles), "tconst")
-        .join(usual_names, ["tconst", "local_title"], "left")
-        .select("tconst", "region", "local_title", "name_count", F.isnull("is_usual").alias("is_renamed"))
+    return chosen.join(usual_names, ["tconst", "local_title"], "left").select(
+        "tconst", "region", "local_title", "name_count", F.isnull("is_usual").alias("is_renamed")
     )
 
 
@@ -40,11 +40,9 @@ def measure_coverage(akas: DataFrame, titles: DataFrame) -> DataFrame:
     typed = identified(titles).select("tconst", "title_type").distinct()
     # One row for each of the five kept types.
     type_totals = F.broadcast(typed.groupBy("title_type").agg(F.count("*").alias("all_titles")))
+    names = akas.dropna(subset=["tconst", "region"]).select("tconst", "region", "language")
     return (
-        akas.dropna(subset=["tconst", "region"])
-        .select("tconst", "region", "language")
-        .distinct()
-        .join(typed, "tconst")
+        spread_join(names, typed, ["tconst"])
         .groupBy("region", "title_type")
         .agg(
             F.count_distinct("tconst").alias("covered_titles"),

@@ -8,7 +8,6 @@ from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import PLAUSIBLE_YEARS, best_ratings
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import reusable
 
 SERIES_TYPES = ("TvSeries", "TvMiniSeries")
 
@@ -45,15 +44,12 @@ def count_on_air(titles: DataFrame, last_year: int = 2025) -> DataFrame:
 
 def rate_seasons(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each season's episodes, votes, mean rating and best episode, beside the season before it."""
-    listed = (
-        episodes.dropna(subset=["tconst", "parent_tconst"])
-        .select("parent_tconst", "season_number", "tconst")
-        .distinct()
-    )
+    listed = episodes.dropna(subset=["tconst", "parent_tconst"]).select("parent_tconst", "season_number", "tconst")
     rating, votes = F.col("average_rating"), F.col("number_of_votes")
     best_first = F.when(rating.isNotNull(), F.struct(-rating, -votes, "tconst"))
     seasons = (
-        spread_join(reusable(listed), best_ratings(ratings), ["tconst"], "left")
+        spread_join(listed, best_ratings(ratings), ["tconst"], "left")
+        .distinct()
         .groupBy("parent_tconst", "season_number")
         .agg(
             F.count("*").alias("episode_count"),

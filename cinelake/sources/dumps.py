@@ -1,59 +1,100 @@
-"""Tab-separated dumps with a header line, plain or compressed."""
+"""Tab-separated dumps with a header line, plain or compressed.
 
-from pyspark.sql import DataFrame, SparkSession
+Fields are read as text and cast afterwards. Spark's CSV parser would raise and catch an exception for every
+null token in a number column, which takes more time than all the rest of an ingest.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from cinelake.functions.cells import NULL_TOKEN
+from cinelake.functions.cells import null_if_missing, parse_cell
+from cinelake.sources.sizes import fits_one_task, largest_input_bytes, shuffle_partitions
 
-# Spark always has a quote character. A line break cannot occur within a line, so naming it turns
-# quoting off; the usual empty string would make NUL the quote instead.
-_NO_QUOTE = "\n"
+# Spark always has a quote character. A line break cannot occur within a line, so naming it turns quoting off;
+# the usual empty string would make NUL the quote instead.
+NO_QUOTE = "\n"
+# Spark's CSV reader skips the lines in which this finds nothing.
+NOT_BLANK = r"[^\x00-\x20]"
 
 
-def dump_options(quoted: bool = False) -> dict[str, str]:
+def dump_options(quoted: bool) -> dict[str, str]:
     """CSV options for dumps.
 
-    The publisher does not quote fields, so by default a double quote is ordinary text. With
-    ``quoted``, a field enclosed in double quotes loses them, and one that opens a quote without
-    closing it swallows the rest of its line. Backslashes are ordinary text either way.
+    With ``quoted``, a field enclosed in double quotes loses them, and one that opens a quote without closing
+    it swallows the rest of its line. Without, a double quote is ordinary text. A backslash always is.
     """
-    quote = '"' if quoted else _NO_QUOTE
+    quote = '"' if quoted else NO_QUOTE
     return {"sep": "\t", "header": "true", "quote": quote, "escape": quote}
 
 
-def read_dump(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, quoted: bool = False
-) -> DataFrame:
-    """Read a dump from a file, a folder of parts or a wildcard path.
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _typed(column: StructField) -> Column:
+    text = F.col(column.name)
+    match column.dataType:
+        case StringType():
+            return text
+        case IntegerType():
+            return parse_cell(text, column.dataType).alias(column.name)
+        case other:
+            return null_if_missing(text).try_cast(other).alias(column.name)
 
-    With a schema, fields fill its columns by position whatever the header says: extra fields are
-    dropped, and absent fields and unreadable numbers become null. Without one, the header names the
-    columns and every value is text.
 
-    A gzip file can only be read by one task, so large dumps should be delivered in parts.
+def load_dump(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, quoted: bool) -> DataFrame:
+    """Have a batch or stream reader load dumps with a declared schema.
+
+    Fields fill the columns by position whatever the header says. Extra fields are dropped, and absent fields
+    and unreadable numbers become null.
     """
-    return spark.read.options(**dump_options(quoted)).csv(path, schema=schema, recursiveFileLookup=True)
+    fields = reader.options(**dump_options(quoted)).csv(path, schema=_as_text(schema), recursiveFileLookup=True)
+    return fields.select(*map(_typed, schema))
+
+
+def read_dump(spark: SparkSession, path: str, schema: StructType | None = None, *, quoted: bool = True) -> DataFrame:
+    """Read a dump from a file, a folder of parts or a wildcard path.
+
+    Without a schema, the header names the columns and every value is text.
+    """
+    if schema is None:
+        return spark.read.options(**dump_options(quoted)).csv(path, recursiveFileLookup=True)
+    return load_dump(spark.read, path, schema, quoted)
+
+
+def _is_one_gzip_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path").take(2)
+    return len(files) == 1 and files[0].path.endswith(".gz")
+
+
+def _deal_out_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of one gzip file, spread evenly. A retried task numbers and deals them the same way."""
+    tasks = shuffle_partitions(spark)
+    return (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(F.col("value").rlike(NOT_BLANK))
+        .withColumn("number", F.monotonically_increasing_id())
+        .where(F.col("number") > 0)
+        .repartitionById(tasks, (F.col("number") % tasks).cast("int"))
+    )
+
 
+def read_whole_dump(spark: SparkSession, path: str, schema: StructType, *, quoted: bool = True) -> DataFrame:
+    """The rows of :func:`read_dump`, for a job that is going to replace a table with all of them.
 
-def write_dump(rows: DataFrame, path: str) -> None:
-    """Export rows cell for cell as a new folder of gzip parts.
+    A gzip file can only be unpacked by one task, so the largest dumps should be delivered in parts. Given a
+    single large file, that task does nothing but deal out the lines, and they are parsed in parallel.
 
-    Null numbers are written as the null token and null text as an empty field. Readers skip blank lines,
-    so a row with nothing else to show gets the token for its text too. The format has no way to hold a
-    tab or a line break within a cell.
+    Raises:
+        EOFError: The dump has no bytes, not even a header. That is a failed download and not an empty table.
     """
-    text = [name for name, data_type in rows.dtypes if data_type == "string"]
-    filler = F.lit("")
-    if text == rows.columns:
-        filler = F.when(F.concat_ws("", *text).rlike(r"[^\x00-\x20]"), "")
-    cells = {name: F.when(F.col(name) != "", F.col(name)).otherwise(filler) for name in text}
-    rows.withColumns(cells).write.options(
-        **dump_options(),
-        compression="gzip",
-        nullValue=NULL_TOKEN,
-        emptyValue="",
-        comment=_NO_QUOTE,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(path)
+    rows = read_dump(spark, path, schema, quoted=quoted)
+    if largest_input_bytes(rows) == 0 and rows.inputFiles():
+        raise EOFError(f"The dump at {path} is empty")
+    if fits_one_task(rows) or not _is_one_gzip_file(spark, path):
+        return rows
+    fields = F.from_csv("value", _as_text(schema).toDDL(), dump_options(quoted))
+    # Unlike a projection, ``inline`` parses a line once however many filters follow.
+    return _deal_out_lines(spark, path).select(F.inline(F.array(fields))).select(*map(_typed, schema))

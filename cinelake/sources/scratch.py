@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cinelake.sources import storage
+from cinelake.sources.sizes import fits_one_task
+from cinelake.sources.storage import OwnFolder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,8 +24,8 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, purpose: str) -> storage.OwnFolder:
-    return storage.OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,11 +59,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether each input of ``rows`` is so small that Spark would let a single task read it whole."""
-    return storage.largest_input_bytes(rows) <= storage.task_bytes(rows.sparkSession)
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times: store them, unless recomputing is cheaper."""
     return rows if fits_one_task(rows) else materialize(rows)

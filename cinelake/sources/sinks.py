@@ -7,16 +7,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources.scratch import materialize
-from cinelake.sources.storage import largest_input_bytes
+from cinelake.sources.sizes import UNKNOWN_SIZE, largest_input_bytes
 
 DEFAULT_FILES = 20
 INPUT_BYTES_PER_FILE = 256 << 20
-_UNKNOWN_SIZE = 1 << 62
 
 
 def _default_files(rows: DataFrame) -> int:
     size = largest_input_bytes(rows)
-    return DEFAULT_FILES if size >= _UNKNOWN_SIZE else max(DEFAULT_FILES, math.ceil(size / INPUT_BYTES_PER_FILE))
+    return DEFAULT_FILES if size == UNKNOWN_SIZE else max(DEFAULT_FILES, math.ceil(size / INPUT_BYTES_PER_FILE))
 
 
 def _shuffles_before_clearing(spark: SparkSession) -> bool:
@@ -25,18 +24,22 @@ def _shuffles_before_clearing(spark: SparkSession) -> bool:
     return all(spark.conf.get(name).lower() == "true" for name in settings)
 
 
+def overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet folder with one file per task, and return the stored rows."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_folder(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Replace a Parquet folder with ``files`` files of equal size, and return the stored rows.
 
     The default is 20 files, and more once the input exceeds 256 MB for each. The whole input is read
     before the folder is touched, so an unreadable input leaves the earlier content in place.
     """
-    spark = rows.sparkSession
     files = files or _default_files(rows)
-    if not _shuffles_before_clearing(spark):
+    if not _shuffles_before_clearing(rows.sparkSession):
         rows = materialize(rows)
-    rows.repartition(files).write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return overwrite_folder(rows.repartition(files), path)
 
 
 @dataclass(frozen=True)

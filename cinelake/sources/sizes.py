@@ -1,0 +1,38 @@
+"""How large the input of a plan is, told from file sizes without running anything."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+# What Spark reports for a source that cannot tell its size.
+UNKNOWN_SIZE = 2**63 - 1
+
+# The most that a session sends whole to every task, and the most it lets a single task read.
+_TASK_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxPartitionBytes")
+_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _UNITS.index(unit)
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much stored data the session is content to give a single task; 10 MB unless it is configured."""
+    return min(_as_bytes(spark.conf.get(name)) for name in _TASK_LIMITS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest source that ``rows`` reads."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether each input of ``rows`` is so small that no key in it can be too much for one task."""
+    return largest_input_bytes(rows) <= task_bytes(rows.sparkSession)

@@ -1,6 +1,6 @@
-"""Paths and sizes on any file system that Spark can reach."""
+"""Folders and files on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,20 +28,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest source that ``rows`` reads, without running anything.
-
-    A source that cannot tell its size counts as enormous.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
-
-
-def task_bytes(spark: SparkSession) -> int:
-    """How much stored data the session is content to give a single task."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 class OwnFolder:
     """A folder that this process created, and so may remove. It goes when the process ends."""
 

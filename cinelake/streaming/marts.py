@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 
 from cinelake.history.titles import genre_counts_table, update_genre_counts
 from cinelake.operators.frames import no_rows, stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import SpreadRows, with_totals
 from cinelake.plans.cleaning import clean, clean_titles, tidy
 from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre
 from cinelake.sources.datasets import find_dataset
-from cinelake.sources.scratch import materialize, reusable
+from cinelake.sources.scratch import materialize
 from cinelake.streaming.batches import append_batch, read_appended
 from cinelake.streaming.runner import StreamJob
 
@@ -62,12 +62,9 @@ def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataF
     A title's weight in the table is that of a single rating times the square of its ratings rows. Each
     batch therefore adds the growth of that square for the titles it touches, and no facts are built.
     """
-    lists = reusable(identified(titles).groupBy("tconst", "genres").count())
-    title_rows = lists.groupBy("tconst").agg(F.sum("count").alias("title_rows"))
-    single_weight = F.col("count") * F.col("title_rows")
-    weights = materialize(
-        spread_join(lists, title_rows, ["tconst"]).select("tconst", "genres", single_weight.alias("weight")).dropna()
-    )
+    lists = with_totals(identified(titles).select("tconst", "genres"), ["tconst"], title_rows=F.count("*"))
+    weights = lists.dropna().groupBy("tconst", "genres").agg(F.sum("title_rows").alias("weight"))
+    weighted_lists = SpreadRows(materialize(weights), ["tconst"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark, is_earlier = batch.sparkSession, F.col("batch") < batch_id
@@ -78,7 +75,7 @@ def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataF
             .groupBy("tconst")
             .agg((now * now - before * before).alias("growth"))
         )
-        added = spread_join(weights, growth, ["tconst"]).withColumn("weight", F.col("weight") * F.col("growth"))
+        added = weighted_lists.join(growth).withColumn("weight", F.col("weight") * F.col("growth"))
         update_genre_counts(genre_counts_table(spark, job.output), sum_per_genre(added), f"batch-{batch_id}")
 
     return job.for_each_batch(identified(tidy(rating_arrivals)).select("tconst"), apply)

@@ -15,7 +15,7 @@ from cinelake.plans.marts import identified
 from cinelake.quality.deliveries import is_late
 from cinelake.sources.scratch import materialize
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming.batches import append_batch, read_appended
+from cinelake.streaming.batches import read_appended
 from cinelake.streaming.runner import StreamJob
 
 
@@ -42,7 +42,7 @@ def start_distinct_ratings(job: StreamJob, arrivals: DataFrame) -> StreamingQuer
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, job.output, batch_id)
+        batch.write.parquet(f"{job.output}/batch={batch_id}", mode="overwrite")
 
     return job.for_each_batch(new_rows, apply)
 
@@ -61,7 +61,7 @@ def start_current_facts(job: StreamJob, titles: DataFrame, arrivals: DataFrame)
     def apply(batch: DataFrame, batch_id: int) -> None:
         current_facts_table(batch.sparkSession, job).upsert(batch.join(names, "tconst"), f"batch-{batch_id}")
 
-    return job.for_each_batch(newest.select("tconst", "newest.*"), apply)
+    return job.for_each_stored_batch(newest.select("tconst", "newest.*"), apply)
 
 
 def load_windows_table(spark: SparkSession, job: StreamJob) -> VersionedTable:
@@ -86,7 +86,7 @@ def start_load_windows(job: StreamJob, arrivals: DataFrame) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         load_windows_table(batch.sparkSession, job).upsert(batch, f"batch-{batch_id}")
 
-    return job.for_each_batch(hours, apply)
+    return job.for_each_stored_batch(hours, apply)
 
 
 def vote_surges_table(spark: SparkSession, job: StreamJob) -> VersionedTable:
@@ -133,4 +133,4 @@ def start_vote_surges(
         withdrawn = batch.where(~is_surge).join(alerts.read(), alerts.key, "left_semi")
         alerts.upsert(batch.where(is_surge), f"batch-{batch_id}", deleted_keys=withdrawn)
 
-    return job.for_each_batch(days, apply)
+    return job.for_each_stored_batch(days, apply)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinelake.session import overridden
 from cinelake.sources.datasets import RAW_SCHEMAS
-from cinelake.sources.dumps import dump_options
+from cinelake.sources.dumps import load_dump
 from cinelake.sources.scratch import ScratchTable
 
 # State has a row per title or more, so it is kept on disk and only its changes are uploaded.
@@ -21,18 +21,24 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(
-    spark: SparkSession, table: str, landing: str, file_format: str = "dump", files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    landing: str,
+    file_format: str = "dump",
+    files_per_batch: int | None = None,
+    *,
+    quoted: bool = True,
 ) -> DataFrame:
     """A stream of a raw table's rows, from files that land in a folder.
 
     ``file_format`` is ``dump`` for tab-separated dumps, or the name of a Spark file format.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "dump":
-        return reader.options(**dump_options()).csv(landing)
-    return reader.format(file_format).load(landing)
+        return load_dump(reader, landing, RAW_SCHEMAS[table], quoted)
+    return reader.load(landing, file_format, RAW_SCHEMAS[table], recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -62,11 +68,15 @@ class StreamJob:
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.output))
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``apply``, which must not mind a replayed batch.
+        """Hand each batch's new or changed rows, and its number, to ``apply``.
 
-        The batch is stored first. That advances the stream's state exactly once however often ``apply``
-        reads the rows, and lets its joins see their size.
+        After a crash it can get the same batch again. If the stream has state, it must read each batch once
+        and in full, because that is what advances the state.
         """
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply))
+
+    def for_each_stored_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, but ``apply`` may read a batch any number of times, and joins see its size."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             stored = ScratchTable(batch)
@@ -75,7 +85,7 @@ class StreamJob:
             finally:
                 stored.discard()
 
-        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run))
+        return self.for_each_batch(rows, run)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         settings = dict(STATE_SETTINGS)
