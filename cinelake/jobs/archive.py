@@ -11,7 +11,7 @@ from cinelake.session import side_by_side
 from cinelake.sources.datasets import DATASETS, RAW_SCHEMAS, find_dataset
 from cinelake.sources.dumps import read_whole_dump
 from cinelake.sources.scratch import materialize
-from cinelake.sources.sinks import replace_folder
+from cinelake.sources.sinks import overwrite_folder, replace_folder
 
 
 def archive_delivery(
@@ -61,3 +61,8 @@ def read_lines(spark: SparkSession, delivery: str) -> DataFrame:
         (F.col("lineId") + F.col("offset")).cast("int").alias("lineNumber"),
         "lineText",
     )
+
+
+def archive_lines(spark: SparkSession, delivery: str, data_dir: str) -> None:
+    """Replace ``dump_lines`` with the delivery's unparsed lines."""
+    overwrite_folder(read_lines(spark, delivery), f"{data_dir}/dump_lines.parquet")

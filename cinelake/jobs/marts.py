@@ -1,6 +1,7 @@
 """Marts: publish the fact table and the genre table, each as a folder and as a warehouse table."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.marts import count_genres, counted_singly, join_facts
 from cinelake.session import side_by_side
 from cinelake.sources.scratch import scratch_folder
-from cinelake.sources.sinks import Warehouse, replace_folder
+from cinelake.sources.sinks import Warehouse, overwrite_folder, replace_folder
 
 FACTS, GENRES = "facts_movies", "dim_genres"
 
@@ -68,26 +69,22 @@ def build_marts(
     return Marts(*side_by_side(spark, [publish_facts, publish_genres]))
 
 
-def _publish_from_raw_tables(spark: SparkSession, data_dir: str) -> None:
-    catalogue, lake = Catalogue(spark, data_dir), scratch_folder(spark, "marts")
-    side_by_side(
-        spark,
-        [
-            lambda: catalogue.titles().write.parquet(f"{lake}/title_basics"),
-            lambda: catalogue.ratings().write.parquet(f"{lake}/title_ratings"),
-        ],
-    )
+def _publish_from_raw_tables(spark: SparkSession, data_dir: str, lake: str | None) -> None:
+    catalogue, lake = Catalogue(spark, data_dir), lake or scratch_folder(spark, "marts")
+    titles, ratings = f"{lake}/title_basics", f"{lake}/title_ratings"
+    cleaned = {titles: catalogue.titles(), ratings: catalogue.ratings()}
+    side_by_side(spark, [partial(overwrite_folder, rows, folder) for folder, rows in cleaned.items()])
     warehouse = Warehouse(location=f"{lake}/warehouse")
-    build_marts(spark, f"{lake}/title_basics/*", f"{lake}/title_ratings/*", MartTargets.within(lake), warehouse)
+    build_marts(spark, f"{titles}/*", f"{ratings}/*", MartTargets.within(lake), warehouse)
 
 
-def build_facts_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw titles and ratings into a scratch lake, publish the marts and return the fact table."""
-    _publish_from_raw_tables(spark, data_dir)
+def build_facts_movies(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Clean the raw titles and ratings, publish both marts and return the fact table."""
+    _publish_from_raw_tables(spark, data_dir, destination)
     return spark.table(FACTS)
 
 
-def build_dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw titles and ratings into a scratch lake, publish the marts and return the genre table."""
-    _publish_from_raw_tables(spark, data_dir)
+def build_dim_genres(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Clean the raw titles and ratings, publish both marts and return the genre table."""
+    _publish_from_raw_tables(spark, data_dir, destination)
     return spark.table(GENRES)

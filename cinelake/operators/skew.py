@@ -34,7 +34,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
 def _one_lane(rows: DataFrame, lanes: Column) -> Column:
     """A lane that a retried task picks again. The partition id parts identical copies of a row."""
-    return F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)).otherwise(0)
+    ticket = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    return F.when(lanes > 1, F.pmod(ticket, lanes)).otherwise(0)
 
 
 def _every_lane(lanes: Column) -> Column:
@@ -114,7 +115,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     left_hot, right_hot = set(hot_keys(left, on)), set(hot_keys(right, on))
     if not left_hot and not right_hot:
         return left.join(right, list(on))
-    key, tiles = F.xxhash64(*on), _lane_count(left)
+    # Tiles reach tasks by their hash, so it takes many per task to even out.
+    key, tiles = F.xxhash64(*on), min(4 * _lane_count(left), MAX_LANES)
     shared = F.when(key.isin(*left_hot & right_hot), math.isqrt(tiles))
     left_lanes = shared.when(key.isin(*left_hot), tiles).otherwise(1)
     right_lanes = shared.when(key.isin(*right_hot), tiles).otherwise(1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from cinelake.functions.cells import null_if_missing, parse_cell
+from cinelake.functions.cells import parse_cell
 from cinelake.sources.sizes import fits_one_task, largest_input_bytes, shuffle_partitions
 
 # Spark always has a quote character. A line break cannot occur within a line, so naming it turns quoting off;
@@ -17,6 +17,8 @@ from cinelake.sources.sizes import fits_one_task, largest_input_bytes, shuffle_p
 NO_QUOTE = "\n"
 # Spark's CSV reader skips the lines in which this finds nothing.
 NOT_BLANK = r"[^\x00-\x20]"
+# A decimal or a date has a digit, or is one of these words. A cast alone would take them in any case.
+_MAY_BE_VALUE = r"[0-9]|NaN|Infinity|\A-?Inf\z"
 
 
 def dump_options(quoted: bool) -> dict[str, str]:
@@ -41,7 +43,7 @@ def _typed(column: StructField) -> Column:
         case IntegerType():
             return parse_cell(text, column.dataType).alias(column.name)
         case other:
-            return null_if_missing(text).try_cast(other).alias(column.name)
+            return F.when(text.rlike(_MAY_BE_VALUE), text.try_cast(other)).alias(column.name)
 
 
 def load_dump(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, quoted: bool) -> DataFrame:

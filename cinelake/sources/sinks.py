@@ -42,6 +42,17 @@ def replace_folder(rows: DataFrame, path: str, files: int | None = None) -> Data
     return overwrite_folder(rows.repartition(files), path)
 
 
+def _forgetful_catalog_folder(spark: SparkSession, table: str) -> str | None:
+    """The warehouse folder, if the table belongs to a catalog that ends with the session.
+
+    The next session would find the files but not the table, and only overwrites them when given their path.
+    """
+    is_built_in = table.count(".") < 2 and spark.catalog.currentCatalog() == "spark_catalog"
+    if is_built_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        return spark.conf.get("spark.sql.warehouse.dir")
+    return None
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where named tables are published: the session's catalog, or any connector.
@@ -63,7 +74,7 @@ class Warehouse:
         writer = rows.write.format(self.format).options(**self.options).mode("overwrite")
         if self.table_option:
             writer.option(self.table_option, table).save()
-        elif self.location:
-            writer.saveAsTable(table, path=f"{self.location}/{table}")
+        elif location := self.location or _forgetful_catalog_folder(rows.sparkSession, table):
+            writer.saveAsTable(table, path=f"{location}/{table}")
         else:
             writer.saveAsTable(table)

@@ -1,6 +1,8 @@
 import pytest
 
 from cinelake.cli import build_parser
+from cinelake.history.titles import genre_counts_table
+from cinelake.jobs.refresh import MART_INPUTS
 from tests.deliveries import deliver, deliver_all
 from tests.support import assert_rows, write_lines
 
@@ -17,7 +19,7 @@ def run(spark, capsys):
 
 def test_ingest_marts_and_dashboard(run, spark, tmp_path):
     titles, ratings, facts, genres = (tmp_path / name for name in ("titles", "ratings", "facts", "genres"))
-    run("ingest", deliver(tmp_path, "title_basics"), "title_basics", titles, "--quoted", "--files", 1)
+    run("ingest", deliver(tmp_path, "title_basics"), "title_basics", titles, "--files", 1)
     run("ingest", deliver(tmp_path, "title_ratings"), "title_ratings", ratings, "--files", 1)
     run("marts", titles, ratings, facts, genres, "--genres-table", "by_genre", "--warehouse-format", "orc")
     assert_rows(spark.table("by_genre"), [("Drama", 3), ("Comedy", 1), ("Crime", 1), (" Crime", 1)])
@@ -32,6 +34,30 @@ def test_refresh_fails_at_the_end_if_a_dump_is_absent(run, tmp_path):
     assert (tmp_path / "lake" / "dim_genres" / "_SUCCESS").exists()
 
 
+def test_quotes_can_be_read_as_text(run, spark, tmp_path):
+    run("ingest", deliver(tmp_path, "title_basics"), "title.basics", tmp_path / "titles", "--verbatim", "--files", 1)
+    stored = spark.read.parquet(str(tmp_path / "titles")).where("tconst = 'tt05'")
+    assert_rows(stored.select("primary_title", "genres"), [('"Echo', "Comedy")])
+
+
+def test_lasting_tables_follow_two_days_of_deliveries(run, spark, tmp_path):
+    def refresh(day: str, titles: list[str], ratings: list[str]):
+        deliver(tmp_path / day, "title_basics", [line.replace(":", "|movie|A|A|0|2000|2000|90|") for line in titles])
+        deliver(tmp_path / day, "title_ratings", [f"{title}|5.0|7" for title in ratings])
+        run("refresh", tmp_path / day, tmp_path / day / "lake", "--datasets", *MART_INPUTS, "--files", 1)
+        return tmp_path / day / "lake"
+
+    first = refresh("first", ["tt1:Drama", "tt2:War", "tt3:Crime"], ["tt1", "tt2"])
+    second = refresh("second", ["tt1:Drama,Comedy", "tt3:Crime"], ["tt1", "tt1", "tt3"])
+    run("merge-titles", first / "title_basics", tmp_path / "merged", "2025-03-01")
+    printed = run("merge-titles", second / "title_basics", tmp_path / "merged", "2025-03-02")
+    assert all(state in printed for state in ("updated", "unchanged", "withdrawn"))
+    run("update-genres", first, tmp_path / "genres", "2025-03-01")
+    run("update-genres", second, tmp_path / "genres", "2025-03-02", "--since", first)
+    stored = genre_counts_table(spark, str(tmp_path / "genres")).read()
+    assert_rows(stored, [("Drama", 1, 4), ("Comedy", 0, 4), ("War", 1, 0), ("Crime", 0, 1)])
+
+
 def test_explore(run, tmp_path):
     source = deliver(tmp_path, "name_basics")
     assert "birthYear: string" in run("explore", source)
