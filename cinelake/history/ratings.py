@@ -75,6 +75,22 @@ def rating_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def carry_forward(history: DataFrame, max_days: int = 7) -> DataFrame:
+    """The daily readings, with the days missing between two of a title's filled from the earlier one.
+
+    ``days_stale`` is the age of the reading that a row shows. After ``max_days`` a reading is too old to stand in.
+    """
+    next_date = F.lead("dump_date").over(Window.partitionBy("tconst").orderBy("dump_date"))
+    gap = F.coalesce(F.datediff(next_date, "dump_date") - 1, F.lit(0))
+    return (
+        daily_readings(history)
+        .withColumn("gap", F.least(gap, F.lit(max_days)))
+        .withColumn("days_stale", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("dump_date", F.date_add("dump_date", "days_stale"))
+        .drop("gap")
+    )
+
+
 def find_trending(history: DataFrame, all_titles: DataFrame, days: int = 7, count: int = 100) -> DataFrame:
     """The titles that gained most votes between the newest dump and their last one at least ``days`` older."""
     newest = history.agg(F.max("dump_date")).scalar()
@@ -119,6 +135,11 @@ def rating_versions(spark: SparkSession, data_dir: str, destination: str | None
     return overwrite_folder(rating_periods(Catalogue(spark, data_dir).rating_history()), destination)
 
 
+def fill_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's rating day by day, so that a broken-off dump leaves no hole in a chart."""
+    return carry_forward(Catalogue(spark, data_dir).rating_history())
+
+
 def trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred titles that gained most votes over the last week of dumps."""
     catalogue = Catalogue(spark, data_dir)

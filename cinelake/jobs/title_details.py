@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.cleaning import clean
 from cinelake.plans.entities import about_titles, attributed, best_ratings, listed_people, person_names, title_names
 from cinelake.plans.marts import identified
 from cinelake.sources.scratch import reusable, scratch_folder
@@ -71,7 +70,6 @@ def title_details(cleaned: Mapping[str, DataFrame]) -> DataFrame:
 
 def title_detail_mart(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the warehouse table ``title_details``, keeping its files under ``destination``."""
-    cleaned = {name: clean(name, raw) for name, raw in Catalogue(spark, data_dir).delivery().items()}
     warehouse = Warehouse(location=destination or scratch_folder(spark, "details"))
-    warehouse.replace(title_details(cleaned), TITLE_DETAILS)
+    warehouse.replace(title_details(Catalogue(spark, data_dir).cleaned_tables()), TITLE_DETAILS)
     return spark.table(TITLE_DETAILS)

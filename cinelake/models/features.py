@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import decade
 from cinelake.functions.lists import filled_items, trimmed_items
+from cinelake.functions.words import words
 from cinelake.operators.frames import stack
 from cinelake.operators.skew import spread_join
 from cinelake.plans.marts import identified
@@ -31,13 +32,12 @@ def _title_families() -> dict[str, Column]:
     def single(value: Column) -> Column:
         return F.array(F.coalesce(value.cast("string"), F.lit("unknown")))
 
-    names = F.lower(F.concat_ws(" ", "primary_title", "original_title"))
     return {
         "type": single(F.col("title_type")),
         "decade": single(decade(F.col("start_year"))),
         "length": single(F.floor(2 * F.log2("runtime_minutes"))),
         "genre": filled_items(F.col("genres")),
-        "word": F.regexp_extract_all(names, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0),
+        "word": words(F.concat_ws(" ", "primary_title", "original_title")),
     }
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans.cleaning import clean_credits, clean_titles, tidy
+from cinelake.plans.cleaning import clean, clean_credits, clean_titles, tidy
 from cinelake.sources.datasets import DATASET_NAMES, RAW_SCHEMAS
 
 
@@ -23,6 +23,10 @@ class Catalogue:
         """All seven dumps as delivered, by table name."""
         return {name: self.raw(name) for name in DATASET_NAMES}
 
+    def cleaned_tables(self) -> dict[str, DataFrame]:
+        """All seven dumps as the ingest would store them, by table name."""
+        return {name: clean(name, raw) for name, raw in self.delivery().items()}
+
     def tidy(self, table: str) -> DataFrame:
         """Every row of a table, under cleaned column names and with missing text as null."""
         return tidy(self.raw(table))

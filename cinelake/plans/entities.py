@@ -37,6 +37,12 @@ def title_names(titles: DataFrame) -> DataFrame:
     return identified(titles).groupBy("tconst").agg(F.min("primary_title").alias("primary_title"))
 
 
+def title_years(titles: DataFrame) -> DataFrame:
+    """Each ``tconst`` that has a plausible ``start_year``, with the least one."""
+    dated = identified(titles).where(F.col("start_year").between(*PLAUSIBLE_YEARS))
+    return dated.groupBy("tconst").agg(F.min("start_year").alias("start_year"))
+
+
 def person_names(people: DataFrame) -> DataFrame:
     """Each ``nconst`` with their least ``primary_name``."""
     return people.dropna(subset="nconst").groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))

@@ -70,12 +70,17 @@ def sum_per_genre(weighted_lists: DataFrame) -> DataFrame:
     )
 
 
-def count_genres(counted: DataFrame) -> DataFrame:
-    """The genre table of counted facts.
+def weighted_genre_lists(counted: DataFrame) -> DataFrame:
+    """The ``genres`` of counted facts, with the ``weight`` that each of their items has in the genre table.
 
     Each genre of a fact counts once for every fact of the same title, so a title with one fact adds 1
     and a title with two adds 4. That product is taken from counts, not by pairing the facts.
     """
     lists = identified(counted).select("tconst", "genres", "fact_count")
     sized = with_totals(lists, ["tconst"], title_facts=F.sum("fact_count"))
-    return sum_per_genre(sized.withColumn("weight", F.col("fact_count") * F.col("title_facts")))
+    return sized.select("tconst", "genres", (F.col("fact_count") * F.col("title_facts")).alias("weight"))
+
+
+def count_genres(counted: DataFrame) -> DataFrame:
+    """The genre table of counted facts."""
+    return sum_per_genre(weighted_genre_lists(counted))

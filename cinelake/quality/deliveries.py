@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.plans.catalogue import Catalogue
+from cinelake.plans.entities import RATING_SCALE, daily_readings
 
 
 def is_late() -> Column:
@@ -29,6 +30,36 @@ def audit_deliveries(history: DataFrame, short_below_percent: int = 90) -> DataF
     return days.withColumn("is_short", F.col("title_count") * 100 < titles_before * short_below_percent)
 
 
+def measure_drift(history: DataFrame) -> DataFrame:
+    """One row per dump date with readings: its mean rating, and how far its ratings moved since the dump before.
+
+    ``stability_index`` is the population stability index over whole stars; above 0.1 is commonly read as a shift.
+    Half a title is added to every star, so that an empty one has a share. The window sees one row per day.
+    """
+    stars = range(RATING_SCALE[0], RATING_SCALE[1] + 1)
+    shares = [(F.count_if(F.floor("average_rating") == star) + 0.5) / (F.count("*") + len(stars) / 2) for star in stars]
+    by_date = Window.orderBy("dump_date")
+    terms = F.zip_with("shares", "shares_before", lambda now, before: (now - before) * F.log(now / before))
+    return (
+        daily_readings(history)
+        .groupBy("dump_date")
+        .agg(
+            F.count("*").alias("title_count"),
+            F.avg("average_rating").alias("mean_rating"),
+            F.array(*shares).alias("shares"),
+        )
+        .withColumn("previous_date", F.lag("dump_date").over(by_date))
+        .withColumn("shares_before", F.lag("shares").over(by_date))
+        .withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .drop("shares", "shares_before")
+    )
+
+
 def dump_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, repeated and broken-off ratings dumps."""
     return audit_deliveries(Catalogue(spark, data_dir).rating_history())
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts in the spread of ratings from one dump to the next, a sign of a changed scale or a partial dump."""
+    return measure_drift(Catalogue(spark, data_dir).rating_history())

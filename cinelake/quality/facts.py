@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import first_that_applies
 from cinelake.functions.lists import all_items
+from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import TITLE_TYPE_LABELS
 from cinelake.plans.entities import PLAUSIBLE_MINUTES, PLAUSIBLE_YEARS, RATING_SCALE
-from cinelake.plans.marts import identified
-from cinelake.operators.skew import spread_join
+from cinelake.plans.marts import counted_facts, identified, weighted_genre_lists
+from cinelake.sources.scratch import reusable
 
 
 def title_rules() -> dict[str, Column]:
@@ -77,6 +78,17 @@ def reconcile_titles(all_titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def measure_inflation(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each genre's published count beside its number of distinct rated titles, and the surplus from repeats."""
+    return (
+        weighted_genre_lists(reusable(counted_facts(titles, ratings, "genres")))
+        .withColumn("genres_name", F.explode(all_items(F.col("genres"))))
+        .groupBy("genres_name")
+        .agg(F.sum("weight").alias("num_of_films"), F.count_distinct("tconst").alias("title_count"))
+        .withColumn("surplus_percent", 100.0 * (F.col("num_of_films") - F.col("title_count")) / F.col("title_count"))
+    )
+
+
 def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible values in the fact table."""
     catalogue = Catalogue(spark, data_dir)
@@ -87,3 +99,9 @@ def title_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many title rows of each type miss the fact table, and why."""
     catalogue = Catalogue(spark, data_dir)
     return reconcile_titles(catalogue.tidy("title_basics"), catalogue.ratings())
+
+
+def genre_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated ids and list items inflate each figure of the genre table."""
+    catalogue = Catalogue(spark, data_dir)
+    return measure_inflation(catalogue.titles(), catalogue.ratings())

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.lists import json_strings
 from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import PLAUSIBLE_YEARS, attributed
-from cinelake.plans.marts import identified
+from cinelake.plans.entities import attributed, title_years
 
 
 def count_characters(credits: DataFrame) -> DataFrame:
@@ -42,16 +41,10 @@ def summarise_careers(credits: DataFrame, all_titles: DataFrame) -> DataFrame:
     Only plausible years count, so a performer's set of years has 171 entries at most.
     """
     parts = attributed(credits).select("tconst", "nconst", "ordering")
-    title_years = (
-        identified(all_titles)
-        .where(F.col("start_year").between(*PLAUSIBLE_YEARS))
-        .groupBy("tconst")
-        .agg(F.min("start_year").alias("year"))
-    )
-    years = F.sort_array(F.collect_set("year"))
+    years = F.sort_array(F.collect_set("start_year"))
     return (
-        spread_join(parts, title_years, ["tconst"], "left")
-        .groupBy("tconst", "year", "nconst")
+        spread_join(parts, title_years(all_titles), ["tconst"], "left")
+        .groupBy("tconst", "start_year", "nconst")
         .agg(F.bool_or(F.col("ordering") == 1).alias("is_lead"))
         .groupBy("nconst")
         .agg(F.count("*").alias("title_count"), F.count_if("is_lead").alias("lead_count"), years.alias("years"))

@@ -8,6 +8,7 @@ from cinelake.operators.skew import spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import PLAUSIBLE_YEARS, best_ratings
 from cinelake.plans.marts import identified
+from cinelake.sources.scratch import reusable
 
 SERIES_TYPES = ("TvSeries", "TvMiniSeries")
 
@@ -85,6 +86,23 @@ def viewing_order(episodes: DataFrame) -> DataFrame:
     )
 
 
+def fit_rating_trends(episodes: DataFrame, ratings: DataFrame, min_episodes: int = 3) -> DataFrame:
+    """Each series' first and last rated episode in viewing order, and its least-squares change per episode."""
+    ordered = reusable(viewing_order(episodes).select("parent_tconst", "tconst", "series_position"))
+    rating, position = F.col("average_rating"), F.col("series_position")
+    return (
+        spread_join(ordered, best_ratings(ratings), ["tconst"])
+        .groupBy("parent_tconst")
+        .agg(
+            F.count("*").alias("rated_count"),
+            F.min_by(rating, position).alias("first_rating"),
+            F.max_by(rating, position).alias("last_rating"),
+            F.round(F.regr_slope(rating, position), 9).alias("change_per_episode"),
+        )
+        .where(F.col("rated_count") >= min_episodes)
+    )
+
+
 def series_on_air_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series started, ran and ended in each year."""
     return count_on_air(Catalogue(spark, data_dir).titles())
@@ -99,3 +117,9 @@ def series_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' episodes in viewing order."""
     return viewing_order(Catalogue(spark, data_dir).tidy("title_episode"))
+
+
+def series_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series get better as they go on, and which decline."""
+    catalogue = Catalogue(spark, data_dir)
+    return fit_rating_trends(catalogue.tidy("title_episode"), catalogue.ratings())

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from cinelake.history.titles import genre_counts_table, update_genre_counts
 from cinelake.operators.frames import no_rows, stack
-from cinelake.operators.skew import SpreadRows, with_totals
+from cinelake.operators.skew import SpreadRows
 from cinelake.plans.cleaning import clean, clean_titles, tidy
-from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre
+from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre, weighted_genre_lists
 from cinelake.sources.datasets import find_dataset
 from cinelake.sources.scratch import materialize
 from cinelake.streaming.batches import append_batch, read_appended
@@ -62,8 +62,8 @@ def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataF
     A title's weight in the table is that of a single rating times the square of its ratings rows. Each
     batch therefore adds the growth of that square for the titles it touches, and no facts are built.
     """
-    lists = with_totals(identified(titles).select("tconst", "genres"), ["tconst"], title_rows=F.count("*"))
-    weights = lists.dropna().groupBy("tconst", "genres").agg(F.sum("title_rows").alias("weight"))
+    rated_once = weighted_genre_lists(titles.withColumn("fact_count", F.lit(1)))
+    weights = rated_once.dropna().groupBy("tconst", "genres").agg(F.sum("weight").alias("weight"))
     weighted_lists = SpreadRows(materialize(weights), ["tconst"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:

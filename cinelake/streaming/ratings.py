@@ -1,10 +1,11 @@
 """Streams over the daily ratings loads, given as raw history rows.
 
 Each is a streaming aggregation, so a hot key is reduced before it reaches the state store, and each batch
-writes only the rows it changed. None has a watermark, because a row counts however late it comes.
+writes only the rows it changed. By default a row counts however late it comes. The two streams whose state
+grows with every dump take ``keep_days``: they then forget, and ignore, dumps that much older than the newest.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,6 +19,16 @@ from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming.batches import read_appended
 from cinelake.streaming.runner import StreamJob
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
+
+def _grouped(rows: DataFrame, columns: list[str], keep_days: int | None) -> GroupedData:
+    """Group by columns that include ``dump_date``, so that the state of old dates can expire."""
+    if keep_days is None:
+        return rows.groupBy(*columns)
+    midnight = F.timestamp_seconds(F.unix_date("dump_date").cast("bigint") * _SECONDS_PER_DAY)
+    return rows.withColumn("day", midnight).withWatermark("day", f"{keep_days} days").groupBy(*columns, "day")
+
 
 def read_distinct_ratings(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The rows that :func:`start_distinct_ratings` has stored."""
@@ -25,17 +36,16 @@ def read_distinct_ratings(spark: SparkSession, job: StreamJob) -> DataFrame:
     return read_appended(spark, job.output, schema)
 
 
-def start_distinct_ratings(job: StreamJob, arrivals: DataFrame) -> StreamingQuery:
+def start_distinct_ratings(job: StreamJob, arrivals: DataFrame, keep_days: int | None = None) -> StreamingQuery:
     """Append each combination of title, dump date, rating and votes the first time it arrives.
 
     ``dropDuplicates`` would send every copy of a row to one task. Instead the state keeps the times of
     the first and the last batch that had the row; it is new while those are the same.
     """
     columns = ["tconst", "dump_date", "average_rating", "number_of_votes"]
+    stamped = identified(tidy(arrivals)).withColumn("batch_time", F.current_timestamp())
     new_rows = (
-        identified(tidy(arrivals))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
+        _grouped(stamped, columns, keep_days)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .select(*columns)
@@ -98,18 +108,21 @@ def vote_surges_table(spark: SparkSession, job: StreamJob) -> VersionedTable:
 
 
 def start_vote_surges(
-    job: StreamJob, arrivals: DataFrame, min_votes: int = 10, min_percent: int = 20
+    job: StreamJob, arrivals: DataFrame, keep_days: int | None = None, min_votes: int = 10, min_percent: int = 20
 ) -> StreamingQuery:
     """Keep an alert for every title and day whose votes jumped from the day before.
 
     A row is the later end of its own day and the earlier end of the next, so it updates two entries of the
     state. A late or corrected row thereby adds, changes or withdraws exactly the alerts it bears on.
     """
-    days = (
+    ends = (
         tidy(arrivals)
         .where(is_usable_rating())
         .select("tconst", reading().alias("reading"), F.explode(F.lit([0, 1])).alias("days_ahead"))
-        .groupBy("tconst", F.date_add("reading.dump_date", "days_ahead").alias("dump_date"))
+        .withColumn("dump_date", F.date_add("reading.dump_date", "days_ahead"))
+    )
+    days = (
+        _grouped(ends, ["tconst", "dump_date"], keep_days)
         .agg(
             F.max(F.when(F.col("days_ahead") == 1, F.col("reading"))).alias("before"),
             F.max(F.when(F.col("days_ahead") == 0, F.col("reading"))).alias("after"),

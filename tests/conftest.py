@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinelake.operators import overlap
-from cinelake.sources import storage
+from cinelake.sources import sizes
 from tests.awkward import awkward_tables
 from tests.support import write_catalogue
 
@@ -50,7 +50,7 @@ def empty_catalogue(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make small inputs take the paths meant for large ones: salting, slicing and crowds."""
-    monkeypatch.setattr(storage, "task_bytes", lambda spark: -1)
+    monkeypatch.setattr(sizes, "task_bytes", lambda spark: -1)
     monkeypatch.setattr(overlap, "MAX_PAIRS_PER_GROUP", 30)
 
 

@@ -1,12 +1,12 @@
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cinelake.jobs.explore import overview, preview_credits, read_people
 from cinelake.sources.datasets import DATASETS, find_dataset
-from cinelake.sources.dumps import read_dump, write_dump
+from cinelake.sources.dumps import dump_options, read_dump, read_whole_dump
+from tests.awkward import awkward_tables
 from tests.deliveries import LINES, deliver
-from tests.support import assert_rows, frame, rows_of, run_sql, write_lines
+from tests.support import assert_rows, rows_of, run_sql, write_lines
 
 RATINGS = find_dataset("title_ratings")
 
@@ -26,36 +26,41 @@ def test_fields_fill_columns_by_position_and_damage_becomes_null(spark, tmp_path
     )
 
 
-def test_quotes_are_text_unless_asked_otherwise(spark, tmp_path):
+def test_quotes_enclose_fields_unless_asked_otherwise(spark, tmp_path):
     path = write_lines(tmp_path / "dump.tsv.gz", ["a|b|c", '1|"Open|x', '2|"Both\\"|x', '3|12"|x'])
-    assert_rows(read_dump(spark, path), [("1", '"Open', "x"), ("2", '"Both\\"', "x"), ("3", '12"', "x")])
-    assert_rows(read_dump(spark, path, quoted=True), [("1", "Open\tx", None), ("2", "Both\\", "x"), ("3", '12"', "x")])
+    verbatim = [("1", '"Open', "x"), ("2", '"Both\\"', "x"), ("3", '12"', "x")]
+    assert_rows(read_dump(spark, path, quoted=False), verbatim)
+    assert_rows(read_dump(spark, path), [("1", "Open\tx", None), ("2", "Both\\", "x"), ("3", '12"', "x")])
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_without_a_schema_the_header_names_text_columns(spark, tmp_path, dataset):
-    rows = read_dump(spark, deliver(tmp_path, dataset.name))
+    rows = read_dump(spark, deliver(tmp_path, dataset.name), quoted=False)
     assert rows.dtypes == [(name, "string") for name in dataset.schema.names]
     assert_rows(rows, [line.split("|") for line in LINES[dataset.name]])
 
 
-CELLS = st.none() | st.text(st.characters(codec="utf-8", exclude_characters="\t\r\n") | st.sampled_from('"\\# N'))
+@pytest.mark.parametrize("quoted", [True, False])
+@pytest.mark.parametrize("dataset", [RATINGS, find_dataset("title_basics")], ids=lambda dataset: dataset.name)
+def test_damaged_lines_read_as_they_would_with_sparks_typed_parser(spark, tmp_path, either_size, dataset, quoted):
+    damaged = [text or "" for *_, text in awkward_tables()["dump_lines"]]
+    path = write_lines(tmp_path / "dump.tsv.gz", ["", " ", dataset.header, *damaged, "||", '#1|"a"b"|"c', "x" * 99_999])
+    expected = spark.read.options(**dump_options(quoted)).csv(path, schema=dataset.schema)
+    rows = read_whole_dump(spark, path, dataset.schema, quoted=quoted)
+    assert rows.schema == dataset.schema
+    assert_rows(rows, expected)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(CELLS, st.none() | st.floats(), st.none() | st.integers(-(2**31), 2**31 - 1), CELLS)))
-@example([("#1", 1e-9, 0, '"'), ("\x00a", None, None, " b\\"), ("﻿", -0.0, 1, "x" * 100_000), (None,) * 4])
-def test_an_exported_dump_reads_back_cell_for_cell(spark, tmp_path_factory, rows):
-    exported = frame(spark, rows, "first string, rating double, votes int, last string")
-    path = str(tmp_path_factory.mktemp("export") / "dump")
-    write_dump(exported, path)
-    expected = [(first or None, rating, votes, last or None) for first, rating, votes, last in rows]
-    assert_rows(read_dump(spark, path, exported.schema), expected)
+def test_one_large_gzip_file_is_parsed_by_every_task(spark, tmp_path, as_if_large):
+    path = deliver(tmp_path, "title_ratings", ["tt1|5.0|7"] * 800)
+    per_task = read_whole_dump(spark, path, RATINGS.schema).groupBy(F.spark_partition_id()).count()
+    assert_rows(per_task, [(task, 100) for task in range(8)])
 
 
-def test_a_row_of_nothing_survives_an_export(spark, tmp_path):
-    write_dump(frame(spark, [(None, "")], "a string, b string"), str(tmp_path / "dump"))
-    assert_rows(read_dump(spark, str(tmp_path / "dump")), [("\\N", "\\N")])
+def test_every_part_of_a_large_dump_loses_its_header(spark, tmp_path, as_if_large):
+    for part in range(3):
+        write_lines(tmp_path / f"part-{part}.gz", [RATINGS.header, f"tt{part}|5.0|7"])
+    assert_rows(read_whole_dump(spark, str(tmp_path), RATINGS.schema), [(f"tt{part}", 5.0, 7) for part in range(3)])
 
 
 def test_exploring_people_keeps_null_tokens_and_states_the_year(spark, tmp_path):

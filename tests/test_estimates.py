@@ -24,7 +24,8 @@ def test_distinct_performers_are_within_five_percent(spark, medium_catalogue):
 
 
 def test_vote_percentiles_are_values_of_nearly_the_right_rank(spark, medium_catalogue):
-    votes = dict(select(medium_catalogue, "SELECT dump_date, list_sort(list(number_of_votes)) FROM readings GROUP BY 1"))
+    statement = "SELECT dump_date, list_sort(list(number_of_votes)) FROM readings GROUP BY 1"
+    votes = dict(select(medium_catalogue, statement))
     rows = approx_vote_quantiles(spark, medium_catalogue).collect()
     assert_rows([row[:2] for row in rows], [(day, level) for day in votes for level in (25, 50, 75, 90, 99)])
     for day, level, count, estimate in rows:
@@ -37,7 +38,8 @@ def test_stock_characters_stand_out_from_many_unique_ones(spark, tmp_path):
     counts = {f"stock {number}": 10 * number for number in range(1, 30)} | {f"own {n}": 1 for n in range(80_000)}
     credits = [("tt1", 1, "nm1", "actor", None, name) for name, count in counts.items() for _ in range(count)]
     ignored = [("tt1", 1, "nm1", "actor", None, "\\N"), ("tt1", 1, "", "actor", None, "unattributed")] * 500
-    found = dict(approx_frequent_characters(spark, write_catalogue(tmp_path, title_principals=credits + ignored)).collect())
+    folder = write_catalogue(tmp_path, title_principals=credits + ignored)
+    found = dict(approx_frequent_characters(spark, folder).collect())
     margin = len(credits) / 2000
     assert {name for name, count in counts.items() if count >= 2 * margin} <= set(found)
     assert all(counts[name] >= margin >= abs(estimate - counts[name]) for name, estimate in found.items())

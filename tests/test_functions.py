@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from cinelake.functions.cells import decade, null_if_missing, parse_cell, prefixed, relabel
 from cinelake.functions.lists import all_items, filled_items, json_strings, trimmed_items
+from cinelake.functions.words import words
 from tests.support import frame
 
 
@@ -60,3 +61,9 @@ def test_json_lists_are_read_strictly(check):
 def test_long_json_lists_are_read_whole(check):
     names = [f'"{number}"' * 20 for number in range(20_000)]
     check(json_strings, {json.dumps(names): names})
+
+
+def test_words_ignore_case_accents_and_punctuation(check):
+    same = dict.fromkeys(["Café 2", " CAFE\N{COMBINING ACUTE ACCENT}-2!", '"cafe" \N{CLAPPER BOARD} 2'], ["cafe", "2"])
+    scripts = {"ΟΔΌΣ": ["οδοσ"], "Ёлка": ["елка"], "İz": ["iz"], "映画が 영화": ["映画が", "영화"], "हिंदी": ["हिंदी"]}
+    check(words, same | scripts | {"?!": [], None: None})

@@ -54,13 +54,13 @@ def parquet_files(folder: Path) -> int:
 @pytest.mark.parametrize("name", CLEANED)
 def test_cleaning_rules(spark, tmp_path, name):
     columns, rows = CLEANED[name]
-    stored = ingest(spark, deliver(tmp_path, name), name, str(tmp_path / "out"), IngestOptions(files=1))
+    stored = ingest(spark, deliver(tmp_path, name), name, str(tmp_path / "out"), IngestOptions(quoted=False, files=1))
     assert stored.columns == columns.split()
     assert_rows(stored, rows)
 
 
-def test_an_open_quote_swallows_its_line_when_quotes_count(spark, tmp_path):
-    options = IngestOptions(quoted=True, link_prefix="to/")
+def test_an_open_quote_swallows_its_line_by_default(spark, tmp_path):
+    options = IngestOptions(link_prefix="to/")
     stored = ingest(spark, deliver(tmp_path, "title_basics"), "title_basics", str(tmp_path / "out"), options)
     swallowed = "Echo\tEcho\t0\t2003\t\\N\t95\tComedy"
     assert_rows(stored.where("tconst = 'tt05'"), [("tt05", "TvMovie", swallowed, *[None] * 6, "to/tt05")])
@@ -86,7 +86,7 @@ def test_large_dumps_get_more_files(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_an_unreadable_dump_leaves_the_stored_table(spark, tmp_path, adaptive):
+def test_an_unreadable_dump_leaves_the_stored_table(spark, tmp_path, either_size, adaptive):
     source, destination = many_ratings(tmp_path), str(tmp_path / "out")
     ingest(spark, source, "title_ratings", destination)
     # The download is cut off on purpose for the test.
@@ -94,3 +94,13 @@ def test_an_unreadable_dump_leaves_the_stored_table(spark, tmp_path, adaptive):
     with overridden(spark, {"spark.sql.adaptive.enabled": adaptive}), pytest.raises(Exception, match="FAILED_READ"):
         ingest(spark, source, "title_ratings", destination)
     assert spark.read.parquet(destination).count() == 200
+
+
+def test_a_dump_without_bytes_is_refused_but_a_bare_header_is_an_empty_table(spark, tmp_path):
+    source, destination = many_ratings(tmp_path), str(tmp_path / "out")
+    ingest(spark, source, "title_ratings", destination)
+    Path(source).write_bytes(b"")
+    with pytest.raises(EOFError):
+        ingest(spark, source, "title_ratings", destination)
+    assert spark.read.parquet(destination).count() == 200
+    assert ingest(spark, deliver(tmp_path, "title_ratings", []), "title_ratings", destination).isEmpty()

@@ -19,7 +19,7 @@ GENRE_COUNTS = [("Drama", 3), ("Comedy", 2), ("Crime", 1), (" Crime", 1)]
 def cleaned(spark, tmp_path_factory) -> list[str]:
     folder, names = tmp_path_factory.mktemp("lake"), ["title_basics", "title_ratings"]
     for name in names:
-        ingest(spark, deliver(folder, name), name, f"{folder}/{name}", IngestOptions(files=2))
+        ingest(spark, deliver(folder, name), name, f"{folder}/{name}", IngestOptions(quoted=False, files=2))
     return [f"{folder}/{name}/*" for name in names]
 
 
@@ -42,6 +42,12 @@ def test_a_connector_gets_its_format_options_and_table_name(spark, cleaned, tmp_
     assert_rows(spark.read.json(f"{targets.genres_table}/*.json.gz"), GENRE_COUNTS)
 
 
+def test_a_table_that_an_earlier_session_left_behind_is_replaced(spark):
+    spark.range(3).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/left_behind")
+    Warehouse().replace(spark.range(1), "left_behind")
+    assert_rows(spark.table("left_behind"), [(0,)])
+
+
 def test_dashboard_figures_from_published_facts(spark, cleaned, tmp_path):
     facts = counted_singly(build_marts(spark, *cleaned, MartTargets.within(str(tmp_path)), files=1).facts)
     assert_rows(longest_movie(facts), [(125, 125 / 60)])

@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from cinelake.models.casting import recommend_performers
 from cinelake.models.genres import predict_missing_genres
@@ -54,8 +53,8 @@ def test_held_out_labels_influence_no_prediction(spark, awkward_catalogue, tmp_p
         (predict_missing_genres, {"title_basics": relabelled}),
     ):
         changed = write_catalogue(tmp_path / query.__name__, **(tables | change))
-        before, after = (query(spark, folder).drop("data_split", "actual_rating") for folder in (awkward_catalogue, changed))
-        assert_rows(after, before)
+        labels = "data_split", "actual_rating"
+        assert_rows(query(spark, changed).drop(*labels), query(spark, awkward_catalogue).drop(*labels))
 
 
 def test_models_without_anything_to_learn_from(spark, tmp_path):
@@ -90,7 +89,9 @@ def test_segments_are_eight_settled_and_tight(spark, medium_catalogue):
 def collaborations(data_dir: str) -> tuple[dict[str, set[str]], set[tuple[str, str]]]:
     """Each director's partners in training titles, and the pairs of held-out titles."""
     known, held_out = defaultdict(set), set()
-    statement = "SELECT tconst, d.nconst, p.nconst FROM directed d JOIN casts p USING (tconst) WHERE d.nconst <> p.nconst"
+    statement = """
+        SELECT tconst, d.nconst, p.nconst FROM directed d JOIN casts p USING (tconst) WHERE d.nconst <> p.nconst
+    """
     for title, director, performer in select(data_dir, statement):
         if is_held_out(title):
             held_out.add((director, performer))

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.frequent import frequent_values
-from cinelake.operators.skew import hot_keys, spread_join, tiled_join
+from cinelake.operators.skew import hot_keys, spread_join, tiled_join, with_totals
 from cinelake.session import overridden
 from tests.support import assert_rows
 
@@ -42,11 +43,18 @@ def test_a_tiled_join_equals_the_plain_one(spark, right_hot_key):
     assert_rows(tiled_join(left, right, ["key"]), left.join(right, "key"))
 
 
+def test_totals_of_a_hot_key_equal_those_of_a_window(spark):
+    rows = skewed(spark, 300, 4, "a")
+    expected = rows.withColumn("total", F.sum("a").over(Window.partitionBy("key")))
+    assert_rows(with_totals(rows, ["key"], total=F.sum("a")), expected)
+
+
 def test_no_task_gets_a_hot_key_to_itself(spark):
     rows, table = skewed(spark, 30_000, 4, "a"), spark.range(30_000).toDF("key").groupBy("key").count()
     with overridden(spark, SHUFFLE_AS_PLANNED):
         assert busiest_share(rows.join(table, "key")) > 1 / 3
         assert busiest_share(spread_join(rows, table, ["key"])) < 0.2
+        assert busiest_share(with_totals(rows, ["key"], size=F.count("*")).where("size > 0")) < 0.2
         assert busiest_share(tiled_join(rows, skewed(spark, 600, 4, "b"), ["key"])) < 0.35
 
 

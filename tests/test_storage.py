@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.session import overridden
-from cinelake.sources.scratch import ScratchTable, fits_one_task, scratch_folder
+from cinelake.sources.scratch import ScratchTable, scratch_folder
+from cinelake.sources.sizes import fits_one_task
 from cinelake.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame
 
@@ -36,10 +37,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(cluster, "anything")
 
 
-def test_what_counts_as_small_follows_the_session(spark, small_catalogue):
+@pytest.mark.parametrize(
+    "setting", [{"spark.sql.files.maxPartitionBytes": "1k"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}]
+)
+def test_what_counts_as_small_follows_the_session(spark, small_catalogue, setting):
     credits = spark.read.parquet(f"{small_catalogue}/title_principals.parquet").select("tconst").distinct()
     assert fits_one_task(credits)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+    with overridden(spark, setting):
         assert not fits_one_task(credits)
 
 

@@ -101,3 +101,13 @@ def test_late_and_corrected_rows_add_change_and_withdraw_alerts(spark, job, tmp_
     assert_rows(load(1, ("a", 1, 50), ("a", 2, 60), ("b", 2, 2**31 - 1), *quiet), [("a", 50, 60)])
     assert_rows(load(2, ("a", 2, 70), ("b", 1, 7)), [("a", 50, 70), ("b", 7, 2**31 - 1)])
     assert_rows(load(3, ("a", 1, 65)), [("b", 7, 2**31 - 1)])
+
+
+@pytest.mark.parametrize("start", [ratings.start_distinct_ratings, ratings.start_vote_surges])
+def test_state_of_old_dumps_can_expire(spark, job, tmp_path, start):
+    rows = [("a", 5.0, 100 * day, date(2025, 3, day), datetime(2025, 3, day, 13)) for day in range(1, 21)]
+    write_table(tmp_path / "landing" / "load.parquet", "rating_history", rows)
+    stream = start(job, read_arrivals(spark, "rating_history", str(tmp_path / "landing"), "parquet"), keep_days=3)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert spark.read.parquet(f"{job.output}/*").count() == (20 if start is ratings.start_distinct_ratings else 5)
