@@ -24,12 +24,13 @@ class Circles:
     """The circles of one side of the pairs.
 
     Attributes:
+        memberships: The memberships of crowds.
         members: Each ``member`` of a crowd, with its attributes, ``circle`` and ``anchor``.
         seats: Each ``circle`` with its ``anchor``, once for every crowd (``group``) that it belongs to.
     """
 
     def __init__(self, memberships: DataFrame, crowd_sizes: DataFrame):
-        in_crowds = reusable(spread_join(memberships, crowd_sizes, ["group"]))
+        self.memberships = in_crowds = reusable(spread_join(memberships, crowd_sizes, ["group"]))
         # A 128-bit digest of the member's crowds that needs neither a list of them nor an order.
         digest = F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "group"))) for half in (0, 1)))
         anchor = F.max(F.struct("crowd_size", "group")).group
@@ -70,9 +71,8 @@ class Crowds:
     def with_shared_crowds(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared_crowds`` to rows with a ``circle``, ``anchor`` and ``partner_circle``, which may be null."""
         pairs, circles = reusable(pairs), ["circle", "partner_circle"]
-        anchored = spread_join(
-            pairs.select(*circles, "anchor").dropna(), self._anchor_seats, ["anchor", "partner_circle"]
-        )
+        asked = reusable(pairs.select(*circles, "anchor").dropna().distinct())
+        anchored = spread_join(asked, self._anchor_seats, ["anchor", "partner_circle"])
         counts = (
             stack([self.links, anchored.withColumn("shared", F.lit(1))])
             .groupBy(*circles)

@@ -6,32 +6,61 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.functions.cells import prefixed
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.frames import both_ways, stack
 from cinelake.operators.overlap import Overlap
 from cinelake.operators.skew import SpreadRows
 from cinelake.sources.scratch import ScratchTable, materialize
 
 
+class _CrowdRelay:
+    """Sums values over the neighbours that members have in crowds, without an edge for each.
+
+    Values are added up in pools, one per crowd and one per circle. A circle draws the pool of its anchor and
+    those of the circles that it meets only elsewhere.
+    """
+
+    def __init__(self, crowds: Crowds):
+        circles = crowds.own
+        crowd_pool = prefixed("crowd ", F.col("group")).alias("pool")
+        deposits = [
+            circles.memberships.select("member", crowd_pool),
+            circles.members.select("member", F.col("circle").alias("pool")),
+        ]
+        draws = [
+            circles.seats.where(F.col("group") == F.col("anchor")).select("circle", crowd_pool),
+            crowds.links.where(~F.col("in_anchor")).select("circle", F.col("partner_circle").alias("pool")),
+        ]
+        self._deposits = SpreadRows(materialize(stack(deposits)), ["member"])
+        self._draws = SpreadRows(stack(draws), ["pool"])
+        self._members = SpreadRows(circles.members.select("circle", "member"), ["circle"])
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """Each ``member`` of a crowd with the total ``value`` of all who share one with it, itself included."""
+        total = F.sum("value").alias("value")
+        pools = self._deposits.join(values).groupBy("pool").agg(total)
+        circles = self._draws.join(pools).groupBy("circle").agg(total)
+        return self._members.join(circles).select("member", "value")
+
+
 class MemberGraph:
     """The graph of distinct pairs of ``group`` and ``member``, in which members of a group are neighbours.
 
-    Edges are stored only for neighbours that share no crowd. Within crowds, a member's neighbours are its
-    whole anchor and the circles that it meets elsewhere, and values are summed over those in bulk.
+    Edges are stored only for neighbours that share no crowd. The others are reached in bulk.
     """
 
     def __init__(self, memberships: DataFrame):
         overlap = Overlap(memberships)
-        one_way = overlap.ordinary_pairs(ascending=True).where(F.col("shared_crowds") == 0)
-        self._pairs = materialize(both_ways(one_way, "member", "partner"))
-        self._edges = SpreadRows(self._pairs, ["partner"])
-        self._crowds = overlap.crowds
+        pairs = overlap.ordinary_pairs(ascending=True).where(F.col("shared_crowds") == 0)
+        edges = both_ways(pairs, "member", "partner").withColumn("sign", F.lit(1))
+        self._crowds, self._relay = overlap.crowds, None
         if self._crowds:
-            circles = self._crowds.own
-            self._circle_members = SpreadRows(circles.members.select("circle", "member"), ["circle"])
-            self._seats = SpreadRows(circles.seats.select("circle", "group"), ["circle"])
-            self._anchors = SpreadRows(circles.seats.where(F.col("group") == F.col("anchor")), ["group"])
-            self._side_links = SpreadRows(self._crowds.links.where(~F.col("in_anchor")), ["partner_circle"])
-        self._members = overlap.members.select("member").distinct()
+            self._relay = _CrowdRelay(self._crowds)
+            # The relay returns a member's own value to it, and this edge takes that away again.
+            edges = edges.union(self._crowds.own.members.select("member", "member", F.lit(-1)))
+        self._stored_edges = materialize(edges)
+        self._edges = SpreadRows(self._stored_edges, ["partner"])
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
@@ -44,24 +73,17 @@ class MemberGraph:
 
         The result has the same columns. A member's rows add up to the sum of its neighbours' values.
         """
-        received = self._edges.join(values.withColumnRenamed("member", "partner")).select("member", "value")
-        if not self._crowds:
-            return received
-        in_crowds = values.join(self._crowds.own.members, "member")
-        of_circles = in_crowds.groupBy("circle").agg(F.sum("value").alias("value"))
-        of_crowds = self._seats.join(of_circles).groupBy("group").agg(F.sum("value").alias("value"))
-        from_sides = self._side_links.join(of_circles.withColumnRenamed("circle", "partner_circle"))
-        for_circles = stack([self._anchors.join(of_crowds), from_sides]).groupBy("circle").sum("value")
-        from_crowds = self._circle_members.join(for_circles.toDF("circle", "value")).select("member", "value")
-        own_share = in_crowds.select("member", (-F.col("value")).alias("value"))
-        return stack([received, from_crowds, own_share])
+        along_edges = self._edges.join(values.withColumnRenamed("member", "partner"))
+        received = along_edges.select("member", (F.col("sign") * F.col("value")).alias("value"))
+        return stack([received, self._relay.send(values)]) if self._relay else received
 
     def degrees(self) -> DataFrame:
         """Each ``member`` that has neighbours, with their number as ``degree``."""
-        if not self._crowds:
-            return self._pairs.groupBy("member").agg(F.count("*").alias("degree"))
-        ones = self._members.withColumn("value", F.lit(1))
-        return self.send(ones).groupBy("member").agg(F.sum("value").alias("degree"))
+        counts = self._stored_edges.select("member", F.col("sign").alias("value"))
+        if self._relay:
+            ones = self._crowds.own.members.select("member", F.lit(1).alias("value"))
+            counts = stack([counts, self._relay.send(ones)])
+        return counts.groupBy("member").agg(F.sum("value").alias("degree"))
 
 
 def _gather(state: DataFrame, messages: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.sources.scratch import materialize
-from cinelake.sources.sizes import fits_one_task
+from cinelake.sources.sizes import fits_one_task, shuffle_partitions
 
-_PIECE = ["_group", "_slice"]
+_PIECE = ["_slice", "_group"]
 
 
 def top_per_group(
@@ -33,6 +33,11 @@ def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column
     return materialize(ranged).withColumn("_group", F.struct(*group_by) if group_by else F.lit(True))
 
 
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Shuffle for a window within slices. A hash would send some tasks several slices."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def with_running_total(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
@@ -53,7 +58,8 @@ def with_running_total(
         .where(F.col("_carried") != 0)
     )
     total = total_before(value, _PIECE, order_by) + F.coalesce("_carried", F.lit(0))
-    return sliced.join(F.broadcast(carried), _PIECE, "left").select(*rows.columns, total.alias(name))
+    placed = _one_slice_per_task(sliced).join(F.broadcast(carried), _PIECE, "left")
+    return placed.select(*rows.columns, total.alias(name))
 
 
 def with_neighbours(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -89,7 +95,8 @@ def with_neighbours(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
         .where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
     )
     return (
-        sliced.withColumns(within(_PIECE))
+        _one_slice_per_task(sliced)
+        .withColumns(within(_PIECE))
         .join(F.broadcast(carried), _PIECE, "left")
         .select(
             *rows.columns,

@@ -32,10 +32,14 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.value for row in frequent_values(rows, F.xxhash64(*on), _lane_count(rows)).collect()]
 
 
-def _one_lane(rows: DataFrame, lanes: Column) -> Column:
-    """A lane that a retried task picks again. The partition id parts identical copies of a row."""
-    ticket = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-    return F.when(lanes > 1, F.pmod(ticket, lanes)).otherwise(0)
+def _deal_out(rows: DataFrame, name: str, lanes: Column) -> DataFrame:
+    """Give rows their lanes in turn, which parts identical copies too.
+
+    The rows of hot keys are first put in an order that depends on their content alone, so that a retried task
+    sends each where it went before.
+    """
+    ordered = rows.sortWithinPartitions(F.when(lanes > 1, F.xxhash64(*rows.columns)).asc_nulls_last())
+    return ordered.withColumn(name, (F.monotonically_increasing_id() % lanes).cast("int"))
 
 
 def _every_lane(lanes: Column) -> Column:
@@ -49,7 +53,7 @@ class SpreadRows:
         self._rows, self._key, self._lanes = rows, list(on), None
         if hot := hot_keys(rows, on):
             self._lanes = F.when(F.xxhash64(*on).isin(hot), MAX_LANES).otherwise(1)
-            self._rows = rows.withColumn("_lane", _one_lane(rows, self._lanes))
+            self._rows = _deal_out(rows, "_lane", self._lanes)
 
     @property
     def is_skewed(self) -> bool:
@@ -120,6 +124,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     shared = F.when(key.isin(*left_hot & right_hot), math.isqrt(tiles))
     left_lanes = shared.when(key.isin(*left_hot), tiles).otherwise(1)
     right_lanes = shared.when(key.isin(*right_hot), tiles).otherwise(1)
-    left = left.withColumn("_row", _one_lane(left, left_lanes)).withColumn("_column", _every_lane(right_lanes))
-    right = right.withColumn("_column", _one_lane(right, right_lanes)).withColumn("_row", _every_lane(left_lanes))
+    left = _deal_out(left, "_row", left_lanes).withColumn("_column", _every_lane(right_lanes))
+    right = _deal_out(right, "_column", right_lanes).withColumn("_row", _every_lane(left_lanes))
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")

@@ -58,6 +58,24 @@ def test_no_task_gets_a_hot_key_to_itself(spark):
         assert busiest_share(tiled_join(rows, skewed(spark, 600, 4, "b"), ["key"])) < 0.35
 
 
+def test_copies_within_one_input_split_are_spread_too(spark):
+    rows, table = skewed(spark, 30_000, 4, "a").coalesce(1), spark.range(30_000).toDF("key")
+    with overridden(spark, SHUFFLE_AS_PLANNED):
+        assert busiest_share(spread_join(rows, table, ["key"])) < 0.15
+
+
+def test_a_row_goes_to_the_same_task_whatever_order_it_comes_in(spark):
+    """A task that is retried after a lost executor can get its shuffled input in another order."""
+    rows, table = spark.range(600, numPartitions=2).selectExpr("id % 2 AS key", "id"), spark.range(2).toDF("key")
+
+    def placed(seed: int):
+        mixed = rows.sortWithinPartitions(F.hash("id", F.lit(seed))).where(F.monotonically_increasing_id() >= 0)
+        return spread_join(mixed, table, ["key"]).select("id", F.spark_partition_id())
+
+    with overridden(spark, SHUFFLE_AS_PLANNED):
+        assert_rows(placed(1), placed(2))
+
+
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     value = F.when(F.col("id") % 4 == 0, -F.floor(F.log2(F.col("id") + 1))).otherwise(F.col("id"))
     rows = spark.range(100_000, numPartitions=7).select(value.alias("value"))
