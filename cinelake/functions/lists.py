@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _STRING_ARRAY = rf"\A{_SPACE}\[{_SPACE}{_STRING}{_SPACE}(?:,{_SPACE}{_STRING}{_SPACE})*+\]{_SPACE}\z"
+_ONE_PLAIN_STRING = r'\A\["[^"\\\x00-\x1f]++"\]\z'
 
 
 def all_items(text: Column) -> Column:
@@ -27,6 +28,9 @@ def trimmed_items(text: Column) -> Column:
 def json_strings(text: Column) -> Column:
     """The non-empty strings of a JSON array of strings; null for any other text.
 
-    The grammar is checked first because ``from_json`` accepts single quotes and trailing junk.
+    The grammar is checked first because ``from_json`` accepts single quotes and trailing junk. Most cells hold
+    one string without escapes, and need no parser.
     """
-    return F.when(text.rlike(_STRING_ARRAY), F.array_remove(F.from_json(text, "array<string>"), ""))
+    unwrapped = F.array(F.substring(text, 3, F.length(text) - 4))
+    parsed = F.array_remove(F.from_json(text, "array<string>"), "")
+    return F.when(text.rlike(_ONE_PLAIN_STRING), unwrapped).when(text.rlike(_STRING_ARRAY), parsed)

@@ -70,7 +70,7 @@ class Crowds:
 
     def with_shared_crowds(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared_crowds`` to rows with a ``circle``, ``anchor`` and ``partner_circle``, which may be null."""
-        pairs, circles = reusable(pairs), ["circle", "partner_circle"]
+        pairs, circles = materialize(pairs), ["circle", "partner_circle"]
         asked = reusable(pairs.select(*circles, "anchor").dropna().distinct())
         anchored = spread_join(asked, self._anchor_seats, ["anchor", "partner_circle"])
         counts = (

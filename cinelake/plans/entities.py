@@ -48,17 +48,21 @@ def person_names(people: DataFrame) -> DataFrame:
     return people.dropna(subset="nconst").groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))
 
 
-def genre_sets(titles: DataFrame, *extremes: Column) -> DataFrame:
+def listed_genres(titles: DataFrame) -> DataFrame:
+    """A row of ``tconst`` and ``genre`` for every non-empty item of a genre list, repeats included."""
+    return identified(titles).select("tconst", F.explode(filled_items(F.col("genres"))).alias("genre"))
+
+
+def genre_sets(titles: DataFrame) -> DataFrame:
     """Each ``tconst`` with the sorted array of its distinct, non-empty ``genres``.
 
-    The array is bounded by the genre vocabulary, however many rows a title has. ``extremes`` are further
-    aggregates, such as a minimum, that do not mind seeing a row more than once.
+    The array is bounded by the genre vocabulary, however many rows a title has.
     """
     return (
         identified(titles)
         .withColumn("genre", F.explode_outer(filled_items(F.col("genres"))))
         .groupBy("tconst")
-        .agg(F.sort_array(F.collect_set("genre")).alias("genres"), *extremes)
+        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
     )
 
 

@@ -11,22 +11,20 @@ from cinelake.plans.entities import attributed, title_years
 
 def count_characters(credits: DataFrame) -> DataFrame:
     """Each character name with its titles, its performers, and the one who played it in most titles."""
-    roles = (
+    most_titles_first = F.when(F.isnotnull("nconst"), F.struct(-F.col("count"), "nconst"))
+    return (
         attributed(credits)
-        .select("tconst", "nconst", F.explode(json_strings(F.col("characters"))).alias("character_name"))
+        .select("tconst", "nconst", F.explode(json_strings(F.col("characters"))).alias("name"))
         .distinct()
-    )
-    titles = roles.groupBy("character_name").agg(F.count_distinct("tconst").alias("title_count"))
-    performers = (
-        roles.groupBy("character_name", "nconst")
-        .agg(F.count("*").alias("titles"))
-        .groupBy("character_name")
+        .groupingSets([["name", "tconst"], ["name", "nconst"]], "name", "tconst", "nconst")
+        .count()
+        .groupBy(F.col("name").alias("character_name"))
         .agg(
-            F.count("*").alias("performer_count"),
-            F.min(F.struct(-F.col("titles"), "nconst")).nconst.alias("top_nconst"),
+            F.count("tconst").alias("title_count"),
+            F.count("nconst").alias("performer_count"),
+            F.min(most_titles_first).nconst.alias("top_nconst"),
         )
     )
-    return titles.join(performers, "character_name")
 
 
 def _longest_break(years: Column) -> Column:

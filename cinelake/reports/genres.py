@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.lists import all_items
+from cinelake.operators.frames import stack
 from cinelake.operators.ordering import top_per_group
-from cinelake.operators.skew import tiled_join
+from cinelake.operators.skew import spread_join, tiled_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import best_ratings, genre_sets, movies
+from cinelake.plans.entities import best_ratings, genre_sets, listed_genres, movies, title_ids
 from cinelake.plans.marts import identified
 from cinelake.sources.scratch import reusable
 
@@ -24,11 +25,11 @@ def best_movies(titles: DataFrame, ratings: DataFrame, count: int = 10, prior_vo
     Every movie is scored as if it had ``prior_votes`` more votes at the mean rating of all movies, so a
     handful of enthusiasts cannot lift it to the top.
     """
-    rated = reusable(genre_sets(movies(titles)).join(best_ratings(ratings), "tconst"))
+    rated = reusable(title_ids(movies(titles)).join(best_ratings(ratings), "tconst"))
     mean_rating = rated.agg(F.avg("average_rating")).scalar()
     votes = F.col("number_of_votes").cast("double")
     score = (votes * F.col("average_rating") + prior_votes * mean_rating) / (votes + prior_votes)
-    scored = rated.withColumn("score", score).withColumn("genre", F.explode("genres"))
+    scored = spread_join(listed_genres(movies(titles)), rated, ["tconst"]).distinct().withColumn("score", score)
     return top_per_group(scored, ["genre"], [F.desc("score"), "tconst"], count, "genre_rank").select(
         "genre", "genre_rank", "tconst", "average_rating", "number_of_votes", "score"
     )
@@ -36,13 +37,13 @@ def best_movies(titles: DataFrame, ratings: DataFrame, count: int = 10, prior_vo
 
 def yearly_trends(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's rated titles per year, with their share, vote-weighted rating and last year's count."""
-    dated = genre_sets(titles, F.min("start_year").alias("start_year")).dropna(subset="start_year")
+    years = identified(titles).groupBy("tconst").agg(F.min("start_year").alias("start_year")).dropna()
     # The null genre stands for all titles, so one aggregation also yields each year's total.
-    genre_or_all = F.explode(F.array_append("genres", F.lit(None).cast("string")))
+    genres = stack([listed_genres(titles), identified(titles).select("tconst")])
     weighted_rating = F.sum(F.col("average_rating") * F.col("number_of_votes")) / F.sum("number_of_votes")
     totals = (
-        dated.join(best_ratings(ratings), "tconst")
-        .withColumn("genre", genre_or_all)
+        spread_join(genres, years.join(best_ratings(ratings), "tconst"), ["tconst"])
+        .distinct()
         .groupBy("genre", "start_year")
         .agg(F.count("*").alias("title_count"), weighted_rating.alias("weighted_rating"))
     )

@@ -48,22 +48,15 @@ def resolve_known_for(people: DataFrame, all_titles: DataFrame, all_credits: Dat
 
 
 def count_professions(people: DataFrame) -> DataFrame:
-    """People, and the deceased among them, per profession and decade of birth.
-
-    The set gathered for a person is bounded by the vocabulary of trades, however many rows they have.
-    """
-    persons = (
-        people.dropna(subset="nconst")
-        .withColumn("profession", F.explode_outer(trimmed_items(F.col("primary_profession"))))
-        .groupBy("nconst")
-        .agg(
-            F.collect_set("profession").alias("professions"),
-            decade(F.min("birth_year")).alias("birth_decade"),
-            F.max("death_year").alias("death_year"),
-        )
+    """People, and the deceased among them, per profession and decade of birth."""
+    people = people.dropna(subset="nconst")
+    trades = people.select("nconst", F.explode(trimmed_items(F.col("primary_profession"))).alias("profession"))
+    lives = people.groupBy("nconst").agg(
+        decade(F.min("birth_year")).alias("birth_decade"), F.max("death_year").alias("death_year")
     )
     return (
-        persons.withColumn("profession", F.explode("professions"))
+        spread_join(trades, lives, ["nconst"])
+        .distinct()
         .groupBy("profession", "birth_decade")
         .agg(F.count("*").alias("people_count"), F.count("death_year").alias("deceased_count"))
     )

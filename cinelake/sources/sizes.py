@@ -28,7 +28,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest source that ``rows`` reads."""
+    """The stored size of the largest source that ``rows`` reads.
+
+    This is the figure that ``explain("cost")`` prints, for which PySpark has no call of its own.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
 

@@ -7,11 +7,10 @@ from pyspark.sql.types import StructType
 
 from cinelake.history.titles import genre_counts_table, update_genre_counts
 from cinelake.operators.frames import no_rows, stack
-from cinelake.operators.skew import SpreadRows
+from cinelake.operators.skew import SpreadRows, with_totals
 from cinelake.plans.cleaning import clean, clean_titles, tidy
-from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre, weighted_genre_lists
+from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre
 from cinelake.sources.datasets import find_dataset
-from cinelake.sources.scratch import materialize
 from cinelake.streaming.batches import append_batch, read_appended
 from cinelake.streaming.runner import StreamJob
 
@@ -59,12 +58,10 @@ def read_facts(spark: SparkSession, job: StreamJob) -> DataFrame:
 def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataFrame) -> StreamingQuery:
     """Keep the genre table current as ratings arrive for fixed, cleaned ``titles``.
 
-    A title's weight in the table is that of a single rating times the square of its ratings rows. Each
+    A genre list weighs as much as its title's number of rows times the square of its ratings rows. Each
     batch therefore adds the growth of that square for the titles it touches, and no facts are built.
     """
-    rated_once = weighted_genre_lists(titles.withColumn("fact_count", F.lit(1)))
-    weights = rated_once.dropna().groupBy("tconst", "genres").agg(F.sum("weight").alias("weight"))
-    weighted_lists = SpreadRows(materialize(weights), ["tconst"])
+    genre_lists = SpreadRows(identified(titles).select("tconst", "genres"), ["tconst"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark, is_earlier = batch.sparkSession, F.col("batch") < batch_id
@@ -75,8 +72,8 @@ def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataF
             .groupBy("tconst")
             .agg((now * now - before * before).alias("growth"))
         )
-        added = weighted_lists.join(growth).withColumn("weight", F.col("weight") * F.col("growth"))
-        update_genre_counts(genre_counts_table(spark, job.output), sum_per_genre(added), f"batch-{batch_id}")
+        touched = with_totals(genre_lists.join(growth), ["tconst"], weight=F.sum("growth"))
+        update_genre_counts(genre_counts_table(spark, job.output), sum_per_genre(touched), f"batch-{batch_id}")
 
     return job.for_each_batch(identified(tidy(rating_arrivals)).select("tconst"), apply)
 

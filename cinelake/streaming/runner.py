@@ -11,12 +11,14 @@ from cinelake.sources.datasets import RAW_SCHEMAS
 from cinelake.sources.dumps import load_dump
 from cinelake.sources.scratch import ScratchTable
 
-# State has a row per title or more, so it is kept on disk and only its changes are uploaded.
-STATE_SETTINGS = {
+# For sessions that set nothing else. State has a row per title or more, so it is kept on disk, only its changes
+# are uploaded, and it is not counted, which would take a read for every write.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -88,7 +90,7 @@ class StreamJob:
         return self.for_each_batch(rows, run)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        settings = dict(STATE_SETTINGS)
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with overridden(spark, settings):

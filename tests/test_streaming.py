@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cinelake.plans.catalogue import Catalogue
+from cinelake.session import overridden
 from cinelake.streaming import marts, ratings
 from cinelake.streaming.runner import StreamJob, read_arrivals
 from tests.awkward import awkward_tables
@@ -107,7 +108,8 @@ def test_late_and_corrected_rows_add_change_and_withdraw_alerts(spark, job, tmp_
 def test_state_of_old_dumps_can_expire(spark, job, tmp_path, start):
     rows = [("a", 5.0, 100 * day, date(2025, 3, day), datetime(2025, 3, day, 13)) for day in range(1, 21)]
     write_table(tmp_path / "landing" / "load.parquet", "rating_history", rows)
-    stream = start(job, read_arrivals(spark, "rating_history", str(tmp_path / "landing"), "parquet"), keep_days=3)
+    with overridden(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        stream = start(job, read_arrivals(spark, "rating_history", str(tmp_path / "landing"), "parquet"), keep_days=3)
     stream.awaitTermination()
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
     assert spark.read.parquet(f"{job.output}/*").count() == (20 if start is ratings.start_distinct_ratings else 5)
