@@ -9,7 +9,7 @@ _MERGE_GROUPS = 512
 
 
 def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
-    """The values that make up at least one in ``one_in`` of the non-null ones: ``value``, ``estimate``.
+    """The values that make up at least one in ``one_in`` of the non-null ones: ``value``, ``estimate``, ``share``.
 
     No such value is missed. An estimate is never too low, and too high by less than half the
     threshold, so the result has at most ``2 * one_in`` rows. Each task fills a sketch of fixed size;
@@ -33,5 +33,5 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     return (
         merged.select("total", F.inline(leaders).alias("value", "estimate"))
         .where(F.col("estimate") * one_in >= F.col("total"))
-        .drop("total")
+        .select("value", "estimate", (F.col("estimate") / F.col("total")).alias("share"))
     )

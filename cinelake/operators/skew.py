@@ -7,7 +7,8 @@ run when the operator is declared, so the rows should be cheap to compute. Input
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,20 +17,31 @@ from pyspark.sql import functions as F
 from cinelake.operators.frequent import frequent_values
 from cinelake.sources.sizes import fits_one_task, shuffle_partitions
 
-MAX_LANES = 2000
+MAX_HOT_KEYS = 4000
 
+# Lanes reach tasks by their hash, so it takes many per task to even out. A barely hot key gets this many.
+_FEWEST_LANES = 16
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
-def _lane_count(rows: DataFrame) -> int:
-    return min(4 * shuffle_partitions(rows.sparkSession), MAX_LANES)
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would fill a good part of a task, and a number of lanes in proportion to its rows."""
+    if fits_one_task(rows):
+        return {}
+    one_in = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS // 2)
+    found = frequent_values(rows, F.xxhash64(*on), one_in).collect()
+    return {key.value: _FEWEST_LANES * 2 ** math.ceil(math.log2(key.share * one_in)) for key in found}
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold more rows than one lane should; at most ``2 * MAX_LANES``."""
-    if fits_one_task(rows):
-        return []
-    return [row.value for row in frequent_values(rows, F.xxhash64(*on), _lane_count(rows)).collect()]
+def _lane_count(on: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """How many lanes a row's key has."""
+    if not hot:
+        return F.lit(1)
+    key, keys_by_count = F.xxhash64(*on), defaultdict(list)
+    for value, count in hot.items():
+        keys_by_count[count].append(value)
+    counts = (F.when(key.isin(values), count) for count, values in keys_by_count.items())
+    return F.when(key.isin(*hot), F.coalesce(*counts)).otherwise(1)
 
 
 def _deal_out(rows: DataFrame, name: str, lanes: Column) -> DataFrame:
@@ -52,7 +64,7 @@ class SpreadRows:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows, self._key, self._lanes = rows, list(on), None
         if hot := hot_keys(rows, on):
-            self._lanes = F.when(F.xxhash64(*on).isin(hot), MAX_LANES).otherwise(1)
+            self._lanes = _lane_count(on, hot)
             self._rows = _deal_out(rows, "_lane", self._lanes)
 
     @property
@@ -116,14 +128,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     The matches of a hot key are cut into a grid: each row picks one lane on its own side and is copied
     to every lane of the other, so that each pair of rows meets in exactly one tile.
     """
-    left_hot, right_hot = set(hot_keys(left, on)), set(hot_keys(right, on))
+    left_hot, right_hot = hot_keys(left, on), hot_keys(right, on)
     if not left_hot and not right_hot:
         return left.join(right, list(on))
-    # Tiles reach tasks by their hash, so it takes many per task to even out.
-    key, tiles = F.xxhash64(*on), min(4 * _lane_count(left), MAX_LANES)
-    shared = F.when(key.isin(*left_hot & right_hot), math.isqrt(tiles))
-    left_lanes = shared.when(key.isin(*left_hot), tiles).otherwise(1)
-    right_lanes = shared.when(key.isin(*right_hot), tiles).otherwise(1)
+    for key in left_hot.keys() & right_hot.keys():
+        left_hot[key], right_hot[key] = math.isqrt(left_hot[key]), math.isqrt(right_hot[key])
+    left_lanes, right_lanes = _lane_count(on, left_hot), _lane_count(on, right_hot)
     left = _deal_out(left, "_row", left_lanes).withColumn("_column", _every_lane(right_lanes))
     right = _deal_out(right, "_column", right_lanes).withColumn("_row", _every_lane(left_lanes))
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")

@@ -61,7 +61,8 @@ def estimate_vote_percentiles(history: DataFrame) -> DataFrame:
 
 def find_stock_characters(credits: DataFrame, one_in: int = 1000) -> DataFrame:
     """The ``characters`` cells that make up at least one in ``one_in`` of those that are filled."""
-    return frequent_values(attributed(credits), F.col("characters"), one_in).toDF("characters", "credit_estimate")
+    found = frequent_values(attributed(credits), F.col("characters"), one_in)
+    return found.select(F.col("value").alias("characters"), F.col("estimate").alias("credit_estimate"))
 
 
 def approx_performers_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:

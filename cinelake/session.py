@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,9 +45,9 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent actions concurrently, so that a narrow one does not leave the cluster idle.
 
-    Results come back in the order of ``actions``. The caller's job group carries over, so cancelling
-    it cancels them all.
+    Results come back in the order of ``actions``. The caller's scratch scope carries over, and so does its
+    job group, so that cancelling it cancels them all.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -6,12 +6,28 @@ size, which Spark uses when it plans the next join.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cinelake.sources.sizes import fits_one_task
 from cinelake.sources.storage import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders and tables that were made within it.
+
+    Outside any scope they last until the application ends, which is too long for a stream or a notebook.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,11 +41,14 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    if cleanups := _scope.get():
+        cleanups.callback(folder.discard)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder."""
     return _own_folder(spark, purpose).path
 
 

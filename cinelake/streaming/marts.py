@@ -11,6 +11,7 @@ from cinelake.operators.skew import SpreadRows, with_totals
 from cinelake.plans.cleaning import clean, clean_titles, tidy
 from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre
 from cinelake.sources.datasets import find_dataset
+from cinelake.sources.scratch import reusable
 from cinelake.streaming.batches import append_batch, read_appended
 from cinelake.streaming.runner import StreamJob
 
@@ -72,7 +73,7 @@ def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataF
             .groupBy("tconst")
             .agg((now * now - before * before).alias("growth"))
         )
-        touched = with_totals(genre_lists.join(growth), ["tconst"], weight=F.sum("growth"))
+        touched = with_totals(reusable(genre_lists.join(growth)), ["tconst"], weight=F.sum("growth"))
         update_genre_counts(genre_counts_table(spark, job.output), sum_per_genre(touched), f"batch-{batch_id}")
 
     return job.for_each_batch(identified(tidy(rating_arrivals)).select("tconst"), apply)

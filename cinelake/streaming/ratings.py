@@ -69,9 +69,10 @@ def start_current_facts(job: StreamJob, titles: DataFrame, arrivals: DataFrame)
     newest = tidy(arrivals).where(is_usable_rating()).groupBy("tconst").agg(F.max(reading()).alias("newest"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current_facts_table(batch.sparkSession, job).upsert(batch.join(names, "tconst"), f"batch-{batch_id}")
+        facts = materialize(batch).join(names, "tconst")
+        current_facts_table(batch.sparkSession, job).upsert(facts, f"batch-{batch_id}")
 
-    return job.for_each_stored_batch(newest.select("tconst", "newest.*"), apply)
+    return job.for_each_batch(newest.select("tconst", "newest.*"), apply)
 
 
 def load_windows_table(spark: SparkSession, job: StreamJob) -> VersionedTable:
@@ -94,9 +95,9 @@ def start_load_windows(job: StreamJob, arrivals: DataFrame) -> StreamingQuery:
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_windows_table(batch.sparkSession, job).upsert(batch, f"batch-{batch_id}")
+        load_windows_table(batch.sparkSession, job).upsert(materialize(batch), f"batch-{batch_id}")
 
-    return job.for_each_stored_batch(hours, apply)
+    return job.for_each_batch(hours, apply)
 
 
 def vote_surges_table(spark: SparkSession, job: StreamJob) -> VersionedTable:
@@ -142,8 +143,8 @@ def start_vote_surges(
     is_surge = (gain >= min_votes) & (gain * 100 >= before * min_percent)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        alerts = vote_surges_table(batch.sparkSession, job)
-        withdrawn = batch.where(~is_surge).join(alerts.read(), alerts.key, "left_semi")
-        alerts.upsert(batch.where(is_surge), f"batch-{batch_id}", deleted_keys=withdrawn)
+        changed, alerts = materialize(batch), vote_surges_table(batch.sparkSession, job)
+        withdrawn = changed.where(~is_surge).join(alerts.read(), alerts.key, "left_semi")
+        alerts.upsert(changed.where(is_surge), f"batch-{batch_id}", deleted_keys=withdrawn)
 
-    return job.for_each_stored_batch(days, apply)
+    return job.for_each_batch(days, apply)

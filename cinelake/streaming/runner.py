@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cinelake.session import overridden
 from cinelake.sources.datasets import RAW_SCHEMAS
 from cinelake.sources.dumps import load_dump
-from cinelake.sources.scratch import ScratchTable
+from cinelake.sources.scratch import scratch_scope
 
 # For sessions that set nothing else. State has a row per title or more, so it is kept on disk, only its changes
 # are uploaded, and it is not counted, which would take a read for every write.
@@ -73,21 +73,15 @@ class StreamJob:
         """Hand each batch's new or changed rows, and its number, to ``apply``.
 
         After a crash it can get the same batch again. If the stream has state, it must read each batch once
-        and in full, because that is what advances the state.
+        and in full, because that is what advances the state; ``materialize`` sees to that. Its scratch tables
+        are removed after each batch.
         """
-        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply))
-
-    def for_each_stored_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, but ``apply`` may read a batch any number of times, and joins see its size."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            stored = ScratchTable(batch)
-            try:
-                apply(stored.rows, batch_id)
-            finally:
-                stored.discard()
+            with scratch_scope():
+                apply(batch, batch_id)
 
-        return self.for_each_batch(rows, run)
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}

@@ -19,10 +19,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # The tests run thousands of tiny jobs, which gain nothing from large pages or an optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone whose clocks change during the made-up history shows any accidental conversion.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -32,6 +32,13 @@ def test_a_spread_join_equals_the_plain_one(spark, how, hot_key):
     assert_rows(spread_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_hotter_keys_get_more_lanes(spark):
+    key = F.when(F.col("id") < 500, -1).when(F.col("id") < 540, -2).otherwise(F.col("id"))
+    rows, table = spark.range(1000).withColumn("key", key), spark.range(-2, 600).toDF("key")
+    assert sorted(hot_keys(rows, ["key"]).values()) == [32, 256]
+    assert_rows(spread_join(rows, table, ["key"]), rows.join(table, "key"))
+
+
 def test_a_spread_join_refuses_to_keep_unmatched_table_rows(spark):
     with pytest.raises(ValueError):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -80,6 +87,6 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     value = F.when(F.col("id") % 4 == 0, -F.floor(F.log2(F.col("id") + 1))).otherwise(F.col("id"))
     rows = spark.range(100_000, numPartitions=7).select(value.alias("value"))
     true = dict(rows.groupBy("value").count().where("count > 1").collect())
-    found = dict(frequent_values(rows, F.col("value"), one_in=100).collect())
+    found = dict(frequent_values(rows, F.col("value"), one_in=100).drop("share").collect())
     assert {value for value, count in true.items() if count >= 1000} <= set(found)
     assert all(0 <= estimate - true[value] < 500 for value, estimate in found.items())

@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.session import overridden
-from cinelake.sources.scratch import ScratchTable, scratch_folder
+from cinelake.session import overridden, side_by_side
+from cinelake.sources.scratch import ScratchTable, scratch_folder, scratch_scope
 from cinelake.sources.sizes import fits_one_task
 from cinelake.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame
@@ -29,6 +29,18 @@ def test_a_scratch_table_reports_totals_and_can_be_discarded(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_scope_removes_what_was_made_within_it_and_nothing_else(spark):
+    def new_folder() -> Path:
+        return Path(urlparse(scratch_folder(spark, "test")).path)
+
+    before = new_folder()
+    with pytest.raises(KeyError), scratch_scope():
+        within = [new_folder(), *side_by_side(spark, [new_folder])]
+        raise KeyError
+    assert before.exists() and new_folder().exists()
+    assert not any(folder.exists() for folder in within)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
