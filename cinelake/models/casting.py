@@ -1,15 +1,15 @@
 """Suggestions of performers that a director has not worked with yet.
 
-Directors and performers are first sorted into troupes by the titles they share. Performers are then
-ranked by their number of titles within three kinds of pool: each troupe, everyone, and everyone who
-is in no huge cast. A director draws from the top of their own troupe and of the other two pools, deep
-enough to get past everyone they already know. The last pool is what is left for the director of a huge
-cast.
+Directors and performers are first sorted into troupes by the titles they share. Performers are then ranked by
+their number of titles within three kinds of pool: each troupe, everyone, and each circle of those who are in the
+same huge casts, or in none. A director draws from the top of their own troupe, of everyone and of those in no huge
+cast, deep enough to get past everyone they already know.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.cells import prefixed
 from cinelake.models.features import is_held_out
 from cinelake.network.collaborations import by_title
 from cinelake.operators.communities import Communities
@@ -18,13 +18,14 @@ from cinelake.operators.overlap import Overlap
 from cinelake.operators.skew import spread_join, tiled_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts, directors
-from cinelake.sources.scratch import materialize, reusable
+from cinelake.sources.scratch import ScratchTable, materialize, reusable
 
 SWEEPS = 3
 # Added to every pool's titles, so that being big in a tiny troupe does not count for much.
 PRIOR_TITLES = 50
-_EVERYONE, _OUTSIDE_CROWDS = "everyone", "outside crowds"
-_DEEPEST_TIER = 63
+
+_EVERYONE, _TROUPE, _CIRCLE = "everyone", "troupe ", "circle "
+_OUTSIDE_CROWDS = f"{_CIRCLE}none"
 
 
 def _tier(rank: Column) -> Column:
@@ -32,8 +33,12 @@ def _tier(rank: Column) -> Column:
     return F.greatest(F.ceil(F.log2(rank)).cast("int"), F.lit(4))
 
 
-def _troupe_pool() -> Column:
-    return F.concat(F.lit("troupe "), F.col("label.member"))
+def _troupes(overlap: Overlap) -> DataFrame:
+    """Each director and performer with the name of their ``troupe``'s pool."""
+    communities = Communities(overlap.members.union(overlap.partners).distinct())
+    for _ in range(SWEEPS):
+        communities.propagate()
+    return communities.labels.select("member", prefixed(_TROUPE, F.col("label.member")).alias("troupe"))
 
 
 def _with_counterpart(people: DataFrame, others: DataFrame) -> DataFrame:
@@ -50,57 +55,58 @@ def _with_counterpart(people: DataFrame, others: DataFrame) -> DataFrame:
 def _ranked_pools(overlap: Overlap, troupes: DataFrame) -> DataFrame:
     """Each performer, as ``partner``, with their ``score``, ``rank`` and ``tier`` in each ``pool`` they are in."""
     performers = _with_counterpart(overlap.partners, overlap.members).join(troupes, "member")
-    pools = [_troupe_pool(), F.lit(_EVERYONE)]
+    pools = [F.col("troupe"), F.lit(_EVERYONE)]
     if overlap.crowds:
         performers = performers.join(overlap.crowds.other.members, "member", "left")
-        pools.append(F.when(F.isnull("circle"), _OUTSIDE_CROWDS))
-    pooled = reusable(
-        performers.select(
-            F.explode(F.array_compact(F.array(*pools))).alias("pool"), F.col("member").alias("partner"), "titles"
-        )
+        pools.append(F.coalesce(prefixed(_CIRCLE, F.col("circle")), F.lit(_OUTSIDE_CROWDS)))
+    pooled = performers.select(F.explode(F.array(*pools)).alias("pool"), F.col("member").alias("partner"), "titles")
+    sized = with_totals(reusable(pooled), ["pool"], volume=F.sum("titles"))
+    ranked = with_running_total(sized, ["pool"], [F.desc("titles"), "partner"], F.lit(1), "ahead")
+    score, rank = F.col("titles") / (F.col("volume") + PRIOR_TITLES), F.col("ahead") + 1
+    return ranked.select("pool", "partner", score.alias("score"), rank.alias("rank"), _tier(rank).alias("tier"))
+
+
+def _draw(seekers: DataFrame, wanted_pools: Column, pools: DataFrame) -> DataFrame:
+    """The first ``depth`` performers of each of a seeker's wanted pools, each once and with their best score."""
+    tiers = F.sequence(_tier(F.lit(1)), _tier(F.col("depth")))
+    requests = seekers.withColumn("pool", F.explode(wanted_pools)).withColumn("tier", F.explode(tiers))
+    return (
+        tiled_join(requests, pools, ["pool", "tier"])
+        .where((F.col("rank") <= F.col("depth")) & (F.col("partner") != F.col("member")))
+        .groupBy("member", "partner")
+        .agg(F.max("score").alias("score"))
     )
-    score = F.col("titles") / (F.col("volume") + PRIOR_TITLES)
-    scored = with_totals(pooled, ["pool"], volume=F.sum("titles")).select("pool", "partner", score.alias("score"))
-    rank = F.col("ahead") + 1
-    ranked = with_running_total(scored, ["pool"], [F.desc("score"), "partner"], F.lit(1), "ahead")
-    return reusable(ranked.withColumns({"rank": rank, "tier": _tier(rank)}).drop("ahead"))
 
 
 def suggest_performers(crew: DataFrame, credits: DataFrame, count: int = 10) -> DataFrame:
     """For each director who has directed a performer, the best ``count`` performers that are new to them."""
     overlap = Overlap(by_title(directors(crew)), by_title(casts(credits)))
-    communities = Communities(overlap.members.union(overlap.partners).distinct())
-    for _ in range(SWEEPS):
-        communities.propagate()
-    pools = _ranked_pools(overlap, communities.labels)
+    troupes = _troupes(overlap)
+    pools = reusable(_ranked_pools(overlap, troupes))
     known = materialize(overlap.ordinary_pairs().select("member", "partner"))
+    seekers = reusable(
+        _with_counterpart(overlap.members, overlap.partners)
+        .join(troupes, "member")
+        .join(known.groupBy("member").count(), "member", "left")
+        .select("member", "troupe", (F.coalesce("count", F.lit(0)) + count + 1).alias("depth"))
+    )
 
-    def draw(requests: DataFrame, last_tier: Column) -> DataFrame:
-        tiers = requests.withColumn("tier", F.explode(F.sequence(_tier(F.lit(1)), last_tier)))
-        drawn = (
-            tiled_join(reusable(tiers), pools, ["pool", "tier"])
-            .where((F.col("rank") <= F.col("depth")) & (F.col("partner") != F.col("member")))
-            .groupBy("member", "partner")
-            .agg(F.max("score").alias("score"))
-        )
+    def best_strangers(drawn: DataFrame) -> DataFrame:
         strangers = overlap.without_crowd_partners(drawn.join(known, ["member", "partner"], "left_anti"))
         return top_per_group(strangers, ["member"], [F.desc("score"), "partner"], count)
 
-    depth = F.coalesce("count", F.lit(0)) + count + 1
-    pool = F.explode(F.array(_troupe_pool(), F.lit(_EVERYONE), F.lit(_OUTSIDE_CROWDS)))
-    seekers = reusable(_with_counterpart(overlap.members, overlap.partners).join(communities.labels, "member"))
-    requests = seekers.join(known.groupBy("member").count(), "member", "left")
-    suggestions = draw(requests.select("member", pool.alias("pool"), depth.alias("depth")), _tier(F.col("depth")))
+    best = best_strangers(_draw(seekers, F.array("troupe", F.lit(_EVERYONE), F.lit(_OUTSIDE_CROWDS)), pools))
     if overlap.crowds:
-        # Only when nearly every performer is in a huge cast can a director come up short; they try everyone.
-        suggestions = materialize(suggestions)
-        served = suggestions.where(F.col("rank") == count).select("member")
-        everyone = [F.lit(_EVERYONE).alias("pool"), F.lit(float("inf")).alias("depth")]
-        short = seekers.join(served, "member", "left_anti").select("member", *everyone)
-        suggestions = suggestions.join(served, "member").unionByName(draw(short, F.lit(_DEEPEST_TIER)))
-    return suggestions.select("member", "rank", "partner").toDF(
-        "director_nconst", "suggestion_rank", "performer_nconst"
-    )
+        # A director comes up short only if nearly every performer is in a huge cast. They then try the top of
+        # every circle, since those in one circle either all share a huge cast with them or none does.
+        best = materialize(best)
+        served = best.where(F.col("rank") == count).select("member")
+        short = ScratchTable(seekers.join(served, "member", "left_anti"), count=F.count("*"))
+        if short.totals["count"]:
+            by_kind = pools.withColumn("pool", F.substring("pool", 1, len(_CIRCLE)))
+            second_try = best_strangers(_draw(short.rows, F.lit([_CIRCLE]), by_kind))
+            best = best.join(served, "member").unionByName(second_try)
+    return best.select("member", "rank", "partner").toDF("director_nconst", "suggestion_rank", "performer_nconst")
 
 
 def recommend_performers(spark: SparkSession, data_dir: str) -> DataFrame:

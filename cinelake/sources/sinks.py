@@ -1,21 +1,14 @@
 """Writers that replace a lake folder or a warehouse table in full."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources.scratch import materialize
-from cinelake.sources.sizes import UNKNOWN_SIZE, largest_input_bytes
+from cinelake.sources.sizes import is_bulky
 
 DEFAULT_FILES = 20
-INPUT_BYTES_PER_FILE = 256 << 20
-
-
-def _default_files(rows: DataFrame) -> int:
-    size = largest_input_bytes(rows)
-    return DEFAULT_FILES if size == UNKNOWN_SIZE else max(DEFAULT_FILES, math.ceil(size / INPUT_BYTES_PER_FILE))
 
 
 def _shuffles_before_clearing(spark: SparkSession) -> bool:
@@ -33,13 +26,14 @@ def overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
 def replace_folder(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Replace a Parquet folder with ``files`` files of equal size, and return the stored rows.
 
-    The default is 20 files, and more once the input exceeds 256 MB for each. The whole input is read
-    before the folder is touched, so an unreadable input leaves the earlier content in place.
+    The whole input is read before the folder is touched, so an unreadable input leaves the earlier content in
+    place. The default is 20 files, except that a bulky input is written straight away, in one file per task.
     """
-    files = files or _default_files(rows)
+    if files is None and is_bulky(rows):
+        return overwrite_folder(rows, path)
     if not _shuffles_before_clearing(rows.sparkSession):
         rows = materialize(rows)
-    return overwrite_folder(rows.repartition(files), path)
+    return overwrite_folder(rows.repartition(files or DEFAULT_FILES), path)
 
 
 def _forgetful_catalog_folder(spark: SparkSession, table: str) -> str | None:

@@ -4,8 +4,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-# What Spark reports for a source that cannot tell its size.
-UNKNOWN_SIZE = 2**63 - 1
+# Twenty files of 256 MB.
+BULK_BYTES = 5 * 2**30
 
 # The most that a session sends whole to every task, and the most it lets a single task read.
 _TASK_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxPartitionBytes")
@@ -30,7 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def largest_input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest source that ``rows`` reads.
 
-    This is the figure that ``explain("cost")`` prints, for which PySpark has no call of its own.
+    This is the figure that ``explain("cost")`` prints, for which PySpark has no call of its own. A source that
+    cannot tell its size counts as enormous.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
@@ -39,3 +40,8 @@ def largest_input_bytes(rows: DataFrame) -> int:
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether each input of ``rows`` is so small that no key in it can be too much for one task."""
     return largest_input_bytes(rows) <= task_bytes(rows.sparkSession)
+
+
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the input of ``rows`` is too large to be shuffled into a fixed number of files."""
+    return largest_input_bytes(rows) > BULK_BYTES

@@ -1,10 +1,11 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cinelake.jobs.ingest import IngestOptions, ingest
 from cinelake.session import overridden
-from cinelake.sources import sinks
+from cinelake.sources import sizes
 from tests.deliveries import deliver
 from tests.support import assert_rows
 
@@ -78,11 +79,18 @@ def test_a_rerun_replaces_twenty_files(spark, tmp_path):
     assert (stored.count(), parquet_files(tmp_path / "out")) == (200, 20)
 
 
-def test_large_dumps_get_more_files(spark, tmp_path, monkeypatch):
-    source = many_ratings(tmp_path)
-    monkeypatch.setattr(sinks, "INPUT_BYTES_PER_FILE", Path(source).stat().st_size / 29.5)
-    ingest(spark, source, "title_ratings", str(tmp_path / "out"))
+def test_a_bulky_dump_gets_a_file_per_task_and_is_checked_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "BULK_BYTES", 1000)
+    parts = [Path(many_ratings(tmp_path / "dump" / str(part))) for part in range(30)]
+    run = partial(ingest, spark, str(tmp_path / "dump"), "title_ratings", str(tmp_path / "out"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        stored = run()
     assert parquet_files(tmp_path / "out") == 30
+    # The download is cut off on purpose for the test.
+    parts[7].write_bytes(parts[7].read_bytes()[:-40])
+    with pytest.raises(Exception, match="FAILED_READ"):
+        run()
+    assert stored.count() == 30 * 200
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])

@@ -134,3 +134,13 @@ def test_suggestions_avoid_partners_from_huge_casts(spark, tmp_path, monkeypatch
         title_principals=[(title, 1, f"nm{number}", "actor") for title in casts for number in casts[title]],
     )
     assert_ten_new_performers_each(recommend_performers(spark, folder).collect(), collaborations(folder)[0])
+
+
+def test_directors_who_know_everyone_are_not_paired_with_everyone(spark, tmp_path):
+    """Trying each of these directors with each performer would take 400 million rows."""
+    size = 20_000
+    crew = [("tt1", f"d{number}") for number in range(size)] + [("tt2", "newcomer")]
+    credits = [("tt1", 1, f"nm{number}", "actor") for number in range(size)] + [("tt2", 1, "nm0", "actor")]
+    rows = recommend_performers(spark, write_catalogue(tmp_path, title_crew=crew, title_principals=credits)).collect()
+    assert_rows([row[:2] for row in rows], [("newcomer", rank) for rank in range(1, 11)])
+    assert len({row.performer_nconst for row in rows} - {"nm0"}) == 10
