@@ -48,7 +48,7 @@ class DailyFacts:
 
 
 def backfill_daily_facts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Rebuild ten days of dated facts, and summarise what is stored per day and category."""
+    """Rebuild ten days of dated facts, so that past dashboards can be reproduced, and summarise them."""
     catalogue = Catalogue(spark, data_dir)
     path = destination or f"{scratch_folder(spark, 'history')}/daily_facts"
     stored = DailyFacts(path, catalogue.titles(), catalogue.rating_history()).backfill()

@@ -52,7 +52,7 @@ def person_details(cleaned: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def person_detail_mart(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Replace the warehouse table ``person_details``, keeping its files under ``destination``."""
+    """Publish ``person_details``: each person's titles per role, audience and most voted title."""
     warehouse = Warehouse(location=destination or scratch_folder(spark, "details"))
     warehouse.replace(person_details(Catalogue(spark, data_dir).cleaned_tables()), PERSON_DETAILS)
     return spark.table(PERSON_DETAILS)

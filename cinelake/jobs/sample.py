@@ -45,7 +45,7 @@ def write_sample(
 
 
 def sample_catalogue(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store a tenth of the titles with their ratings and credits, and count each title's stored rows."""
+    """Store a repeatable tenth of the titles with their ratings and credits, and count the stored rows."""
     catalogue = Catalogue(spark, data_dir)
     tables = {name: catalogue.raw(name) for name in _ROW_COUNTS}
     stored = write_sample(tables, destination or scratch_folder(spark, "sample"))

@@ -69,7 +69,7 @@ def title_details(cleaned: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def title_detail_mart(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Replace the warehouse table ``title_details``, keeping its files under ``destination``."""
+    """Publish ``title_details``: each title's rating, lead and counts in one row, so its page needs no join."""
     warehouse = Warehouse(location=destination or scratch_folder(spark, "details"))
     warehouse.replace(title_details(Catalogue(spark, data_dir).cleaned_tables()), TITLE_DETAILS)
     return spark.table(TITLE_DETAILS)

@@ -57,6 +57,6 @@ def segment_movies(titles: DataFrame, ratings: DataFrame, segments: int = 8) ->
 
 
 def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rated movies in eight segments."""
+    """Rated movies in eight segments of similar age, length, rating and audience."""
     catalogue = Catalogue(spark, data_dir)
     return segment_movies(catalogue.titles(), catalogue.ratings())

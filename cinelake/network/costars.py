@@ -77,7 +77,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each performer's standing in the co-star graph, within 1 percent."""
+    """Each performer's standing in the co-star graph by PageRank, within 1 percent."""
     return score_influence(Catalogue(spark, data_dir).acting_credits())
 
 

@@ -90,7 +90,7 @@ def measure_inflation(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Implausible values in the fact table."""
+    """Implausible years, running times, ratings and genre lists, before they reach the dashboard."""
     catalogue = Catalogue(spark, data_dir)
     return find_broken_rules(catalogue.titles(), catalogue.ratings())
 

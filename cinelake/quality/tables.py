@@ -155,7 +155,7 @@ def compare_directors(crew: DataFrame, all_credits: DataFrame) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the seven dumps."""
+    """Missing cells, distinct values and longest text of every column, to spot a changed delivery."""
     return profile_columns(Catalogue(spark, data_dir).delivery())
 
 

@@ -59,11 +59,11 @@ def summarise_careers(credits: DataFrame, all_titles: DataFrame) -> DataFrame:
 
 
 def character_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles and performers of each character name."""
+    """How many titles and performers each character name has, and who played it most."""
     return count_characters(Catalogue(spark, data_dir).acting_credits())
 
 
 def performer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each performer's career."""
+    """Each performer's titles, leading parts, active years and longest break."""
     catalogue = Catalogue(spark, data_dir)
     return summarise_careers(catalogue.acting_credits(), catalogue.tidy("title_basics"))

@@ -109,10 +109,10 @@ def films_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's figures for every setting of its filters."""
+    """The dashboard's figures for every setting of its filters, so that a click is a lookup."""
     return filter_cube(_facts(spark, data_dir, "title_type", "start_year", "is_adult", "runtime_minutes"))
 
 
 def runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical, short and long running times per category and decade."""
+    """Typical, short and long running times per category and decade, which outliers do not distort."""
     return runtime_spread(_facts(spark, data_dir, "title_type", "start_year", "runtime_minutes"))

@@ -91,7 +91,7 @@ def title_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best movies of each genre."""
+    """The ten best movies of each genre, by a score that discounts those with few votes."""
     catalogue = Catalogue(spark, data_dir)
     return best_movies(catalogue.titles(), catalogue.ratings())
 
@@ -103,5 +103,5 @@ def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which genres go together."""
+    """Which genres go together, and how much more often than by chance."""
     return pair_lift(Catalogue(spark, data_dir).titles())

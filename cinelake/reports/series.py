@@ -115,7 +115,7 @@ def series_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episode_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' episodes in viewing order."""
+    """Each series' episodes in viewing order, with their neighbours and the gaps in numbering."""
     return viewing_order(Catalogue(spark, data_dir).tidy("title_episode"))
 
 
