@@ -1,9 +1,10 @@
 """Degrees, PageRank and cores of the graph that links any two members of a group."""
 
+import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.cells import prefixed
@@ -36,6 +37,12 @@ class _CrowdRelay:
         self._draws = SpreadRows(stack(draws), ["pool"])
         self._members = SpreadRows(circles.members.select("circle", "member"), ["circle"])
 
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Keep the memberships in place for a series of calls to :meth:`send`."""
+        with self._deposits.pinned(), self._draws.pinned(), self._members.pinned():
+            yield
+
     def send(self, values: DataFrame) -> DataFrame:
         """Each ``member`` of a crowd with the total ``value`` of all who share one with it, itself included."""
         total = F.sum("value").alias("value")
@@ -65,7 +72,7 @@ class MemberGraph:
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Keep the edges in place for a series of calls to :meth:`send`."""
-        with self._edges.pinned():
+        with self._edges.pinned(), self._relay.pinned() if self._relay else nullcontext():
             yield
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -97,56 +104,54 @@ def _gather(state: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _is_accurate(state: DataFrame, largest_residual: float) -> bool:
-    """Whether the residuals prove every rank to be within its tolerance.
+def _is_accurate(rank: Column, residual: Column, largest_residual: float) -> Column:
+    """An aggregate that tells whether the residuals prove every rank to be within its tolerance.
 
     A residual of ``1 - damping`` everywhere would put each rank off by itself, and one of that times the
-    degree would put it off by its degree. Most of the tolerance is spent on the first kind. The rest goes to
-    the second, which spares a hub from being solved to the same absolute precision as everyone else.
+    degree would put it off by its degree. Nine tenths of the tolerance are spent on the first kind. Most of the
+    rest goes to the second, which spares a hub from being solved to the same absolute precision as everyone else.
     """
-    excess = (F.abs("residual") / largest_residual - 0.9) / F.col("degree")
-    allowance = 0.09 * F.col("rank") / F.col("degree")
-    return state.agg(F.coalesce(F.max(excess) <= F.min(allowance), F.lit(True))).first()[0]
+    excess = (F.abs(residual) / largest_residual - 0.9) / F.col("degree")
+    allowance = 0.09 * rank / F.col("degree")
+    return F.coalesce(F.max(excess) <= F.min(allowance), F.lit(True))
 
 
 def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``member``, ``degree`` and ``rank``. Ranks average 1, and each is off by at most ``tolerance`` of itself.
 
-    The graph is undirected, so the PageRank equation is symmetric once scaled by degree, and conjugate
-    gradients solve it in about a third of the passes of power iteration. Each pass over the edges applies the
-    equation to the search ``direction``, giving its ``image``, and yields the inner products for the step.
+    The graph is undirected, so the PageRank equation is symmetric once scaled by degree, and conjugate gradients
+    solve it in about a third of the passes of power iteration. In the form due to Chronopoulos and Gear, a pass
+    hands each member's ``residual``, the rank it still lacks, to its neighbours. The sums that set the next step
+    are observed while that is written.
     """
     if not 0 < tolerance <= 0.1:
         raise ValueError("The tolerance must be above 0 and at most 0.1")
-    degree, residual, direction, image = map(F.col, ("degree", "residual", "direction", "image"))
-    largest_residual = (1 - damping) * tolerance
+    degree, rank, residual = F.col("degree"), F.col("rank"), F.col("residual")
+    # If everyone added their residual to their rank, what they received would be their new residual.
+    received = damping * F.col("value")
 
-    def apply_equation(state: DataFrame) -> ScratchTable:
-        shares = state.select("member", (direction / degree).alias("value"))
+    def hand_on(state: DataFrame) -> ScratchTable:
         return ScratchTable(
-            _gather(state, graph.send(shares)).withColumn("image", direction - damping * F.col("value")),
+            _gather(state, graph.send(state.select("member", (residual / degree).alias("value")))),
             error=F.sum(residual * residual / degree),
-            slope=F.sum(residual * image / degree),
-            bend=F.sum(image * image / degree),
-            curvature=F.sum(direction * image / degree),
-            worth_checking=F.sum(largest_residual**2 / degree),
+            curvature=F.sum(residual * (residual - received) / degree),
+            is_accurate=_is_accurate(rank + residual, received, (1 - damping) * tolerance),
         )
 
-    ones = {"rank": F.lit(1.0), "direction": F.lit(1.0), "residual": F.lit(1 - damping)}
-    stored = apply_equation(materialize(graph.degrees()).withColumns(ones))
-    state = stored.rows.withColumn("residual", residual - image).withColumn("direction", residual)
-    might_be_done = True
-    while not (might_be_done and _is_accurate(state, largest_residual)):
-        previous, stored = stored, apply_equation(state.drop("image", "value"))
+    start = {"rank": 0.0, "residual": 1 - damping, "direction": 0.0, "effect": 0.0}
+    stored = hand_on(materialize(graph.degrees()).withColumns({name: F.lit(value) for name, value in start.items()}))
+    last_error, step = math.inf, 1.0
+    while not stored.totals["is_accurate"]:
+        error = stored.totals["error"]
+        momentum = error / last_error
+        step = error / (stored.totals["curvature"] - momentum * error / step)
+        direction = residual + momentum * F.col("direction")
+        effect = residual - received + momentum * F.col("effect")
+        moved = {"rank": rank + step * direction, "residual": residual - step * effect}
+        state = stored.rows.withColumns({**moved, "direction": direction, "effect": effect}).drop("value")
+        previous, stored, last_error = stored, hand_on(state), error
         previous.discard()
-        sums = stored.totals
-        step = sums["error"] / sums["curvature"]
-        error_left = max(sums["error"] - 2 * step * sums["slope"] + step**2 * sums["bend"], 0.0)
-        state = stored.rows.withColumns(
-            {"rank": F.col("rank") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual + error_left / sums["error"] * direction)
-        might_be_done = error_left <= sums["worth_checking"]
-    return state.select("member", "degree", "rank")
+    return stored.rows.select("member", "degree", (rank + residual).alias("rank"))
 
 
 def core(graph: MemberGraph, min_degree: int) -> DataFrame:
