@@ -13,9 +13,12 @@ from cinelake.functions.cells import decade
 from cinelake.functions.lists import filled_items, trimmed_items
 from cinelake.functions.words import words
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import spread_join, with_totals
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import materialize
+from cinelake.sources.scratch import materialize, reusable
+
+# A title with more features than this, such as a long serial or a mixed-up id, says that much less about each.
+FULL_WEIGHT_FEATURES = 20
 
 
 def is_held_out() -> Column:
@@ -46,7 +49,10 @@ def _crew_families() -> dict[str, Column]:
 
 
 def title_features(examples: DataFrame, titles: DataFrame, crew: DataFrame, families: Collection[str]) -> DataFrame:
-    """The distinct features of the wanted ``families``, joined to ``examples``, which has one row per title."""
+    """The distinct features of the wanted ``families``, joined to ``examples``, which has one row per title.
+
+    ``weight`` tells how much the title counts in what is learned about the feature, from 0 to 1.
+    """
 
     def listed(rows: DataFrame, available: dict[str, Column]) -> DataFrame:
         wanted = [values.alias(family) for family, values in available.items() if family in families]
@@ -54,4 +60,7 @@ def title_features(examples: DataFrame, titles: DataFrame, crew: DataFrame, fami
         return lists.select("tconst", "family", F.explode("values").alias("value"))
 
     features = stack([listed(titles, _title_families()), listed(crew, _crew_families())])
-    return materialize(spread_join(features, examples, ["tconst"]).distinct())
+    distinct = reusable(spread_join(features, examples, ["tconst"]).distinct())
+    counted = with_totals(distinct, ["tconst"], features=F.count("*"))
+    weight = F.least(FULL_WEIGHT_FEATURES / F.col("features"), F.lit(1.0))
+    return materialize(counted.withColumn("weight", weight).drop("features"))

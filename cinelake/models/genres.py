@@ -1,6 +1,6 @@
 """A suggested genre for the titles that the genre table misses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.features import data_split, title_features
@@ -17,26 +17,35 @@ PRIOR_TITLES = 8
 MIN_SURPRISE = 2
 
 
+def _log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
 def _learn_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Each telling feature with the ``evidence`` it gives: a list with one entry per genre at most."""
     # The null genre stands for all of a feature's titles.
     genre_or_all = F.explode(F.array_append("genres", F.lit(None).cast("string")))
-    counts = training.select("family", "value", genre_or_all.alias("genre")).groupBy("family", "value", "genre").count()
-    counts = reusable(with_totals(reusable(counts), ["family", "value"], titles=F.max("count")))
-    seen, titles, prior = F.col("count"), F.col("titles"), F.col("prior")
-    weight = F.log((seen + PRIOR_TITLES * prior) / ((titles + PRIOR_TITLES) * prior))
+    counts = reusable(
+        training.withColumn("genre", genre_or_all)
+        .groupBy("family", "value", "genre")
+        .agg(F.sum("weight").alias("seen"))
+    )
+    counts = reusable(with_totals(counts, ["family", "value"], titles=F.max("seen")).dropna(subset="genre"))
+    seen, titles, prior = F.col("seen"), F.col("titles"), F.col("prior")
+    chance_spread = F.sqrt(F.greatest(titles, F.lit(1)) * prior * (1 - prior))
+    support = _log_odds((seen + PRIOR_TITLES * prior) / (titles + PRIOR_TITLES)) - _log_odds(prior)
     return (
-        spread_join(counts.dropna(subset="genre"), priors, ["genre"])
-        .where(seen - titles * prior > MIN_SURPRISE * F.sqrt(titles * prior * (1 - prior)))
+        spread_join(counts, priors, ["genre"])
+        .where(seen - titles * prior > MIN_SURPRISE * chance_spread)
         .groupBy("family", "value")
-        .agg(F.collect_list(F.struct("genre", "prior", weight.alias("weight"))).alias("evidence"))
+        .agg(F.collect_list(F.struct("genre", "prior", support.alias("support"))).alias("evidence"))
     )
 
 
 def suggest_genres(titles: DataFrame, crew: DataFrame) -> DataFrame:
     """Each title with its ``data_split`` and its likeliest genre by naive Bayes.
 
-    A genre starts from its share of the training titles, and each of a title's words and crew members
+    A genre starts from its odds among the training titles, and each of a title's words and crew members
     adds evidence for the genres it clearly favours. Evidence is never negative, so the winner is either a
     genre with evidence or the commonest one, and no other needs to be scored.
     """
@@ -46,24 +55,25 @@ def suggest_genres(titles: DataFrame, crew: DataFrame) -> DataFrame:
         training_titles=F.count_if(is_training),
     )
     examples = stored.rows
+    # One title is added so that a genre which all of them have still gets finite odds.
     priors = (
         examples.where(is_training)
         .select(F.explode("genres").alias("genre"))
         .groupBy("genre")
-        .agg((F.count("*") / stored.totals["training_titles"]).alias("prior"))
+        .agg((F.count("*") / (stored.totals["training_titles"] + 1)).alias("prior"))
     )
     features = title_features(examples, titles, crew, FAMILIES)
     evidence = _learn_evidence(features.where(is_training), priors)
 
     commonest = priors.agg(F.max(F.struct("prior", "genre"))).scalar()
     fallbacks = examples.withColumn("fallback", commonest).select(
-        "tconst", "data_split", "fallback.*", F.lit(0.0).alias("weight")
+        "tconst", "data_split", "fallback.*", F.lit(0.0).alias("support")
     )
-    clues = spread_join(features.drop("genres"), evidence, ["family", "value"])
+    clues = spread_join(features.drop("genres", "weight"), evidence, ["family", "value"])
     return (
         stack([fallbacks, clues.select("tconst", "data_split", F.inline("evidence"))])
         .groupBy("tconst", "data_split", "genre")
-        .agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
+        .agg((_log_odds(F.max("prior")) + F.sum("support")).alias("score"))
         .groupBy("tconst", "data_split")
         .agg(F.max(F.struct(F.round("score", 9), "genre")).genre.alias("predicted_genre"))
     )

@@ -25,8 +25,8 @@ def _effects_per_title(features: DataFrame, mean_rating: float) -> DataFrame:
     """
 
     def effect_without(fold: int) -> Column:
-        surplus = F.when(F.col("fold") != fold, F.col("label") - mean_rating)
-        return F.sum(surplus) / (F.count(surplus) + PRIOR_TITLES)
+        weight = F.when(F.col("fold") != fold, F.col("weight"))
+        return F.sum(weight * (F.col("label") - mean_rating)) / (F.sum(weight) + PRIOR_TITLES)
 
     effects = (
         features.dropna(subset="label")

@@ -44,6 +44,25 @@ def test_genres_beat_the_commonest_on_held_out_titles(spark, medium_catalogue):
     assert np.mean([row.predicted_genre in genres[row.tconst] for row in tested]) > baseline + 0.2
 
 
+def test_one_title_with_every_genre_and_every_director_misleads_neither_model(spark, tmp_path):
+    def title(tconst: str, genres: str) -> tuple:
+        return tconst, "movie", None, None, 0, 2000, None, 90, genres
+
+    # Each of 300 directors makes three training titles and one held-out title, all of one genre and rating.
+    made = {f"tt{director}{last}": director for director in range(100, 400) for last in (1, 2, 3, 5)}
+    genres, ratings = ["Drama", "Comedy", "Crime"], [4.0, 5.0, 6.0]
+    folder = write_catalogue(
+        tmp_path,
+        title_basics=[title(key, genres[made[key] % 3]) for key in made] + [title("tt1", f"Odd{n}") for n in range(30)],
+        title_crew=[(own, f"nm{made[key]}", f"nm{made[key]}") for key in made for own in (key, "tt1")],
+        title_ratings=[(key, ratings[made[key] % 3], 10) for key in made] + [("tt1", 10.0, 10)],
+    )
+    suggested = predict_missing_genres(spark, folder).where("data_split = 'test'").drop("data_split")
+    assert_rows(suggested, [(key, genres[made[key] % 3]) for key in made if is_held_out(key)])
+    estimated = predict_title_rating(spark, folder).where("data_split = 'test'").collect()
+    assert max(abs(row.actual_rating - row.predicted_rating) for row in estimated) < 0.3
+
+
 def test_held_out_labels_influence_no_prediction(spark, awkward_catalogue, tmp_path):
     tables = awkward_tables()
     rerated = [(row[0], 2.0, 3) if row and is_held_out(row[0]) else row for row in tables["title_ratings"]]
