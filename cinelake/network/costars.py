@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.network.collaborations import by_title
-from cinelake.operators.communities import Communities, name_communities
-from cinelake.operators.connectivity import components, distances
+from cinelake.operators.communities import Communities
+from cinelake.operators.connectivity import components, distances, name_clusters
 from cinelake.operators.graph import MemberGraph, core, page_rank
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts
-from cinelake.sources.scratch import materialize
+from cinelake.sources.scratch import materialize, reusable
 
 
 def find_components(credits: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def find_communities(credits: DataFrame, sweeps: int = 2, merges: int = 2) -> Da
     communities.propagate()
     nested = communities.labels.join(troupes, "member").select("member", F.struct("label", "troupe").alias("label"))
     return (
-        name_communities(communities.labels, "community")
-        .join(name_communities(materialize(nested), "troupe"), "member")
+        name_clusters(communities.labels, "community")
+        .join(name_clusters(reusable(nested), "troupe"), "member")
         .withColumnRenamed("member", "nconst")
     )
 

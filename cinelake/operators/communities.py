@@ -94,9 +94,3 @@ class Communities:
 
     def _group_labels(self) -> DataFrame:
         return _winning_labels(self._votes().withColumn("weight", F.lit(1)), "group")
-
-
-def name_communities(labels: DataFrame, name: str) -> DataFrame:
-    """Each ``member`` with the least member that shares its label, ``NAME_id``, and their number, ``NAME_size``."""
-    totals = {f"{name}_id": F.min("member"), f"{name}_size": F.count("*")}
-    return with_totals(labels, ["label"], **totals).drop("label")

@@ -9,7 +9,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.communities import name_communities
 from cinelake.operators.frames import both_ways, stack
 from cinelake.operators.skew import spread_join, with_totals
 from cinelake.sources.scratch import ScratchTable, materialize, reusable
@@ -35,6 +34,12 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
+def name_clusters(labels: DataFrame, name: str) -> DataFrame:
+    """Each ``member`` with the least member that shares its ``label``, ``NAME_id``, and their number, ``NAME_size``."""
+    totals = {f"{name}_id": F.min("member"), f"{name}_size": F.count("*")}
+    return with_totals(labels, ["label"], **totals).drop("label")
+
+
 def components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with the least member of its component, ``component_id``, and its ``component_size``.
 
@@ -57,7 +62,7 @@ def components(memberships: DataFrame) -> DataFrame:
     roots = levels.pop()
     for level in reversed(levels):
         roots = _follow(level, "leader", roots)
-    return name_communities(reusable(roots.toDF("member", "label")), "component")
+    return name_clusters(reusable(roots.toDF("member", "label")), "component")
 
 
 def distances(memberships: DataFrame, source: str | None) -> DataFrame:

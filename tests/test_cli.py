@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from cinelake.cli import build_parser
 from cinelake.history.titles import genre_counts_table
 from cinelake.jobs.refresh import MART_INPUTS
+from cinelake.queries import available_queries
 from tests.deliveries import deliver, deliver_all
 from tests.support import assert_rows, write_lines
 
@@ -90,3 +93,8 @@ def test_stream(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "job" / "output")).count() == 9
     with pytest.raises(SystemExit, match="--titles"):
         run("stream", "genre-counts", tmp_path / "landing", tmp_path / "other")
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in available_queries() if f"| `{name}` |" not in readme] == []

@@ -7,6 +7,7 @@ from cinelake.network import costars
 from cinelake.operators import overlap
 from cinelake.operators.connectivity import components, distances
 from cinelake.operators.graph import MemberGraph, core, page_rank
+from cinelake.sources import sizes
 from tests import brute_force
 from tests.brute_force import as_memberships, casts_in, neighbours, random_casts
 from tests.support import assert_rows
@@ -71,6 +72,22 @@ def test_hot_keys_and_odd_rows(spark, awkward_catalogue, as_if_large):
     assert_rows(costars.costar_core(spark, awkward_catalogue), brute_force.core(graph, 10))
 
 
+def test_peeling_survives_the_loss_of_all_that_executors_hold(spark, monkeypatch):
+    environment, send = spark._jvm.org.apache.spark.SparkEnv.get(), MemberGraph.send
+
+    def lose_and_send(graph, values):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return send(graph, values)
+
+    monkeypatch.setattr(MemberGraph, "send", lose_and_send)
+    monkeypatch.setattr(sizes, "task_bytes", lambda spark: -1)
+    casts = random_casts(7)
+    found = costars.find_core(as_memberships(spark, casts).toDF("tconst", "nconst"), min_costars=4)
+    assert_rows(found, brute_force.core(neighbours(casts), 4))
+
+
 def test_planted_scenes_are_found_although_one_voice_is_everywhere(spark):
     rng = random.Random(6)
     casts = {}
