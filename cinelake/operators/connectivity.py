@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import both_ways, stack
-from cinelake.operators.skew import spread_join, with_totals
-from cinelake.sources.scratch import ScratchTable, materialize, reusable
+from cinelake.operators.skew import lookup_join, spread_join, with_totals
+from cinelake.sources.scratch import ScratchTable, materialize
 
 # Under one order, the leader of a large component keeps winning and so absorbs all its neighbours at each step.
 # Drawing a new order now and then keeps an unlucky one from slowing the contraction of a chain.
@@ -30,7 +30,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    followed = spread_join(rows, leaders.select("node", "leader").toDF(column, "_leader"), [column], "left")
+    followed = lookup_join(rows, leaders.select("node", "leader").toDF(column, "_leader"), [column], "left")
     return followed.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
@@ -40,29 +40,39 @@ def name_clusters(labels: DataFrame, name: str) -> DataFrame:
     return with_totals(labels, ["label"], **totals).drop("label")
 
 
-def components(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` with the least member of its component, ``component_id``, and its ``component_size``.
+def linked_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a ``neighbour`` other than itself, with a ``leader`` that its whole component shares.
 
     The graph is contracted until no edge is left: every node merges into a randomly ordered leader among
     its neighbours. That removes a constant share of the nodes each time, so even a long chain takes a
     logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    memberships = materialize(memberships)
-    stars = with_totals(memberships, ["group"], neighbour=F.min("member"))
-    edges = stars.select(F.col("member").alias("node"), "neighbour")
-    levels = [memberships.select(F.col("member").alias("node"), F.col("member").alias("leader")).distinct()]
+    no_leaders = edges.select("node", F.col("neighbour").alias("leader")).limit(0)
+    levels, spent = [], []
     for step in count():
         stored = ScratchTable(edges.where(F.col("node") != F.col("neighbour")).distinct(), edges=F.count("*"))
+        for table in spent:
+            table.discard()
         if not stored.totals["edges"]:
+            stored.discard()
             break
-        elected = reusable(_elect_leaders(stored.rows, step // _STEPS_PER_ORDER))
+        elected = _elect_leaders(stored.rows, step // _STEPS_PER_ORDER)
         levels.append(materialize(_follow(elected, "leader", elected)))
-        edges = _follow(reusable(_follow(stored.rows, "node", levels[-1])), "neighbour", levels[-1])
+        edges, spent = _follow(_follow(stored.rows, "node", levels[-1]), "neighbour", levels[-1]), [stored]
 
-    roots = levels.pop()
+    roots = levels.pop() if levels else no_leaders
     for level in reversed(levels):
         roots = _follow(level, "leader", roots)
-    return name_clusters(reusable(roots.toDF("member", "label")), "component")
+    return roots
+
+
+def components(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` with the least member of its component, ``component_id``, and its ``component_size``."""
+    memberships = materialize(memberships)
+    hubs = memberships.groupBy("group").agg(F.min("member").alias("neighbour"))
+    edges = lookup_join(memberships, hubs, ["group"]).select(F.col("member").alias("node"), "neighbour")
+    members = memberships.select("member", F.col("member").alias("label")).distinct()
+    return name_clusters(materialize(_follow(members, "label", linked_roots(edges))), "component")
 
 
 def distances(memberships: DataFrame, source: str | None) -> DataFrame:

@@ -24,6 +24,20 @@ _FEWEST_LANES = 16
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(table, on, how)`` in a shape whose hot keys adaptive execution can always split.
+
+    Spark leaves a skewed join alone if a side is already partitioned by the key, as an aggregate is, or if the next
+    step relies on that partitioning. Joining on the key's hash as well rules out both, and costs no pass over the
+    rows. For an inner or left join the table must have few rows per key. A semi or anti join takes any table.
+    """
+    if how in _FILTERING_JOINS:
+        table = table.select(*on).distinct()
+    types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    route = F.hash(*(name if types[name] == table_types[name] else F.col(name).try_cast(types[name]) for name in on))
+    return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*on, "_route"], how).drop("_route")
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would fill a good part of a task, and a number of lanes in proportion to its rows."""
     if fits_one_task(rows):
