@@ -71,13 +71,17 @@ class Block(NamedTuple):
     linked: int
 
 
+def _closes_itself(attributes: str) -> bool:
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """The text before each tag, and the tag's name, whether it ends an element, and its attributes."""
     at = 0
     while token := _TOKEN.search(html, at):
         text, (slash, tag, attributes), at = html[at : token.start()], token.groups(), token.end()
         tag = tag and tag.lower()
-        if tag in _RAW_TEXT and not slash and not attributes.endswith("/"):
+        if tag in _RAW_TEXT and not slash and not _closes_itself(attributes):
             end = _RAW_TEXT_END[tag].search(html, at)
             tag, at = None, end.end() if end else len(html)
         yield text, tag, bool(slash), attributes
@@ -107,7 +111,7 @@ class Page:
                 self._end_block()
             if is_end:
                 self._close(tag)
-            elif tag and tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
+            elif tag and tag not in _VOID and (tag in _BLOCKS or not _closes_itself(attributes)):
                 self._start(tag, attributes)
         while len(self._open) > 1:
             self._close(self._open[-1].tag)
