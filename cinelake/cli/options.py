@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.ingest import IngestOptions
 from cinelake.plans.cleaning import TITLE_LINK_PREFIX
-from cinelake.sources.sinks import Warehouse
+from cinelake.sources.sinks import DEFAULT_FILES, Warehouse
 
 SHOWN_ROWS = 200
 
@@ -34,8 +34,12 @@ def add_quoting(parser: ArgumentParser) -> None:
 
 
 def add_file_count(parser: ArgumentParser) -> None:
-    """Add the option that sets ``files``."""
-    parser.add_argument("--files", type=int, help="files per folder (default: 20, more for large inputs)")
+    """Add the options that set ``files``."""
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--files", type=int, default=DEFAULT_FILES, help="files per folder (default: %(default)s)")
+    choice.add_argument(
+        "--file-per-task", dest="files", action="store_const", const=None, help="for large inputs: write unshuffled"
+    )
 
 
 def add_ingest_options(parser: ArgumentParser) -> None:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.session import side_by_side
 from cinelake.sources.datasets import DATASETS, RAW_SCHEMAS, find_dataset
 from cinelake.sources.dumps import read_whole_dump
@@ -24,7 +24,7 @@ def archive_delivery(
 
     def archive(table: str) -> None:
         rows = read_whole_dump(spark, sources[table], RAW_SCHEMAS[table], quoted=quoted)
-        replace_folder(rows, f"{data_dir}/{table}.parquet")
+        replace_folder(rows, f"{data_dir}/{table}.parquet", files=None)
 
     side_by_side(spark, [partial(archive, table) for table in sources])
 
@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, delivery: str) -> DataFrame:
     )
     last_number = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
     blocks = lines.groupBy("file", "block").agg((last_number - F.max("lineId")).alias("offset"))
-    return spread_join(lines, blocks, ["file", "block"]).select(
+    return lookup_join(lines, blocks, ["file", "block"]).select(
         "lineId",
         F.xxhash64("file").alias("fileId"),
         F.regexp_extract("file", r".*/([^/]*)\.tsv", 1).alias("sourceName"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.plans.cleaning import TITLE_LINK_PREFIX, clean
 from cinelake.sources.datasets import find_dataset
 from cinelake.sources.dumps import read_whole_dump
-from cinelake.sources.sinks import replace_folder
+from cinelake.sources.sinks import DEFAULT_FILES, replace_folder
 
 
 @dataclass(frozen=True)
@@ -17,12 +17,12 @@ class IngestOptions:
     Attributes:
         quoted: Whether double quotes enclose fields. Turn it off for a publisher that writes cells as they
             are, or a title that opens with a quote swallows the rest of its line.
-        files: Number of files per cleaned folder. By default 20, and more for large dumps.
+        files: Number of files per cleaned folder, or None for one per task, which suits large dumps.
         link_prefix: What precedes a title's id in its link.
     """
 
     quoted: bool = True
-    files: int | None = None
+    files: int | None = DEFAULT_FILES
     link_prefix: str = TITLE_LINK_PREFIX
 
 

@@ -10,7 +10,7 @@ from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.marts import count_genres, counted_singly, join_facts
 from cinelake.session import side_by_side
 from cinelake.sources.scratch import scratch_folder
-from cinelake.sources.sinks import Warehouse, overwrite_folder, replace_folder
+from cinelake.sources.sinks import DEFAULT_FILES, Warehouse, overwrite_folder, replace_folder
 
 FACTS, GENRES = "facts_movies", "dim_genres"
 
@@ -44,10 +44,11 @@ def build_marts(
     ratings_path: str,
     targets: MartTargets,
     warehouse: Warehouse = Warehouse(),
-    files: int | None = None,
+    files: int | None = DEFAULT_FILES,
 ) -> Marts:
     """Replace both marts from the cleaned titles and ratings, given as folders or wildcard paths.
 
+    The facts take ``files`` files, or one per task for None, and the old ones stay if the join fails.
     The join runs once; the warehouse table and the genre counts are made from the stored facts.
     Afterwards the session can query the views ``cleaned_titles``, ``cleaned_ratings`` and
     ``movie_facts``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, best_ratings, listed_people
 from cinelake.sources.scratch import scratch_folder
@@ -23,7 +23,7 @@ def _bodies_of_work(credits: DataFrame, crew: DataFrame, ratings: DataFrame) ->
     parts = stack(rows.select("tconst", "nconst", F.lit(True).alias(role)) for role, rows in zip(_ROLES, listings))
     votes = F.col("number_of_votes")
     return (
-        spread_join(parts, best_ratings(ratings), ["tconst"], "left")
+        lookup_join(parts, best_ratings(ratings), ["tconst"], "left")
         .groupBy("tconst", "nconst", votes)
         .agg(*(F.bool_or(role).alias(role) for role in _ROLES))
         .groupBy("nconst")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cinelake.models.features import data_split, title_features
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join, with_totals
+from cinelake.operators.skew import lookup_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import genre_sets
-from cinelake.sources.scratch import ScratchTable, reusable
+from cinelake.sources.scratch import ScratchTable, materialize
 
 FAMILIES = ["word", "director", "writer"]
 # Every feature counts as if it also had this many titles with the catalogue's overall mix of genres.
@@ -25,17 +25,17 @@ def _learn_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Each telling feature with the ``evidence`` it gives: a list with one entry per genre at most."""
     # The null genre stands for all of a feature's titles.
     genre_or_all = F.explode(F.array_append("genres", F.lit(None).cast("string")))
-    counts = reusable(
+    counts = materialize(
         training.withColumn("genre", genre_or_all)
         .groupBy("family", "value", "genre")
         .agg(F.sum("weight").alias("seen"))
     )
-    counts = reusable(with_totals(counts, ["family", "value"], titles=F.max("seen")).dropna(subset="genre"))
+    counts = materialize(with_totals(counts, ["family", "value"], titles=F.max("seen")).dropna(subset="genre"))
     seen, titles, prior = F.col("seen"), F.col("titles"), F.col("prior")
     chance_spread = F.sqrt(F.greatest(titles, F.lit(1)) * prior * (1 - prior))
     support = _log_odds((seen + PRIOR_TITLES * prior) / (titles + PRIOR_TITLES)) - _log_odds(prior)
     return (
-        spread_join(counts, priors, ["genre"])
+        lookup_join(counts, priors, ["genre"])
         .where(seen - titles * prior > MIN_SURPRISE * chance_spread)
         .groupBy("family", "value")
         .agg(F.collect_list(F.struct("genre", "prior", support.alias("support"))).alias("evidence"))
@@ -69,7 +69,7 @@ def suggest_genres(titles: DataFrame, crew: DataFrame) -> DataFrame:
     fallbacks = examples.withColumn("fallback", commonest).select(
         "tconst", "data_split", "fallback.*", F.lit(0.0).alias("support")
     )
-    clues = spread_join(features.drop("genres", "weight"), evidence, ["family", "value"])
+    clues = lookup_join(features.drop("genres", "weight"), evidence, ["family", "value"])
     return (
         stack([fallbacks, clues.select("tconst", "data_split", F.inline("evidence"))])
         .groupBy("tconst", "data_split", "genre")

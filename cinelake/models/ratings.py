@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.features import data_split, title_features
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import RATING_SCALE, best_ratings, title_ids
 from cinelake.sources.scratch import ScratchTable, materialize
@@ -35,7 +35,7 @@ def _effects_per_title(features: DataFrame, mean_rating: float) -> DataFrame:
     )
     effect = F.coalesce(F.get("effects", "fold"), F.lit(0.0))
     return (
-        spread_join(features, effects, ["family", "value"], "left")
+        lookup_join(features, effects, ["family", "value"], "left")
         .groupBy("tconst", "data_split", "actual_rating", "label")
         .agg(*(F.avg(F.when(F.col("family") == family, effect)).alias(family) for family in FAMILIES))
         .fillna(0.0, FAMILIES)

@@ -18,10 +18,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """The two columns of each row, once as they are and once swapped."""
+def both_ways(pairs: DataFrame, one: str, other: str, *kept: str) -> DataFrame:
+    """The two columns of each row, once as they are and once swapped, beside the ``kept`` ones."""
     swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
-    return pairs.select(F.inline(F.array(F.struct(one, other), swapped)))
+    return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *kept)
 
 
 def align(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ranks, running totals and neighbours within groups that may be too large for one task.
 
-A window sends each group to a single task. Here the sorted rows are cut into slices of equal size
+A window sends each group to a single task. If any group is hot, the sorted rows are cut into slices of equal size
 instead, windows run within a slice, and one summary row per slice carries state across the cuts.
 """
 
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.skew import hot_keys
+from cinelake.session import shuffle_partitions
 from cinelake.sources.scratch import materialize
-from cinelake.sources.sizes import fits_one_task, shuffle_partitions
 
 _PIECE = ["_slice", "_group"]
 
@@ -47,7 +48,7 @@ def with_running_total(
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
-    if fits_one_task(rows):
+    if not hot_keys(rows, group_by):
         return rows.withColumn(name, total_before(value, group_by, order_by))
     sliced = _sliced(rows, group_by, order_by)
     # Only a slice's first group can continue from an earlier slice, so this has one row per slice at most.
@@ -78,7 +79,7 @@ def with_neighbours(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
             "next": F.lead(row).over(window),
         }
 
-    if fits_one_task(rows):
+    if not hot_keys(rows, group_by):
         return rows.withColumns(within(group_by))
     sliced = _sliced(rows, group_by, order_by)
     slices = Window.partitionBy("_group").orderBy("_slice")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.ordering import with_running_total
 from cinelake.operators.skew import with_totals
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 
 def exact_percentiles(
@@ -24,7 +24,7 @@ def exact_percentiles(
         .groupBy(F.struct(*group_by).alias("group"), F.col(value).cast("double").alias("value"))
         .agg(F.sum(weight).alias("count"))
     )
-    placed = reusable(with_running_total(histogram, ["group"], ["value"], F.col("count"), "first_position"))
+    placed = materialize(with_running_total(histogram, ["group"], ["value"], F.col("count"), "first_position"))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("first_position") <= position, F.col("value")))

@@ -1,26 +1,29 @@
 """Joins and per-key totals that spread hot keys over many tasks.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which rules out the
-common join to a per-key aggregate, and it never splits a window. These operators find hot keys with a sketch
-and salt those keys alone: a hot key's rows are dealt out over *lanes*. The sketch costs a pass over the key,
-run when the operator is declared, so the rows should be cheap to compute. Inputs that fit one task skip it.
+:func:`lookup_join` leaves the splitting to adaptive execution and needs no pass of its own. That cannot part rows that
+one task wrote, see that a join will multiply its rows, or split a window. For those cases the other operators count a
+sample of the keys, and deal the rows of hot keys out over *lanes*. The count runs once, when the operator is declared,
+so the rows should be cheap to compute. It decides how rows are spread, and never which rows come out.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.frequent import frequent_values
-from cinelake.sources.sizes import fits_one_task, shuffle_partitions
+from cinelake.operators.frames import stack
+from cinelake.session import shuffle_partitions
+from cinelake.sources.scratch import ScratchTable
 
-MAX_HOT_KEYS = 4000
+# A key is hot if it has more rows than this; in a join that pairs them with many others, more than a tile's side.
+LANE_ROWS, TILE_ROWS = 65_536, 2_048
+# Up to this many hot keys, about 30 MB, are sent to every task. More are joined like any table.
+MAX_BROADCAST_KEYS = 1_000_000
 
-# Lanes reach tasks by their hash, so it takes many per task to even out. A barely hot key gets this many.
-_FEWEST_LANES = 16
+_SAMPLED_PER_LANE = 32
+# Lanes reach tasks by their hash, so it takes this many per task to even out. More would only copy the other side.
+_LANES_PER_TASK = 32
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
@@ -38,57 +41,74 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*on, "_route"], how).drop("_route")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill a good part of a task, and a number of lanes in proportion to its rows."""
-    if fits_one_task(rows):
-        return {}
-    one_in = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS // 2)
-    found = frequent_values(rows, F.xxhash64(*on), one_in).collect()
-    return {key.value: _FEWEST_LANES * 2 ** math.ceil(math.log2(key.share * one_in)) for key in found}
+class HotKeys:
+    """A stored table of the keys that need several lanes on any of the ``sides``. It is false if there are none.
 
+    Attributes:
+        lanes: The hash of each such key, ``_key``, and its number of lanes on each side, under that side's name.
+    """
+
+    def __init__(self, on: Sequence[str], lane_rows: int, **sides: DataFrame):
+        self._key, self._sides = F.xxhash64(F.lit(0), *on), list(sides)
+        rate = min(1.0, _SAMPLED_PER_LANE / lane_rows)
+        keys = stack(rows.select(self._key.alias("_key"), F.lit(side).alias("side")) for side, rows in sides.items())
+        most = F.lit(_LANES_PER_TASK * shuffle_partitions(keys.sparkSession))
+        lanes = (F.least(F.ceil(F.count_if(F.col("side") == side) / (rate * lane_rows)), most) for side in sides)
+        counted = keys.sample(rate, seed=0).groupBy("_key").agg(*lanes).toDF("_key", *sides)
+        stored = ScratchTable(counted.where(F.greatest(F.lit(1), *sides) > 1), count=F.count("*"))
+        self.lanes, self._count = stored.rows, stored.totals["count"]
+        if not self._count:
+            stored.discard()
+
+    def __len__(self) -> int:
+        return self._count
+
+    def with_lane_counts(self, rows: DataFrame) -> DataFrame:
+        """Add the number of lanes that each row's key has on each side; 1 unless it is hot there."""
+        keyed = rows.withColumn("_key", self._key)
+        if self._count <= MAX_BROADCAST_KEYS:
+            joined = keyed.join(F.broadcast(self.lanes), "_key", "left")
+        else:
+            joined = lookup_join(keyed, self.lanes, ["_key"], "left")
+        return joined.withColumns({side: F.greatest(side, F.lit(1)).cast("int") for side in self._sides}).drop("_key")
 
-def _lane_count(on: Sequence[str], hot: Mapping[int, int]) -> Column:
-    """How many lanes a row's key has."""
-    if not hot:
-        return F.lit(1)
-    key, keys_by_count = F.xxhash64(*on), defaultdict(list)
-    for value, count in hot.items():
-        keys_by_count[count].append(value)
-    counts = (F.when(key.isin(values), count) for count, values in keys_by_count.items())
-    return F.when(key.isin(*hot), F.coalesce(*counts)).otherwise(1)
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The keys that have too many rows for one lane, with their number of ``_lanes``."""
+    return HotKeys(on, LANE_ROWS, _lanes=rows)
 
-def _deal_out(rows: DataFrame, name: str, lanes: Column) -> DataFrame:
-    """Give rows their lanes in turn, which parts identical copies too.
+
+def _deal_out(rows: DataFrame, lanes: str) -> DataFrame:
+    """Replace a number of lanes by one of them, in turn, which parts identical copies too.
 
     The rows of hot keys are first put in an order that depends on their content alone, so that a retried task
     sends each where it went before.
     """
-    ordered = rows.sortWithinPartitions(F.when(lanes > 1, F.xxhash64(*rows.columns)).asc_nulls_last())
-    return ordered.withColumn(name, (F.monotonically_increasing_id() % lanes).cast("int"))
+    ordered = rows.sortWithinPartitions(F.when(F.col(lanes) > 1, F.xxhash64(*rows.columns)).asc_nulls_last())
+    return ordered.withColumn(lanes, (F.monotonically_increasing_id() % F.col(lanes)).cast("int"))
 
 
-def _every_lane(lanes: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), lanes - 1))
+def _copy_to_all(rows: DataFrame, lanes: str) -> DataFrame:
+    """Replace a number of lanes by each of them."""
+    return rows.withColumn(lanes, F.explode(F.sequence(F.lit(0), F.col(lanes) - 1)))
 
 
 class SpreadRows:
     """Rows whose hot keys are dealt out over lanes, ready for any number of joins on those keys."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._key, self._lanes = rows, list(on), None
-        if hot := hot_keys(rows, on):
-            self._lanes = _lane_count(on, hot)
-            self._rows = _deal_out(rows, "_lane", self._lanes)
+        self._rows, self._key, self._hot = rows, list(on), hot_keys(rows, on)
+        if self._hot:
+            self._rows = _deal_out(self._hot.with_lane_counts(rows), "_lanes")
 
     @property
     def is_skewed(self) -> bool:
         """Whether any key is hot."""
-        return self._lanes is not None
+        return bool(self._hot)
 
     @property
     def _on(self) -> list[str]:
-        return [*self._key, "_lane"] if self.is_skewed else self._key
+        return [*self._key, "_lanes"] if self.is_skewed else self._key
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a table, whose rows for hot keys are copied to every lane.
@@ -97,19 +117,16 @@ class SpreadRows:
         """
         if how not in ("inner", "left", *_FILTERING_JOINS):
             raise ValueError(f"A {how} join would repeat the unmatched rows of the table")
-        if how in _FILTERING_JOINS and (self.is_skewed or not fits_one_task(table)):
+        if how in _FILTERING_JOINS:
             table = table.select(*self._key).distinct()
         if self.is_skewed:
-            table = table.withColumn("_lane", _every_lane(self._lanes))
-        return self._rows.join(table, self._on, how).drop("_lane")
+            table = _copy_to_all(self._hot.with_lane_counts(table), "_lanes")
+        return self._rows.join(table, self._on, how).drop("_lanes")
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Keep the rows cached in join order, so that repeated joins shuffle only the other side."""
         plain = self._rows
-        if fits_one_task(plain):
-            yield
-            return
         partitioned = plain.repartition(shuffle_partitions(plain.sparkSession), *self._on)
         self._rows = partitioned.sortWithinPartitions(*self._on).persist()
         try:
@@ -120,7 +137,10 @@ class SpreadRows:
 
 
 def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(table, on, how)`` where ``rows`` may have hot keys. See :meth:`SpreadRows.join`."""
+    """``rows.join(table, on, how)`` where ``rows`` may have hot keys. See :meth:`SpreadRows.join`.
+
+    Without a hot key it is the plain join, whose shuffle a following step on the same key can reuse.
+    """
     return SpreadRows(rows, on).join(table, how)
 
 
@@ -142,12 +162,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     The matches of a hot key are cut into a grid: each row picks one lane on its own side and is copied
     to every lane of the other, so that each pair of rows meets in exactly one tile.
     """
-    left_hot, right_hot = hot_keys(left, on), hot_keys(right, on)
-    if not left_hot and not right_hot:
+    hot = HotKeys(on, TILE_ROWS, _row=left, _column=right)
+    if not hot:
         return left.join(right, list(on))
-    for key in left_hot.keys() & right_hot.keys():
-        left_hot[key], right_hot[key] = math.isqrt(left_hot[key]), math.isqrt(right_hot[key])
-    left_lanes, right_lanes = _lane_count(on, left_hot), _lane_count(on, right_hot)
-    left = _deal_out(left, "_row", left_lanes).withColumn("_column", _every_lane(right_lanes))
-    right = _deal_out(right, "_column", right_lanes).withColumn("_row", _every_lane(left_lanes))
+    left = _copy_to_all(_deal_out(hot.with_lane_counts(left), "_row"), "_column")
+    right = _copy_to_all(_deal_out(hot.with_lane_counts(right), "_column"), "_row")
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")

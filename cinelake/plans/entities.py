@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.lists import filled_items, trimmed_items
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.marts import identified
 
 # Inclusive ranges of believable values.
@@ -29,7 +29,7 @@ def title_ids(titles: DataFrame) -> DataFrame:
 
 def about_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """The rows whose ``tconst`` is among ``titles``."""
-    return spread_join(identified(rows), identified(titles).select("tconst"), ["tconst"], "left_semi")
+    return lookup_join(identified(rows), identified(titles).select("tconst"), ["tconst"], "left_semi")
 
 
 def title_names(titles: DataFrame) -> DataFrame:

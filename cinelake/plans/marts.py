@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.lists import all_items
-from cinelake.operators.skew import spread_join, tiled_join, with_totals
+from cinelake.operators.skew import lookup_join, tiled_join, with_totals
 
 FACT_COLUMNS = {
     "tconst": "string",
@@ -46,7 +46,7 @@ def counted_facts(titles: DataFrame, ratings: DataFrame, *columns: str) -> DataF
         .groupBy("tconst")
         .agg(F.count("*").alias("fact_count"), F.sum("number_of_votes").alias("total_votes"))
     )
-    return spread_join(identified(titles).select("tconst", *columns), totals, ["tconst"])
+    return lookup_join(identified(titles).select("tconst", *columns), totals, ["tconst"])
 
 
 def counted_singly(facts: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import first_that_applies
 from cinelake.functions.lists import all_items
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import TITLE_TYPE_LABELS
 from cinelake.plans.entities import PLAUSIBLE_MINUTES, PLAUSIBLE_YEARS, RATING_SCALE
 from cinelake.plans.marts import counted_facts, identified, weighted_genre_lists
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 
 def title_rules() -> dict[str, Column]:
@@ -62,7 +62,7 @@ def reconcile_titles(all_titles: DataFrame, ratings: DataFrame) -> DataFrame:
     can_match = is_kept & F.col("tconst").isNotNull()
     rows = all_titles.select("tconst", "title_type")
     rating_counts = identified(ratings).groupBy("tconst").agg(F.count("*").alias("facts"))
-    matched = spread_join(rows.where(can_match), rating_counts, ["tconst"], "left")
+    matched = lookup_join(rows.where(can_match), rating_counts, ["tconst"], "left")
     outcome = first_that_applies(
         {
             "type_dropped": ~is_kept,
@@ -81,7 +81,7 @@ def reconcile_titles(all_titles: DataFrame, ratings: DataFrame) -> DataFrame:
 def measure_inflation(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's published count beside its number of distinct rated titles, and the surplus from repeats."""
     return (
-        weighted_genre_lists(reusable(counted_facts(titles, ratings, "genres")))
+        weighted_genre_lists(materialize(counted_facts(titles, ratings, "genres")))
         .withColumn("genres_name", F.explode(all_items(F.col("genres"))))
         .groupBy("genres_name")
         .agg(F.sum("weight").alias("num_of_films"), F.count_distinct("tconst").alias("title_count"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import first_that_applies
 from cinelake.functions.words import words
-from cinelake.operators.skew import spread_join, with_totals
+from cinelake.operators.skew import lookup_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, title_years
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 # Years of birth and death below this are typing errors, such as two-digit years.
 _EARLIEST_LIFE_YEAR = 1000
@@ -28,7 +28,7 @@ def find_twin_titles(titles: DataFrame) -> DataFrame:
         .select("tconst", *sameness)
         .distinct()
     )
-    twins = with_totals(reusable(named), sameness, first_tconst=F.min("tconst"), twin_count=F.count("*"))
+    twins = with_totals(materialize(named), sameness, first_tconst=F.min("tconst"), twin_count=F.count("*"))
     return twins.where(F.col("twin_count") > 1)
 
 
@@ -45,13 +45,13 @@ def find_impossible_credits(
         .groupBy("nconst")
         .agg(F.min(born).alias("birth_year"), F.max(died).alias("death_year"))
     )
-    parts = reusable(spread_join(attributed(credits).select("tconst", "nconst"), lives, ["nconst"]).distinct())
+    parts = materialize(lookup_join(attributed(credits).select("tconst", "nconst"), lives, ["nconst"]).distinct())
     year = F.col("start_year")
     conflict = first_that_applies(
         {"before_birth": year < F.col("birth_year"), "after_death": year - posthumous_years > F.col("death_year")}
     )
     return (
-        spread_join(parts, title_years(all_titles), ["tconst"])
+        lookup_join(parts, title_years(all_titles), ["tconst"])
         .select("tconst", "nconst", "start_year", "birth_year", "death_year", conflict.alias("conflict"))
         .dropna(subset="conflict")
     )

@@ -13,7 +13,8 @@ from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import renamed
 from cinelake.session import side_by_side
 from cinelake.sources.datasets import DATASETS, Dataset, find_dataset
-from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.scratch import scratch_folder, scratch_scope
+from cinelake.sources.sinks import overwrite_folder
 
 # A field that starts with a double quote and holds no other.
 _OPEN_QUOTE = r'(?:\A|\t)"[^"\t]*+(?:\t|\z)'
@@ -88,21 +89,24 @@ def quarantine(lines: DataFrame, destination: str) -> DataFrame:
     """Write every data line to exactly one folder under ``destination``, and return the failing ones.
 
     Failing lines go to ``quarantine`` with their reason. The others go, typed, to a folder named after
-    their dataset.
+    their dataset. The lines are read and judged once, and sorted by where they are bound.
     """
-    spark, checked = lines.sparkSession, _data_lines(lines)
+    spark = lines.sparkSession
     defects = {dataset.source_name: _defect(dataset) for dataset in DATASETS}
     reason = F.when(F.col("sourceName").isin(*defects), _by_source(defects)).otherwise("unknown_source")
-    failing = renamed(checked.select("lineId", "sourceName", "lineText", reason.alias("reason")))
-    outputs = {"quarantine": failing.where(F.col("reason").isNotNull())}
-    for dataset in DATASETS:
-        passes = (F.col("sourceName") == dataset.source_name) & defects[dataset.source_name].isNull()
-        outputs[dataset.name] = checked.where(passes).select("lineId", *_typed_fields(dataset))
-    side_by_side(
-        spark,
-        [partial(rows.write.parquet, f"{destination}/{name}", "overwrite") for name, rows in outputs.items()],
-    )
-    return spark.read.schema(failing.schema).parquet(f"{destination}/quarantine")
+    bound_for = F.when(F.col("reason").isNull(), F.col("sourceName")).otherwise("quarantine")
+    judged = _data_lines(lines).select(*lines.columns, reason.alias("reason")).withColumn("bound_for", bound_for)
+    with scratch_scope():
+        folder = scratch_folder(spark, "lines")
+        judged.write.parquet(folder, mode="append", partitionBy="bound_for")
+        judged = spark.read.schema(judged.schema).parquet(folder)
+        failing = judged.where(F.col("bound_for") == "quarantine")
+        outputs = {"quarantine": renamed(failing.select("lineId", "sourceName", "lineText", "reason"))}
+        for dataset in DATASETS:
+            passing = _data_lines(judged.where(F.col("bound_for") == dataset.source_name))
+            outputs[dataset.name] = passing.select("lineId", *_typed_fields(dataset))
+        writes = [partial(overwrite_folder, rows, f"{destination}/{name}") for name, rows in outputs.items()]
+        return side_by_side(spark, writes)[0]
 
 
 def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Audits of the raw tables of a delivery, given by name."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from cinelake.operators.skew import with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.cleaning import cleaned_name, tidy
 from cinelake.plans.entities import attributed, listed_people
+from cinelake.session import side_by_side
 from cinelake.sources.datasets import find_dataset
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 
 class ForeignKey(NamedTuple):
@@ -76,19 +78,24 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def find_repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys that occur more than once. A ``variant_count`` of 1 means plain copies; more means conflicts."""
+    """Keys that occur more than once. A ``variant_count`` of 1 means plain copies; more means conflicts.
+
+    Keys are counted first, so that only the few rows of repeated keys are compared in full.
+    """
 
     def repeats(name: str, raw: DataFrame) -> DataFrame:
         key = [cleaned_name(column) for column in find_dataset(name).key]
         rows = tidy(raw).dropna(subset=key)
         ordering = F.col("ordering") if "ordering" in key else F.lit(None).cast("int")
-        variants = rows.groupBy(*rows.columns).count()
+        repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+        variants = lookup_join(rows, materialize(repeated), key, "left_semi").groupBy(*rows.columns).count()
         return variants.select(
             F.lit(name).alias("table_name"), F.col(key[0]).alias("record_id"), ordering.alias("ordering"), "count"
         )
 
+    spark = next(iter(tables.values())).sparkSession
     return (
-        stack(repeats(name, raw) for name, raw in tables.items())
+        stack(side_by_side(spark, [partial(repeats, name, raw) for name, raw in tables.items()]))
         .groupBy("table_name", "record_id", "ordering")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
         .where(F.col("row_count") > 1)
@@ -143,7 +150,7 @@ def compare_directors(crew: DataFrame, all_credits: DataFrame) -> DataFrame:
     in_crew, in_credits = F.bool_or("in_crew"), F.bool_or("in_credits")
     people = claims.groupBy("tconst", "nconst").agg(in_crew.alias("in_crew"), in_credits.alias("in_credits"))
     return (
-        with_totals(reusable(people), ["tconst"], has_crew=in_crew, has_credits=in_credits)
+        with_totals(materialize(people), ["tconst"], has_crew=in_crew, has_credits=in_credits)
         .where(F.col("has_crew") & F.col("has_credits") & (F.col("in_crew") != F.col("in_credits")))
         .select("tconst", "nconst", F.when(F.col("in_crew"), "crew").otherwise("credits").alias("only_in"))
     )

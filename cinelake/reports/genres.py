@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cinelake.functions.lists import all_items
 from cinelake.operators.frames import stack
 from cinelake.operators.ordering import top_per_group
-from cinelake.operators.skew import spread_join, tiled_join
+from cinelake.operators.skew import lookup_join, tiled_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import best_ratings, genre_sets, listed_genres, movies, title_ids
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 
 def split_genres(facts: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def best_movies(titles: DataFrame, ratings: DataFrame, count: int = 10, prior_vo
     Every movie is scored as if it had ``prior_votes`` more votes at the mean rating of all movies, so a
     handful of enthusiasts cannot lift it to the top.
     """
-    rated = reusable(title_ids(movies(titles)).join(best_ratings(ratings), "tconst"))
+    rated = materialize(title_ids(movies(titles)).join(best_ratings(ratings), "tconst"))
     mean_rating = rated.agg(F.avg("average_rating")).scalar()
     votes = F.col("number_of_votes").cast("double")
     score = (votes * F.col("average_rating") + prior_votes * mean_rating) / (votes + prior_votes)
-    scored = spread_join(listed_genres(movies(titles)), rated, ["tconst"]).distinct().withColumn("score", score)
+    scored = lookup_join(listed_genres(movies(titles)), rated, ["tconst"]).distinct().withColumn("score", score)
     return top_per_group(scored, ["genre"], [F.desc("score"), "tconst"], count, "genre_rank").select(
         "genre", "genre_rank", "tconst", "average_rating", "number_of_votes", "score"
     )
@@ -42,7 +42,7 @@ def yearly_trends(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     genres = stack([listed_genres(titles), identified(titles).select("tconst")])
     weighted_rating = F.sum(F.col("average_rating") * F.col("number_of_votes")) / F.sum("number_of_votes")
     totals = (
-        spread_join(genres, years.join(best_ratings(ratings), "tconst"), ["tconst"])
+        lookup_join(genres, years.join(best_ratings(ratings), "tconst"), ["tconst"])
         .distinct()
         .groupBy("genre", "start_year")
         .agg(F.count("*").alias("title_count"), weighted_rating.alias("weighted_rating"))
@@ -65,7 +65,7 @@ def pair_lift(titles: DataFrame) -> DataFrame:
     Titles with the same genres are counted together first, so pairs are formed once per distinct
     combination of genres and not once per title.
     """
-    combinations = reusable(
+    combinations = materialize(
         genre_sets(titles).where(F.size("genres") > 0).groupBy("genres").agg(F.count("*").alias("titles"))
     )
     singles = combinations.withColumn("genre_a", F.explode("genres"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import about_titles
 from cinelake.plans.marts import identified
@@ -42,7 +42,7 @@ def measure_coverage(akas: DataFrame, titles: DataFrame) -> DataFrame:
     type_totals = F.broadcast(typed.groupBy("title_type").agg(F.count("*").alias("all_titles")))
     names = akas.dropna(subset=["tconst", "region"]).select("tconst", "region", "language")
     return (
-        spread_join(names, typed, ["tconst"])
+        lookup_join(names, typed, ["tconst"])
         .groupBy("region", "title_type")
         .agg(
             F.count_distinct("tconst").alias("covered_titles"),

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
+    # Beyond 2,000 partitions, Spark would otherwise average block sizes and so overlook a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,11 @@ def build_session(app_name: str = "cinelake", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cinelake.functions.cells import parse_cell
-from cinelake.sources.sizes import fits_one_task, is_bulky, largest_input_bytes, shuffle_partitions
+from cinelake.session import shuffle_partitions
 
 # Spark always has a quote character. A line break cannot occur within a line, so naming it turns quoting off;
 # the usual empty string would make NUL the quote instead.
@@ -66,11 +66,6 @@ def read_dump(spark: SparkSession, path: str, schema: StructType | None = None,
     return load_dump(spark.read, path, schema, quoted)
 
 
-def _is_one_gzip_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path").take(2)
-    return len(files) == 1 and files[0].path.endswith(".gz")
-
-
 def _deal_out_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of one gzip file, spread evenly. A retried task numbers and deals them the same way."""
     tasks = shuffle_partitions(spark)
@@ -87,20 +82,17 @@ def read_whole_dump(spark: SparkSession, path: str, schema: StructType, *, quote
     """The rows of :func:`read_dump`, for a job that is going to replace a table with all of them.
 
     A gzip file can only be unpacked by one task, so the largest dumps should be delivered in parts. Given a
-    single large file, that task does nothing but deal out the lines, and they are parsed in parallel.
-
-    A bulky dump goes into its table without a shuffle in between. It is therefore unpacked once beforehand, which
-    costs far less, so that a broken part fails the job while the old table is still there.
+    single file, that task does nothing but deal out the lines, and they are parsed in parallel.
 
     Raises:
         EOFError: The dump has no bytes, not even a header. That is a failed download and not an empty table.
     """
     rows = read_dump(spark, path, schema, quoted=quoted)
-    if largest_input_bytes(rows) == 0 and rows.inputFiles():
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    files = listing.where(F.col("length") > 0).select("path").take(2)
+    if not files and rows.inputFiles():
         raise EOFError(f"The dump at {path} is empty")
-    if is_bulky(rows):
-        spark.read.text(path, recursiveFileLookup=True).count()
-    if fits_one_task(rows) or not _is_one_gzip_file(spark, path):
+    if len(files) != 1 or not files[0].path.endswith(".gz"):
         return rows
     fields = F.from_csv("value", _as_text(schema).toDDL(), dump_options(quoted))
     # Unlike a projection, ``inline`` parses a line once however many filters follow.

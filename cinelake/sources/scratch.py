@@ -4,7 +4,6 @@ They cut lineage and outlive any executor. Unlike checkpoints they are columnar
 size, which Spark uses when it plans the next join.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -12,8 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cinelake.sources.sizes import fits_one_task
-from cinelake.sources.storage import OwnFolder
+from cinelake.sources.storage import OwnFolder, is_local
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,14 +28,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or else a folder in the warehouse if all executors share that."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.split("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.split("[")[0] != "local" and is_local(warehouse):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/scratch.cinelake"
 
 
 def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -76,8 +74,3 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them with their lineage cut."""
     return ScratchTable(rows).rows
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for being read several times: store them, unless recomputing is cheaper."""
-    return rows if fits_one_task(rows) else materialize(rows)

@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.sources.scratch import materialize
-from cinelake.sources.sizes import is_bulky
+from cinelake.sources.scratch import materialize, scratch_scope
+from cinelake.sources.storage import mark_complete
 
 DEFAULT_FILES = 20
 
@@ -18,22 +18,22 @@ def _shuffles_before_clearing(spark: SparkSession) -> bool:
 
 
 def overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder with one file per task, and return the stored rows."""
+    """Clear a Parquet folder, write one file per task, and return the stored rows."""
     rows.write.parquet(path, mode="overwrite")
+    mark_complete(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_folder(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def replace_folder(rows: DataFrame, path: str, files: int | None = DEFAULT_FILES) -> DataFrame:
     """Replace a Parquet folder with ``files`` files of equal size, and return the stored rows.
 
-    The whole input is read before the folder is touched, so an unreadable input leaves the earlier content in
-    place. The default is 20 files, except that a bulky input is written straight away, in one file per task.
+    ``None`` writes one file per task without a shuffle, which suits large tables. Either way every row is computed
+    before the folder is touched, so a job that fails on the way leaves the earlier content in place.
     """
-    if files is None and is_bulky(rows):
-        return overwrite_folder(rows, path)
-    if not _shuffles_before_clearing(rows.sparkSession):
-        rows = materialize(rows)
-    return overwrite_folder(rows.repartition(files or DEFAULT_FILES), path)
+    with scratch_scope():
+        if not (files and _shuffles_before_clearing(rows.sparkSession)):
+            rows = materialize(rows)
+        return overwrite_folder(rows.repartition(files) if files else rows, path)
 
 
 def _forgetful_catalog_folder(spark: SparkSession, table: str) -> str | None:

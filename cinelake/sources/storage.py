@@ -1,17 +1,38 @@
 """Folders and files on any file system that Spark can reach."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
+# Spark's own marker can be turned off, so the library's writers leave another.
+_COMMITTED, _SPARKS_MARKER = "_COMMITTED", "_SUCCESS"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_local(path: str | None) -> bool:
+    """Whether a qualified path names the disk of whichever machine opens it."""
+    return urlparse(path or "").scheme in ("", "file")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a write to the folder ran to its end."""
+    touch(spark, f"{folder}/{_COMMITTED}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    """Whether a write to the folder, by this library or another Spark job, ran to its end."""
+    markers = (_resolve(spark, f"{folder}/{name}") for name in (_COMMITTED, _SPARKS_MARKER))
+    return any(file_system.exists(marker) for file_system, marker in markers)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,11 +1,12 @@
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from cinelake.operators import overlap
-from cinelake.sources import sizes
+from cinelake.operators import overlap, skew
 from tests.awkward import awkward_tables
 from tests.support import write_catalogue
 
@@ -16,9 +17,13 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone whose clocks change during the made-up history shows any accidental conversion.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -50,7 +55,8 @@ def empty_catalogue(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make small inputs take the paths meant for large ones: salting, slicing and crowds."""
-    monkeypatch.setattr(sizes, "task_bytes", lambda spark: -1)
+    monkeypatch.setattr(skew, "LANE_ROWS", 16)
+    monkeypatch.setattr(skew, "TILE_ROWS", 16)
     monkeypatch.setattr(overlap, "MAX_PAIRS_PER_GROUP", 30)
 
 
@@ -59,3 +65,17 @@ def either_size(request):
     """Run a test once as it is and once as if its input were large."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[Path, int]:
+    """Fills with each Parquet folder that is written during the test, in order, and its number of rows."""
+    counts, write = {}, DataFrameWriter.parquet
+
+    def write_and_count(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        folder = Path(urlparse(path).path)
+        counts[folder] = ds.dataset(folder).count_rows()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts

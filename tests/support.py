@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from cinelake.sources.datasets import RAW_SCHEMAS
 from cinelake.sqltext import sql_for, with_shared_views
 
+NO_SUCCESS_FILES = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",

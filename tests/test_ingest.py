@@ -5,7 +5,6 @@ import pytest
 
 from cinelake.jobs.ingest import IngestOptions, ingest
 from cinelake.session import overridden
-from cinelake.sources import sizes
 from tests.deliveries import deliver
 from tests.support import assert_rows
 
@@ -79,13 +78,13 @@ def test_a_rerun_replaces_twenty_files(spark, tmp_path):
     assert (stored.count(), parquet_files(tmp_path / "out")) == (200, 20)
 
 
-def test_a_bulky_dump_gets_a_file_per_task_and_is_checked_first(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sizes, "BULK_BYTES", 1000)
+@pytest.mark.parametrize(("options", "files"), [(IngestOptions(), 20), (IngestOptions(files=None), 30)])
+def test_one_broken_part_of_many_leaves_the_stored_table(spark, tmp_path, options, files):
     parts = [Path(many_ratings(tmp_path / "dump" / str(part))) for part in range(30)]
-    run = partial(ingest, spark, str(tmp_path / "dump"), "title_ratings", str(tmp_path / "out"))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+    run = partial(ingest, spark, str(tmp_path / "dump"), "title_ratings", str(tmp_path / "out"), options)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         stored = run()
-    assert parquet_files(tmp_path / "out") == 30
+    assert parquet_files(tmp_path / "out") == files
     # The download is cut off on purpose for the test.
     parts[7].write_bytes(parts[7].read_bytes()[:-40])
     with pytest.raises(Exception, match="FAILED_READ"):

@@ -3,10 +3,11 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cinelake.jobs.ingest import IngestOptions, ingest
 from cinelake.jobs.marts import MartTargets, build_marts
-from cinelake.plans.marts import FACT_COLUMNS, count_genres, counted_singly
+from cinelake.plans.marts import FACT_COLUMNS, count_genres, counted_singly, join_facts
 from cinelake.reports.dashboard import film_totals, films_per_year, longest_movie, share_per_type
 from cinelake.sources.sinks import Warehouse
 from tests.deliveries import deliver
@@ -36,6 +37,17 @@ def test_folders_tables_and_views_hold_the_same_rows_after_a_rerun(spark, cleane
     assert [spark.table(view).count() for view in ("cleaned_titles", "cleaned_ratings", "movie_facts")] == [8, 9, 6]
 
 
+@pytest.mark.parametrize("files", [20, None])
+def test_facts_that_fail_midway_leave_the_stored_ones(spark, cleaned, tmp_path, monkeypatch, files):
+    targets = MartTargets.within(str(tmp_path))
+    stored = build_marts(spark, *cleaned, targets, files=files).facts.collect()
+    failing = F.when(F.col("tconst") == "tt06", F.raise_error("made up")).otherwise(F.col("genres"))
+    monkeypatch.setattr("cinelake.jobs.marts.join_facts", lambda *sides: join_facts(*sides).withColumn("genres", failing))
+    with pytest.raises(Exception, match="made up"):
+        build_marts(spark, *cleaned, targets, files=files)
+    assert_rows(spark.read.parquet(targets.facts_folder), stored)
+
+
 def test_a_connector_gets_its_format_options_and_table_name(spark, cleaned, tmp_path):
     targets = MartTargets(*(str(tmp_path / name) for name in ("f", "g", "facts_table", "genres_table")))
     build_marts(spark, *cleaned, targets, Warehouse("json", {"compression": "gzip"}, table_option="path"))

@@ -5,8 +5,9 @@ import pytest
 
 from cinelake.jobs.ingest import IngestOptions
 from cinelake.jobs.refresh import MART_INPUTS, Refresh
+from cinelake.session import overridden
 from tests.deliveries import deliver, deliver_all
-from tests.support import assert_rows
+from tests.support import NO_SUCCESS_FILES, assert_rows
 
 
 class Killed(BaseException):
@@ -28,6 +29,14 @@ def runs(report) -> dict[str, int | None]:
     return {name: outcome.written_in_run for name, outcome in report.outcomes.items()}
 
 
+def test_a_refresh_needs_no_success_files(spark, refresh):
+    with overridden(spark, NO_SUCCESS_FILES):
+        report = refresh.run()
+    assert not list(Path(refresh.lake).rglob("_SUCCESS"))
+    expected = [("title_basics", 8), ("title_ratings", 9), ("facts_movies", 6), ("dim_genres", 4)]
+    assert_rows(report.summary().where("status = 'ok'").select("table_name", "row_count"), expected)
+
+
 def test_a_whole_delivery_becomes_nine_outputs(spark, refresh):
     report = Refresh(spark, refresh.delivery, refresh.lake).run()
     report.raise_for_failures()

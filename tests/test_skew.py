@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cinelake.operators import skew
 from cinelake.operators.frequent import frequent_values
-from cinelake.operators.skew import hot_keys, spread_join, tiled_join, with_totals
+from cinelake.operators.skew import hot_keys, lookup_join, spread_join, tiled_join, with_totals
 from cinelake.session import overridden
 from tests.support import assert_rows
 
@@ -35,10 +38,52 @@ def test_a_spread_join_equals_the_plain_one(spark, how, hot_key):
 def test_hotter_keys_get_more_lanes(spark):
     key = F.when(F.col("id") < 500, -1).when(F.col("id") < 540, -2).otherwise(F.col("id"))
     rows, table = spark.range(1000).withColumn("key", key), spark.range(-2, 600).toDF("key")
-    assert sorted(hot_keys(rows, ["key"]).values()) == [32, 256]
+    assert_rows(hot_keys(rows, ["key"]).lanes.select("_lanes"), [(3,), (32,)])
     assert_rows(spread_join(rows, table, ["key"]), rows.join(table, "key"))
 
 
+def test_a_hot_key_in_a_tiny_compressed_file_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.undo()
+    spark.range(2_000_000, numPartitions=1).select(F.lit(1).alias("key")).write.parquet(str(tmp_path / "rows"))
+    rows, table = spark.read.parquet(str(tmp_path / "rows")), spark.range(1).select(F.lit(1).alias("key"))
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet")) < 20_000
+    with overridden(spark, SHUFFLE_AS_PLANNED):
+        assert busiest_share(spread_join(rows, table, ["key"])) < 0.3
+        assert busiest_share(tiled_join(rows, table, ["key"])) < 0.2
+
+
+def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
+    rows, table = spark.range(200_000).selectExpr("id % 5000 AS key"), spark.range(6000).toDF("key")
+    assert len(hot_keys(rows, ["key"])) == 5000
+    assert spread_join(rows, table, ["key"]).count() == 200_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_equals_the_plain_one(spark, how):
+    rows, table = skewed(spark, 300, None, "a"), spark.range(100).selectExpr("int(id % 50) AS key", "id AS b")
+    assert_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_adaptive_execution_splits_a_lookup_join_where_it_leaves_the_plain_one(spark):
+    rows = skewed(spark, 60_000, 4, "a").withColumn("noise", F.sha1(F.rand(1).cast("string")))
+    table = rows.groupBy("key").count()
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+
+    def busiest(joined) -> float:
+        return max(Counter(task for task, *_ in joined.select(F.spark_partition_id(), "*").collect()).values()) / 60_000
+
+    with overridden(spark, scaled_down):
+        assert busiest(rows.join(table, "key")) > 1 / 3
+        assert busiest(lookup_join(rows, table, ["key"])) < 0.1
+
+
 def test_a_spread_join_refuses_to_keep_unmatched_table_rows(spark):
     with pytest.raises(ValueError):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")

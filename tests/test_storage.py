@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cinelake.session import overridden, side_by_side
 from cinelake.sources.scratch import ScratchTable, scratch_folder, scratch_scope
-from cinelake.sources.sizes import fits_one_task
 from cinelake.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame
+from tests.support import NO_SUCCESS_FILES, assert_rows, frame
 
 SCHEMA = "id int, value string"
 
@@ -49,14 +48,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(cluster, "anything")
 
 
-@pytest.mark.parametrize(
-    "setting", [{"spark.sql.files.maxPartitionBytes": "1k"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}]
-)
-def test_what_counts_as_small_follows_the_session(spark, small_catalogue, setting):
-    credits = spark.read.parquet(f"{small_catalogue}/title_principals.parquet").select("tconst").distinct()
-    assert fits_one_task(credits)
-    with overridden(spark, setting):
-        assert not fits_one_task(credits)
+def test_a_versioned_table_needs_no_success_files(spark, table):
+    with overridden(spark, NO_SUCCESS_FILES):
+        table.replace(frame(spark, [(1, "a"), (2, "a")], SCHEMA), "first")
+        table.upsert(frame(spark, [(1, "b")], SCHEMA), "second")
+    assert not list(Path(table.path).rglob("_SUCCESS"))
+    assert_rows(table.read(), [(1, "b"), (2, "a")])
+    assert_rows(table.read(keys=frame(spark, [(1,), (3,)], "id int")), [(1, "b")])
 
 
 def test_upserts_and_deletions_survive_compaction(spark, table):
