@@ -1,9 +1,9 @@
 """Suggestions of performers that a director has not worked with yet.
 
 Directors and performers are first sorted into troupes by the titles they share. Performers are then ranked by
-their number of titles within three kinds of pool: each troupe, everyone, and each circle of those who are in the
-same huge casts, or in none. A director draws from the top of their own troupe, of everyone and of those in no huge
-cast, deep enough to get past everyone they already know.
+their number of titles within pools: each troupe, everyone, and those who are in the same huge casts, or in none.
+A director draws from the top of their own troupe, of everyone and of those in no huge cast, deep enough to get past
+everyone they already know.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,22 +13,23 @@ from cinelake.functions.cells import prefixed
 from cinelake.models.features import is_held_out
 from cinelake.network.collaborations import by_title
 from cinelake.operators.communities import Communities
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.ordering import top_per_group, with_running_total
 from cinelake.operators.overlap import Overlap
-from cinelake.operators.skew import spread_join, tiled_join, with_totals
+from cinelake.operators.skew import lookup_join, tiled_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts, directors
-from cinelake.sources.scratch import ScratchTable, materialize, reusable
+from cinelake.sources.scratch import ScratchTable, materialize
 
-SWEEPS = 3
+# Troupes count as settled once a step brings less than this share of all credits within them.
+MIN_GAIN = 0.03
 # Added to every pool's titles, so that being big in a tiny troupe does not count for much.
 PRIOR_TITLES = 50
 
 _EVERYONE, _TROUPE, _CIRCLE = "everyone", "troupe ", "circle "
-_OUTSIDE_CROWDS = f"{_CIRCLE}none"
 
 
-def _tier(rank: Column) -> Column:
+def _band(rank: Column) -> Column:
     """Ranks in bands that double in width, so that drawing from the top of a pool is an equi-join."""
     return F.greatest(F.ceil(F.log2(rank)).cast("int"), F.lit(4))
 
@@ -36,8 +37,7 @@ def _tier(rank: Column) -> Column:
 def _troupes(overlap: Overlap) -> DataFrame:
     """Each director and performer with the name of their ``troupe``'s pool."""
     communities = Communities(overlap.members.union(overlap.partners).distinct())
-    for _ in range(SWEEPS):
-        communities.propagate()
+    communities.propagate(MIN_GAIN)
     return communities.labels.select("member", prefixed(_TROUPE, F.col("label.member")).alias("troupe"))
 
 
@@ -45,46 +45,84 @@ def _with_counterpart(people: DataFrame, others: DataFrame) -> DataFrame:
     """Each person with the number of ``titles`` they share with at least one of ``others`` but themselves."""
     extremes = others.groupBy("group").agg(F.min("member").alias("first"), F.max("member").alias("last"))
     return (
-        spread_join(people, extremes, ["group"])
+        lookup_join(people, extremes, ["group"])
         .where((F.col("first") != F.col("member")) | (F.col("last") != F.col("member")))
         .groupBy("member")
         .agg(F.count("*").alias("titles"))
     )
 
 
-def _ranked_pools(overlap: Overlap, troupes: DataFrame) -> DataFrame:
-    """Each performer, as ``partner``, with their ``score``, ``rank`` and ``tier`` in each ``pool`` they are in."""
-    performers = _with_counterpart(overlap.partners, overlap.members).join(troupes, "member")
-    pools = [F.col("troupe"), F.lit(_EVERYONE)]
-    if overlap.crowds:
-        performers = performers.join(overlap.crowds.other.members, "member", "left")
-        pools.append(F.coalesce(prefixed(_CIRCLE, F.col("circle")), F.lit(_OUTSIDE_CROWDS)))
-    pooled = performers.select(F.explode(F.array(*pools)).alias("pool"), F.col("member").alias("partner"), "titles")
-    sized = with_totals(reusable(pooled), ["pool"], volume=F.sum("titles"))
+def _branch(tiers: int) -> Column:
+    """The name of those who have the same ``path`` through the first tiers of huge casts."""
+    return F.concat_ws(" ", F.lit(f"{_CIRCLE}{tiers}"), F.slice("path", 1, tiers))
+
+
+def _ranked(pooled: DataFrame) -> DataFrame:
+    """Each ``partner`` with the ``score``, ``rank`` and ``band`` that its ``titles`` give it in its ``pool``."""
+    sized = with_totals(materialize(pooled), ["pool"], volume=F.sum("titles"))
     ranked = with_running_total(sized, ["pool"], [F.desc("titles"), "partner"], F.lit(1), "ahead")
     score, rank = F.col("titles") / (F.col("volume") + PRIOR_TITLES), F.col("ahead") + 1
-    return ranked.select("pool", "partner", score.alias("score"), rank.alias("rank"), _tier(rank).alias("tier"))
+    columns = [score.alias("score"), rank.alias("rank"), _band(rank).alias("band")]
+    return materialize(ranked.select("pool", "partner", *columns))
 
 
 def _draw(seekers: DataFrame, wanted_pools: Column, pools: DataFrame) -> DataFrame:
-    """The first ``depth`` performers of each of a seeker's wanted pools, each once and with their best score."""
-    tiers = F.sequence(_tier(F.lit(1)), _tier(F.col("depth")))
-    requests = seekers.withColumn("pool", F.explode(wanted_pools)).withColumn("tier", F.explode(tiers))
+    """The first ``depth`` partners of each of a seeker's wanted pools, each once and with their best score."""
+    bands = F.sequence(_band(F.lit(1)), _band(F.col("depth")))
+    requests = seekers.withColumn("pool", F.explode(wanted_pools)).withColumn("band", F.explode(bands))
     return (
-        tiled_join(requests, pools, ["pool", "tier"])
+        tiled_join(requests, pools, ["pool", "band"])
         .where((F.col("rank") <= F.col("depth")) & (F.col("partner") != F.col("member")))
         .groupBy("member", "partner")
         .agg(F.max("score").alias("score"))
     )
 
 
+def _open_branches(seekers: DataFrame, performers: DataFrame, crowds: Crowds) -> DataFrame:
+    """Each seeker with up to ``depth`` pools, ``branch``, none of whose performers shares a huge cast with them.
+
+    The search descends the nested circles a tier at a time, once for all seekers who have the same path so far. Every
+    circle that they meet can spoil one branch at most, so keeping that many more than they need is enough.
+    """
+    tiers = range(crowds.tiers)
+    steps = (F.struct(_branch(tier).alias("pool"), _branch(tier + 1).alias("partner")) for tier in tiers)
+    stepped = performers.select(F.inline(F.array(*steps)), "titles")
+    branches = _ranked(stepped.groupBy("pool", "partner").agg(F.max("titles").alias("titles")))
+
+    met = lookup_join(crowds.own.members, crowds.links.groupBy("circle").count(), ["circle"])
+    seekers = materialize(
+        seekers.select("member", "depth")
+        .join(crowds.own.paths, "member")
+        .join(met.groupBy("member").agg(F.sum("count").alias("spoiled")), "member")
+    )
+    open_so_far = seekers.select(_branch(0).alias("own"), _branch(0).alias("branch")).distinct()
+    for tier in tiers:
+        own = [_branch(tier).alias("own"), _branch(tier + 1).alias("member"), F.get("path", tier).alias("circle")]
+        askers = seekers.groupBy(*own).agg(F.max(F.col("depth") + F.col("spoiled")).alias("depth"))
+        drawn = _draw(materialize(tiled_join(askers, open_so_far, ["own"])), F.array("branch"), branches)
+        # A branch's name ends with its lowest circle.
+        placed = lookup_join(drawn, askers, ["member"]).withColumn("partner_circle", F.substring_index("partner", " ", -1))
+        unmet = lookup_join(placed, crowds.links, ["circle", "partner_circle"], "left_anti")
+        ranked = with_running_total(materialize(unmet), ["member"], [F.desc("score"), "partner"], F.lit(1), "ahead")
+        kept = ranked.where(F.col("ahead") < F.col("depth"))
+        open_so_far = materialize(kept.select("member", "partner", "ahead").toDF("own", "branch", "ahead"))
+    found = tiled_join(seekers.withColumn("own", _branch(crowds.tiers)), open_so_far, ["own"])
+    return materialize(found.where(F.col("ahead") < F.col("depth")).select("member", "depth", "branch"))
+
+
 def suggest_performers(crew: DataFrame, credits: DataFrame, count: int = 10) -> DataFrame:
     """For each director who has directed a performer, the best ``count`` performers that are new to them."""
     overlap = Overlap(by_title(directors(crew)), by_title(casts(credits)))
-    troupes = _troupes(overlap)
-    pools = reusable(_ranked_pools(overlap, troupes))
+    troupes, crowds = _troupes(overlap), overlap.crowds
+    performers = _with_counterpart(overlap.partners, overlap.members).join(troupes, "member")
+    own_pools = wanted_pools = [F.col("troupe"), F.lit(_EVERYONE)]
+    if crowds:
+        performers = performers.join(crowds.other.paths, "member", "left")
+        own_pools, wanted_pools = [*own_pools, _branch(crowds.tiers)], [*own_pools, F.lit(f"{_CIRCLE}{crowds.tiers}")]
+    pool = F.explode(F.array(*own_pools)).alias("pool")
+    pools = _ranked(performers.select(pool, F.col("member").alias("partner"), "titles"))
     known = materialize(overlap.ordinary_pairs().select("member", "partner"))
-    seekers = reusable(
+    seekers = materialize(
         _with_counterpart(overlap.members, overlap.partners)
         .join(troupes, "member")
         .join(known.groupBy("member").count(), "member", "left")
@@ -92,20 +130,19 @@ def suggest_performers(crew: DataFrame, credits: DataFrame, count: int = 10) ->
     )
 
     def best_strangers(drawn: DataFrame) -> DataFrame:
-        strangers = overlap.without_crowd_partners(drawn.join(known, ["member", "partner"], "left_anti"))
+        strangers = drawn.join(known, ["member", "partner"], "left_anti")
         return top_per_group(strangers, ["member"], [F.desc("score"), "partner"], count)
 
-    best = best_strangers(_draw(seekers, F.array("troupe", F.lit(_EVERYONE), F.lit(_OUTSIDE_CROWDS)), pools))
-    if overlap.crowds:
-        # A director comes up short only if nearly every performer is in a huge cast. They then try the top of
-        # every circle, since those in one circle either all share a huge cast with them or none does.
+    best = best_strangers(overlap.without_crowd_partners(_draw(seekers, F.array(*wanted_pools), pools)))
+    if crowds:
+        # A director comes up short only if they share huge casts with the top of every pool they drew from.
         best = materialize(best)
         served = best.where(F.col("rank") == count).select("member")
-        short = ScratchTable(seekers.join(served, "member", "left_anti"), count=F.count("*"))
+        in_crowds = seekers.join(crowds.own.paths, "member", "left_semi")
+        short = ScratchTable(in_crowds.join(served, "member", "left_anti"), count=F.count("*"))
         if short.totals["count"]:
-            by_kind = pools.withColumn("pool", F.substring("pool", 1, len(_CIRCLE)))
-            second_try = best_strangers(_draw(short.rows, F.lit([_CIRCLE]), by_kind))
-            best = best.join(served, "member").unionByName(second_try)
+            second_try = best_strangers(_draw(_open_branches(short.rows, performers, crowds), F.array("branch"), pools))
+            best = best.join(short.rows, "member", "left_anti").unionByName(second_try)
     return best.select("member", "rank", "partner").toDF("director_nconst", "suggestion_rank", "performer_nconst")
 
 

@@ -9,7 +9,7 @@ from cinelake.operators.connectivity import components, distances, name_clusters
 from cinelake.operators.graph import MemberGraph, core, page_rank
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts
-from cinelake.sources.scratch import materialize, reusable
+from cinelake.sources.scratch import materialize
 
 
 def find_components(credits: DataFrame) -> DataFrame:
@@ -39,29 +39,25 @@ def score_influence(credits: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def find_core(credits: DataFrame, min_costars: int = 10) -> DataFrame:
     """The largest set of performers who each have ``min_costars`` co-stars within it."""
-    graph = MemberGraph(by_title(casts(credits)))
-    with graph.pinned():
-        return core(graph, min_costars).toDF("nconst", "core_costars", "costar_count")
+    return core(MemberGraph(by_title(casts(credits))), min_costars).toDF("nconst", "core_costars", "costar_count")
 
 
-def find_communities(credits: DataFrame, sweeps: int = 2, merges: int = 2) -> DataFrame:
+def find_communities(credits: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """Each performer's community, a wide scene, and the troupe within it that they mostly act with.
 
-    Troupes come from ``sweeps`` of label propagation. Scenes come from up to ``merges`` steps of merging
-    them, after which every performer may change scene once more. Each is named after its least ``nconst``.
+    Troupes come from label propagation. Scenes come from merging them, after which performers may still change scene.
+    Each phase ends with the first step that gains less than ``min_gain``, as a share of all credits or in modularity.
+    Troupes and scenes are named after their least ``nconst``.
     """
     communities = Communities(by_title(casts(credits)))
-    for _ in range(sweeps):
-        communities.propagate()
+    communities.propagate(min_gain)
     troupes = communities.labels.withColumnRenamed("label", "troupe")
-    for _ in range(merges):
-        if not communities.merge():
-            break
-    communities.propagate()
+    communities.merge(min_gain)
+    communities.propagate(min_gain)
     nested = communities.labels.join(troupes, "member").select("member", F.struct("label", "troupe").alias("label"))
     return (
         name_clusters(communities.labels, "community")
-        .join(name_clusters(reusable(nested), "troupe"), "member")
+        .join(name_clusters(materialize(nested), "troupe"), "member")
         .withColumnRenamed("member", "nconst")
     )
 

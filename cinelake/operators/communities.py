@@ -6,13 +6,12 @@ tight communities. Merging those while modularity rises, as the Louvain method d
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import both_ways, stack
-from cinelake.operators.overlap import with_group_count
-from cinelake.operators.skew import spread_join, with_totals
-from cinelake.sources.scratch import ScratchTable, materialize, reusable
+from cinelake.operators.frames import both_ways
+from cinelake.operators.skew import lookup_join
+from cinelake.sources.scratch import ScratchTable, materialize
 
 # A member or group this many times the size of the average one says little about who belongs together.
 _HUB_FACTOR = 100
@@ -20,77 +19,110 @@ _HUB_FACTOR = 100
 _MIN_SHARE_OF_BEST_GAIN = 0.5
 
 
-def _hub_size(memberships: int, holders: float | None) -> float:
-    """The size beyond which one of the ``holders`` of the memberships, a member or a group, is a hub."""
-    return min(2 * math.sqrt(memberships), _HUB_FACTOR * memberships / round(holders or 1))
+def _damping(size: Column, memberships: int, holders: float | None) -> Column:
+    """1 for an ordinary one of the ``holders`` of the memberships, a member or a group, and ever less for a hub."""
+    ordinary = min(2 * math.sqrt(memberships), _HUB_FACTOR * memberships / round(holders or 1))
+    return F.least(ordinary / size, F.lit(1.0)) ** 3
 
 
 def _winning_labels(votes: DataFrame, voter: str) -> DataFrame:
+    """Each voter's heaviest ``label`` with its number of ``votes``. Rounding hides the order of summing."""
+    weight = F.sum("weight").cast("float").alias("weight")
     return (
         votes.groupBy(voter, "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(weight, F.count("*").alias("votes"))
         .groupBy(voter)
-        .agg(F.max(F.struct("weight", "label")).label.alias("label"))
+        .agg(F.max(F.struct("weight", "label", "votes")).alias("best"))
+        .select(voter, "best.label", "best.votes")
     )
 
 
 class Communities:
     """A labelling of the members in distinct pairs of ``group`` and ``member``, improved step by step.
 
-    Every member starts with a label of its own. Ties go to the label of the busiest founder, so the
-    outcome is repeatable. Hubs, which would draw everyone into one community, take labels but give none.
+    Every member starts with a label of its own. Ties go to the label of the busiest founder, so the outcome is
+    repeatable. Every membership votes, but those of hubs, which would draw everyone into one community, weigh little:
+    they decide only for those who have no closer ties.
 
     Attributes:
         labels: Each ``member`` with its current ``label``.
     """
 
     def __init__(self, memberships: DataFrame):
-        links = ScratchTable(
-            with_totals(reusable(with_group_count(memberships)), ["group"], members=F.count("*")),
-            count=F.count("*"),
-            members=F.sum(1 / F.col("groups")),
-            groups=F.sum(1 / F.col("members")),
-        )
-        busiest, largest = (_hub_size(links.totals["count"], links.totals[kind]) for kind in ("members", "groups"))
-        informative = links.rows.where(F.col("members").between(2, largest))
-        # Hubs are left out of this side, and large groups out of both, so no key of these joins is hot.
-        self._from_members = informative.where(F.col("groups") <= busiest).select("group", "member")
-        self._from_groups = informative.select("group", "member", (F.col("members") - 1).alias("weight"))
+        stored = ScratchTable(memberships)
+        sized = stored.rows
+        for holder, size in (("member", "groups"), ("group", "members")):
+            sized = lookup_join(sized, stored.rows.groupBy(holder).agg(F.count("*").alias(size)), [holder])
+        groups, members = F.col("groups"), F.col("members")
+        links = ScratchTable(sized, count=F.count("*"), members=F.sum(1 / groups), groups=F.sum(1 / members))
+        stored.discard()
+        self._count = links.totals["count"]
+        of_member = _damping(groups, self._count, links.totals["members"])
+        of_group = (members - 1) * _damping(members, self._count, links.totals["groups"])
+        self._from_members = links.rows.select("group", "member", of_member.alias("weight"))
+        self._from_groups = links.rows.select("group", "member", of_group.alias("weight"))
         self.labels = links.rows.select("member", F.struct("groups", "member").alias("label")).distinct()
 
-    def propagate(self) -> None:
-        """Give each group the label of most of its members, then each member that of most of its company."""
-        votes = self._from_groups.join(self._group_labels(), "group")
-        self.labels = materialize(_winning_labels(stack([votes, self.labels.withColumn("weight", F.lit(0))]), "member"))
-
-    def merge(self) -> int:
-        """Merge each community into the larger one that raises modularity most. Returns how many merged."""
+    def propagate(self, min_gain: float) -> None:
+        """Give each group the label of most of its members, then each member that of most of its company.
+
+        That is repeated until it raises the share of memberships within communities by less than ``min_gain``.
+        """
+        stored, gain = None, math.inf
+        while gain > min_gain * self._count:
+            votes = lookup_join(self._from_groups, self._group_labels(), ["group"])
+            earlier, stored = stored, ScratchTable(_winning_labels(votes, "member"), within=F.sum("votes"))
+            gain, self.labels = stored.totals["within"] or 0, stored.rows.drop("votes")
+            if earlier:
+                gain -= earlier.totals["within"]
+                earlier.discard()
+
+    def merge(self, min_gain: float) -> None:
+        """Merge each community into the larger one that raises modularity most, until that gains under ``min_gain``."""
+        gain = math.inf
+        while gain > min_gain:
+            mergers = self._mergers()
+            gain = mergers.totals["gain"] or 0
+            if gain:
+                moved = lookup_join(self.labels, _followed_to_their_ends(mergers), ["label"], "left")
+                self.labels = materialize(moved.select("member", F.coalesce("target", "label").alias("label")))
+
+    def _mergers(self) -> ScratchTable:
+        """The ``target`` of each ``label`` that merges, and the total ``gain`` in modularity that they expect."""
         of_groups = self._group_labels().withColumnRenamed("label", "other")
-        ends = both_ways(self._votes().join(of_groups, "group"), "label", "other")
-        ties = ScratchTable(ends.groupBy("label", "other").agg(F.count("*").alias("ties")), total=F.sum("ties"))
-        volumes = ties.rows.groupBy("label").agg(F.sum("ties").cast("double").alias("volume"))
-        outward = reusable(spread_join(ties.rows.where(F.col("label") != F.col("other")), volumes, ["label"]))
-        gain = F.col("ties") - F.col("volume") * F.col("other_volume") / (ties.totals["total"] or 1)
+        ends = both_ways(lookup_join(self._votes(), of_groups, ["group"]), "label", "other", "weight")
+        ties = ScratchTable(ends.groupBy("label", "other").agg(F.sum("weight").alias("ties")), total=F.sum("ties"))
+        total = ties.totals["total"] or 1
+        volumes = ties.rows.groupBy("label").agg(F.sum("ties").cast("float").alias("volume"))
+        outward = lookup_join(ties.rows.where(F.col("label") != F.col("other")), volumes, ["label"])
+        gain = (F.col("ties") - F.col("volume") / total * F.col("other_volume")).cast("float")
         is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
         best_larger = F.max(F.when(is_larger, F.struct(gain.alias("gain"), "other")))
         mergers = ScratchTable(
-            spread_join(outward, volumes.toDF("other", "other_volume"), ["other"])
+            lookup_join(outward, volumes.toDF("other", "other_volume"), ["other"])
             .groupBy("label")
             .agg(best_larger.alias("best"), F.max(gain).alias("top"))
             .where((F.col("best.gain") > 0) & (F.col("best.gain") >= _MIN_SHARE_OF_BEST_GAIN * F.col("top")))
-            .select("label", F.col("best.other").alias("target")),
-            count=F.count("*"),
+            .select("label", F.col("best.other").alias("target"), "best.gain"),
+            gain=2 * F.sum("gain") / total,
         )
-        # A target may be merging as well, so mergers are followed twice.
-        labels = self.labels
-        for store in (reusable, materialize):
-            moved = spread_join(labels, mergers.rows, ["label"], "left")
-            labels = store(moved.select("member", F.coalesce("target", "label").alias("label")))
-        self.labels = labels
-        return mergers.totals["count"]
+        ties.discard()
+        return mergers
 
     def _votes(self) -> DataFrame:
-        return self._from_members.join(self.labels, "member").select("group", "label").repartition("group")
+        return lookup_join(self._from_members, self.labels, ["member"])
 
     def _group_labels(self) -> DataFrame:
-        return _winning_labels(self._votes().withColumn("weight", F.lit(1)), "group")
+        return _winning_labels(self._votes(), "group").drop("votes")
+
+
+def _followed_to_their_ends(mergers: ScratchTable) -> DataFrame:
+    """Each ``label`` with the ``target`` at the end of its chain of mergers. Every pass halves the chains."""
+    while True:
+        onward = mergers.rows.select("label", "target").toDF("target", "onward")
+        followed = lookup_join(mergers.rows.select("label", "target"), onward, ["target"], "left")
+        earlier = mergers
+        mergers = ScratchTable(followed.withColumn("target", F.coalesce("onward", "target")), moved=F.count("onward"))
+        earlier.discard()
+        if not mergers.totals["moved"]:
+            return mergers.rows.select("label", "target")

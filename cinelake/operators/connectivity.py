@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import both_ways, stack
-from cinelake.operators.skew import lookup_join, spread_join, with_totals
-from cinelake.sources.scratch import ScratchTable, materialize
+from cinelake.operators.skew import lookup_join, with_totals
+from cinelake.sources.scratch import ScratchTable, materialize, scratch_folder
+from cinelake.sources.sinks import overwrite_folder
 
 # Under one order, the leader of a large component keeps winning and so absorbs all its neighbours at each step.
 # Drawing a new order now and then keeps an unlucky one from slowing the contraction of a chain.
@@ -75,20 +76,29 @@ def components(memberships: DataFrame) -> DataFrame:
     return name_clusters(materialize(_follow(members, "label", linked_roots(edges))), "component")
 
 
+def _beyond(memberships: DataFrame, frontier: DataFrame, behind: DataFrame) -> DataFrame:
+    """The members of some groups, or the groups of some members, but for those ``behind`` them."""
+    touched = memberships.join(frontier, frontier.columns, "left_semi").select(*behind.columns).distinct()
+    return touched.join(behind, behind.columns, "left_anti")
+
+
 def distances(memberships: DataFrame, source: str | None) -> DataFrame:
     """Each ``member`` with the least number of shared groups that link it to ``source``, as ``distance``.
 
-    The distance is null where no chain exists. The search goes breadth first, and drops the memberships
-    of those it has reached, so each step reads only what is still unexplored.
+    The distance is null where no chain exists. The search goes breadth first and reads ``memberships`` at every step,
+    so they should be stored. A step writes only the members that it reaches and their groups. A group spans two steps
+    at most, so only the step before can have seen any of them.
     """
-    is_reached = F.col("distance").isNotNull()
-    unexplored = memberships.withColumn("distance", F.when(F.col("member") == F.lit(source), 0))
-    found = []
-    for distance in count(1):
-        stored = ScratchTable(unexplored, reached=F.count("distance"), waiting=F.count_if(~is_reached))
-        if not (stored.totals["reached"] and stored.totals["waiting"]):
-            return stack([*found, stored.rows]).select("member", "distance").distinct()
-        frontier, waiting = stored.rows.where(is_reached), stored.rows.where(~is_reached).drop("distance")
-        found.append(frontier)
-        arrivals = spread_join(waiting, frontier.select("group"), ["group"], "left_semi").select("member").distinct()
-        unexplored = spread_join(waiting, arrivals.withColumn("distance", F.lit(distance)), ["member"], "left")
+    groups = ScratchTable(memberships.where(F.col("member") == F.lit(source)).select("group"), count=F.count("*"))
+    frontier = memberships.sparkSession.range(1).select(F.lit(source).cast("string").alias("member"))
+    folder = scratch_folder(memberships.sparkSession, "distances")
+    frontier = overwrite_folder(frontier, f"{folder}/distance=0")
+    distance = 0
+    while groups.totals["count"]:
+        distance += 1
+        frontier = overwrite_folder(_beyond(memberships, groups.rows, frontier), f"{folder}/distance={distance}")
+        earlier, groups = groups, ScratchTable(_beyond(memberships, frontier, groups.rows), count=F.count("*"))
+        earlier.discard()
+    groups.discard()
+    reached = memberships.sparkSession.read.schema(frontier.schema).parquet(folder)
+    return memberships.select("member").distinct().join(reached, "member", "left")

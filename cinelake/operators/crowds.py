@@ -1,17 +1,19 @@
 """Who meets whom in groups that are too large to list their pairs.
 
-Such a group is a *crowd*. Members that belong to exactly the same crowds are interchangeable as far
-as crowds go, and form a *circle*. A circle's largest crowd is its *anchor*. Whether a partner is in the
-anchor takes one lookup, so only the circle's other crowds are ever paired up, and then circle by circle.
-A crowd that holds a third of all rows therefore costs no pairs, and neither do many copies of it.
+Such a group is a *crowd*. Crowds of about one size form a *tier*, numbered from 0 for the largest. Members that belong
+to the same crowds in a tier and in all above it are interchangeable as far as those go, and form a *circle* of that
+tier. A crowd pairs up circles instead of members. Circles nest, and smaller crowds never split those of larger ones:
+huge crowds are few and so have few circles, however varied their members are otherwise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join, tiled_join
-from cinelake.sources.scratch import materialize, reusable
+from cinelake.operators.skew import lookup_join, tiled_join
+from cinelake.sources.scratch import ScratchTable, materialize
+
+# The sizes within a tier differ by at most this factor.
+TIER_FACTOR = 4.0
 
 
 def as_partners(members: DataFrame) -> DataFrame:
@@ -20,27 +22,29 @@ def as_partners(members: DataFrame) -> DataFrame:
     return members.withColumnsRenamed({**names, "member": "partner"})
 
 
+def _circle(tier: int) -> Column:
+    """A 128-bit digest of a member's crowds down to a tier, which needs neither a list of them nor an order."""
+    halves = (F.bit_xor(F.when(F.col("tier") <= tier, F.xxhash64(F.lit(half), "group"))) for half in (0, 1))
+    return F.when(F.bool_or(F.col("tier") == tier), F.concat_ws("-", *map(F.hex, halves)))
+
+
 class Circles:
     """The circles of one side of the pairs.
 
     Attributes:
-        memberships: The memberships of crowds.
-        members: Each ``member`` of a crowd, with its attributes, ``circle`` and ``anchor``.
-        seats: Each ``circle`` with its ``anchor``, once for every crowd (``group``) that it belongs to.
+        paths: Each ``member`` of a crowd with its attributes and its ``path``: its circle in each tier, or null where
+            it has no crowd.
+        members: The same with a ``circle`` instead, once for each that the member is in.
+        seats: For each crowd (``group``), the paths down to its tier that its members have.
     """
 
-    def __init__(self, memberships: DataFrame, crowd_sizes: DataFrame):
-        self.memberships = in_crowds = reusable(spread_join(memberships, crowd_sizes, ["group"]))
-        # A 128-bit digest of the member's crowds that needs neither a list of them nor an order.
-        digest = F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "group"))) for half in (0, 1)))
-        anchor = F.max(F.struct("crowd_size", "group")).group
-        self.members = materialize(
-            in_crowds.groupBy(*memberships.drop("group").columns).agg(digest.alias("circle"), anchor.alias("anchor"))
-        )
-        delegates = self.members.groupBy("circle", "anchor").agg(F.min("member").alias("member"))
-        self.seats = materialize(
-            spread_join(in_crowds.select("member", "group"), delegates, ["member"]).drop("member")
-        )
+    def __init__(self, memberships: DataFrame, crowd_tiers: DataFrame, tiers: int):
+        in_crowds = lookup_join(memberships, crowd_tiers, ["group"])
+        path = F.array(*map(_circle, range(tiers))).alias("path")
+        self.paths = materialize(in_crowds.groupBy(*memberships.drop("group").columns).agg(path))
+        self.members = self.paths.withColumn("circle", F.explode(F.array_compact("path"))).drop("path")
+        seated = lookup_join(in_crowds.select("member", "group", "tier"), self.paths, ["member"])
+        self.seats = materialize(seated.select("group", F.slice("path", 1, F.col("tier") + 1).alias("path")).distinct())
 
 
 class Crowds:
@@ -48,34 +52,38 @@ class Crowds:
 
     Attributes:
         own, other: The circles of the members and of the partners.
-        links: The pairs of ``circle`` and ``partner_circle`` that meet outside the former's anchor.
-            ``shared`` counts all their common crowds, and ``in_anchor`` tells if the anchor is one.
+        tiers: The length of a path.
+        links: The pairs of ``circle`` and ``partner_circle`` that meet. ``met`` counts their common crowds in their own
+            tier, and ``shared`` those above it too. Where the two are equal, their members meet for the first time.
     """
 
-    def __init__(self, own: Circles, other: Circles):
-        self.own, self.other = own, other
-        self._anchor_seats = other.seats.select(
-            F.col("group").alias("anchor"), F.col("circle").alias("partner_circle"), F.lit(True).alias("in_anchor")
-        )
-        side_seats = own.seats.where(F.col("group") != F.col("anchor"))
-        self.links = materialize(
-            tiled_join(side_seats, as_partners(other.seats), ["group"])
-            .groupBy("circle", "anchor", "partner_circle")
-            .agg(F.count("*").alias("shared"))
-            .join(self._anchor_seats, ["anchor", "partner_circle"], "left")
-            .fillna(False, "in_anchor")
-            .withColumn("shared", F.col("shared") + F.col("in_anchor").cast("int"))
-            .drop("anchor")
+    def __init__(self, own: Circles, other: Circles, tiers: int):
+        self.own, self.other, self.tiers = own, other, tiers
+        meetings = ScratchTable(
+            tiled_join(own.seats, as_partners(other.seats), ["group"])
+            .groupBy("path", "partner_path")
+            .agg(F.count("*").alias("met"))
+            .withColumns({"circle": F.element_at("path", -1), "partner_circle": F.element_at("partner_path", -1)})
         )
+        self.links = meetings.rows.select("circle", "partner_circle", "met", (F.size("path") - 1).alias("tier"))
+        above = F.slice("path", 1, F.size("path") - 1)
+        counted = self._summed(meetings.rows.withColumns({"path": above, "shared": F.col("met")}), "shared", tiers - 1)
+        self.links = materialize(counted.select("circle", "partner_circle", "met", "shared", F.size("path").alias("tier")))
+        meetings.discard()
 
     def with_shared_crowds(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared_crowds`` to rows with a ``circle``, ``anchor`` and ``partner_circle``, which may be null."""
-        pairs, circles = materialize(pairs), ["circle", "partner_circle"]
-        asked = reusable(pairs.select(*circles, "anchor").dropna().distinct())
-        anchored = spread_join(asked, self._anchor_seats, ["anchor", "partner_circle"])
-        counts = (
-            stack([self.links, anchored.withColumn("shared", F.lit(1))])
-            .groupBy(*circles)
-            .agg(F.max("shared").alias("shared_crowds"))
-        )
-        return spread_join(pairs, counts, circles, "left").fillna(0, "shared_crowds").drop(*circles, "anchor")
+        """Replace the ``path`` and ``partner_path`` of rows, which may be null, by their number of ``shared_crowds``."""
+        pairs = materialize(pairs).withColumn("shared_crowds", F.lit(0).cast("bigint"))
+        may_meet = F.col("path").isNotNull() & F.col("partner_path").isNotNull()
+        counted = self._summed(pairs.where(may_meet), "shared_crowds", self.tiers)
+        return counted.unionByName(pairs.where(~may_meet)).drop("path", "partner_path")
+
+    def _summed(self, pairs: DataFrame, total: str, tiers: int) -> DataFrame:
+        """Add to the column ``total`` the crowds that the two paths have in common in the first ``tiers``."""
+        circles = ["_circle", "_partner_circle"]
+        for tier in range(tiers):
+            met = self.links.where(F.col("tier") == tier).select("circle", "partner_circle", "met").toDF(*circles, "_met")
+            asked = pairs.withColumns(dict(zip(circles, (F.get("path", tier), F.get("partner_path", tier)))))
+            found = lookup_join(asked, met, circles, "left")
+            pairs = found.withColumn(total, F.col(total) + F.coalesce("_met", F.lit(0))).select(*pairs.columns)
+        return pairs

@@ -3,39 +3,33 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.cells import prefixed
 from cinelake.operators.crowds import Crowds
 from cinelake.operators.frames import both_ways, stack
 from cinelake.operators.overlap import Overlap
-from cinelake.operators.skew import SpreadRows
+from cinelake.operators.skew import SpreadRows, lookup_join
 from cinelake.sources.scratch import ScratchTable, materialize
 
+_MAX_CHANGE_TABLES = 16
+
 
 class _CrowdRelay:
     """Sums values over the neighbours that members have in crowds, without an edge for each.
 
-    Values are added up in pools, one per crowd and one per circle. A circle draws the pool of its anchor and
-    those of the circles that it meets only elsewhere.
+    Values are added up per circle. A circle draws the totals of those that it meets for the first time, and a member
+    gets what all its circles have drawn.
     """
 
     def __init__(self, crowds: Crowds):
-        circles = crowds.own
-        crowd_pool = prefixed("crowd ", F.col("group")).alias("pool")
-        deposits = [
-            circles.memberships.select("member", crowd_pool),
-            circles.members.select("member", F.col("circle").alias("pool")),
-        ]
-        draws = [
-            circles.seats.where(F.col("group") == F.col("anchor")).select("circle", crowd_pool),
-            crowds.links.where(~F.col("in_anchor")).select("circle", F.col("partner_circle").alias("pool")),
-        ]
-        self._deposits = SpreadRows(materialize(stack(deposits)), ["member"])
-        self._draws = SpreadRows(stack(draws), ["pool"])
-        self._members = SpreadRows(circles.members.select("circle", "member"), ["circle"])
+        members = crowds.own.members.select("member", "circle")
+        first_meetings = crowds.links.where(F.col("met") == F.col("shared")).select("circle", "partner_circle")
+        self._deposits = SpreadRows(members.withColumnRenamed("circle", "partner_circle"), ["member"])
+        self._draws = SpreadRows(first_meetings, ["partner_circle"])
+        self._members = SpreadRows(members, ["circle"])
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
@@ -44,9 +38,9 @@ class _CrowdRelay:
             yield
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Each ``member`` of a crowd with the total ``value`` of all who share one with it, itself included."""
+        """For each ``member`` of a crowd, rows that add up to the ``value`` of all in its crowds, itself included."""
         total = F.sum("value").alias("value")
-        pools = self._deposits.join(values).groupBy("pool").agg(total)
+        pools = self._deposits.join(values).groupBy("partner_circle").agg(total)
         circles = self._draws.join(pools).groupBy("circle").agg(total)
         return self._members.join(circles).select("member", "value")
 
@@ -65,9 +59,22 @@ class MemberGraph:
         if self._crowds:
             self._relay = _CrowdRelay(self._crowds)
             # The relay returns a member's own value to it, and this edge takes that away again.
-            edges = edges.union(self._crowds.own.members.select("member", "member", F.lit(-1)))
-        self._stored_edges = materialize(edges)
-        self._edges = SpreadRows(self._stored_edges, ["partner"])
+            edges = edges.union(self._crowds.own.paths.select("member", "member", F.lit(-1)))
+        self._store(edges)
+
+    def _store(self, edges: DataFrame) -> None:
+        self._stored_edges = ScratchTable(edges)
+        self._edges = SpreadRows(self._stored_edges.rows, ["partner"])
+
+    def towards(self, members: DataFrame) -> "MemberGraph":
+        """A graph that sends the same to these members, and has dropped the stored edges to all others."""
+        pruned = copy(self)
+        pruned._store(lookup_join(self._stored_edges.rows, members, ["member"], "left_semi"))
+        return pruned
+
+    def discard(self) -> None:
+        """Free the stored edges."""
+        self._stored_edges.discard()
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
@@ -86,9 +93,9 @@ class MemberGraph:
 
     def degrees(self) -> DataFrame:
         """Each ``member`` that has neighbours, with their number as ``degree``."""
-        counts = self._stored_edges.select("member", F.col("sign").alias("value"))
+        counts = self._stored_edges.rows.select("member", F.col("sign").alias("value"))
         if self._relay:
-            ones = self._crowds.own.members.select("member", F.lit(1).alias("value"))
+            ones = self._crowds.own.paths.select("member", F.lit(1).alias("value"))
             counts = stack([counts, self._relay.send(ones)])
         return counts.groupBy("member").agg(F.sum("value").alias("degree"))
 
@@ -157,16 +164,38 @@ def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01
 def core(graph: MemberGraph, min_degree: int) -> DataFrame:
     """The largest set of members that each have ``min_degree`` neighbours within it.
 
-    Returns ``member``, ``core_degree`` and ``degree``. Members below the bar are peeled off in waves, and
-    only their edges are followed.
+    Returns ``member``, ``core_degree`` and ``degree``. Members below the bar are peeled off in waves. A wave follows
+    only their edges, and writes only the members that lose a neighbour. Whenever half of the members have gone, the
+    survivors and the edges to them are stored anew, so all rewriting together costs no more than the first time.
     """
     is_peeled = F.col("core_degree") < min_degree
-    stored = ScratchTable(graph.degrees().withColumn("core_degree", F.col("degree")), peeled=F.count_if(is_peeled))
-    while stored.totals["peeled"]:
-        losses = graph.send(stored.rows.where(is_peeled).select("member", F.lit(1).alias("value")))
-        survivors = _gather(stored.rows.where(~is_peeled), losses).select(
-            "member", "degree", (F.col("core_degree") - F.col("value")).alias("core_degree")
-        )
-        previous, stored = stored, ScratchTable(survivors, peeled=F.count_if(is_peeled))
-        previous.discard()
-    return stored.rows.select("member", "core_degree", "degree")
+
+    def stored(members: DataFrame) -> ScratchTable:
+        return ScratchTable(members, members=F.count("*"), peeled=F.count_if(is_peeled))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop("core_degree").columns).agg(F.min("core_degree").alias("core_degree"))
+
+    def folded(tables: list[ScratchTable], keep: Column) -> ScratchTable:
+        merged = stored(latest(stack(table.rows for table in tables)).where(keep))
+        for table in tables:
+            table.discard()
+        return merged
+
+    wave = stored(graph.degrees().withColumn("core_degree", F.col("degree")))
+    history, gone, remaining = [], 0, graph
+    while wave.totals["peeled"]:
+        history, gone = [*history, wave], gone + wave.totals["peeled"]
+        messages = remaining.send(wave.rows.where(is_peeled).select("member", F.lit(1).alias("value")))
+        losses = messages.groupBy("member").agg(F.sum("value").alias("lost"))
+        touched = latest(stack(table.rows for table in history).join(losses, "member")).where(~is_peeled)
+        wave = stored(touched.withColumn("core_degree", F.col("core_degree") - F.col("lost")).drop("lost"))
+        if wave.totals["peeled"] and 2 * gone >= history[0].totals["members"]:
+            history, gone, earlier = [folded(history, ~is_peeled)], 0, remaining
+            remaining = earlier.towards(history[0].rows)
+            if earlier is not graph:
+                earlier.discard()
+        elif len(history) > _MAX_CHANGE_TABLES:
+            history = [history[0], folded(history[1:], F.lit(True))]
+    members = latest(stack(table.rows for table in [*history, wave]))
+    return members.where(~is_peeled).select("member", "core_degree", "degree")

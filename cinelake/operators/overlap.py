@@ -1,22 +1,23 @@
 """Exact counts of the groups that two members share, without pairing up everyone in a large group."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.crowds import Circles, Crowds, as_partners
+from cinelake.operators.crowds import TIER_FACTOR, Circles, Crowds, as_partners
 from cinelake.operators.frames import stack
 from cinelake.operators.ordering import top_per_group
-from cinelake.operators.skew import spread_join, tiled_join, with_totals
-from cinelake.sources.scratch import ScratchTable, materialize, reusable
+from cinelake.operators.skew import lookup_join, tiled_join, with_totals
+from cinelake.sources.scratch import ScratchTable, materialize
 
 MAX_PAIRS_PER_GROUP = 100 * 100
 
 
 def with_group_count(memberships: DataFrame) -> DataFrame:
     """Add ``groups``, the number of groups that the row's ``member`` belongs to."""
-    return with_totals(reusable(memberships), ["member"], groups=F.count("*"))
+    return with_totals(materialize(memberships), ["member"], groups=F.count("*"))
 
 
 class Overlap:
@@ -45,11 +46,14 @@ class Overlap:
         else:
             sizes = sizes.join(self.members.groupBy("group").count(), "group")
         is_crowd = F.col("count").cast("double") * F.col("crowd_size") > MAX_PAIRS_PER_GROUP
-        found = ScratchTable(sizes.where(is_crowd).drop("count"), crowds=F.count("*"))
-        self._crowd_sizes, self.crowds = found.rows, None
-        if found.totals["crowds"]:
-            own = Circles(self.members, found.rows)
-            self.crowds = Crowds(own, own if partners is None else Circles(self.partners, found.rows))
+        magnitude = F.floor(F.log(TIER_FACTOR, F.greatest("count", "crowd_size"))).cast("int").alias("magnitude")
+        found = ScratchTable(sizes.where(is_crowd).select("group", magnitude), magnitudes=F.collect_set("magnitude"))
+        self._crowd_groups, self.crowds = found.rows, None
+        if magnitudes := sorted(found.totals["magnitudes"], reverse=True):
+            tier = (F.array_position(F.lit(magnitudes), F.col("magnitude")) - 1).cast("int")
+            circles = partial(Circles, crowd_tiers=found.rows.select("group", tier.alias("tier")), tiers=len(magnitudes))
+            own = circles(self.members)
+            self.crowds = Crowds(own, own if partners is None else circles(self.partners), len(magnitudes))
 
     def ordinary_pairs(self, ascending: bool = False) -> DataFrame:
         """The pairs that meet in an ordinary group; with ``ascending``, only those with the lesser id first.
@@ -60,7 +64,7 @@ class Overlap:
         if self.crowds:
             members = self._outside_crowds(self.members, self.crowds.own)
             same_sides = self.partners is self.members
-            partners = (members if same_sides else self._outside_crowds(partners, self.crowds.other)).drop("anchor")
+            partners = members if same_sides else self._outside_crowds(partners, self.crowds.other)
         member, partner = F.col("member"), F.col("partner")
         met = members.join(as_partners(partners), "group").where(member < partner if ascending else member != partner)
         pairs = met.groupBy(*met.drop("group").columns).agg(F.count("*").alias("shared"))
@@ -78,8 +82,8 @@ class Overlap:
         pairs = self.ordinary_pairs(ascending=True).where(F.col("shared") >= min_shared)
         if not self.crowds:
             return pairs.drop("shared_crowds")
-        links = self.crowds.links.where(F.col("shared") >= min_shared)
-        reached = reusable(tiled_join(self.crowds.own.members, links, ["circle"]))
+        links = self.crowds.links.where(F.col("shared") >= min_shared).drop("met", "tier")
+        reached = materialize(tiled_join(self.crowds.own.members, links, ["circle"]))
         in_crowds = tiled_join(reached, as_partners(self.crowds.other.members), ["partner_circle"])
         return self._merged(pairs, in_crowds.where(F.col("member") < F.col("partner")))
 
@@ -100,33 +104,27 @@ class Overlap:
         """The rows whose ``member`` and ``partner`` share no crowd."""
         if not self.crowds:
             return pairs
-        own = self.crowds.own.members.select("member", "circle", "anchor")
-        other = as_partners(self.crowds.other.members.select("member", "circle"))
-        placed = reusable(spread_join(reusable(pairs), own, ["member"], "left"))
-        counted = self.crowds.with_shared_crowds(spread_join(placed, other, ["partner"], "left"))
+        other = as_partners(self.crowds.other.paths.select("member", "path"))
+        placed = lookup_join(pairs, self.crowds.own.paths.select("member", "path"), ["member"], "left")
+        counted = self.crowds.with_shared_crowds(lookup_join(placed, other, ["partner"], "left"))
         return counted.where(F.col("shared_crowds") == 0).select(*pairs.columns)
 
     def _crowd_nominees(self, count: int, min_shared: int, order: Sequence[str]) -> DataFrame:
         """The partners that could be among a member's best on shared crowds alone.
 
-        Whoever is not among the first ``count`` of its circle is beaten by those who are, since they share
-        the same crowds with everyone. The same goes for the partners at one level of overlap with a circle.
+        Whoever is not among the first ``count`` of a circle is beaten by those who are, unless it shares a crowd of a
+        lower tier too, and then a smaller circle speaks for it. The same goes for the partners at one level of overlap
+        with a circle.
         """
-        own, other = self.crowds.own, self.crowds.other
-        leaders = reusable(top_per_group(as_partners(other.members), ["partner_circle"], order, count))
-        nominees = spread_join(self.crowds.links.where(F.col("shared") >= min_shared), leaders, ["partner_circle"])
-        if min_shared <= 1:
-            seated = spread_join(as_partners(other.seats.drop("anchor")), leaders, ["partner_circle"])
-            anchors = own.seats.where(F.col("group") == F.col("anchor")).drop("anchor")
-            in_anchor = spread_join(anchors, top_per_group(seated, ["group"], order, count), ["group"])
-            nominees = stack([nominees, in_anchor.withColumn("shared", F.lit(1))])
+        leaders = top_per_group(as_partners(self.crowds.other.members), ["partner_circle"], order, count)
+        nominees = lookup_join(self.crowds.links.where(F.col("shared") >= min_shared), leaders, ["partner_circle"])
         shortlists = top_per_group(nominees, ["circle", "shared"], order, count)
-        return spread_join(own.members, shortlists, ["circle"]).where(F.col("member") != F.col("partner"))
+        return lookup_join(self.crowds.own.members, shortlists, ["circle"]).where(F.col("member") != F.col("partner"))
 
     def _outside_crowds(self, memberships: DataFrame, circles: Circles) -> DataFrame:
-        """The memberships of ordinary groups, with the circle and anchor of those who have one."""
-        ordinary = reusable(spread_join(memberships, self._crowd_sizes, ["group"], "left_anti"))
-        return reusable(spread_join(ordinary, circles.members.select("member", "circle", "anchor"), ["member"], "left"))
+        """The memberships of ordinary groups, with the ``path`` of those who are in a crowd too."""
+        ordinary = lookup_join(memberships, self._crowd_groups, ["group"], "left_anti")
+        return materialize(lookup_join(ordinary, circles.paths.select("member", "path"), ["member"], "left"))
 
     def _merged(self, *pairs: DataFrame) -> DataFrame:
         """Each pair once. A count that covers crowds alone gives way to the full one."""

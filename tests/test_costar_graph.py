@@ -4,10 +4,9 @@ from collections import Counter
 import pytest
 
 from cinelake.network import costars
-from cinelake.operators import overlap
+from cinelake.operators import overlap, skew
 from cinelake.operators.connectivity import components, distances
 from cinelake.operators.graph import MemberGraph, core, page_rank
-from cinelake.sources import sizes
 from tests import brute_force
 from tests.brute_force import as_memberships, casts_in, neighbours, random_casts
 from tests.support import assert_rows
@@ -82,7 +81,7 @@ def test_peeling_survives_the_loss_of_all_that_executors_hold(spark, monkeypatch
         return send(graph, values)
 
     monkeypatch.setattr(MemberGraph, "send", lose_and_send)
-    monkeypatch.setattr(sizes, "task_bytes", lambda spark: -1)
+    monkeypatch.setattr(skew, "LANE_ROWS", 16)
     casts = random_casts(7)
     found = costars.find_core(as_memberships(spark, casts).toDF("tconst", "nconst"), min_costars=4)
     assert_rows(found, brute_force.core(neighbours(casts), 4))
@@ -99,6 +98,28 @@ def test_planted_scenes_are_found_although_one_voice_is_everywhere(spark):
     assert found == {(str(scene), f"{scene}-0") for scene in range(5)}
 
 
+def test_a_large_company_that_keeps_to_itself_is_one_community(spark):
+    casts = {f"tt{number}": {f"nm{person:03}" for person in range(600)} for number in range(5)}
+    found = costars.find_communities(as_memberships(spark, casts).toDF("tconst", "nconst"))
+    assert_rows(found.groupBy("community_id", "community_size").count(), [("nm000", 600, 600)])
+
+
+def test_a_search_along_a_tail_writes_only_its_frontier(spark, written):
+    casts = chain(8) | {f"big{at}": {"nm0008", f"other{at}"} for at in range(1000)}
+    steps = brute_force.distances(neighbours(casts), "nm0000")
+    assert_rows(distances(as_memberships(spark, casts), "nm0000"), steps.items())
+    assert sum(written.values()) == len(steps) + len(casts)
+    assert sum(rows for folder, rows in written.items() if folder.exists()) == len(steps)
+
+
+def test_peeling_a_tail_writes_only_those_it_touches(spark, written):
+    casts = chain(20) | {f"big{at}": {"nm0020", f"one{at}", f"other{at}"} for at in range(500)}
+    graph = MemberGraph(as_memberships(spark, casts))
+    written.clear()
+    assert_rows(core(graph, 2), brute_force.core(neighbours(casts), 2))
+    assert sum(written.values()) < len(neighbours(casts)) + 3 * 20
+
+
 def test_communities_are_cohesive_and_hold_their_troupes(spark, medium_catalogue):
     graph = neighbours(casts_in(medium_catalogue))
     rows = costars.costar_communities(spark, medium_catalogue).collect()

@@ -155,6 +155,16 @@ def test_suggestions_avoid_partners_from_huge_casts(spark, tmp_path, monkeypatch
     assert_ten_new_performers_each(recommend_performers(spark, folder).collect(), collaborations(folder)[0])
 
 
+def test_suggestions_reach_past_several_tiers_of_huge_casts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_PAIRS_PER_GROUP", 0)
+    casts = {f"tt{copy}1": range(70) for copy in range(4)} | {f"tt{at}2": range(70 + at, 73 + at) for at in range(30)}
+    crew = [(title, "everywhere" if title[-1] == "1" else f"d{title}") for title in casts]
+    crew += [(f"tt{at}2", "everywhere,picky") for at in range(0, 21, 3)] + [("tt01", "picky"), ("tt252", "picky")]
+    credits = [(title, 1, f"nm{number}", "actor") for title in casts for number in casts[title]]
+    folder = write_catalogue(tmp_path, title_crew=crew, title_principals=credits)
+    assert_ten_new_performers_each(recommend_performers(spark, folder).collect(), collaborations(folder)[0])
+
+
 def test_directors_who_know_everyone_are_not_paired_with_everyone(spark, tmp_path):
     """Trying each of these directors with each performer would take 400 million rows."""
     size = 20_000

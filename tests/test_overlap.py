@@ -62,3 +62,14 @@ def test_huge_groups_are_never_paired_up(spark):
     assert_rows(MemberGraph(twice).degrees().groupBy("degree").count(), [(size - 1, size)])
     top = Overlap(twice).best_partners(2, F.col("shared")).where("member = '099999'")
     assert_rows(top.select("partner", "shared"), [("099998", 3), ("000000", 2)])
+
+
+def test_links_grow_in_step_with_members_who_share_two_huge_groups_and_have_smaller_crowds_too(spark, monkeypatch):
+    monkeypatch.setattr(overlap_module, "MAX_PAIRS_PER_GROUP", 30)
+
+    def links(size: int) -> int:
+        smaller = [F.concat(F.lit(kind), F.pmod(F.hash("id", F.lit(kind)), F.lit(size // 25))) for kind in "abc"]
+        group = F.explode(F.array(F.lit("all"), F.lit("again"), *smaller)).alias("group")
+        return Overlap(spark.range(size).select(group, F.col("id").cast("string").alias("member"))).crowds.links.count()
+
+    assert links(3000) < 2.1 * links(1500) < 2.1 * 1500 * 3 * 26
