@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import daily_readings
 from cinelake.plans.marts import FACT_COLUMNS, identified
-from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.scratch import materialize, scratch_folder, scratch_scope
+from cinelake.sources.sinks import replace_folder
+from cinelake.sources.storage import list_names
 
 
 @dataclass(frozen=True)
@@ -27,23 +29,38 @@ class DailyFacts:
 
     def backfill(self) -> DataFrame:
         """Replace the folder with all retained days, in a single join, and return the stored facts."""
-        facts = self._facts(self._retained_history())
-        facts.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "dump_date")
-        return facts.sparkSession.read.schema(facts.schema).parquet(self.path)
+        return self._replace_all(self._facts(self._retained_history()))
 
     def rebuild(self, day: date) -> None:
-        """Replace the facts of one retained day and leave the other days alone."""
+        """Replace the facts of one retained day, keep the other retained days as they are, and expire the rest.
+
+        Spark can drop a day only by replacing the whole folder, so when one expires the kept days are copied.
+        """
         dump = self._retained_history().where(F.col("dump_date") == day)
         if dump.isEmpty():
             raise ValueError(f"No ratings dump of {day} is within the {self.retained_days} retained days")
-        self._facts(dump).drop("dump_date").write.parquet(f"{self.path}/dump_date={day}", "overwrite")
+        spark, facts = dump.sparkSession, self._facts(dump)
+        [last_expired] = self._last_expired().first()
+        if not any("dump_date=" <= name <= f"dump_date={last_expired}" for name in list_names(spark, self.path)):
+            replace_folder(facts.drop("dump_date"), f"{self.path}/dump_date={day}", files=None)
+            return
+        stored = spark.read.schema(facts.schema).parquet(self.path)
+        kept = stored.where((F.col("dump_date") > last_expired) & (F.col("dump_date") != day))
+        with scratch_scope():
+            self._replace_all(materialize(kept.unionByName(facts)))
+
+    def _replace_all(self, facts: DataFrame) -> DataFrame:
+        facts.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "dump_date")
+        return facts.sparkSession.read.schema(facts.schema).parquet(self.path)
+
+    def _last_expired(self) -> DataFrame:
+        return self.history.agg(F.date_sub(F.max("dump_date"), self.retained_days))
 
     def _retained_history(self) -> DataFrame:
-        last_expired = self.history.agg(F.date_sub(F.max("dump_date"), self.retained_days)).scalar()
-        return self.history.where(F.col("dump_date") > last_expired)
+        return self.history.where(F.col("dump_date") > self._last_expired().scalar())
 
     def _facts(self, dumps: DataFrame) -> DataFrame:
-        facts = spread_join(identified(self.titles), daily_readings(dumps), ["tconst"])
+        facts = lookup_join(identified(self.titles), daily_readings(dumps), ["tconst"])
         return facts.select(*FACT_COLUMNS, "dump_date")
 
 

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT tconst, unnest(generate_series(min(dump_date), max(dump_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT tconst,
+           unnest(generate_series(min(dump_date), (SELECT max(dump_date) FROM history), INTERVAL 1 DAY))::DATE AS day
     FROM readings GROUP BY tconst
 )
 SELECT calendar.tconst, day AS dump_date, average_rating, number_of_votes,

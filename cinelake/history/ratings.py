@@ -24,16 +24,21 @@ def apply_load(table: VersionedTable, load: DataFrame, label: str) -> None:
     """Insert a load's new titles and update the known ones, once per ``label``.
 
     Stored and loaded rows compete on equal terms, so late and repeated rows never undo newer ones and
-    the order of loads does not matter. A daily load touches nearly every title, which is why the result
-    is written as a snapshot.
+    the order of loads does not matter. Only the stored rows of the load's titles are compared, and only
+    those that change are written.
     """
     loaded = load.where(is_usable_rating()).withColumn("first_dump_date", F.col("dump_date"))
+    stored = table.read(keys=loaded.select("tconst").distinct()).withColumn("is_stored", F.lit(True))
     merged = (
-        stack([table.read(), loaded])
+        stack([stored, loaded])
         .groupBy("tconst")
-        .agg(F.max(reading()).alias("newest"), F.min("first_dump_date").alias("first_dump_date"))
+        .agg(
+            F.struct(F.max(reading()).alias("newest"), F.min("first_dump_date").alias("first_dump_date")).alias("now"),
+            F.max(F.when(F.col("is_stored"), F.struct(reading().alias("newest"), "first_dump_date"))).alias("before"),
+        )
     )
-    table.replace(merged.select("tconst", "newest.*", "first_dump_date"), label)
+    changed = merged.where(~F.col("now").eqNullSafe(F.col("before")))
+    table.upsert(changed.select("tconst", "now.newest.*", "now.first_dump_date"), label)
 
 
 def apply_loads(table: VersionedTable, history: DataFrame) -> None:
@@ -76,12 +81,13 @@ def rating_periods(history: DataFrame) -> DataFrame:
 
 
 def carry_forward(history: DataFrame, max_days: int = 7) -> DataFrame:
-    """The daily readings, with the days missing between two of a title's filled from the earlier one.
+    """The daily readings, with each title's missing days up to the newest dump filled from its reading before.
 
     ``days_stale`` is the age of the reading that a row shows. After ``max_days`` a reading is too old to stand in.
     """
     next_date = F.lead("dump_date").over(Window.partitionBy("tconst").orderBy("dump_date"))
-    gap = F.coalesce(F.datediff(next_date, "dump_date") - 1, F.lit(0))
+    newest = history.agg(F.max("dump_date")).scalar()
+    gap = F.datediff(F.coalesce(F.date_sub(next_date, 1), newest), "dump_date")
     return (
         daily_readings(history)
         .withColumn("gap", F.least(gap, F.lit(max_days)))

@@ -1,22 +1,27 @@
-"""An append-only table for streams that write from ``for_each_batch``."""
+"""Append-only tables for streams that write from ``for_each_batch``."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.operators.frames import no_rows
+from cinelake.operators.skew import lookup_join
+from cinelake.sources.sinks import overwrite_folder
 from cinelake.sources.storage import is_complete, list_names
 
+_BUCKETS = 4096
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Store rows as the folder ``batch=N`` of a Parquet table, unless a replayed batch already did.
 
-    Returns the rows of all batches up to this one, with their ``batch``.
-    """
-    spark, folder = rows.sparkSession, f"{path}/batch={batch_id}"
-    if not is_complete(spark, folder):
-        rows.write.parquet(folder, "overwrite")
-    return spark.read.schema(rows.schema).parquet(path).where(F.col("batch") <= batch_id)
+def _write_once(rows: DataFrame, folder: str) -> None:
+    if not is_complete(rows.sparkSession, folder):
+        overwrite_folder(rows, folder)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store rows as the folder ``batch=N`` of a Parquet table, unless a replayed batch already did."""
+    _write_once(rows, f"{path}/batch={batch_id}")
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -24,3 +29,51 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """All rows that a stream has seen, stored so that a batch can fetch the earlier rows of its own keys.
+
+    Each batch is a *run* of files sorted by a bucket of the key, so Parquet can skip the other buckets. Every
+    ``fan_in`` runs of one length are merged into one, so a lookup opens few runs and a row is rewritten rarely: both
+    grow with the logarithm of the number of batches.
+    """
+
+    path: str
+    key: str
+    fan_in: int = 8
+
+    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch once. Returns its rows, and those of all earlier batches that have one of its keys."""
+        bucketed = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(_BUCKETS)))
+
+        def read(runs: list[range]) -> DataFrame:
+            reader = rows.sparkSession.read.schema(bucketed.schema)
+            return reader.parquet(*map(self._folder, runs)) if runs else no_rows(rows.sparkSession, bucketed.schema)
+
+        own, earlier = range(batch_id, batch_id + 1), self.runs(batch_id)
+        _write_once(bucketed.sortWithinPartitions("_bucket"), self._folder(own))
+        if (merged := self.runs(batch_id + 1)[-1]) != own:
+            parts = read([own, *(run for run in earlier if run.start in merged)])
+            _write_once(parts.repartitionByRange("_bucket", F.hash("*")).sortWithinPartitions("_bucket"), self._folder(merged))
+
+        new, matching = read([own]), read(earlier)
+        if earlier:
+            buckets = [row[0] for row in new.select("_bucket").distinct().collect()]
+            # A filter for over a tenth of the buckets would skip hardly any page.
+            if len(buckets) < _BUCKETS // 10:
+                matching = matching.where(F.col("_bucket").isin(buckets))
+        return new.drop("_bucket"), lookup_join(matching, new, [self.key], "left_semi").select(*rows.columns)
+
+    def runs(self, batches: int) -> list[range]:
+        """The fewest runs that hold the first ``batches`` batches, oldest first. Housekeeping may expire all others."""
+        if not batches:
+            return []
+        length = 1
+        while batches % (length * self.fan_in) == 0:
+            length *= self.fan_in
+        return [*self.runs(batches - length), range(batches - length, batches)]
+
+    def _folder(self, run: range) -> str:
+        return f"{self.path}/batches-{run.start}-to-{run.stop - 1}"

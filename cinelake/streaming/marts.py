@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 
 from cinelake.history.titles import genre_counts_table, update_genre_counts
 from cinelake.operators.frames import no_rows, stack
-from cinelake.operators.skew import SpreadRows, with_totals
+from cinelake.operators.skew import lookup_join, tiled_join
 from cinelake.plans.cleaning import clean, clean_titles, tidy
-from cinelake.plans.marts import FACT_COLUMNS, identified, join_facts, sum_per_genre
+from cinelake.plans.marts import FACT_COLUMNS, identified, sum_per_genre
 from cinelake.sources.datasets import find_dataset
-from cinelake.sources.scratch import reusable
-from cinelake.streaming.batches import append_batch, read_appended
+from cinelake.sources.scratch import materialize
+from cinelake.streaming.batches import KeyedLog, append_batch, read_appended
 from cinelake.streaming.runner import StreamJob
 
 
@@ -30,22 +30,20 @@ def read_ingested(spark: SparkSession, job: StreamJob, dataset_name: str) -> Dat
 def start_facts(job: StreamJob, title_arrivals: DataFrame, rating_arrivals: DataFrame) -> StreamingQuery:
     """Append each fact as soon as both its title row and its ratings row have arrived.
 
-    The two may be any time apart, so no row can ever be forgotten. They are kept in Parquet instead of a
-    state store, which would tie a hot title to one task. Each batch joins its new titles to all ratings,
-    and its new ratings to the earlier titles.
+    The two may be any time apart, so no row can ever be forgotten. They are kept in a :class:`KeyedLog` instead of a
+    state store, which would tie a hot title to one task. Each batch fetches the earlier rows of its own titles. New
+    titles then meet all ratings, and earlier titles only the new ones.
     """
     sides = {"title": clean_titles(title_arrivals), "rating": tidy(rating_arrivals)}
-    arrivals = stack(identified(rows).select(F.struct("*").alias(side)) for side, rows in sides.items())
+    arrivals = stack(identified(rows).select("tconst", F.struct("*").alias(side)) for side, rows in sides.items())
+    log, is_new = KeyedLog(f"{job.folder}/arrived", "tconst"), F.col("is_new")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch") == batch_id
-        seen = append_batch(batch, f"{job.folder}/arrived", batch_id)
-        titles, ratings = (seen.where(F.isnotnull(f"{side}.tconst")).select(f"{side}.*", "batch") for side in sides)
-        facts = [
-            join_facts(titles.where(is_new), ratings.drop("batch")),
-            join_facts(titles.where(~is_new), ratings.where(is_new).drop("batch")),
-        ]
-        append_batch(stack(facts), job.output, batch_id)
+        new, earlier = log.append(batch, batch_id)
+        seen = stack([new.withColumn("is_new", F.lit(True)), materialize(earlier).withColumn("is_new", F.lit(False))])
+        titles, ratings = (seen.where(F.isnotnull(f"{side}.tconst")).select(f"{side}.*", is_new) for side in sides)
+        meeting = titles.withColumn("is_new", F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
+        append_batch(tiled_join(meeting, ratings, ["tconst", "is_new"]).select(*FACT_COLUMNS), job.output, batch_id)
 
     return job.for_each_batch(arrivals, apply)
 
@@ -59,24 +57,25 @@ def read_facts(spark: SparkSession, job: StreamJob) -> DataFrame:
 def start_genre_counts(job: StreamJob, titles: DataFrame, rating_arrivals: DataFrame) -> StreamingQuery:
     """Keep the genre table current as ratings arrive for fixed, cleaned ``titles``.
 
-    A genre list weighs as much as its title's number of rows times the square of its ratings rows. Each
-    batch therefore adds the growth of that square for the titles it touches, and no facts are built.
+    A genre list weighs as much as its title's number of rows times the square of its ratings rows. That number is
+    the stream's state. Each batch adds the growth of the square for the titles it touches, so no facts are built and
+    no earlier rating is read again.
     """
-    genre_lists = SpreadRows(identified(titles).select("tconst", "genres"), ["tconst"])
+    genre_lists = identified(titles).select("tconst", "genres")
+    rated = identified(tidy(rating_arrivals)).select("tconst")
+    totals_and_arrivals = stack([rated.groupBy("tconst").count(), rated])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark, is_earlier = batch.sparkSession, F.col("batch") < batch_id
-        counts = append_batch(batch.groupBy("tconst").count(), f"{job.folder}/arrived", batch_id)
-        now, before = F.sum("count"), F.sum(F.when(is_earlier, F.col("count")).otherwise(0))
-        growth = (
-            counts.join(counts.where(~is_earlier).select("tconst"), "tconst", "left_semi")
-            .groupBy("tconst")
-            .agg((now * now - before * before).alias("growth"))
-        )
-        touched = with_totals(reusable(genre_lists.join(growth)), ["tconst"], weight=F.sum("growth"))
-        update_genre_counts(genre_counts_table(spark, job.output), sum_per_genre(touched), f"batch-{batch_id}")
-
-    return job.for_each_batch(identified(tidy(rating_arrivals)).select("tconst"), apply)
+        now = F.max("count")
+        before = now - F.count_if(F.col("count").isNull())
+        growth = materialize(batch.groupBy("tconst").agg((now * now - before * before).alias("growth")))
+        lists = lookup_join(genre_lists, growth, ["tconst"]).groupBy("tconst", "genres", "growth").count()
+        per_row = lists.groupBy("tconst").agg(F.sum(F.col("count") * F.col("growth")).alias("per_row"))
+        weighted = lookup_join(lists, per_row, ["tconst"]).withColumn("weight", F.col("count") * F.col("per_row"))
+        table = genre_counts_table(batch.sparkSession, job.output)
+        update_genre_counts(table, sum_per_genre(weighted), f"batch-{batch_id}")
+
+    return job.for_each_batch(totals_and_arrivals, apply)
 
 
 def read_genre_counts(spark: SparkSession, job: StreamJob) -> DataFrame:

@@ -92,6 +92,14 @@ def test_the_order_of_loads_does_not_matter(spark, tmp_path):
     assert_rows(table.read().drop("loaded_at"), LATEST)
 
 
+def test_a_small_load_writes_only_the_titles_it_changes(spark, tmp_path, written):
+    table = latest_ratings_table(spark, str(tmp_path))
+    apply_load(table, history(spark, [(f"t{number}", 5.0, 10, 2, 2) for number in range(500)]), "full")
+    apply_load(table, history(spark, [("t1", 6.0, 20, 3, 3), ("t2", 5.0, 10, 2, 2), ("t3", 4.0, 9, 1, 3)]), "small")
+    assert list(written.values()) == [500, 2]
+    assert table.read().count() == 500
+
+
 def test_a_late_dump_takes_its_place_by_date(spark):
     rows = [("a", 5.0, 1, 1, 1), ("a", 5.0, 4, 4, 4), ("a", 5.0, 6, 6, 6), ("a", 6.0, 2, 2, 9)]
     assert_rows(
@@ -114,3 +122,8 @@ def test_dated_facts_expire_and_are_rebuilt_one_day_at_a_time(spark, tmp_path):
     assert_rows(stored, [(day(3), 10, "Drama"), (day(4), 77, "Drama"), (day(5), 10, "Drama")])
     with pytest.raises(ValueError, match="retained"):
         corrected.rebuild(day(2))
+
+    daily(range(1, 7), 99).rebuild(day(6))
+    assert len(list(Path(corrected.path).glob("dump_date=*"))) == 3
+    stored = spark.read.parquet(corrected.path).select("dump_date", "number_of_votes")
+    assert_rows(stored, [(day(4), 77), (day(5), 10), (day(6), 99)])

@@ -8,10 +8,11 @@ import pytest
 from cinelake.plans.catalogue import Catalogue
 from cinelake.session import overridden
 from cinelake.streaming import marts, ratings
+from cinelake.streaming.batches import KeyedLog
 from cinelake.streaming.runner import StreamJob, read_arrivals
 from tests.awkward import awkward_tables
 from tests.deliveries import deliver
-from tests.support import assert_rows, select, write_table
+from tests.support import assert_rows, select, write_catalogue, write_table
 
 
 @pytest.fixture
@@ -63,6 +64,29 @@ def test_genre_counts(spark, job, replay, awkward_catalogue):
     assert_rows(marts.read_genre_counts(spark, job), select(awkward_catalogue, "FROM genre_counts"))
 
 
+def test_a_keyed_log_hands_a_batch_only_its_own_keys_and_rewrites_rarely(spark, tmp_path, written):
+    log = KeyedLog(str(tmp_path), "id", fan_in=3)
+    log.append(spark.range(1000), 0)
+    for batch_id in (1, 2, 2, 3, 4):
+        new, earlier = log.append(spark.range(7, 8), batch_id)
+        assert_rows(new, [(7,)])
+        assert_rows(earlier, [(7,)] * batch_id)
+    assert list(written.values()) == [1000, 1, 1, 1002, 1, 1]
+    assert log.runs(14) == [range(9), range(9, 12), range(12, 13), range(13, 14)]
+
+
+def test_a_small_batch_of_ratings_stores_only_its_own_titles(spark, job, tmp_path, written):
+    titles = [(f"t{number}", "movie", "A", "A", 0, 2000, None, 90, "Drama") for number in range(300)]
+    cleaned = Catalogue(spark, write_catalogue(tmp_path / "raw", title_basics=titles)).titles()
+    for wave, count in enumerate([300, 2]):
+        written.clear()
+        write_table(tmp_path / "landing" / f"{wave}.parquet", "title_ratings", [(row[0], 5.0, 9) for row in titles[:count]])
+        arrivals = read_arrivals(spark, "title_ratings", str(tmp_path / "landing"), "parquet")
+        marts.start_genre_counts(job, cleaned, arrivals).awaitTermination()
+    assert max(written.values()) == 2
+    assert_rows(marts.read_genre_counts(spark, job), [("Drama", 298 + 2 * 4)])
+
+
 def test_distinct_ratings(spark, job, replay, awkward_catalogue):
     replay(lambda history: ratings.start_distinct_ratings(job, history), "rating_history")
     statement = "SELECT DISTINCT tconst, dump_date, average_rating, number_of_votes FROM history WHERE tconst NOTNULL"
