@@ -4,35 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.words import words
-from cinelake.operators.ordering import top_per_group
-from cinelake.operators.skew import spread_join
+from cinelake.operators.ordering import with_running_total
+from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import best_ratings, title_ids
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import reusable
+from cinelake.sources.scratch import materialize
 
 
-def index_names(titles: DataFrame, akas: DataFrame, ratings: DataFrame, count: int = 5) -> DataFrame:
-    """For each word in any name of a title: how many titles have it, and the ``count`` with most votes.
+def index_names(titles: DataFrame, akas: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each word in any name of a title: how many titles have it, and all of them, ranked by their votes.
 
     Regional names count too, so a title is found in every language. Unrated titles have 0 votes.
     """
     own_names = titles.select("tconst", F.concat_ws(" ", "primary_title", "original_title").alias("title"))
     names = identified(own_names.unionByName(akas.select("tconst", "title")))
     audiences = title_ids(titles).join(best_ratings(ratings), "tconst", "left").fillna(0, "number_of_votes")
-    mentions = reusable(
-        spread_join(names, audiences, ["tconst"])
+    mentions = materialize(
+        lookup_join(names, audiences, ["tconst"])
         .select(F.explode(words(F.col("title"))).alias("word"), "tconst", "number_of_votes")
         .distinct()
     )
+    ranked = with_running_total(mentions, ["word"], [F.desc("number_of_votes"), "tconst"], F.lit(1), "ahead")
+    counted = lookup_join(ranked, mentions.groupBy("word").agg(F.count("*").alias("title_count")), ["word"])
+    return counted.select("word", "title_count", (F.col("ahead") + 1).alias("match_rank"), "tconst", "number_of_votes")
+
+
+def search(index: DataFrame, text: str, count: int = 5) -> DataFrame:
+    """The ``count`` titles with most votes among those whose names have every word of the text."""
+    wanted = F.array_distinct(words(F.lit(text)))
     return (
-        top_per_group(mentions, ["word"], [F.desc("number_of_votes"), "tconst"], count, "match_rank")
-        .join(mentions.groupBy("word").agg(F.count("*").alias("title_count")), "word")
-        .select("word", "title_count", "match_rank", "tconst", "number_of_votes")
+        index.where(F.array_contains(wanted, F.col("word")))
+        .groupBy("tconst", "number_of_votes")
+        .count()
+        .where(F.col("count") == F.size(wanted))
+        .orderBy(F.desc("number_of_votes"), "tconst")
+        .limit(count)
+        .drop("count")
     )
 
 
 def title_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-known titles for every word that occurs in a title's names."""
+    """Every title under each word of its names, best known first, for the dashboard's search box."""
     catalogue = Catalogue(spark, data_dir)
     return index_names(catalogue.titles(), catalogue.tidy("title_akas"), catalogue.ratings())

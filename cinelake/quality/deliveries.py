@@ -1,10 +1,12 @@
 """Monitoring of the daily ratings deliveries."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import RATING_SCALE, daily_readings
+from cinelake.plans.entities import RATING_SCALE, reading
 
 
 def is_late() -> Column:
@@ -31,21 +33,28 @@ def audit_deliveries(history: DataFrame, short_below_percent: int = 90) -> DataF
 
 
 def measure_drift(history: DataFrame) -> DataFrame:
-    """One row per dump date with readings: its mean rating, and how far its ratings moved since the dump before.
+    """One row per dump date: its mean rating, and how far its ratings moved since the dump before.
 
-    ``stability_index`` is the population stability index over whole stars; above 0.1 is commonly read as a shift.
-    Half a title is added to every star, so that an empty one has a share. The window sees one row per day.
+    Each title counts with the last finite rating loaded for it, on the scale or off it. ``stability_index`` is the
+    population stability index over whole stars and a bin each for below and above the scale; above 0.1 is commonly
+    read as a shift. Half a title is added to every bin, so that an empty one has a share. The window sees one row
+    per day.
     """
-    stars = range(RATING_SCALE[0], RATING_SCALE[1] + 1)
-    shares = [(F.count_if(F.floor("average_rating") == star) + 0.5) / (F.count("*") + len(stars) / 2) for star in stars]
+    (lowest, highest), rating = RATING_SCALE, F.col("average_rating")
+    stars = ((rating >= star) & (rating < star + 1) & (rating <= highest) for star in range(lowest, highest + 1))
+    bins = [rating < lowest, *stars, rating > highest]
+    shares = [(F.count_if(in_bin) + 0.5) / (F.count(rating) + len(bins) / 2) for in_bin in bins]
+    is_stated = F.col("tconst").isNotNull() & (F.abs(rating) < math.inf)
     by_date = Window.orderBy("dump_date")
     terms = F.zip_with("shares", "shares_before", lambda now, before: (now - before) * F.log(now / before))
     return (
-        daily_readings(history)
+        history.groupBy("dump_date", "tconst")
+        .agg(F.max(F.when(is_stated, reading())).average_rating.alias("average_rating"))
         .groupBy("dump_date")
         .agg(
-            F.count("*").alias("title_count"),
-            F.avg("average_rating").alias("mean_rating"),
+            F.count(rating).alias("title_count"),
+            F.count_if(~rating.between(lowest, highest)).alias("off_scale_count"),
+            F.avg(rating).alias("mean_rating"),
             F.array(*shares).alias("shares"),
         )
         .withColumn("previous_date", F.lag("dump_date").over(by_date))

@@ -58,6 +58,6 @@ def test_search_index(spark, catalogue):
     expected = [
         (word, len(titles), rank, tconst, -votes)
         for word, titles in matches.items()
-        for rank, (votes, tconst) in enumerate(sorted(titles)[:5], start=1)
+        for rank, (votes, tconst) in enumerate(sorted(titles), start=1)
     ]
     assert_rows(title_search_index(spark, catalogue), expected)
