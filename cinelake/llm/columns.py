@@ -45,21 +45,3 @@ def url_host(url: Column | str) -> Column:
 def url_path(url: Column | str) -> Column:
     """What follows the host up to ``?`` or ``#``."""
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
-
-
-def cut_out(text: Column, spans: Column, filler: str = "") -> Column:
-    """The text's UTF-8 bytes with each span replaced by the filler.
-
-    Spans are structs of ``start`` and ``end`` in bytes, sorted and disjoint. Bytes can be addressed without counting
-    characters, so the time is linear however many spans a text has.
-    """
-
-    def without_spans(bound: Column) -> Column:
-        starts = F.array_prepend(bound.spans.end, 0)
-        ends = F.array_append(bound.spans.start, F.length(bound.data))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.substr(bound.data, start + 1, end - start).cast("string"))
-        return F.concat_ws(filler, gaps).cast("binary")
-
-    # As the argument of a lambda, the bytes are computed once and not once per span.
-    once = F.array(F.struct(text.cast("binary").alias("data"), spans.alias("spans")))
-    return F.when(F.size(spans) > 0, F.transform(once, without_spans)[0]).otherwise(text.cast("binary"))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.batches import flat_map
 from cinelake.llm.characters import StretchHasher
-from cinelake.llm.columns import cut_out, digest, or_empty, packed, unpacked
+from cinelake.llm.columns import digest, or_empty, packed, unpacked
 from cinelake.llm.run_index import RunLengthIndex
+from cinelake.llm.spans import cut_out
 from cinelake.operators.skew import lookup_join
 from cinelake.sources.scratch import ScratchTable, materialize
 
