@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.alignment import MATCH, align
-from cinelake.llm.batches import flat_map, per_row
+from cinelake.llm.batches import flat_map
 from cinelake.llm.characters import SPACE, StretchHasher, blocks, mixed, translated, word_table
 from cinelake.llm.columns import digest, or_empty, packed, unpacked
 from cinelake.operators.skew import lookup_join
@@ -23,6 +23,8 @@ from cinelake.sources.scratch import ScratchTable, materialize
 
 # The seed filter has a byte per slot, so this bounds it to 64 MB however large the benchmark is.
 MAX_FILTER_BITS = 26
+# An alignment costs the square of its length, so a longer item is searched for in overlapping parts of this many words.
+PART_WORDS = 256
 
 # Kana and ideographs, which are written without spaces. Each counts as a word.
 _UNSPACED_FROM, _UNSPACED_TO = 0x3040, 0x9FFF
@@ -75,6 +77,24 @@ class _Reader:
         return self._hasher.sliding(words.view(np.uint64), self.seed_words).view(np.int64)
 
 
+def _items(benchmark: DataFrame, reader: _Reader) -> DataFrame:
+    """The ``words`` and ``seeds`` of each distinct text of the benchmark, or of each part of a long one."""
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, item_id, text in rows:
+            words = reader.words(text)
+            last = max(len(words) - PART_WORDS, 0)
+            for start in [*range(0, last, PART_WORDS // 2), last]:
+                part = words[start : start + PART_WORDS]
+                yield (key, start), item_id, len(part), part, reader.seeds(part)
+
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).select(_text_key(), "item_id", "text")
+    schema = """
+        item struct<key: binary, start: int>, item_id bigint, item_words int, words array<bigint>, seeds array<bigint>
+    """
+    return flat_map(distinct, read, schema)
+
+
 def _seed_filter(seeds: DataFrame, count: int) -> np.ndarray:
     """By a seed's last bits: 0 if no item has it, or else the bit length of how far from it a copy can reach."""
     slots = 1 << min(MAX_FILTER_BITS, count.bit_length() + 10)
@@ -103,7 +123,7 @@ def _surroundings(docs: DataFrame, reader: _Reader, seed_filter: np.ndarray) ->
 
 
 def _rare_seeds(seeds: DataFrame, in_corpus: DataFrame, rare_uses: int) -> DataFrame:
-    uses = seeds.select("seed", F.lit(1).alias("uses")).union(in_corpus).groupBy("seed").agg(F.sum("uses").alias("uses"))
+    uses = in_corpus.union(seeds.select("seed", F.lit(1))).groupBy("seed").agg(F.sum("uses").alias("uses"))
     counted = materialize(lookup_join(seeds, uses, ["seed"]))
     typical = counted.groupBy("item").agg(F.median("uses").alias("typical"))
     is_rare = F.col("uses") <= F.greatest(F.lit(rare_uses), F.col("typical"))
@@ -149,18 +169,8 @@ def _aligned(item: Column, passage: Column) -> Column:
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``leaks`` of each ``text_key`` that has any. They are stored, so that Spark knows how few they are."""
     reader = _Reader(search.seed_words)
-
-    def read(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        words = reader.words(text)
-        return words, reader.seeds(words)
-
-    parsed = per_row(read, "struct<words: array<bigint>, seeds: array<bigint>>")("text").alias("parsed")
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    stored = ScratchTable(
-        distinct.select(_text_key().alias("item"), "item_id", parsed).select("item", "item_id", "parsed.*"),
-        seeds=F.sum(F.size("seeds")),
-    )
-    items, count = stored.rows.withColumn("item_words", F.size("words")), stored.totals["seeds"] or 0
+    stored = ScratchTable(_items(benchmark, reader), seeds=F.sum(F.size("seeds")))
+    items, count = stored.rows, stored.totals["seeds"] or 0
     seeds = items.select("item", "item_words", F.posexplode("seeds").alias("item_place", "seed"))
     rare = _rare_seeds(seeds, _surroundings(docs, reader, _seed_filter(seeds, count)), search.rare_uses)
     passages = materialize(_passages(docs, reader, _seed_filter(rare, count)))
@@ -179,7 +189,7 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
     )
     aligned = lookup_join(windows, items, ["item"]).withColumn("best", _aligned(F.col("words"), F.col("passage")))
     end_word = (F.col("first_word") + F.col("best.end")).alias("end_word")
-    best = aligned.groupBy("text_key", "item", "item_id", "item_words").agg(
+    best = aligned.groupBy("text_key", "item.key", "item_id", "item_words").agg(
         F.max(F.struct("best.score", end_word)).alias("best")
     )
 
@@ -198,7 +208,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     A leak has the ``item_id`` of the ``benchmark`` row, the alignment's ``score``, its ``similarity`` from 0 to 1, and
     the number of the document's words up to its end, ``end_word``. Items with one text are reported by their least
-    id. Null and empty texts match nothing on either side. Repeated rows and null ids stay, other columns are ignored,
+    id, and long ones by their closest part.
+
+    Null and empty texts match nothing on either side. Repeated rows and null ids stay, other columns are ignored,
     and with an empty benchmark every document is clean.
     """
     keyed = docs.select("doc_id", _text_key().alias("text_key"))

@@ -5,10 +5,9 @@ import numpy as np
 from cinelake.llm import decontamination, queries
 from cinelake.llm.alignment import align
 from cinelake.llm.decontamination import LeakSearch, drop_leaks, find_leaks
-from tests.llm.corpus import documents, odd_documents, prose, stored_rows, with_clashing_columns
+from tests.llm.corpus import BENCHMARK, documents, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 
-BENCHMARK = "item_id bigint, text string"
 ITEM = prose(100, 40)
 
 
@@ -42,7 +41,8 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
         within(" ".join(words[3:9])),
         within(" ".join(random.Random(1).sample(words, len(words)))),
     ]
-    found = dict(find_leaks(documents(spark, texts), frame(spark, [(7, ITEM), (8, prose(101, 30))], BENCHMARK)).collect())
+    benchmark = frame(spark, [(7, ITEM), (8, prose(101, 30))], BENCHMARK)
+    found = dict(find_leaks(documents(spark, texts), benchmark).collect())
     assert [[leak.item_id for leak in found[number]] for number in range(6)] == [[7], [7], [7], [7], [], []]
     assert tuple(found[0][0]) == (7, 80, 1.0, 440)
     assert found[1][0].score == plain_alignment(words, texts[1].split())
@@ -55,6 +55,13 @@ def test_a_leak_in_most_documents_is_found_even_by_a_full_filter(spark, monkeypa
     assert_rows(kept.select("doc_id"), [(0,)])
 
 
+def test_any_stretch_of_a_very_long_item_is_found(spark):
+    words = prose(102, 20_000).split()
+    docs = documents(spark, [" ".join(words), within(" ".join(words[-20:])), within(" ".join(words[250:270])), ITEM])
+    found = find_leaks(docs, frame(spark, [(1, " ".join(words))], BENCHMARK))
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(0, [1]), (1, [1]), (2, [1]), (3, [])])
+
+
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, medium_catalogue):
     def letters(text: str) -> str:
         return "".join(filter(str.isalpha, text.lower()))

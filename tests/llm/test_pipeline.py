@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from cinelake.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, document_rows, odd_documents, prose
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, document_rows, odd_documents, prose
 from tests.support import arrow_table, assert_rows
 
 ITEM = prose(100, 30)
@@ -12,7 +12,7 @@ ITEM = prose(100, 30)
 
 def write_corpus(folder, rows) -> str:
     pq.write_table(arrow_table(rows, StructType.fromDDL(DOCUMENTS)), folder / "documents.parquet")
-    pq.write_table(arrow_table([(1, ITEM)], StructType.fromDDL("item_id bigint, text string")), folder / "benchmark.parquet")
+    pq.write_table(arrow_table([(1, ITEM)], StructType.fromDDL(BENCHMARK)), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -27,7 +27,8 @@ def test_the_decisions_of_every_stage_reach_the_mix(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"), [("language_id", 7), ("simhash_near_dedup", 8), ("benchmark_decontamination", 11), ("secret_scan", 11)]
+    ("stage", "kept"),
+    [("language_id", 7), ("simhash_near_dedup", 8), ("benchmark_decontamination", 11), ("secret_scan", 11)],
 )
 def test_each_filtering_stage_keeps_the_columns_of_odd_rows(spark, tmp_path, stage, kept):
     docs = odd_documents(spark)
