@@ -22,6 +22,7 @@ from cinelake.llm.columns import packed, unpacked
 from cinelake.operators.connectivity import linked_roots
 from cinelake.operators.frames import stack
 from cinelake.operators.skew import lookup_join
+from cinelake.session import shuffle_partitions
 from cinelake.sources.scratch import ScratchTable, materialize
 
 BITS = 64
@@ -121,7 +122,9 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     levels, links = _variant_masks(max_distance), []
     for masks in levels:
         segments = F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))).alias("segment")
-        variants = members.distinct().select("node", "mask", segments)
+        # Spark would size these tasks for the fingerprints, and not for 64 times as many variants.
+        spread = members.distinct().repartition(shuffle_partitions(members.sparkSession), "node")
+        variants = spread.select("node", "mask", segments)
         variants = variants.select("node", F.col("mask").bitwiseOR(F.col("segment")).alias("mask"))
         if links:
             variants = variants.distinct()
