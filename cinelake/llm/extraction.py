@@ -60,7 +60,8 @@ def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule
     own = [block for block in page.blocks if block.element not in deleted]
     # An article that mostly recurs is a copy of another, and no template.
     article = [block for block in page.blocks if block.element.in_article and block.element.furniture is None]
-    if 2 * sum(len(block.text) for block in article if block.element in deleted) > sum(len(block.text) for block in article):
+    recurring = sum(len(block.text) for block in article if block.element in deleted)
+    if 2 * recurring > sum(len(block.text) for block in article):
         own = [block for block in page.blocks if block.element not in deleted or block.element.in_article]
     return "\n".join(block.text for block in _declared_content(page, own)), len(page.blocks) - len(own)
 

@@ -1,6 +1,5 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled documents."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +21,8 @@ _SPARSITY, _SHRINKAGE, _FIT_STEPS = 2e-3, 2e-5, 400
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> ScratchTable:
     """At most ``per_class`` distinct ``folded`` texts for each value of ``toxic``, chosen by a hash of the id."""
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    chosen = stack(
-        verdicts.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(per_class) for toxic in (True, False)
-    )
+    classes = (verdicts.where(F.col("toxic") == toxic) for toxic in (True, False))
+    chosen = stack(ids.orderBy(F.xxhash64("doc_id")).limit(per_class) for ids in classes)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     single = texts.groupBy("doc_id", "toxic").agg(F.max(or_empty("text")).alias("text"))
     folded = single.select("toxic", per_row(Folder(), "string")("text").alias("folded")).distinct()

@@ -35,7 +35,7 @@ def test_markup_of_every_kind_on_pages_without_a_host(spark):
 
 def test_an_unmarked_template_is_found_by_counting_per_host(spark):
     def page(seed: int) -> str:
-        return f'<div class="c{seed}"><p>Welcome</p><p>to <b>us</b></p></div><div><p>{prose(seed, 30)} <b>us</b></p></div>'
+        return f'<div class="c{seed}"><p>Welcome<p>to <b>us</b></div><div><p>{prose(seed, 30)} <b>us</b></p></div>'
 
     pages = [(f"https://A.test/{seed}", page(seed)) for seed in range(6)] + [("https://b.test/", page(6))]
     expected = [f"{prose(seed, 30)} us" for seed in range(7)]

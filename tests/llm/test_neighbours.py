@@ -15,9 +15,10 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 def assert_recall(found, vectors: np.ndarray, count: int):
     scores = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(scores, -np.inf)
-    true = {(query, row) for query in range(0, len(vectors), 20) for row in np.argsort(-scores[query])[:count]}
+    asked = range(0, len(vectors), 20)
+    true = {(query, row) for query in asked for row in np.argsort(-scores[query])[:count]}
     rows = sorted(found.collect())
-    assert [row[:2] for row in rows] == [(query, rank + 1) for query in range(0, len(vectors), 20) for rank in range(count)]
+    assert [row[:2] for row in rows] == [(query, rank + 1) for query in asked for rank in range(count)]
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert all(row.score == pytest.approx(scores[row.query_id, row.vec_id], rel=1e-12) for row in rows)
     assert len(true & {(row.query_id, row.vec_id) for row in rows}) >= 0.9 * len(true)
@@ -25,7 +26,8 @@ def assert_recall(found, vectors: np.ndarray, count: int):
 
 def test_recall_of_the_query(spark, medium_catalogue):
     rows = sorted(stored_rows(medium_catalogue, "embeddings"), key=lambda row: row["vec_id"])
-    assert_recall(queries.embedding_neighbours(spark, medium_catalogue), np.array([row["embedding"] for row in rows]), 20)
+    vectors = np.array([row["embedding"] for row in rows])
+    assert_recall(queries.embedding_neighbours(spark, medium_catalogue), vectors, 20)
 
 
 def test_recall_over_several_shards_of_vectors_of_any_length(spark):

@@ -65,7 +65,7 @@ def test_the_ratio_equals_plain_witten_bell_models_and_pruning_bounds_the_model(
                 chance = (followers[gram[5]] + len(followers) * chance) / (followers.total() + len(followers))
         return math.log(chance)
 
-    accepted, rejected = ([gram for url, label in counted if label == wanted for gram in grams(url)] for wanted in (0, 1))
+    accepted, rejected = ([gram for url, label in counted if label == kind for gram in grams(url)] for kind in (0, 1))
     probe = "http://theéou.org/zz"
     expected = sum(log_chance(gram, rejected) - log_chance(gram, accepted) for gram in grams(probe)) / len(grams(probe))
     assert spark.range(1).select(fit_url_model(examples).ratio(F.lit(probe))).first()[0] == pytest.approx(expected)
