@@ -15,6 +15,7 @@ from cinelake.history.titles import (
     rebuild_genre_counts,
     update_genre_counts,
 )
+from cinelake.history.warehouse import distinct_facts, sync_facts, synced_facts_table
 from cinelake.jobs.archive import archive_delivery, archive_lines, archive_ratings, read_lines
 from cinelake.jobs.explore import overview, read_people
 from cinelake.jobs.ingest import ingest
@@ -108,6 +109,13 @@ def _update_genres(spark: SparkSession, args: Namespace) -> None:
     show(table.read().orderBy("genres_name"))
 
 
+def _sync_facts(spark: SparkSession, args: Namespace) -> None:
+    """Bring a lasting fact table up to date by the day's insertions and deletions, which are kept beside it."""
+    facts = distinct_facts(*(spark.read.parquet(f"{args.lake}/{name}") for name in MART_INPUTS))
+    changes = sync_facts(synced_facts_table(spark, args.table), facts, f"{args.table}/changes", str(args.dump_date))
+    show(changes.groupBy("copies_before", "copies_after").count())
+
+
 def _add_lake_commands(commands) -> None:
     refresh = add_command(commands, "refresh", _refresh, delivery=_DELIVERY, lake=_LAKE)
     refresh.add_argument("--datasets", nargs="+", choices=DATASET_NAMES, default=DATASET_NAMES, metavar="DATASET")
@@ -149,7 +157,7 @@ def _add_incremental_commands(commands) -> None:
     merge = add_command(commands, "merge-titles", _merge_titles, titles=_TITLES)
     genres = add_command(commands, "update-genres", _update_genres, lake=_LAKE)
     genres.add_argument("--since", metavar="LAKE", help="the lake from which the table was last updated")
-    for parser in (merge, genres):
+    for parser in (merge, genres, add_command(commands, "sync-facts", _sync_facts, lake=_LAKE)):
         parser.add_argument("table", help="folder of the lasting table")
         parser.add_argument("dump_date", type=date.fromisoformat, help=f"{_DUMP_DATE}; each is applied once")
 

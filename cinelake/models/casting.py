@@ -101,7 +101,8 @@ def _open_branches(seekers: DataFrame, performers: DataFrame, crowds: Crowds) ->
         askers = seekers.groupBy(*own).agg(F.max(F.col("depth") + F.col("spoiled")).alias("depth"))
         drawn = _draw(materialize(tiled_join(askers, open_so_far, ["own"])), F.array("branch"), branches)
         # A branch's name ends with its lowest circle.
-        placed = lookup_join(drawn, askers, ["member"]).withColumn("partner_circle", F.substring_index("partner", " ", -1))
+        drawn = drawn.withColumn("partner_circle", F.substring_index("partner", " ", -1))
+        placed = lookup_join(drawn, askers, ["member"])
         unmet = lookup_join(placed, crowds.links, ["circle", "partner_circle"], "left_anti")
         ranked = with_running_total(materialize(unmet), ["member"], [F.desc("score"), "partner"], F.lit(1), "ahead")
         kept = ranked.where(F.col("ahead") < F.col("depth"))

@@ -68,11 +68,11 @@ class Crowds:
         self.links = meetings.rows.select("circle", "partner_circle", "met", (F.size("path") - 1).alias("tier"))
         above = F.slice("path", 1, F.size("path") - 1)
         counted = self._summed(meetings.rows.withColumns({"path": above, "shared": F.col("met")}), "shared", tiers - 1)
-        self.links = materialize(counted.select("circle", "partner_circle", "met", "shared", F.size("path").alias("tier")))
+        self.links = materialize(counted.withColumn("tier", F.size("path")).drop("path", "partner_path"))
         meetings.discard()
 
     def with_shared_crowds(self, pairs: DataFrame) -> DataFrame:
-        """Replace the ``path`` and ``partner_path`` of rows, which may be null, by their number of ``shared_crowds``."""
+        """Replace the ``path`` and ``partner_path`` of rows, which may be null, by their ``shared_crowds``."""
         pairs = materialize(pairs).withColumn("shared_crowds", F.lit(0).cast("bigint"))
         may_meet = F.col("path").isNotNull() & F.col("partner_path").isNotNull()
         counted = self._summed(pairs.where(may_meet), "shared_crowds", self.tiers)
@@ -82,8 +82,8 @@ class Crowds:
         """Add to the column ``total`` the crowds that the two paths have in common in the first ``tiers``."""
         circles = ["_circle", "_partner_circle"]
         for tier in range(tiers):
-            met = self.links.where(F.col("tier") == tier).select("circle", "partner_circle", "met").toDF(*circles, "_met")
+            met = self.links.where(F.col("tier") == tier).select("circle", "partner_circle", "met")
             asked = pairs.withColumns(dict(zip(circles, (F.get("path", tier), F.get("partner_path", tier)))))
-            found = lookup_join(asked, met, circles, "left")
+            found = lookup_join(asked, met.toDF(*circles, "_met"), circles, "left")
             pairs = found.withColumn(total, F.col(total) + F.coalesce("_met", F.lit(0))).select(*pairs.columns)
         return pairs

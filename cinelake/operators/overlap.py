@@ -50,8 +50,8 @@ class Overlap:
         found = ScratchTable(sizes.where(is_crowd).select("group", magnitude), magnitudes=F.collect_set("magnitude"))
         self._crowd_groups, self.crowds = found.rows, None
         if magnitudes := sorted(found.totals["magnitudes"], reverse=True):
-            tier = (F.array_position(F.lit(magnitudes), F.col("magnitude")) - 1).cast("int")
-            circles = partial(Circles, crowd_tiers=found.rows.select("group", tier.alias("tier")), tiers=len(magnitudes))
+            tier = (F.array_position(F.lit(magnitudes), F.col("magnitude")) - 1).cast("int").alias("tier")
+            circles = partial(Circles, crowd_tiers=found.rows.select("group", tier), tiers=len(magnitudes))
             own = circles(self.members)
             self.crowds = Crowds(own, own if partners is None else circles(self.partners), len(magnitudes))
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.plans.cleaning import clean, clean_credits, clean_titles, tidy
 from cinelake.sources.datasets import DATASET_NAMES, RAW_SCHEMAS
@@ -43,6 +44,12 @@ class Catalogue:
         """Today's cleaned ratings."""
         return self.tidy("title_ratings")
 
+    def prior_ratings(self) -> DataFrame:
+        """Yesterday's cleaned ratings: every row of the newest retained dump."""
+        history = self.rating_history()
+        newest = history.agg(F.max("dump_date")).scalar()
+        return history.where(F.col("dump_date") == newest).drop("dump_date", "loaded_at")
+
     def rating_history(self) -> DataFrame:
         """The retained daily ratings dumps, with the time at which each row was loaded."""
         return self.tidy("rating_history")

@@ -64,6 +64,8 @@ WITH all_titles AS (
     SELECT nullif(nullif(tconst, ''), '\N') AS tconst, averageRating AS average_rating, numVotes AS number_of_votes,
            dumpDate AS dump_date, loadedAt AS loaded_at
     FROM rating_history
+), prior_ratings AS (
+    SELECT tconst, average_rating, number_of_votes FROM history WHERE dump_date = (SELECT max(dump_date) FROM history)
 ), facts AS (
     SELECT titles.* EXCLUDE (title_link), average_rating, number_of_votes, title_link
     FROM titles JOIN ratings USING (tconst)

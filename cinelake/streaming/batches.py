@@ -56,7 +56,8 @@ class KeyedLog:
         _write_once(bucketed.sortWithinPartitions("_bucket"), self._folder(own))
         if (merged := self.runs(batch_id + 1)[-1]) != own:
             parts = read([own, *(run for run in earlier if run.start in merged)])
-            _write_once(parts.repartitionByRange("_bucket", F.hash("*")).sortWithinPartitions("_bucket"), self._folder(merged))
+            ranged = parts.repartitionByRange("_bucket", F.hash(*rows.columns))
+            _write_once(ranged.sortWithinPartitions("_bucket"), self._folder(merged))
 
         new, matching = read([own]), read(earlier)
         if earlier:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cinelake.history.daily_facts import DailyFacts
 from cinelake.history.ratings import apply_load, apply_loads, latest_ratings_table, rating_periods
 from cinelake.history.titles import (
+    drop_vanished_genres,
     genre_count_changes,
     genre_counts_table,
     merge_titles,
@@ -14,7 +15,15 @@ from cinelake.history.titles import (
     rebuild_genre_counts,
     update_genre_counts,
 )
+from cinelake.history.warehouse import (
+    apply_fact_changes,
+    distinct_facts,
+    read_synced_facts,
+    sync_facts,
+    synced_facts_table,
+)
 from cinelake.plans.cleaning import clean_titles, tidy
+from cinelake.plans.marts import join_facts
 from cinelake.sources.datasets import RAW_SCHEMAS
 from tests.support import assert_rows, frame
 
@@ -70,6 +79,25 @@ def test_genre_changes_are_applied_once(spark, tmp_path):
     for _ in range(2):
         update_genre_counts(table, changes, "2")
     assert_rows(table.read(), [("War", 1, 0), ("Drama", 4, 4), ("Comedy", 0, 4), ("Crime", 1, 1)])
+    drop_vanished_genres(table, "2")
+    assert_rows(table.read().drop("previous_films"), [("Drama", 4), ("Comedy", 4), ("Crime", 1)])
+
+
+def test_synced_facts_equal_a_rebuild_however_often_the_changes_are_applied(spark, tmp_path):
+    def rated(keys: str):
+        return tidy(frame(spark, [(key, None, 5) for key in keys], RAW_SCHEMAS["title_ratings"].toDDL()))
+
+    table = synced_facts_table(spark, str(tmp_path / "facts"))
+    days = {
+        "1": (titles(spark, a="War", b=None, c="Drama"), rated("abbc")),
+        "2": (titles(spark, a="Crime", b=None, c="Drama"), rated("abbbc")),
+    }
+    for label in "122":
+        changes = sync_facts(table, distinct_facts(*days[label]), str(tmp_path / "changes"), label)
+    expected = [("War", 1, 0), ("Crime", 0, 1), (None, 2, 3)]
+    assert_rows(changes.select("genres", "copies_before", "copies_after"), expected)
+    apply_fact_changes(table, changes, "again")
+    assert_rows(read_synced_facts(table), join_facts(*days["2"]))
 
 
 LOADS = [("a", 5.0, 10, 2, 2), ("a", 6.0, 20, 3, 3), ("a", 4.0, 99, 1, 4), ("b", 7.0, 5, 2, 2), ("b", 7.0, 4, 2, 4)]

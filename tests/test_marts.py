@@ -41,8 +41,8 @@ def test_folders_tables_and_views_hold_the_same_rows_after_a_rerun(spark, cleane
 def test_facts_that_fail_midway_leave_the_stored_ones(spark, cleaned, tmp_path, monkeypatch, files):
     targets = MartTargets.within(str(tmp_path))
     stored = build_marts(spark, *cleaned, targets, files=files).facts.collect()
-    failing = F.when(F.col("tconst") == "tt06", F.raise_error("made up")).otherwise(F.col("genres"))
-    monkeypatch.setattr("cinelake.jobs.marts.join_facts", lambda *sides: join_facts(*sides).withColumn("genres", failing))
+    failing = {"genres": F.when(F.col("tconst") == "tt06", F.raise_error("made up")).otherwise(F.col("genres"))}
+    monkeypatch.setattr("cinelake.jobs.marts.join_facts", lambda *sides: join_facts(*sides).withColumns(failing))
     with pytest.raises(Exception, match="made up"):
         build_marts(spark, *cleaned, targets, files=files)
     assert_rows(spark.read.parquet(targets.facts_folder), stored)

@@ -80,7 +80,8 @@ def test_a_small_batch_of_ratings_stores_only_its_own_titles(spark, job, tmp_pat
     cleaned = Catalogue(spark, write_catalogue(tmp_path / "raw", title_basics=titles)).titles()
     for wave, count in enumerate([300, 2]):
         written.clear()
-        write_table(tmp_path / "landing" / f"{wave}.parquet", "title_ratings", [(row[0], 5.0, 9) for row in titles[:count]])
+        rated = [(tconst, 5.0, 9) for tconst, *_ in titles[:count]]
+        write_table(tmp_path / "landing" / f"{wave}.parquet", "title_ratings", rated)
         arrivals = read_arrivals(spark, "title_ratings", str(tmp_path / "landing"), "parquet")
         marts.start_genre_counts(job, cleaned, arrivals).awaitTermination()
     assert max(written.values()) == 2

@@ -5,11 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from cinelake.history.ratings import fill_rating_gaps
+from cinelake.jobs.export import export_without_adult_titles
 from cinelake.jobs.person_details import person_detail_mart
 from cinelake.jobs.search_index import search, title_search_index
 from cinelake.quality.deliveries import rating_drift
 from cinelake.quality.facts import genre_count_inflation
 from cinelake.quality.identities import credit_lifespan_conflicts, duplicate_title_candidates
+from cinelake.reports.demographics import cast_demographics
 from cinelake.reports.series import series_rating_trends
 from tests.support import assert_rows, write_catalogue
 
@@ -35,12 +37,14 @@ def test_gaps_are_filled_up_to_a_broken_off_newest_dump_but_for_a_week_at_most(r
     history = [loaded("a", 5.0, 9), loaded("a", 6.0, 11), loaded("b", 7.0, 10), loaded("gone", 8.0, 1)]
     found = run(fill_rating_gaps, rating_history=history).drop("number_of_votes")
     expected = [("a", day(9), 5.0, 0), ("a", day(10), 5.0, 1), ("a", day(11), 6.0, 0)]
-    expected += [("b", day(10), 7.0, 0), ("b", day(11), 7.0, 1), *(("gone", day(1 + age), 8.0, age) for age in range(8))]
+    expected += [("b", day(10), 7.0, 0), ("b", day(11), 7.0, 1)]
+    expected += [("gone", day(1 + age), 8.0, age) for age in range(8)]
     assert_rows(found, expected)
 
 
 def test_a_dump_on_a_scale_of_100_and_one_without_ratings_show_as_drift(run):
-    history = [loaded(f"t{title}", 7.0 * scale, number) for title in range(50) for number, scale in enumerate([1, 1, 10], 1)]
+    ratings = {1: 7.0, 2: 7.0, 3: 70.0}
+    history = [loaded(f"t{title}", rating, number) for title in range(50) for number, rating in ratings.items()]
     rows = sorted(run(rating_drift, rating_history=[*history, loaded("t0", None, 4)]).collect())
     expected = [(day(1), 50, 0, 7.0), (day(2), 50, 0, 7.0), (day(3), 50, 50, 70.0), (day(4), 0, 0, None)]
     assert_rows([row[:4] for row in rows], expected)
@@ -50,7 +54,8 @@ def test_a_dump_on_a_scale_of_100_and_one_without_ratings_show_as_drift(run):
 
 def test_a_little_voted_title_is_found_by_a_common_word(run):
     titles = [movie(f"t{number}", "The Night") for number in range(9)] + [movie("obscure", "The Night, the Café")]
-    index = run(title_search_index, title_basics=titles, title_ratings=[(f"t{number}", 5.0, 9 - number) for number in range(9)])
+    ratings = [(f"t{number}", 5.0, 9 - number) for number in range(9)]
+    index = run(title_search_index, title_basics=titles, title_ratings=ratings)
     assert_rows(index.where("word = 'night' AND tconst = 'obscure'"), [("night", 10, 10, "obscure", 0)])
     assert_rows(search(index, "night", count=2), [("t0", 9), ("t1", 8)])
     assert_rows(search(index, "CAFE night"), [("obscure", 0)])
@@ -63,8 +68,8 @@ def test_repeats_inflate_a_genre(run):
 
 
 def test_twins_share_their_year_and_the_words_of_their_name(run):
-    titles = [movie("b", "Café Noir!"), movie("a", "cafe  NOIR"), movie("a", "Cafe Noir"), movie("c", "Café Noir", 2001)]
-    found = run(duplicate_title_candidates, title_basics=titles)
+    titles = [movie("b", "Café Noir!"), movie("a", "cafe  NOIR"), movie("a", "Cafe Noir")]
+    found = run(duplicate_title_candidates, title_basics=[*titles, movie("c", "Café Noir", 2001)])
     assert_rows(found, [(tconst, "Movie", 2000, "cafe noir", "a", 2) for tconst in "ab"])
 
 
@@ -76,7 +81,8 @@ def test_credits_before_birth_and_long_after_death_conflict(run):
         title_principals=[(tconst, 1, "p", "actor") for tconst in years],
         name_basics=[("p", "Name", 1950, 1990)],
     )
-    assert_rows(found, [("early", "p", 1949, 1950, 1990, "before_birth"), ("late", "p", 1996, 1950, 1990, "after_death")])
+    life = 1950, 1990
+    assert_rows(found, [("early", "p", 1949, *life, "before_birth"), ("late", "p", 1996, *life, "after_death")])
 
 
 def test_a_trend_follows_the_viewing_order_and_counts_unrated_episodes_as_steps(run):
@@ -94,3 +100,26 @@ def test_a_title_counts_once_towards_the_audience_of_someone_with_two_roles_in_i
         title_ratings=[("a", 5.0, 10), ("b", 5.0, 30)],
     )
     assert_rows(found, [("p", "Busy", 1950, None, 1, 2, 1, 40, "b"), ("q", "Idle", None, None, 0, 0, 0, 0, None)])
+
+
+def test_parts_leads_and_ages_of_a_decade(run):
+    credits = [("a", 1, "p", "actress"), ("a", 3, "p", "actress"), ("b", 2, "p", "actress"), ("b", 1, "q", "actor")]
+    titles, people = [movie("a", year=1990), movie("b", year=1995)], [("p", "Name", 1960), ("q", "Name", 60)]
+    found = run(cast_demographics, title_principals=credits, title_basics=titles, name_basics=people)
+    assert_rows(found, [(1990, "actress", 2, 1, 2, 2 / 3, 32.5), (1990, "actor", 1, 1, 0, 1 / 3, None)])
+
+
+def test_an_export_mentions_no_adult_title_or_episode_even_after_a_rerun(spark, tmp_path):
+    lists = {"p": "kept, episode ,,kept ", "q": "adult,adult", "r": None}
+    folder = write_catalogue(
+        tmp_path,
+        title_basics=[movie("adult", adult=1), movie("adult"), movie("episode"), movie("kept")],
+        title_episode=[("episode", "adult")],
+        name_basics=[(nconst, "Name", None, None, None, listed) for nconst, listed in lists.items()],
+    )
+    for _ in range(2):
+        counts = export_without_adult_titles(spark, folder, str(tmp_path / "export"))
+    expected = [("name_basics", 3, 0, 2), ("title_basics", 1, 3, 0), ("title_episode", 0, 1, 0)]
+    assert_rows(counts.where("kept_rows + removed_rows > 0"), expected)
+    people = spark.read.parquet(str(tmp_path / "export" / "name_basics")).select("nconst", "knownForTitles")
+    assert_rows(people, [("p", "kept,,kept "), ("q", "\\N"), ("r", None)])
