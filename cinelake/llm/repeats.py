@@ -6,24 +6,27 @@ windows with one anchor form a *segment*. All segments with an anchor go to the
 which keeps near copies together in long pieces; an anchor that occurs once needs no shard. Each shard is indexed, and
 its matching statistics mark the repeats.
 
-An anchor that is too frequent for one shard is *crowded*. Its distinct segments are sharded again by longer anchors,
-up to the whole window, so shards stay small and no match is lost.
+An anchor that is too frequent for one shard is *crowded*, and its segments are dealt over several. Each of those marks
+what it can and hands on one occurrence of every distinct window. These are sharded again by longer anchors, up to the
+whole window, so shards stay small and no match is lost.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.batches import flat_map
 from cinelake.llm.characters import StretchHasher
 from cinelake.llm.columns import digest, or_empty, packed, unpacked
 from cinelake.llm.run_index import RunLengthIndex
-from cinelake.llm.spans import cut_out
+from cinelake.llm.spans import cut_out, merged_spans
+from cinelake.operators.frames import stack
 from cinelake.operators.skew import lookup_join
 from cinelake.sources.scratch import ScratchTable, materialize
 
@@ -35,6 +38,22 @@ _STRETCH_BITS, _STRETCHES_PER_TEXT = 11, 1 << 20
 # Small shards share an index up to about this size, at which sorting stays within the processor's cache.
 _INDEX_BYTES = 50_000
 _WINDOWS_AT_ONCE, _PERIODIC_CUT = 1 << 16, 512
+# Each pass by whole windows divides a window's occurrences by a hundred or more, so after these none is crowded.
+_WHOLE_WINDOW_PASSES = 8
+
+# A part of a text: the text's digest and the byte at which the part begins.
+_PART = ["key", "offset"]
+
+
+class _Piece(NamedTuple):
+    """Consecutive windows of a text, from ``first`` on. If the text has a copy, the piece stands for both."""
+
+    shard: int
+    key: bytes
+    first: int
+    is_crowded: bool
+    has_copy: bool
+    data: bytes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,14 +64,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Each text's segments: their ``first`` and ``last`` window, ``anchor``, and whether that ``recurs`` in itself."""
+def _segments(parts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Each part's segments: their ``first`` and ``last`` window, ``anchor``, and whether that ``recurs`` in itself."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         hasher = StretchHasher()
-        for key, is_copied, data in rows:
-            for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-                block = np.frombuffer(data, np.uint8)[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+        for key, offset, data in rows:
+            for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+                block = np.frombuffer(data, np.uint8)[start : start + _WINDOWS_AT_ONCE + window - 1]
                 hashes = hasher.sliding(block, anchor_bytes).view(np.int64)
                 anchors = _sliding_minimum(hashes, window - anchor_bytes + 1)
                 is_first = np.append(True, anchors[1:] != anchors[:-1])
@@ -61,119 +80,118 @@ def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
                 is_first[_PERIODIC_CUT::_PERIODIC_CUT] |= np.diff(anchors[::_PERIODIC_CUT]) == 0
                 firsts = np.flatnonzero(is_first)
                 lasts = np.append(firsts[1:], len(anchors)) - 1
-                recurring = np.logical_or.reduceat(recurs, firsts) | is_copied
-                yield key, offset + firsts, offset + lasts, anchors[firsts], recurring
+                recurs_within = np.logical_or.reduceat(recurs, firsts)
+                yield key, offset, start + firsts, start + lasts, anchors[firsts], recurs_within
 
-    schema = "key binary, first array<bigint>, last array<bigint>, anchor array<bigint>, recurs array<boolean>"
-    per_text = flat_map(texts.select("key", "is_copied", "data"), cut, schema)
-    return per_text.select("key", F.inline(F.arrays_zip("first", "last", "anchor", "recurs")))
+    arrays = "first array<bigint>, last array<bigint>, anchor array<bigint>, recurs array<boolean>"
+    per_part = flat_map(parts, cut, f"key binary, offset int, {arrays}")
+    return per_part.select(*_PART, F.inline(F.arrays_zip("first", "last", "anchor", "recurs")))
 
 
 def _routes(segments: DataFrame, max_segments: float) -> DataFrame:
-    """Per text, the segments whose anchor occurs again, each with its ``shard``: null if the anchor is crowded."""
-    home = F.xxhash64("key").bitwiseAND(-_STRETCHES_PER_TEXT) + F.shiftright("first", _STRETCH_BITS)
-    shards = (
+    """Per part, the segments whose anchor occurs again, each with its ``shard`` and whether that ``is_crowded``."""
+    draw, lanes = F.xxhash64(*_PART), F.col("lanes")
+    home = draw.bitwiseAND(-_STRETCHES_PER_TEXT) + F.shiftright("first", _STRETCH_BITS)
+    # A power of two, so that neighbouring anchors mostly deal a text to the same shard.
+    lane_count = F.pow(2, F.ceil(F.log2(F.greatest(F.col("segments") / max_segments, F.lit(1))))).cast("bigint")
+    shared = (
         segments.groupBy("anchor")
         .agg(F.count("*").alias("segments"), F.max("recurs").alias("recurs"), F.min(home).alias("home"))
         .where((F.col("segments") > 1) | F.col("recurs"))
-        .select("anchor", F.when(F.col("segments") <= max_segments, F.col("home")).alias("shard"))
+        .select("anchor", "home", lane_count.alias("lanes"))
     )
+    shard = F.xxhash64("home", lanes, F.pmod(draw, lanes))
+    route = F.struct("first", "last", shard.alias("shard"), (lanes > 1).alias("is_crowded"))
     return (
-        lookup_join(segments, shards, ["anchor"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "last", "shard"))).alias("routes"), F.count("*").alias("seen"))
-        .select("key", "routes", (F.col("seen") > F.size("routes")).alias("has_twin"))
+        lookup_join(segments, shared, ["anchor"])
+        .groupBy(*_PART)
+        .agg(F.sort_array(F.collect_set(route)).alias("routes"), F.count("*").alias("seen"))
+        .select(*_PART, "routes", (F.col("seen") > F.size("routes")).alias("has_copy"))
     )
 
 
-def _pieces(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
-    """The bytes of the routed segments. Neighbours for one shard are one piece, and copies of a text send one set."""
+def _pieces(parts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
+    """The bytes of the routed segments. Neighbours for one shard are one piece, and a task sends one copy of a text."""
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def cut(rows: Iterator[tuple]) -> Iterator[_Piece]:
         sent = set()
-        for key, is_copied, data, routed in rows:
-            if key in sent:
+        for key, offset, data, routed, has_copy in rows:
+            if (key, offset) in sent:
                 continue
-            sent.add(key)
+            sent.add((key, offset))
             merged = []
-            for route in routed:
-                if merged and route["shard"] is not None and merged[-1][1:] == [route["first"] - 1, route["shard"]]:
-                    merged[-1][1] = route["last"]
+            for first, last, *destination in map(dict.values, routed):
+                if merged and merged[-1][1:] == [first - 1, *destination]:
+                    merged[-1][1] = last
                 else:
-                    merged.append([route["first"], route["last"], route["shard"]])
-            for first, last, shard in merged:
-                yield shard, key, first, is_copied, data[first : last + window]
+                    merged.append([first, last, *destination])
+            for first, last, shard, is_crowded in merged:
+                yield _Piece(shard, key, offset + first, is_crowded, has_copy, data[first : last + window])
+
+    schema = "shard bigint, key binary, first int, is_crowded boolean, has_copy boolean, data binary"
+    return flat_map(lookup_join(parts, routes, _PART), cut, schema, whole_task=True)
+
+
+def _search(pieces: Sequence[_Piece], window: int) -> Iterator[tuple]:
+    """Index some shards. Yields the runs of windows that have a long enough match, and the parts to hand on."""
+    index = RunLengthIndex([piece.data for piece in pieces] + [piece.data for piece in pieces if piece.has_copy])
 
-    joined = lookup_join(texts, routes, ["key"]).select("key", F.col("is_copied") | F.col("has_twin"), "data", "routes")
-    return flat_map(joined, cut, "shard bigint, key binary, first int, is_copied boolean, data binary")
+    def runs(is_marked: np.ndarray) -> Iterator[tuple[_Piece, int, int]]:
+        edges = np.flatnonzero(np.diff(is_marked, prepend=False)).reshape(-1, 2)
+        holders = np.searchsorted(index.starts, edges[:, 0], side="right") - 1
+        placed = zip(holders.tolist(), (edges - index.starts[holders, None]).tolist())
+        return ((pieces[holder], start, end) for holder, (start, end) in placed if holder < len(pieces))
 
+    equals_earlier, equals_later = index.matching_statistics() >= window
+    for piece, start, end in runs(equals_earlier | equals_later):
+        yield piece.key, piece.first + start, piece.first + end - 1, None
 
-def _long_matches(pieces: Sequence[tuple], window: int) -> Iterator[tuple]:
-    """The text, first window and last window of each run of windows whose matching statistic reaches their length."""
-    strings = [data for *_, data in pieces] + [data for *_, is_copied, data in pieces if is_copied]
-    index = RunLengthIndex(strings)
-    edges = np.flatnonzero(np.diff(index.matching_statistics() >= window, prepend=False))
-    holders = np.searchsorted(index.starts, edges[::2], side="right") - 1
-    for holder, (start, end) in zip(holders.tolist(), (edges.reshape(-1, 2) - index.starts[holders, None]).tolist()):
-        if holder < len(pieces):
-            _, key, first, *_ = pieces[holder]
-            yield key, first + start, first + end - 1, None, None
+    is_crowded = np.zeros(len(equals_earlier), bool)
+    for piece, start in zip(pieces, index.starts.tolist()):
+        is_crowded[start : start + len(piece.data) - window + 1] = piece.is_crowded
+    for piece, start, end in runs(is_crowded & ~equals_earlier):
+        yield piece.key, piece.first + start, None, piece.data[start : end + window - 1]
 
 
 def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
-    """Repeated windows from ``first`` to ``last``, and the crowded pieces as they came, with their ``data``."""
+    """Repeated windows from ``first`` to ``last``, and the ``data`` from ``first`` on that must be searched again."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         waiting, size = [], 0
-        for shard, members in groupby(rows, itemgetter(0)):
-            if shard is None:
-                yield from ((key, first, None, is_copied, data) for _, key, first, is_copied, data in members)
-                continue
-            for piece in members:
+        for _, members in groupby(map(_Piece._make, rows), attrgetter("shard")):
+            for piece in dict.fromkeys(members):
                 waiting.append(piece)
-                size += len(piece[-1]) * (1 + piece[-2])
+                size += len(piece.data) * (1 + piece.has_copy)
             if size >= _INDEX_BYTES:
-                yield from _long_matches(waiting, window)
+                yield from _search(waiting, window)
                 waiting, size = [], 0
         if waiting:
-            yield from _long_matches(waiting, window)
-
-    sharded = pieces.repartition(F.coalesce("shard", F.xxhash64("key", "first"))).sortWithinPartitions("shard")
-    schema = "key binary, first int, last int, is_copied boolean, data binary"
-    return flat_map(sharded, search, schema, whole_task=True)
-
-
-def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[int]) -> DataFrame:
-    """Ranges from ``first`` to ``last`` of the windows of each ``key`` whose bytes also start somewhere else."""
-    anchor_bytes, *longer = anchor_lengths
-    segments = ScratchTable(_segments(texts, window, anchor_bytes))
-    routes = ScratchTable(_routes(segments.rows, MAX_SEGMENTS if longer else math.inf))
-    segments.discard()
-    searched = ScratchTable(_search_shards(_pieces(texts, routes.rows, window), window), crowded=F.count("data"))
-    routes.discard()
-    found = searched.rows.where(F.col("last").isNotNull()).select("key", "first", "last")
-    if not searched.totals["crowded"]:
-        return found
-
-    crowded = searched.rows.where(F.col("last").isNull())
-    distinct = crowded.groupBy("data").agg(((F.count("*") > 1) | F.max("is_copied")).alias("is_copied"))
-    within = _repeated_windows(materialize(distinct.withColumn("key", digest("data"))), window, longer)
-    places = crowded.select(digest("data").alias("key"), F.col("key").alias("text"), F.col("first").alias("offset"))
-    moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("first", "last")]
-    return found.union(lookup_join(places, within, ["key"]).select("text", *moved))
-
-
-def _covered(ranges: Column, window: int) -> Column:
-    """The maximal runs of bytes that sorted, disjoint ranges of windows cover."""
-
-    def is_apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later["first"] > earlier["last"] + window, F.lit(True))
-
-    opening = F.filter(ranges, lambda this, at: is_apart(F.get(ranges, at - 1), this))
-    closing = F.filter(ranges, lambda this, at: is_apart(this, F.get(ranges, at + 1)))
-    return F.zip_with(
-        opening, closing, lambda one, other: F.struct(one["first"].alias("start"), (other["last"] + window).alias("end"))
-    )
+            yield from _search(waiting, window)
+
+    sharded = pieces.repartition("shard").sortWithinPartitions("shard")
+    return flat_map(sharded, search, "key binary, first int, last int, data binary", whole_task=True)
+
+
+def _repeated_windows(parts: DataFrame, window: int) -> DataFrame:
+    """Ranges from ``first`` to ``last``, which may overlap, of the repeated windows of each ``key``."""
+    anchor_lengths, found = [math.ceil(window / 3), window - window // 16, *[window] * _WHOLE_WINDOW_PASSES], []
+    for number, anchor_bytes in enumerate(anchor_lengths, 1):
+        segments = ScratchTable(_segments(parts, window, anchor_bytes))
+        routes = ScratchTable(_routes(segments.rows, MAX_SEGMENTS if number < len(anchor_lengths) else math.inf))
+        segments.discard()
+        searched = ScratchTable(_search_shards(_pieces(parts, routes.rows, window), window), again=F.count("data"))
+        routes.discard()
+        found.append(searched.rows.select("key", "first", "last").dropna())
+        if not searched.totals["again"]:
+            break
+        parts = searched.rows.select("key", F.col("first").alias("offset"), "data").dropna()
+    return stack(found)
+
+
+def _covered(ranges: DataFrame, window: int) -> DataFrame:
+    """Each ``key`` with its ``repeats``: the maximal runs of bytes that its ranges of windows cover."""
+    spans = ranges.select("key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+    return merged_spans(spans, "key").withColumnRenamed("spans", "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -187,15 +205,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     replace any of the same name, and an empty table gives no rows.
     """
     data = or_empty("text").cast("binary")
-    texts = docs.select(digest(data).alias("key"), F.lit(False).alias("is_copied"), data.alias("data"))
-    # The last pass takes every shard as it is: by then equal segments have been merged, and few can differ.
-    anchor_lengths = [math.ceil(min_bytes / 3), min_bytes - min_bytes // 16, min_bytes, min_bytes]
-    repeats = materialize(
-        _repeated_windows(texts, min_bytes, anchor_lengths)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges"))
-        .select("key", _covered(F.col("ranges"), min_bytes).alias("repeats"))
-    )
+    texts = docs.select(digest(data).alias("key"), F.lit(0).alias("offset"), data.alias("data"))
+    repeats = materialize(_covered(_repeated_windows(texts, min_bytes), min_bytes))
     marked = lookup_join(packed(docs, key=digest(data)), repeats, ["key"], "left")
     kept = cut_out(or_empty("row.text"), F.col("repeats"))
     return unpacked(marked, repeats=F.coalesce("repeats", F.array()), kept=kept)

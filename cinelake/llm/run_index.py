@@ -77,10 +77,13 @@ class RunLengthIndex:
         return np.minimum(lengths, limits)
 
     def matching_statistics(self) -> np.ndarray:
-        """For each position, the length of the longest string from there that also starts somewhere else."""
+        """For each position, its longest match with a suffix that sorts before it, and with one that sorts after it.
+
+        The greater of the two is the length of the longest string from there that also starts somewhere else.
+        """
         above, below = self.last_samples[:-1], self.first_samples[1:]
-        lengths = self._common_lengths(above, below)
-        match_ends = np.arange(self.run_lengths.sum())
-        match_ends[above] += lengths
-        match_ends[below] = np.maximum(match_ends[below], below + lengths)
-        return np.maximum.accumulate(match_ends) - np.arange(len(match_ends))
+        lengths, positions = self._common_lengths(above, below), np.arange(self.run_lengths.sum())
+        match_ends = np.tile(positions, (2, 1))
+        match_ends[0, below] += lengths
+        match_ends[1, above] += lengths
+        return np.maximum.accumulate(match_ends, axis=1) - positions
