@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.words import words
 from cinelake.operators.ordering import with_running_total
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.skew import lookup_join, spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import best_ratings, title_ids
 from cinelake.plans.marts import identified
@@ -21,7 +21,7 @@ def index_names(titles: DataFrame, akas: DataFrame, ratings: DataFrame) -> DataF
     names = identified(own_names.unionByName(akas.select("tconst", "title")))
     audiences = title_ids(titles).join(best_ratings(ratings), "tconst", "left").fillna(0, "number_of_votes")
     mentions = materialize(
-        lookup_join(names, audiences, ["tconst"])
+        spread_join(names, audiences, ["tconst"])
         .select(F.explode(words(F.col("title"))).alias("word"), "tconst", "number_of_votes")
         .distinct()
     )

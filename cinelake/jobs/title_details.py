@@ -9,7 +9,7 @@ from cinelake.operators.skew import lookup_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import about_titles, attributed, best_ratings, listed_people, person_names, title_names
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import materialize, scratch_folder
+from cinelake.sources.scratch import scratch_folder
 from cinelake.sources.sinks import Warehouse
 
 TITLE_DETAILS = "title_details"
@@ -33,7 +33,7 @@ def _cast_summaries(titles: DataFrame, credits: DataFrame, people: DataFrame) ->
         .agg(F.count("*").alias("cast_size"), F.min(F.struct("billing", "nconst")).nconst.alias("lead_nconst"))
     )
     names = person_names(people).toDF("lead_nconst", "lead_name")
-    return lookup_join(materialize(summaries), names, ["lead_nconst"], "left")
+    return lookup_join(summaries, names, ["lead_nconst"], "left")
 
 
 def title_details(cleaned: Mapping[str, DataFrame]) -> DataFrame:

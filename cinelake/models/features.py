@@ -13,7 +13,7 @@ from cinelake.functions.cells import decade
 from cinelake.functions.lists import filled_items, trimmed_items
 from cinelake.functions.words import words
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import lookup_join, with_totals
+from cinelake.operators.skew import spread_join, with_totals
 from cinelake.plans.marts import identified
 from cinelake.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def title_features(examples: DataFrame, titles: DataFrame, crew: DataFrame, fami
         return lists.select("tconst", "family", F.explode("values").alias("value"))
 
     features = stack([listed(titles, _title_families()), listed(crew, _crew_families())])
-    distinct = materialize(lookup_join(features, examples, ["tconst"]).distinct())
+    distinct = materialize(spread_join(features, examples, ["tconst"]).distinct())
     counted = with_totals(distinct, ["tconst"], features=F.count("*"))
     weight = F.least(FULL_WEIGHT_FEATURES / F.col("features"), F.lit(1.0))
     return materialize(counted.withColumn("weight", weight).drop("features"))

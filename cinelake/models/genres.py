@@ -30,7 +30,7 @@ def _learn_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
         .groupBy("family", "value", "genre")
         .agg(F.sum("weight").alias("seen"))
     )
-    counts = materialize(with_totals(counts, ["family", "value"], titles=F.max("seen")).dropna(subset="genre"))
+    counts = with_totals(counts, ["family", "value"], titles=F.max("seen")).dropna(subset="genre")
     seen, titles, prior = F.col("seen"), F.col("titles"), F.col("prior")
     chance_spread = F.sqrt(F.greatest(titles, F.lit(1)) * prior * (1 - prior))
     support = _log_odds((seen + PRIOR_TITLES * prior) / (titles + PRIOR_TITLES)) - _log_odds(prior)

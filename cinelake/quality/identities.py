@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.cells import first_that_applies
 from cinelake.functions.words import words
-from cinelake.operators.skew import lookup_join, with_totals
+from cinelake.operators.skew import lookup_join, spread_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, title_years
 from cinelake.plans.marts import identified
@@ -45,7 +45,7 @@ def find_impossible_credits(
         .groupBy("nconst")
         .agg(F.min(born).alias("birth_year"), F.max(died).alias("death_year"))
     )
-    parts = materialize(lookup_join(attributed(credits).select("tconst", "nconst"), lives, ["nconst"]).distinct())
+    parts = spread_join(attributed(credits).select("tconst", "nconst"), lives, ["nconst"]).distinct()
     year = F.col("start_year")
     conflict = first_that_applies(
         {"before_birth": year < F.col("birth_year"), "after_death": year - posthumous_years > F.col("death_year")}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.skew import lookup_join, spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, movies, title_years
 
@@ -17,7 +17,7 @@ def summarise_casts(credits: DataFrame, titles: DataFrame, people: DataFrame) ->
     """
     acted = attributed(credits).where(F.col("category").isin("actor", "actress"))
     parts = (
-        lookup_join(acted, title_years(movies(titles)), ["tconst"])
+        spread_join(acted, title_years(movies(titles)), ["tconst"])
         .groupBy("tconst", "start_year", "nconst", "category")
         .agg(F.bool_or(F.col("ordering") == 1).alias("is_lead"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.cells import decade
 from cinelake.functions.lists import all_items, trimmed_items
 from cinelake.operators.ordering import with_running_total
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.skew import lookup_join, spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import best_ratings, casts, listed_people, person_names, title_ids, title_names
 from cinelake.plans.marts import identified
@@ -26,7 +26,7 @@ def name_crew(crew: DataFrame, people: DataFrame) -> DataFrame:
         .where(F.col("nconst") != "")
     )
     return (
-        lookup_join(items, person_names(people), ["nconst"], "left")
+        spread_join(items, person_names(people), ["nconst"], "left")
         .groupBy("tconst", "crew_role", "nconst", "primary_name")
         .agg((F.min("offset") + 1).alias("list_position"))
         .select("tconst", "crew_role", "nconst", "list_position", "primary_name")
@@ -39,7 +39,7 @@ def resolve_known_for(people: DataFrame, all_titles: DataFrame, all_credits: Dat
     claims = people.dropna(subset="nconst").select("nconst", claimed_title.alias("tconst"))
     titles = title_names(all_titles).withColumn("in_catalogue", F.lit(True))
     return (
-        lookup_join(claims, titles, ["tconst"], "left")
+        spread_join(claims, titles, ["tconst"], "left")
         .distinct()
         .join(casts(all_credits).withColumn("is_credited", F.lit(True)), ["tconst", "nconst"], "left")
         .fillna(False, ["in_catalogue", "is_credited"])
@@ -55,7 +55,7 @@ def count_professions(people: DataFrame) -> DataFrame:
         decade(F.min("birth_year")).alias("birth_decade"), F.max("death_year").alias("death_year")
     )
     return (
-        lookup_join(trades, lives, ["nconst"])
+        spread_join(trades, lives, ["nconst"])
         .distinct()
         .groupBy("profession", "birth_decade")
         .agg(F.count("*").alias("people_count"), F.count("death_year").alias("deceased_count"))
@@ -67,7 +67,7 @@ def rank_directors(crew: DataFrame, titles: DataFrame, ratings: DataFrame) -> Da
     rated = best_ratings(ratings).join(title_ids(titles), "tconst")
     votes = F.col("number_of_votes")
     totals = materialize(
-        lookup_join(listed_people(crew, "directors"), rated, ["tconst"])
+        spread_join(listed_people(crew, "directors"), rated, ["tconst"])
         .distinct()
         .groupBy("nconst")
         .agg(

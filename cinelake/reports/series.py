@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.ordering import with_neighbours
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.skew import lookup_join, spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import PLAUSIBLE_YEARS, best_ratings
 from cinelake.plans.marts import identified
-from cinelake.sources.scratch import materialize
 
 SERIES_TYPES = ("TvSeries", "TvMiniSeries")
 
@@ -49,7 +48,7 @@ def rate_seasons(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
     rating, votes = F.col("average_rating"), F.col("number_of_votes")
     best_first = F.when(rating.isNotNull(), F.struct(-rating, -votes, "tconst"))
     seasons = (
-        lookup_join(listed, best_ratings(ratings), ["tconst"], "left")
+        spread_join(listed, best_ratings(ratings), ["tconst"], "left")
         .distinct()
         .groupBy("parent_tconst", "season_number")
         .agg(
@@ -88,7 +87,7 @@ def viewing_order(episodes: DataFrame) -> DataFrame:
 
 def fit_rating_trends(episodes: DataFrame, ratings: DataFrame, min_episodes: int = 3) -> DataFrame:
     """Each series' first and last rated episode in viewing order, and its least-squares change per episode."""
-    ordered = materialize(viewing_order(episodes).select("parent_tconst", "tconst", "series_position"))
+    ordered = viewing_order(episodes).select("parent_tconst", "tconst", "series_position")
     rating, position = F.col("average_rating"), F.col("series_position")
     return (
         lookup_join(ordered, best_ratings(ratings), ["tconst"])
