@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.frames import stack
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import daily_readings, is_usable_rating, reading, title_names
 from cinelake.sources.scratch import scratch_folder
@@ -27,18 +26,16 @@ def apply_load(table: VersionedTable, load: DataFrame, label: str) -> None:
     the order of loads does not matter. Only the stored rows of the load's titles are compared, and only
     those that change are written.
     """
-    loaded = load.where(is_usable_rating()).withColumn("first_dump_date", F.col("dump_date"))
-    stored = table.read(keys=loaded.select("tconst").distinct()).withColumn("is_stored", F.lit(True))
-    merged = (
-        stack([stored, loaded])
+    loaded = (
+        load.where(is_usable_rating())
         .groupBy("tconst")
-        .agg(
-            F.struct(F.max(reading()).alias("newest"), F.min("first_dump_date").alias("first_dump_date")).alias("now"),
-            F.max(F.when(F.col("is_stored"), F.struct(reading().alias("newest"), "first_dump_date"))).alias("before"),
-        )
+        .agg(F.max(reading()).alias("loaded"), F.min("dump_date").alias("loaded_since"))
     )
-    changed = merged.where(~F.col("now").eqNullSafe(F.col("before")))
-    table.upsert(changed.select("tconst", "now.newest.*", "now.first_dump_date"), label)
+    stored = table.read(keys=loaded).select("tconst", reading().alias("stored"), "first_dump_date")
+    is_news = (F.col("loaded") > F.col("stored")) | (F.col("loaded_since") < F.col("first_dump_date"))
+    merged = {"newest": F.greatest("loaded", "stored"), "first_dump_date": F.least("loaded_since", "first_dump_date")}
+    changed = loaded.join(stored, "tconst", "left").where(F.col("stored").isNull() | is_news).withColumns(merged)
+    table.upsert(changed.select("tconst", "newest.*", "first_dump_date"), label)
 
 
 def apply_loads(table: VersionedTable, history: DataFrame) -> None:
