@@ -32,12 +32,16 @@ def translated(text: str, table: np.ndarray) -> np.ndarray:
     return np.concatenate([points[:1], points[1:][~(is_space[1:] & is_space[:-1])]])
 
 
-def blocks(text: str | None) -> Iterator[str]:
-    """The whole text in pieces that end at white space, so that the arrays made from a long text stay small."""
+def blocks(text: str | None, whole_words: bool = False) -> Iterator[str]:
+    """The whole text in pieces that end at white space, so that the arrays made from a long text stay small.
+
+    A whole block without any white space is cut where it ends, unless ``whole_words`` forbids that.
+    """
     start = 0
     while text and start < len(text):
-        gap = _WHITE_SPACE.search(text, start + BLOCK_CHARS)
-        end = gap.end() if gap else len(text)
+        latest = len(text) if whole_words else start + 2 * BLOCK_CHARS
+        gap = _WHITE_SPACE.search(text, start + BLOCK_CHARS, latest)
+        end = gap.end() if gap else latest
         yield text[start:end]
         start = end
 

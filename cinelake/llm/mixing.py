@@ -51,7 +51,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
 
 
 def _source_targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``key``, ``source_size`` and ``target``. Only totals reach the driver, however many there are."""
+    """Each source's ``key``, ``source_size`` and ``target``. Only totals leave the executors."""
     sizes = measured.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = ScratchTable(_weighted(sizes, recipe.weights), words=F.sum("source_size"), weight=F.sum("weight"))
     wanted, ceiling = recipe.volume * (sources.totals["words"] or 0), float(recipe.max_epochs) * F.col("source_size")

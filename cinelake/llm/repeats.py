@@ -90,17 +90,17 @@ def _segments(parts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 def _routes(segments: DataFrame, max_segments: float) -> DataFrame:
     """Per part, the segments whose anchor occurs again, each with its ``shard`` and whether that ``is_crowded``."""
-    draw, lanes = F.xxhash64(*_PART), F.col("lanes")
-    home = draw.bitwiseAND(-_STRETCHES_PER_TEXT) + F.shiftright("first", _STRETCH_BITS)
-    # A power of two, so that neighbouring anchors mostly deal a text to the same shard.
+    stretch = F.xxhash64(*_PART).bitwiseAND(-_STRETCHES_PER_TEXT) + F.shiftright("first", _STRETCH_BITS)
+    lanes = F.col("lanes")
+    # A power of two, so that neighbouring anchors mostly deal a stretch to the same shard.
     lane_count = F.pow(2, F.ceil(F.log2(F.greatest(F.col("segments") / max_segments, F.lit(1))))).cast("bigint")
     shared = (
         segments.groupBy("anchor")
-        .agg(F.count("*").alias("segments"), F.max("recurs").alias("recurs"), F.min(home).alias("home"))
+        .agg(F.count("*").alias("segments"), F.max("recurs").alias("recurs"), F.min(stretch).alias("home"))
         .where((F.col("segments") > 1) | F.col("recurs"))
         .select("anchor", "home", lane_count.alias("lanes"))
     )
-    shard = F.xxhash64("home", lanes, F.pmod(draw, lanes))
+    shard = F.xxhash64("home", lanes, F.pmod(F.xxhash64(stretch), lanes))
     route = F.struct("first", "last", shard.alias("shard"), (lanes > 1).alias("is_crowded"))
     return (
         lookup_join(segments, shared, ["anchor"])

@@ -37,7 +37,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle.
     """
     votes, shingles, words = np.zeros(BITS, np.int64), 0, []
-    for block in blocks(text):
+    for block in blocks(text, whole_words=True):
         words = words[max(len(words) - shingle_words + 1, 0) :] + block.encode().lower().split()
         joined = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(HASH_SEED)), "<u8")

@@ -106,8 +106,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max
     """Learn terms, exception phrases and weights from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     At most ``per_class`` texts of each class are used, and at most ``max_terms`` terms and as many exceptions are
-    learned, which bounds what reaches the driver. Null labels and ids are skipped, an id labelled both ways is toxic,
-    and copies of a text count once. Without examples of both classes the lexicon has no terms.
+    learned, which bounds what leaves the executors. Null labels and ids are skipped, an id labelled both ways is
+    toxic, and copies of a text count once. Without examples of both classes the lexicon has no terms.
     """
     examples = _examples(docs, labels, per_class)
     terms = _candidate_terms(examples, max_terms)

@@ -74,6 +74,12 @@ def test_the_query_equals_brute_force(spark, small_catalogue):
     assert_rows(queries.repeated_passages(spark, small_catalogue), expected)
 
 
+def test_very_long_periodic_texts_are_cut_into_small_shards(spark):
+    line, size = prose(1, 200), 3_000_000
+    found = removal(documents(spark, [f"<{'a' * size}>", f"({line * 2000})"]), 400)
+    assert_rows(found, [(0, ([(1, size + 1)], b"<>")), (1, ([(1, 2000 * len(line) + 1)], b"()"))])
+
+
 def test_odd_rows_and_no_rows(spark):
     ids, texts, *_ = zip(*odd_rows())
     assert_rows(removal(odd_documents(spark), 400), zip(ids, plain_removal(texts, 400)))
