@@ -175,7 +175,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the row with the least id. A hash of the row decides between equal ids, and null ids come last.
     """
     firsts = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(F.min("member").alias("member"))
+    # With plain columns as its key, the join reuses the shuffle of the window.
+    key = {"id": F.coalesce("member.doc_id", F.lit(0)), "row_hash": F.col("member.row_hash")}
     # Spark applies this filter before the shuffle too, so a task sends one of any number of repeats.
-    number = F.row_number().over(Window.partitionBy("member").orderBy("row.doc_id"))
-    single = packed(docs, member=_member(docs)).withColumn("number", number).where(F.col("number") == 1)
-    return unpacked(single.join(firsts, "member", "left_semi"))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy("row.doc_id"))
+    keyed = packed(docs, member=_member(docs)).withColumns(key)
+    single = keyed.withColumn("number", number).where(F.col("number") == 1)
+    return unpacked(single.join(firsts.withColumns(key), list(key), "left_semi"))
