@@ -29,8 +29,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
 )
-# Class names that start with these describe a layout or a topic, as in "has-sidebar" and "tag-cookies".
-_DESCRIBING = ("category-", "has-", "no-", "tag-", "with-", "without-")
+# Class names that describe a layout, a topic or a state, such as "has-sidebar", "tag-cookies" and "comments-open".
+_DESCRIBING = re.compile(r"(category|has|no|tag|with|without)-.*|.*-(closed|disabled|enabled|free|open)")
 
 _TOKEN = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/<>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -92,7 +92,7 @@ def _declared_roles(attributes: str) -> tuple[bool, bool]:
     """Whether the attributes mark an element as furniture, and as the main content."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    words = (word for name in names if not name.startswith(_DESCRIBING) for word in re.split("[^a-z]+", name))
+    words = (word for name in names if not _DESCRIBING.fullmatch(name) for word in re.split("[^a-z]+", name))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return is_hidden or not _FURNITURE_WORDS.isdisjoint(words), values.get("role") == "main"
 

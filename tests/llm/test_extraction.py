@@ -16,6 +16,7 @@ SINGLE_PAGES = {
     "<nav>m</nav><main><article><header><h1>T</h1>by</header><p>a</p><aside>s</aside></article></main>x": "T\na",
     '<article><p>a <span class="ad-slot">buy</span>b</p><div id="comments"><article>c</article></div></article>': "a b",
     '<body class="nav-open"><div class="has-sidebar"><p title="a>b">a</p><p hidden>h</p><a href=/>Home</a></div>': "a",
+    'x<article class="post tag-cookies comments-open">a</article>': "a",
     "<form><nav>m</nav><main><p>a</p><form>search</form></main></form>": "a",
     '<ul><li class="ad">x<li>a<ul><li>b</ul></ul><table><tr><td>c<td>d<tr><td>e</table></i>': "a\nb\nc\nd\ne",
     "<div>" * 50_000 + "deep": "deep",
