@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
@@ -16,7 +17,21 @@ def write_corpus(folder, rows) -> str:
     return str(folder)
 
 
-def test_the_decisions_of_every_stage_reach_the_mix(spark, tmp_path):
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Lose all shuffle output and cached blocks before every write."""
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet
+
+    def lose_and_write(*args, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+
+
+def test_the_decisions_of_every_stage_reach_the_mix(spark, tmp_path, losing_executors):
     # The password is made up for the test.
     texts = [prose(1, 200), "1 2 3", prose(1, 200), f"{prose(2, 200)} {ITEM}", f"{prose(3, 199)} password=k3x9v1q7"]
     rows = [(number, text, lang, "only", size) for number, text, lang, _, size in document_rows(texts)]
