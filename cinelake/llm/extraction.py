@@ -1,11 +1,12 @@
 """The main text of web pages, without their site's template.
 
 A first scan hashes the subtree of every block element, and Spark counts on how many pages of a host each occurs.
-A second scan deletes the subtrees that recur on many. Counting cannot see what changes from page to page, such as
-adverts and reader comments, nor anything on a host with very few pages; so what the markup itself declares not to be
-content goes as well.
+A second scan deletes the subtrees that recur on many. Adverts, menus and reader comments keep their tags but change
+their words from page to page, so the subtrees beside the story are also counted by their *outline*, a hash without the
+text. Counting sees nothing on a host with very few pages, so what the markup declares not to be content goes as well.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from cinelake.llm.batches import flat_map, per_row
 from cinelake.llm.columns import packed, unpacked, url_host
-from cinelake.llm.markup import Block, Page
+from cinelake.llm.markup import Block, Element, Page
 from cinelake.operators.skew import lookup_join
 from cinelake.sources.scratch import materialize
 
@@ -30,11 +31,45 @@ class TemplateRule:
     Attributes:
         min_pages, min_share: It must be on this many of the host's pages, and on this share of them.
         article_share: The share that it takes within an ``article`` element, where text is more likely to be meant.
+        outline_share: The share on which a subtree's outline must stand beside the story, if its text does not recur.
     """
 
     min_pages: int = 3
     min_share: float = 0.3
     article_share: float = 0.9
+    outline_share: float = 0.6
+
+
+def _story(page: Page) -> Element | None:
+    """The smallest element around the headline that is an article or has most of the page's text outside links."""
+    prose = Counter()
+    for block in page.blocks:
+        prose[block.element] += max(len(block.text) - block.linked, 0)
+    for element in reversed(page.elements):
+        prose[element.block] += prose[element]
+    story = next((element.block for element in page.elements if element.tag == "h1" and not element.furniture), None)
+    while story and story.tag != "article" and 2 * prose[story] <= prose[page.elements[0]]:
+        story = story.block
+    return story
+
+
+def _outlines(page: Page) -> dict[Element, int]:
+    """For each outermost subtree beside the story, a hash of its block tags. A list has one outline at any length.
+
+    A page without a headline has none, since nothing tells its story from the rest.
+    """
+    story = ancestor = _story(page)
+    around = set()
+    while ancestor and (ancestor := ancestor.block):
+        around.add(ancestor)
+    within, outlines = defaultdict(set), {}
+    for element in reversed(page.elements if around else ()):
+        if element.subtree is not None and not (element.in_article or element is story or element in around):
+            outline = xxh3_64_intdigest("\1".join(["", element.tag, *sorted(within[element])]).encode()) >> 1
+            within[element.block].add(hex(outline))
+            if element.block in around:
+                outlines[element] = outline
+    return outlines
 
 
 def _declared_content(page: Page, blocks: list[Block]) -> list[Block]:
@@ -52,7 +87,8 @@ def _declared_content(page: Page, blocks: list[Block]) -> list[Block]:
 
 def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule) -> tuple[str, int]:
     """A page's main text, and how many of its blocks were deleted as template."""
-    page, deleted = Page(html), set()
+    page = Page(html)
+    deleted = {element for element, outline in _outlines(page).items() if shares.get(outline, 0) >= rule.outline_share}
     for element in page.elements:
         needed = rule.article_share if element.in_article else rule.min_share
         if element.block in deleted or shares.get(element.subtree, 0) >= needed:
@@ -67,7 +103,7 @@ def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """For the hash of each host, ``site``, its ``template``: the recurring subtrees and their shares of its pages.
+    """For the hash of each host, ``site``, its ``template``: the recurring hashes and their shares of its pages.
 
     The least share bounds a template to a few times the subtrees of an average page.
     """
@@ -76,7 +112,7 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         for site, html in rows:
             page = Page(html)
             content = "\n".join(block.text for block in _declared_content(page, page.blocks))
-            hashes = {element.subtree for element in page.elements} - {None}
+            hashes = {element.subtree for element in page.elements}.union(_outlines(page).values()) - {None}
             yield site, xxh3_64_intdigest(content.encode()) >> 1, [_EVERY_PAGE, *hashes]
 
     hosted = pages.where(url_host("url") != "").select(F.xxhash64(url_host("url")).alias("site"), "html")

@@ -43,6 +43,28 @@ def test_an_unmarked_template_is_found_by_counting_per_host(spark):
     assert texts_of(spark, pages) == [*expected[:6], f"Welcome\nto us\n{expected[6]}"]
 
 
+def test_an_unmarked_template_whose_words_change_is_found_by_its_outline(spark):
+    def page(seed: int) -> str:
+        offers = "".join(f"<li>{prose(100 * seed + item, 3)}" for item in range(1, seed + 2))
+        rare = f"<blockquote>{prose(seed + 30, 4)}</blockquote>" * (seed == 0)
+        story = f"<div><h1>Title {seed}</h1><div>Lead {seed}</div><div><p>{prose(seed, 80)}</div></div>"
+        return f"<div><ul>{offers}</ul></div>{story}{rare}<div>{prose(seed + 50, 5)}</div>"
+
+    pages = [(f"http://a.test/{seed}", page(seed)) for seed in range(6)] + [("http://b.test/", page(1))]
+    expected = [f"Title {seed}\nLead {seed}\n{prose(seed, 80)}" for seed in range(6)]
+    alone = "\n".join([prose(101, 3), prose(102, 3), expected[1], prose(51, 5)])
+    assert texts_of(spark, pages) == [f"{expected[0]}\n{prose(30, 4)}", *expected[1:], alone]
+
+
+def test_a_body_that_is_seldom_shorter_than_its_lead_is_no_template(spark):
+    def blocks(seed: int) -> list[str]:
+        return [f"Title {seed}", prose(seed, 20), prose(seed + 20, 5 if seed < 4 else 90)]
+
+    layout = "<div><h1>{}</h1><p>{}</div><div><p>{}</div>"
+    pages = [("http://a.test/", layout.format(*blocks(seed))) for seed in range(10)]
+    assert texts_of(spark, pages) == ["\n".join(blocks(seed)) for seed in range(10)]
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(seed: int) -> str:
         return f"<article><p>{prose(seed, 30)}</p>{'<p>A saying.</p>' * (seed % 2)}<p>Follow us.</p></article>"
@@ -64,8 +86,9 @@ def test_the_query_returns_each_article(spark, medium_catalogue):
         text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
         return page["page_id"], page["url"], text, len(text)
 
-    found = queries.page_texts(spark, medium_catalogue).drop("template_blocks")
-    assert_rows(found, map(expected, stored_rows(medium_catalogue, "pages")))
+    found = queries.page_texts(spark, medium_catalogue).collect()
+    assert_rows([row[:4] for row in found], map(expected, stored_rows(medium_catalogue, "pages")))
+    assert sum(row.template_blocks > 0 for row in found) > len(found) / 2
 
 
 def test_no_pages(spark):
