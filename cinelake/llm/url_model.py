@@ -2,7 +2,7 @@
 
 Each is a variable-order Markov model over UTF-8 bytes with Witten-Bell smoothing: a context is kept only if it is
 frequent, and a prediction falls back on shorter ones. The mean log-likelihood difference per byte is turned into a
-probability by a logistic curve, fitted on URLs that the counts have not seen (Platt scaling).
+probability by a logistic curve, fitted on hosts that the counts have not seen (Platt scaling).
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.batches import python_rows
-from cinelake.llm.columns import or_empty
+from cinelake.llm.columns import or_empty, url_host
 from cinelake.sources.scratch import ScratchTable
 
 MAX_ORDER = 5
@@ -100,8 +100,11 @@ def _count_grams(examples: DataFrame) -> DataFrame:
                 columns = [marked >> 1, counts * (1 - (marked & 1)), counts * (marked & 1)]
                 yield pa.record_batch(columns, ["gram", "accepted", "rejected"])
 
-    counted = examples.mapInArrow(count, "gram bigint, accepted bigint, rejected bigint")
-    return counted.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    return examples.mapInArrow(count, "gram bigint, accepted bigint, rejected bigint")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
 def _frequent_contexts(counts: DataFrame, max_grams: int) -> UrlModel:
@@ -140,27 +143,44 @@ def _platt_scaling(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarra
     return float(line[0]), float(line[1])
 
 
-def fit_url_model(examples: DataFrame, max_grams: int = 1_000_000) -> UrlModel:
-    """Learn from all distinct examples of ``url`` and ``is_rejected``; rows with a null in either are skipped.
+def _has_both_classes(model: UrlModel) -> bool:
+    return bool(model.counts.any(axis=0).all())
+
+
+def _calibration(model: UrlModel, unseen: DataFrame) -> tuple[float, float]:
+    """The slope and intercept that fit the model's ratios of examples that it has not counted.
 
-    A fifth of the URLs calibrate the counts of the others. If that fifth lacks a class, the ratio stays as it is. If
-    the others do, there is nothing to compare and every URL gets one half. ``max_grams`` bounds the model, which every
-    task holds, by leaving out the rarest contexts.
+    They stay as they are if either lacks a class, or if the ratio tells these examples apart no better than chance.
     """
-    is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    distinct = ScratchTable(examples.select("url", "is_rejected").dropna().distinct())
-    model = _frequent_contexts(_count_grams(distinct.rows.where(~is_held_out)), max_grams)
-    if not model.counts.any(axis=0).all():
-        model = UrlModel(model.grams[:0], model.counts[:0])
     # Smoothing bounds the ratio, and so the number of its rounded values.
-    histogram = (
-        distinct.rows.where(is_held_out)
-        .groupBy(F.round(model.ratio("url"), _RATIO_DECIMALS))
-        .agg(F.count_if(~F.col("is_rejected")), F.count_if("is_rejected"))
+    histogram = unseen.groupBy(F.round(model.ratio("url"), _RATIO_DECIMALS)).agg(
+        F.count_if(~F.col("is_rejected")), F.count_if("is_rejected")
     )
     ratios, accepted, rejected = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
+    if _has_both_classes(model) and accepted.any() and rejected.any():
+        slope, intercept = _platt_scaling(ratios, accepted, rejected)
+        if slope > 0:
+            return slope, intercept
+    return model.slope, model.intercept
+
+
+def fit_url_model(examples: DataFrame, max_grams: int = 1_000_000) -> UrlModel:
+    """Learn from all distinct examples of ``url`` and ``is_rejected``; rows with a null in either are skipped.
+
+    The model is meant for hosts that no example names, of which it can be less sure. So it takes its calibration from
+    a trial, in which a fifth of the hosts are judged by the counts of the others. If the examples lack a class, there
+    is nothing to compare and every URL gets one half. ``max_grams`` bounds the model, which every task holds, by
+    leaving out the rarest contexts.
+    """
+    site = F.coalesce(F.nullif(url_host("url"), F.lit("")), "url")
+    is_held_out = F.pmod(F.xxhash64(site), F.lit(_CALIBRATION_FOLDS)) == 0
+    distinct = ScratchTable(examples.select("url", "is_rejected", is_held_out.alias("is_held_out")).dropna().distinct())
+    held_out = distinct.rows.where("is_held_out")
+    trial = ScratchTable(_summed(_count_grams(distinct.rows.where(~F.col("is_held_out")))))
+    slope, intercept = _calibration(_frequent_contexts(trial.rows, max_grams), held_out)
+    model = _frequent_contexts(_summed(trial.rows.union(_count_grams(held_out))), max_grams)
     distinct.discard()
-    if not (len(model.grams) and accepted.any() and rejected.any()):
-        return model
-    slope, intercept = _platt_scaling(ratios, accepted, rejected)
+    trial.discard()
+    if not _has_both_classes(model):
+        return UrlModel(model.grams[:0], model.counts[:0])
     return replace(model, slope=slope, intercept=intercept)

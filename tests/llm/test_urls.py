@@ -52,7 +52,7 @@ def test_urls_without_a_rule_are_judged_by_their_look(spark):
 def test_the_ratio_equals_plain_witten_bell_models_and_pruning_bounds_the_model(spark):
     rows = [(url, lang == "fr") for lang in ("en", "fr") for url in made_up_urls(range(40), "org", lang)]
     examples = frame(spark, rows, "url string, is_rejected boolean")
-    counted = examples.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).distinct().collect()
+    counted = set(rows)
 
     def grams(url: str) -> list[bytes]:
         padded = b"\xfe" * 5 + url.encode() + b"\xff"
@@ -72,6 +72,17 @@ def test_the_ratio_equals_plain_witten_bell_models_and_pruning_bounds_the_model(
     assert 0 < len(fit_url_model(examples, max_grams=300).grams) <= 300
 
 
+def test_hosts_that_were_only_learned_by_heart_give_no_confidence_in_new_ones(spark):
+    def pages_of(hosts: range):
+        urls = [(f"http://{prose(host, 3).replace(' ', '')}.test/", host % 2 == 0) for host in hosts]
+        rows = [(f"{url}{page}", is_rejected) for url, is_rejected in urls for page in range(8)]
+        return frame(spark, rows, "url string, is_rejected boolean")
+
+    error = fit_url_model(pages_of(range(300))).rejection("url") - F.col("is_rejected").cast("int")
+    # A forecast of one half has a mean squared error of a quarter.
+    assert pages_of(range(1000, 1200)).agg(F.avg(error * error)).first()[0] < 0.28
+
+
 def test_the_query_judges_every_page(spark, small_catalogue):
     ids = [(page["page_id"],) for page in stored_rows(small_catalogue, "pages")]
     assert_rows(queries.url_verdicts(spark, small_catalogue).where("rejection BETWEEN 0 AND 1").select("page_id"), ids)
