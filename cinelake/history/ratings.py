@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import daily_readings, is_usable_rating, reading, title_names
-from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.scratch import scratch_folder, scratch_scope
 from cinelake.sources.sinks import overwrite_folder
 from cinelake.sources.versioned import VersionedTable
 
@@ -19,18 +19,17 @@ def latest_ratings_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, key=["tconst"])
 
 
-def apply_load(table: VersionedTable, load: DataFrame, label: str) -> None:
-    """Insert a load's new titles and update the known ones, once per ``label``.
-
-    Stored and loaded rows compete on equal terms, so late and repeated rows never undo newer ones and
-    the order of loads does not matter. Only the stored rows of the load's titles are compared, and only
-    those that change are written.
-    """
-    loaded = (
-        load.where(is_usable_rating())
-        .groupBy("tconst")
+def _per_title(loads: DataFrame, *per: str) -> DataFrame:
+    """Each title's newest usable reading, ``loaded``, and its least dump date, ``loaded_since``."""
+    return (
+        loads.where(is_usable_rating())
+        .groupBy(*per, "tconst")
         .agg(F.max(reading()).alias("loaded"), F.min("dump_date").alias("loaded_since"))
     )
+
+
+def _upsert_news(table: VersionedTable, loaded: DataFrame, label: str) -> None:
+    """Compare the rows of :func:`_per_title` with the stored rows of their titles, and write those that change."""
     stored = table.read(keys=loaded).select("tconst", reading().alias("stored"), "first_dump_date")
     is_news = (F.col("loaded") > F.col("stored")) | (F.col("loaded_since") < F.col("first_dump_date"))
     merged = {"newest": F.greatest("loaded", "stored"), "first_dump_date": F.least("loaded_since", "first_dump_date")}
@@ -38,21 +37,35 @@ def apply_load(table: VersionedTable, load: DataFrame, label: str) -> None:
     table.upsert(changed.select("tconst", "newest.*", "first_dump_date"), label)
 
 
+def apply_load(table: VersionedTable, load: DataFrame, label: str) -> None:
+    """Insert a load's new titles and update the known ones, once per ``label``.
+
+    Stored and loaded rows compete on equal terms, so late and repeated rows never undo newer ones and
+    the order of loads does not matter. Only the stored rows of the load's titles are compared, and only
+    those that change are written.
+    """
+    _upsert_news(table, _per_title(load), label)
+
+
 def apply_loads(table: VersionedTable, history: DataFrame) -> None:
     """Apply the history in loads, one per calendar day of loading and oldest first, skipping finished ones.
 
     A load's label includes its size, so a day that has gained rows since it was applied is applied again.
-    The pending loads are sorted into folders first, so the history is not read anew for each.
+    One shuffle reduces all pending loads to a row per title and stores each in its own folder. So the history is not
+    read anew for each, and Spark knows a load's size when it plans the comparison.
     """
     spark = history.sparkSession
     rows = history.where(is_usable_rating()).withColumn("load_day", F.col("loaded_at").cast("date").cast("string"))
     # One row per calendar day.
     labels = {day: f"{day}-{size}" for day, size in rows.groupBy("load_day").count().collect()}
     pending = sorted(day for day, label in labels.items() if not table.has(label))
-    folder = scratch_folder(spark, "loads")
-    rows.where(F.col("load_day").isin(pending)).write.parquet(folder, mode="append", partitionBy="load_day")
-    for day in pending:
-        apply_load(table, spark.read.schema(history.schema).parquet(f"{folder}/load_day={day}"), labels[day])
+    loads = _per_title(rows.where(F.col("load_day").isin(pending)), "load_day")
+    reader = spark.read.schema(loads.drop("load_day").schema)
+    with scratch_scope():
+        folder = scratch_folder(spark, "loads")
+        loads.write.parquet(folder, mode="append", partitionBy="load_day")
+        for day in pending:
+            _upsert_news(table, reader.parquet(f"{folder}/load_day={day}"), labels[day])
 
 
 def rating_periods(history: DataFrame) -> DataFrame:
