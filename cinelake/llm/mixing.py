@@ -24,19 +24,23 @@ class Recipe:
         volume: The words of the mixture, as a multiple of the words of the corpus.
         max_epochs: No source is repeated more often than this. Its excess goes to the others, by their weights.
         seed: Decides which documents get the copy that the fraction of a rate asks for.
+        tolerance, trials: A few long documents can put a small source far off by chance. One that misses its target by
+            more than this share is drawn anew, in all this many times at most, and then its closest draw stands.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_epochs: float = 4.0
     seed: int = 0
+    tolerance: float = 0.01
+    trials: int = 24
 
 
 def _measures(seed: int) -> dict[str, Column]:
-    """A document's words, its draw between 0 and 1, and a key that joins the null source too and sorts it last."""
+    """A document's words, the hash behind its draws, and a key that joins the null source too and sorts it last."""
     return {
         "size": F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint"),
-        "draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53,
+        "ticket": F.xxhash64(F.lit(seed), "doc_id", "text"),
         "key": F.struct(F.col("source").isNull().alias("is_null"), F.col("source")),
     }
 
@@ -69,10 +73,28 @@ def _source_targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.rows.select("key", "source_size", F.least(ceiling, level * F.col("weight")).alias("target"))
 
 
-def _with_copies(measured: DataFrame, recipe: Recipe) -> DataFrame:
+def _copies(trial: Column) -> Column:
+    """The whole part of the ``rate``, and one more if the document's draw in this trial is below the fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64("ticket", trial.cast("int")), 11) / 2.0**53
+    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+
+
+def _source_draws(measured: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's target with its ``rate`` and the ``trial`` that stands. All trials are summed in one pass."""
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    return lookup_join(measured, _source_targets(measured, recipe), ["key"]).withColumn("copies", copies.cast("int"))
+    rates, target = _source_targets(measured, recipe).withColumn("rate", rate), F.col("target")
+    taken = F.array(*(F.sum(_copies(F.lit(trial)) * F.col("size")) for trial in range(recipe.trials)))
+    tried = lookup_join(measured, rates, ["key"]).groupBy(*rates.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda words: F.greatest(F.abs(words - target), recipe.tolerance * target))
+    return materialize(tried.select(*rates.columns, (F.array_position(misses, F.array_min(misses)) - 1).alias("trial")))
+
+
+def _measured(docs: DataFrame, seed: int) -> DataFrame:
+    return materialize(docs.select("doc_id", *(column.alias(name) for name, column in _measures(seed).items())))
+
+
+def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup_join(rows, sources, ["key"]).withColumn("copies", _copies(F.col("trial")))
 
 
 def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -84,8 +106,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null text has no words, and a source without words gets no copies. The null source is a source of its own.
     Repeated rows all count and are treated alike. Other columns are ignored, and an empty table gives no rows.
     """
-    measures = (column.alias(name) for name, column in _measures(recipe.seed).items())
-    planned = _with_copies(materialize(docs.select("doc_id", *measures)), recipe)
+    measured = _measured(docs, recipe.seed)
+    planned = _with_copies(measured, _source_draws(measured, recipe))
     return planned.select("doc_id", "key.source", "size", "source_size", "target", "copies")
 
 
@@ -94,6 +116,6 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``epoch`` numbers a row's copies from 0, and replaces any column of that name.
     """
-    planned = _with_copies(packed(docs, **_measures(recipe.seed)), recipe)
+    planned = _with_copies(packed(docs, **_measures(recipe.seed)), _source_draws(_measured(docs, recipe.seed), recipe))
     copies = F.posexplode(F.array_repeat(F.lit(True), "copies")).alias("epoch", "unit")
     return unpacked(planned.select("row", copies), epoch=F.col("epoch"))

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.llm import queries
 from cinelake.llm.mixing import Recipe, mix_sources, plan_mixture
@@ -35,11 +36,27 @@ def test_the_query_has_the_plain_targets_and_whole_copies(spark, medium_catalogu
     sizes = sizes_of((doc["text"], doc["source"]) for doc in docs.values())
     targets, rows = plain_targets(sizes), queries.source_mixture(spark, medium_catalogue).collect()
     assert len(rows) == len(docs)
+    taken = Counter()
     for row in rows:
         source = docs[row.doc_id]["source"]
+        taken[source] += row.taken
         rate = targets[source] / sizes[source]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
         assert row.taken in (math.floor(rate) * row["size"], math.ceil(rate) * row["size"])
+    assert taken == pytest.approx(targets, rel=0.05)
+
+
+def test_only_a_source_that_misses_its_target_is_drawn_anew(spark):
+    rows = [(number, "a " * (1 + number % 7) ** 2, "en", f"src{number % 30}", 0) for number in range(1200)]
+    docs = frame(spark, rows, DOCUMENTS)
+
+    def misses(trials: int) -> dict:
+        planned = plan_mixture(docs, Recipe([1], volume=0.5, tolerance=0.1, trials=trials))
+        return dict(planned.groupBy("source").agg(F.expr("abs(sum(copies * size) / max(target) - 1)")).collect())
+
+    once, balanced = misses(1), misses(24)
+    assert max(balanced.values()) <= 0.1 < max(once.values())
+    assert all(balanced[source] == miss for source, miss in once.items() if miss <= 0.1)
 
 
 def test_sources_come_near_their_targets_however_the_rows_are_split(spark):
