@@ -80,15 +80,18 @@ class Lexicon:
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> list[tuple[int, str]]:
-        """The start and the term of each match in a folded text that no exception covers."""
+        """The start and the term of each match in a folded text that no exception covers.
+
+        Of terms that start at the same word, such as a stem and a longer one, only the longest counts.
+        """
         found = self._automaton.iter(folded) if len(self._automaton) else ()
-        kept, excepted_to = [], -1
+        kept, excepted_to = {}, -1
         for start, is_term, last, term in sorted((at + 1 - size, bool(term), at, term) for at, (size, term) in found):
             if not is_term:
                 excepted_to = max(excepted_to, last)
             elif last > excepted_to:
-                kept.append((start, term))
-        return kept
+                kept[start] = term
+        return list(kept.items())
 
     def densities(self, folded: str) -> dict[str, float]:
         """Each matched term's count, divided by the root of the length in words.

@@ -1,5 +1,6 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled documents."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,19 @@ from cinelake.sources.scratch import ScratchTable
 _STEM_LENGTHS = range(3, 9)
 # A term must be this many times as frequent in toxic texts, and beyond chance by this log-likelihood.
 _MIN_LIFT, _MIN_EVIDENCE = 6, 9.0
-_SPARSITY, _SHRINKAGE, _FIT_STEPS = 2e-3, 2e-5, 400
+# How strongly each weight is pulled towards the mean of all, and towards zero.
+_POOLING, _SHRINKAGE = 3e-3, 2e-5
+_FIT_STEPS = 400
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> ScratchTable:
+def _sampling_offset(verdicts: DataFrame, per_class: int) -> float:
+    """What the log-odds of a toxic text lose when both classes are cut to ``per_class`` examples."""
+    toxic, clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    return math.log(max(toxic, per_class) / max(clean, per_class))
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame, per_class: int) -> ScratchTable:
     """At most ``per_class`` distinct ``folded`` texts for each value of ``toxic``, chosen by a hash of the id."""
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     classes = (verdicts.where(F.col("toxic") == toxic) for toxic in (True, False))
     chosen = stack(ids.orderBy(F.xxhash64("doc_id")).limit(per_class) for ids in classes)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -86,16 +94,21 @@ def _exception_phrases(examples: DataFrame, lexicon: Lexicon, max_phrases: int)
 
 
 def _fit_weights(texts: np.ndarray, terms: np.ndarray, densities: np.ndarray, toxic: np.ndarray, size: int):
-    """A logistic regression with sparse weights that cannot be negative, by accelerated projected gradient steps."""
+    """A logistic regression with weights that cannot be negative, by accelerated projected gradient steps.
+
+    Abusive terms come together, so a few could explain every example and leave the rest without weight. Pooling gives
+    a term the weight of the others unless the examples speak against that.
+    """
     # The bias is one more term, which every text has.
     texts, terms = np.append(texts, np.arange(len(toxic))), np.append(terms, np.full(len(toxic), size))
     densities, is_term = np.append(densities, np.ones(len(toxic))), np.arange(size + 1) < size
-    curvature = np.bincount(terms, densities * np.bincount(texts, densities)[texts], size + 1) / 4 + _SHRINKAGE
-    curvature[size] += 1
+    curvature = np.bincount(terms, densities * np.bincount(texts, densities)[texts], size + 1) / 4
+    curvature += np.where(is_term, _POOLING + _SHRINKAGE, 1)
     weights = ahead = np.zeros(size + 1)
     for step in range(_FIT_STEPS):
         errors = (1 + np.tanh(np.bincount(texts, densities * ahead[terms], len(toxic)) / 2)) / 2 - toxic
-        slope = np.bincount(terms, densities * errors[texts], size + 1) + is_term * (_SPARSITY + _SHRINKAGE * ahead)
+        pull = _POOLING * (ahead - ahead[:size].sum() / max(size, 1)) + _SHRINKAGE * ahead
+        slope = np.bincount(terms, densities * errors[texts], size + 1) + is_term * pull
         moved = ahead - slope / curvature
         moved[:size] = np.maximum(moved[:size], 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
@@ -106,10 +119,12 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max
     """Learn terms, exception phrases and weights from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     At most ``per_class`` texts of each class are used, and at most ``max_terms`` terms and as many exceptions are
-    learned, which bounds what leaves the executors. Null labels and ids are skipped, an id labelled both ways is
-    toxic, and copies of a text count once. Without examples of both classes the lexicon has no terms.
+    learned, which bounds what leaves the executors. The bias is corrected to the classes' shares of all labels, so a
+    score means the same however many there are. Null labels and ids are skipped, an id labelled both ways is toxic,
+    and copies of a text count once. Without examples of both classes the lexicon has no terms.
     """
-    examples = _examples(docs, labels, per_class)
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    examples = _examples(docs, verdicts, per_class)
     terms = _candidate_terms(examples, max_terms)
     unweighted = dict.fromkeys(terms, 1.0)
     lexicon = Lexicon(unweighted, _exception_phrases(examples.rows, Lexicon(unweighted), max_terms))
@@ -127,7 +142,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max
     weights, bias = _fit_weights(*sparse, toxic.to_numpy(zero_copy_only=False), len(terms))
     # Rounding hides the order in which the examples arrived.
     weighted = {term: weight for term, weight in zip(terms, weights.round(4).tolist()) if weight}
-    return Lexicon(weighted, lexicon.exceptions, round(bias, 4))
+    return Lexicon(weighted, lexicon.exceptions, round(bias + _sampling_offset(verdicts, per_class), 4))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

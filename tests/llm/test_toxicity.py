@@ -36,6 +36,11 @@ def test_the_score_rises_with_hits_and_falls_with_length():
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] < LEXICON.judge("idiot idiot")[0] <= 1
 
 
+def test_a_word_counts_once_by_its_longest_term():
+    lexicon = Lexicon({"zon*": 1, "zonk*": 1, "zonked": 1})
+    assert [term for _, term in lexicon.matches(" zone zonks zonked ")] == ["zon*", "zonk*", "zonked"]
+
+
 def test_held_out_accuracy(spark, medium_catalogue):
     truth = {label["doc_id"]: label["toxic"] for label in stored_rows(medium_catalogue, "labels")}
     rows = queries.toxicity_scores(spark, medium_catalogue).collect()
@@ -44,7 +49,7 @@ def test_held_out_accuracy(spark, medium_catalogue):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     outcomes = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
     assert outcomes.count((0, 1)) <= 1
-    assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0))
+    assert outcomes.count((1, 1)) >= 5 * outcomes.count((1, 0))
 
 
 def test_stems_and_exception_phrases_are_learned(spark):
@@ -58,6 +63,20 @@ def test_stems_and_exception_phrases_are_learned(spark):
     assert lexicon.judge(f"{prose(500, 50)} blarg fish")[0] < 0.1
 
 
+def test_a_term_that_was_only_seen_beside_others_counts_alone_too(spark):
+    toxic = [f"{prose(seed, 50)} zonk" + " blarg" * (seed < 12) for seed in range(60)]
+    labels = frame(spark, [(number, int(number < 60)) for number in range(300)], LABELS)
+    lexicon = fit_lexicon(documents(spark, toxic + [prose(seed, 50) for seed in range(60, 300)]), labels)
+    assert lexicon.judge(f"{prose(500, 50)} blarg")[0] > 0.7
+
+
+@pytest.mark.parametrize("per_class", [10, 50, 1000])
+def test_the_bound_on_examples_does_not_change_the_base_rate(spark, per_class):
+    labels = frame(spark, [(number, int(number < 20)) for number in range(200)], LABELS)
+    lexicon = fit_lexicon(documents(spark, [prose(seed, 20) for seed in range(200)]), labels, per_class)
+    assert lexicon.judge("")[0] == pytest.approx(0.1, abs=0.01)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0), (5, 0), (6, 1), (6, 0), (7, 0), (None, 1), (4, None)]])
 def test_odd_rows_and_labels(spark, labels):
     docs = odd_documents(spark)
