@@ -12,10 +12,19 @@ from pyspark.sql.types import DataType, StructType
 _ROWS_AT_ONCE = 1024
 
 
+def _cells(column: pa.Array | pa.ChunkedArray) -> list:
+    """Spark lets a text hold bytes that are no UTF-8, as crawls do. They become replacement characters."""
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        cells = column.cast(pa.large_binary()).to_pylist()
+        return [None if cell is None else cell.decode(errors="replace") for cell in cells]
+
+
 def python_rows(*columns: pa.Array | pa.ChunkedArray) -> Iterator[tuple]:
     """The rows of Arrow columns, converted a few at a time."""
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
-        yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))
+        yield from zip(*(_cells(column.slice(start, _ROWS_AT_ONCE)) for column in columns))
 
 
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
