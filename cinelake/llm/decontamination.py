@@ -1,9 +1,9 @@
 """Copies of test items in a training corpus, found by seeding and aligning.
 
-The word n-grams of the items are *seeds*. A first scan measures how common each is in the corpus. A second cuts out
-the passages around the rare ones, which are joined to the items and aligned with them, so that copies with words
-changed, added or dropped are found too. The texts are never shuffled, and the items are never broadcast: tasks only
-hold a filter of bounded size, whose false alarms the join removes.
+The word n-grams of the items are *seeds*. One scan cuts out the passages around them, which are joined to the items
+and aligned with them, so that copies with words changed, added or dropped are found too. Every seed is followed up,
+however common: an item that is often copied with edits makes its own seeds common. The items need not fit a task,
+which only holds a filter of bounded size, whose false alarms the join removes.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.alignment import MATCH, align
 from cinelake.llm.batches import flat_map
-from cinelake.llm.characters import SPACE, StretchHasher, blocks, mixed, translated, word_table
+from cinelake.llm.characters import SPACE, StretchHasher, blocks, translated, word_table
 from cinelake.llm.columns import digest, or_empty, packed, unpacked
 from cinelake.operators.skew import lookup_join
 from cinelake.sources.scratch import ScratchTable, materialize
@@ -38,17 +38,13 @@ class LeakSearch:
     punctuation do not matter.
 
     Attributes:
-        seed_words: The length of a seed. Shorter items are never reported.
-        rare_uses: A seed is rare if the items that hold it and the different surroundings it has in the corpus are
-            no more than this. Copies share their surroundings, so a leak stays rare however often it is copied.
-            The rarer half of each item's seeds always count as rare, however large the corpus is.
+        seed_words: The length of a seed. A copy must keep one whole, so shorter items are never reported.
         min_similarity: The share of the item's perfect score that makes a copy.
         min_words, enough_words: In equal words, the score that even a short item must reach, or else match in full;
             and the score that suffices for a long one.
     """
 
     seed_words: int = 3
-    rare_uses: int = 50
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 13
@@ -105,31 +101,6 @@ def _seed_filter(seeds: DataFrame, count: int) -> np.ndarray:
     return table
 
 
-def _surroundings(docs: DataFrame, reader: _Reader, seed_filter: np.ndarray) -> DataFrame:
-    """For each ``seed`` that occurs, its ``uses``: the different pairs of a word before and a word after it."""
-
-    def find(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (text,) in rows:
-            words = reader.words(text)
-            seeds = reader.seeds(words)
-            hits = np.flatnonzero(seed_filter[seeds & (len(seed_filter) - 1)])
-            if len(hits):
-                before, after = words.take(hits - 1, mode="clip"), words.take(hits + reader.seed_words, mode="clip")
-                yield seeds[hits], mixed(before.view(np.uint64)).view(np.int64) + after
-
-    found = flat_map(docs.select("text"), find, "seed array<bigint>, around array<bigint>")
-    pairs = found.select(F.inline(F.arrays_zip("seed", "around")))
-    return pairs.groupBy("seed").agg(F.count_distinct("around").alias("uses"))
-
-
-def _rare_seeds(seeds: DataFrame, in_corpus: DataFrame, rare_uses: int) -> DataFrame:
-    uses = in_corpus.union(seeds.select("seed", F.lit(1))).groupBy("seed").agg(F.sum("uses").alias("uses"))
-    counted = materialize(lookup_join(seeds, uses, ["seed"]))
-    typical = counted.groupBy("item").agg(F.median("uses").alias("typical"))
-    is_rare = F.col("uses") <= F.greatest(F.lit(rare_uses), F.col("typical"))
-    return counted.join(typical, "item").where(is_rare).select(*seeds.columns)
-
-
 def _passages(docs: DataFrame, reader: _Reader, seed_filter: np.ndarray) -> DataFrame:
     """The stretches of each text that lie within reach of a seed. Those that overlap are one passage."""
 
@@ -172,14 +143,14 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
     stored = ScratchTable(_items(benchmark, reader), seeds=F.sum(F.size("seeds")))
     items, count = stored.rows, stored.totals["seeds"] or 0
     seeds = items.select("item", "item_words", F.posexplode("seeds").alias("item_place", "seed"))
-    rare = _rare_seeds(seeds, _surroundings(docs, reader, _seed_filter(seeds, count)), search.rare_uses)
-    passages = materialize(_passages(docs, reader, _seed_filter(rare, count)))
+    passages = materialize(_passages(docs, reader, _seed_filter(seeds, count)))
 
     # Hits that put an item's start within the same stretch of its own length share one alignment.
     passage, length = ["text_key", "first_word"], F.col("item_words")
     stretch = F.floor((F.col("place") - F.col("item_place")) / length).cast("int")
     hits = passages.select(*passage, F.inline(F.arrays_zip("seed", "place"))).distinct()
-    candidates = lookup_join(hits, rare, ["seed"]).select(*passage, "item", length, stretch.alias("stretch")).distinct()
+    seeded = lookup_join(hits, seeds, ["seed"])
+    candidates = seeded.select(*passage, "item", length, stretch.alias("stretch")).distinct()
     skipped = F.greatest((F.col("stretch") - 1) * length, F.lit(0))
     windows = lookup_join(candidates, passages.select(*passage, "passage").dropDuplicates(passage), passage).select(
         "text_key",

@@ -1,10 +1,11 @@
 import random
+from collections.abc import Container
 
 import numpy as np
 
 from cinelake.llm import decontamination, queries
 from cinelake.llm.alignment import align
-from cinelake.llm.decontamination import LeakSearch, drop_leaks, find_leaks
+from cinelake.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.corpus import BENCHMARK, documents, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -51,10 +52,22 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
 def test_a_leak_in_most_documents_is_found_even_by_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 2)
     docs = documents(spark, [prose(2000, 50), *(within(ITEM, seed) for seed in range(60))])
-    kept = drop_leaks(docs, frame(spark, [(1, ITEM)], BENCHMARK), LeakSearch(rare_uses=0))
+    kept = drop_leaks(docs, frame(spark, [(1, ITEM)], BENCHMARK))
     assert_rows(kept.select("doc_id"), [(0,)])
 
 
+def test_many_differently_edited_copies_are_all_found_even_by_a_single_seed(spark):
+    # The edits are made up for the test. The second kind leaves only one run of three words.
+    def edited(copy: int, places: Container[int]) -> str:
+        return " ".join(f"edit{copy}x{at}" if at in places else word for at, word in enumerate(ITEM.split()))
+
+    texts = [edited(copy, places) for places in (range(2, 40, 5), range(3, 40, 3)) for copy in range(60)]
+    found = find_leaks(documents(spark, texts), frame(spark, [(1, ITEM)], BENCHMARK))
+    scores = dict(found.select("doc_id", "leaks.score").collect())
+    assert sum(map(len, scores.values())) == len(texts)
+    assert scores == {number: [plain_alignment(ITEM.split(), text.split())] for number, text in enumerate(texts)}
+
+
 def test_any_stretch_of_a_very_long_item_is_found(spark):
     words = prose(102, 20_000).split()
     docs = documents(spark, [" ".join(words), within(" ".join(words[-20:])), within(" ".join(words[250:270])), ITEM])
