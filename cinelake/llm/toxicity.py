@@ -42,37 +42,41 @@ def _distinct_words() -> Column:
     return F.array_distinct(F.split(F.trim("folded"), " "))
 
 
-def _candidate_terms(examples: ScratchTable, max_terms: int) -> list[str]:
-    """The words and stems that are most surely typical of toxic texts. A word counts once in a text."""
+def _stems(term: Column) -> list[Column]:
+    return [F.when(F.length(term) >= size, F.concat(F.left(term, F.lit(size)), F.lit(STEM))) for size in _STEM_LENGTHS]
+
+
+def _candidate_terms(examples: ScratchTable) -> list[str]:
+    """All words and stems that are surely typical of toxic texts. A word counts once in a text."""
     share = (examples.totals["toxic_words"] or 0) / (examples.totals["words"] or 1)
     if not 0 < share < 1:
         return []
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    stems = (F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit(STEM))) for size in _STEM_LENGTHS)
 
     def surprise(count: Column, expected_share: float) -> Column:
         return count * F.coalesce(F.log(count / ((toxic + clean) * expected_share)), F.lit(0))
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    counts = (
+    typical = ScratchTable(
         examples.rows.select("toxic", F.explode(_distinct_words()).alias("word"))
         .groupBy("word")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .select(F.explode(F.array(word, *stems)).alias("term"), "toxic", "clean")
+        .select(F.explode(F.array(word, *_stems(word))).alias("term"), "toxic", "clean")
         .where(F.col("term") != "")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic / share >= _MIN_LIFT * clean / (1 - share)) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .take(max_terms)
+        .select("term", "toxic")
     )
     # A stem is not needed if a longer stem, or a word, finds all that it finds.
-    found = {term: in_toxic for term, in_toxic, _ in counts}
-    shorter = ((term[:size] + STEM, term) for term in found for size in range(len(term) + 1))
-    return sorted(found.keys() - {stem for stem, term in shorter if stem != term and found.get(stem) == found[term]})
+    shorter = typical.rows.select("term", F.explode(F.array(*_stems(F.col("term")))).alias("stem"), "toxic")
+    needless = shorter.where(F.col("stem") != F.col("term")).select(F.col("stem").alias("term"), "toxic")
+    terms = typical.rows.join(needless, ["term", "toxic"], "left_anti").select("term").collect()
+    typical.discard()
+    return sorted(row.term for row in terms)
 
 
-def _exception_phrases(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
+def _exception_phrases(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     """Matched words, alone or with a neighbour, that recur in clean texts and are in no toxic one."""
 
     def surroundings(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -90,7 +94,7 @@ def _exception_phrases(examples: DataFrame, lexicon: Lexicon, max_phrases: int)
         .agg(F.count("*").alias("texts"), F.max("toxic").alias("toxic"))
         .where(~F.col("toxic") & (F.col("texts") > 1))
     )
-    return [row.phrase for row in harmless.orderBy(F.desc("texts"), "phrase").take(max_phrases)]
+    return sorted(row.phrase for row in harmless.select("phrase").collect())
 
 
 def _fit_weights(texts: np.ndarray, terms: np.ndarray, densities: np.ndarray, toxic: np.ndarray, size: int):
@@ -115,19 +119,19 @@ def _fit_weights(texts: np.ndarray, terms: np.ndarray, densities: np.ndarray, to
     return weights[:size], float(weights[size])
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max_terms: int = 1_000) -> Lexicon:
+def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -> Lexicon:
     """Learn terms, exception phrases and weights from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    At most ``per_class`` texts of each class are used, and at most ``max_terms`` terms and as many exceptions are
-    learned, which bounds what leaves the executors. The bias is corrected to the classes' shares of all labels, so a
-    score means the same however many there are. Null labels and ids are skipped, an id labelled both ways is toxic,
-    and copies of a text count once. Without examples of both classes the lexicon has no terms.
+    At most ``per_class`` texts of each class are used, and every term and exception that they bear out is kept. The
+    bias is corrected to the classes' shares of all labels, so a score means the same however many there are. Null
+    labels and ids are skipped, an id labelled both ways is toxic, and copies of a text count once. Without examples of
+    both classes the lexicon has no terms.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     examples = _examples(docs, verdicts, per_class)
-    terms = _candidate_terms(examples, max_terms)
+    terms = _candidate_terms(examples)
     unweighted = dict.fromkeys(terms, 1.0)
-    lexicon = Lexicon(unweighted, _exception_phrases(examples.rows, Lexicon(unweighted), max_terms))
+    lexicon = Lexicon(unweighted, _exception_phrases(examples.rows, Lexicon(unweighted)))
     numbers = {term: number for number, term in enumerate(terms)}
 
     def features(rows: Iterator[tuple]) -> Iterator[tuple]:

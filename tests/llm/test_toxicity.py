@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,18 @@ def test_a_term_that_was_only_seen_beside_others_counts_alone_too(spark):
     assert lexicon.judge(f"{prose(500, 50)} blarg")[0] > 0.7
 
 
+def test_a_wide_vocabulary_and_all_its_exceptions_are_learned(spark):
+    words = ["zq" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    groups = [words[start::20] for start in range(20)]
+    toxic = [f"{' '.join(group)} {number}" for number, group in enumerate(groups * 20)]
+    clean = [f"{' fish '.join(group)} fish {number}" for number, group in enumerate(groups * 2)]
+    texts = toxic + clean + [prose(seed, 200) for seed in range(400)]
+    labels = frame(spark, [(number, int(number < len(toxic))) for number in range(len(texts))], LABELS)
+    lexicon = fit_lexicon(documents(spark, texts), labels)
+    assert sum(lexicon.judge(word)[1] == [word] for word in words) == len(words)
+    assert not any(lexicon.judge(f"{word} fish")[1] or f"{word}*" in lexicon.weights for word in words)
+
+
 @pytest.mark.parametrize("per_class", [10, 50, 1000])
 def test_the_bound_on_examples_does_not_change_the_base_rate(spark, per_class):
     labels = frame(spark, [(number, int(number < 20)) for number in range(200)], LABELS)
