@@ -4,21 +4,23 @@ A first scan hashes the subtree of every block element, and Spark counts on how
 A second scan deletes the subtrees that recur on many. Adverts, menus and reader comments keep their tags but change
 their words from page to page, so the subtrees beside the story are also counted by their *outline*, a hash without the
 text. Counting sees nothing on a host with very few pages, so what the markup declares not to be content goes as well.
+
+A section with its own layout may be any small share of its host, so its template is found by its number of pages.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cinelake.llm.batches import flat_map, per_row
-from cinelake.llm.columns import packed, unpacked, url_host
+from cinelake.llm.columns import digest, or_empty, packed, unpacked, url_host
 from cinelake.llm.markup import Block, Element, Page
 from cinelake.operators.skew import lookup_join
-from cinelake.sources.scratch import materialize
+from cinelake.sources.scratch import ScratchTable, materialize, materialize
 
 # Stands among the subtrees of every page, so that counting them also counts the pages.
 _EVERY_PAGE = -1
@@ -32,12 +34,15 @@ class TemplateRule:
         min_pages, min_share: It must be on this many of the host's pages, and on this share of them.
         article_share: The share that it takes within an ``article`` element, where text is more likely to be meant.
         outline_share: The share on which a subtree's outline must stand beside the story, if its text does not recur.
+        enough_pages: Outside articles, this many pages suffice whatever their share of the host. An outline must then
+            stand beside the story on ``outline_share`` of the pages that have it in the same place.
     """
 
     min_pages: int = 3
     min_share: float = 0.3
     article_share: float = 0.9
     outline_share: float = 0.6
+    enough_pages: int = 100
 
 
 def _story(page: Page) -> Element | None:
@@ -72,6 +77,35 @@ def _outlines(page: Page) -> dict[Element, int]:
     return outlines
 
 
+def _slots(page: Page) -> dict[Element, int]:
+    """For each subtree outside articles, a hash of the block tags within and around it, wherever the story is."""
+    paths, within, slots = {None: 0}, defaultdict(set), {}
+    for element in page.elements:
+        paths[element] = xxh3_64_intdigest(element.tag.encode(), paths[element.block])
+    for element in reversed(page.elements):
+        if element.subtree is not None and not element.in_article:
+            slots[element] = xxh3_64_intdigest("\1".join(sorted(within[element])).encode(), paths[element]) >> 1
+            within[element.block].add(hex(slots[element]))
+    return slots
+
+
+def _section_elements(page: Page, section: Collection[int]) -> set[Element]:
+    """The elements outside articles that the recurring subtrees and slots of the page's ``section`` cover."""
+    slots, story = _slots(page), {_story(page) or page.elements[0]}
+    covered = {element for element in _outlines(page) if slots[element] in section}
+    for element in page.elements:
+        if element.block in story:
+            story.add(element)
+        if not element.in_article and (element.block in covered or element.subtree in section):
+            covered.add(element)
+    # A story that mostly recurs and has no headline of its own is a copy of another, and no template.
+    has_headline = any(element.tag == "h1" and not element.furniture for element in story - covered)
+    blocks = [block for block in _declared_content(page, page.blocks) if block.element in story]
+    recurring = sum(len(block.text) for block in blocks if block.element in covered)
+    is_copy = not has_headline and 2 * recurring > sum(len(block.text) for block in blocks)
+    return covered - story if is_copy else covered
+
+
 def _declared_content(page: Page, blocks: list[Block]) -> list[Block]:
     """The blocks outside furniture; of those, the article's if the page marks one, or else all but lists of links."""
     content = [block for block in blocks if block.element.furniture is None]
@@ -85,7 +119,9 @@ def _declared_content(page: Page, blocks: list[Block]) -> list[Block]:
     return in_article or [block for block in in_main or content if 2 * block.linked <= len(block.text)]
 
 
-def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule) -> tuple[str, int]:
+def _main_text(
+    html: str | None, shares: Mapping[int, float], section: Collection[int], rule: TemplateRule
+) -> tuple[str, int]:
     """A page's main text, and how many of its blocks were deleted as template."""
     page = Page(html)
     deleted = {element for element, outline in _outlines(page).items() if shares.get(outline, 0) >= rule.outline_share}
@@ -93,6 +129,8 @@ def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule
         needed = rule.article_share if element.in_article else rule.min_share
         if element.block in deleted or shares.get(element.subtree, 0) >= needed:
             deleted.add(element)
+    if section:
+        deleted |= _section_elements(page, section)
     own = [block for block in page.blocks if block.element not in deleted]
     # An article that mostly recurs is a copy of another, and no template.
     article = [block for block in page.blocks if block.element.in_article and block.element.furniture is None]
@@ -102,27 +140,58 @@ def _main_text(html: str | None, shares: Mapping[int, float], rule: TemplateRule
     return "\n".join(block.text for block in _declared_content(page, own)), len(page.blocks) - len(own)
 
 
-def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """For the hash of each host, ``site``, its ``template``: the recurring hashes and their shares of its pages.
+def _page_keys() -> dict[str, Column]:
+    return {"site": F.xxhash64(url_host("url")), "page": digest(or_empty("html"))}
 
-    The least share bounds a template to a few times the subtrees of an average page.
+
+def _hashed_pages(pages: DataFrame) -> DataFrame:
+    """The hashes of each page, ``subtree``, and for each whether it is a ``suspect`` for the template of a section.
+
+    A page whose text is all in an article loses nothing to such a template, and so needs no ``page`` key.
     """
 
     def subtrees(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for site, html in rows:
+        for site, key, html in rows:
             page = Page(html)
-            content = "\n".join(block.text for block in _declared_content(page, page.blocks))
-            hashes = {element.subtree for element in page.elements}.union(_outlines(page).values()) - {None}
-            yield site, xxh3_64_intdigest(content.encode()) >> 1, [_EVERY_PAGE, *hashes]
-
-    hosted = pages.where(url_host("url") != "").select(F.xxhash64(url_host("url")).alias("site"), "html")
-    counts = materialize(
-        flat_map(hosted, subtrees, "site bigint, content bigint, subtrees array<bigint>")
-        .select("site", "content", F.explode("subtrees").alias("subtree"))
+            blocks, outlines, slots = _declared_content(page, page.blocks), _outlines(page), _slots(page)
+            content = xxh3_64_intdigest("\n".join(block.text for block in blocks).encode()) >> 1
+            suspects = {element.subtree for element in page.elements}.union(map(slots.get, outlines)) - {None}
+            hashes = [_EVERY_PAGE, *suspects.union(outlines.values(), slots.values())]
+            is_article = all(block.element.in_article for block in blocks)
+            yield site, None if is_article else key, content, hashes, [subtree in suspects for subtree in hashes]
+
+    keys = (key.alias(name) for name, key in _page_keys().items())
+    schema = "site bigint, page binary, content bigint, subtree array<bigint>, suspect array<boolean>"
+    return flat_map(pages.where(url_host("url") != "").select(*keys, "html"), subtrees, schema)
+
+
+def _page_counts(subtrees: DataFrame, rule: TemplateRule) -> DataFrame:
+    """On how many ``pages`` of its ``site`` each recurring ``subtree`` is, and on how many it is a ``suspect``."""
+    return (
+        subtrees.groupBy("site", "subtree", "content")
+        .agg(F.max("suspect").alias("suspect"))
         .groupBy("site", "subtree")
-        .agg(F.count_distinct("content").alias("pages"))
+        .agg(F.count("*").alias("pages"), F.count_if("suspect").alias("suspect"))
         .where(F.col("pages") >= rule.min_pages)
     )
+
+
+def _section_templates(subtrees: DataFrame, counts: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For each ``site`` and ``page``, its hashes that are on enough pages, ``section``.
+
+    A host can have any number of those, so each page gets only its own.
+    """
+    needed = F.greatest(F.lit(rule.enough_pages), rule.outline_share * F.col("pages"))
+    suspects = subtrees.where(F.col("suspect") & F.isnotnull("page")).select("site", "page", "subtree")
+    found = lookup_join(suspects, counts.where(F.col("suspect") >= needed), ["site", "subtree"], "left_semi")
+    return found.groupBy("site", "page").agg(F.collect_set("subtree").alias("section"))
+
+
+def _site_templates(counts: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For the hash of each host, ``site``, its ``template``: the recurring hashes and their shares of its pages.
+
+    The least share bounds a template to a few times the subtrees of an average page.
+    """
     totals = counts.where(F.col("subtree") == _EVERY_PAGE).select("site", F.col("pages").alias("site_pages"))
     return (
         lookup_join(counts.where(F.col("subtree") != _EVERY_PAGE), totals, ["site"])
@@ -140,10 +209,19 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     feeds in page order. Null or empty markup gives the empty text. A page whose ``url`` is null or has no host has no
     template. Repeated rows stay and count once, and the added columns replace any of the same name.
     """
+    hashed = ScratchTable(_hashed_pages(pages))
+    subtrees = hashed.rows.select("site", "page", "content", F.inline(F.arrays_zip("subtree", "suspect")))
+    counts = ScratchTable(_page_counts(subtrees, rule))
+    sites = materialize(_site_templates(counts.rows, rule))
+    sections = materialize(_section_templates(subtrees, counts.rows, rule))
+    hashed.discard()
+    counts.discard()
+
     extract = per_row(
-        lambda html, template: _main_text(html, dict(template or ()), rule), "struct<text: string, deleted: int>"
+        lambda html, template, section: _main_text(html, dict(template or ()), set(section or ()), rule),
+        "struct<text: string, deleted: int>",
     )
-    sited = packed(pages, site=F.xxhash64(url_host("url")))
-    joined = lookup_join(sited, materialize(site_templates(pages, rule)), ["site"], "left")
-    extracted = joined.withColumn("main", extract(F.col("row.html"), F.col("template")))
+    sectioned = lookup_join(packed(pages, **_page_keys()), sections, ["site", "page"], "left")
+    joined = lookup_join(sectioned, sites, ["site"], "left")
+    extracted = joined.withColumn("main", extract(F.col("row.html"), F.col("template"), F.col("section")))
     return unpacked(extracted, text=F.col("main.text"), template_blocks=F.col("main.deleted"))

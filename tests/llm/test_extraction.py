@@ -65,6 +65,25 @@ def test_a_body_that_is_seldom_shorter_than_its_lead_is_no_template(spark):
     assert texts_of(spark, pages) == ["\n".join(blocks(seed)) for seed in range(10)]
 
 
+def test_each_section_of_a_large_host_loses_its_own_template(spark):
+    def page(seed: int) -> str:
+        tag = ["div", "section", "blockquote", "ul", "ol"][seed % 5]
+        story = f"<div><h1>Title {seed}</h1><p>{prose(seed, 40)}<p>{prose(9000 + seed % 5, 60)}</div>"
+        return f"{story}<{tag}>Offer {seed}</{tag}>"
+
+    texts = texts_of(spark, [("http://a.test/", page(seed)) for seed in range(500)] + [("http://b.test/", page(0))])
+    assert sum(text == f"Title {seed}\n{prose(seed, 40)}" for seed, text in enumerate(texts)) == 500
+    assert texts[500] == f"Title 0\n{prose(0, 40)}\n{prose(9000, 60)}\nOffer 0"
+
+
+def test_near_copies_and_short_bodies_are_no_template_of_a_section(spark):
+    blocks = [[f"Title {seed}", prose(seed, 20), prose(seed + 500, 5 if seed < 120 else 90)] for seed in range(400)]
+    blocks += [["Copied", prose(9000, 60), f"Version {number}"] for number in range(110)]
+    layout = "<div><h1>{}</h1><p>{}</div><div><p>{}</div>"
+    pages = [("http://a.test/", layout.format(*page)) for page in blocks]
+    assert texts_of(spark, pages) == ["\n".join(page) for page in blocks]
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(seed: int) -> str:
         return f"<article><p>{prose(seed, 30)}</p>{'<p>A saying.</p>' * (seed % 2)}<p>Follow us.</p></article>"
