@@ -1,8 +1,10 @@
 """Telling unwanted URLs from wanted ones by the ratio of two character language models.
 
-Each is a variable-order Markov model over UTF-8 bytes with Witten-Bell smoothing: a context is kept only if it is
-frequent, and a prediction falls back on shorter ones. The mean log-likelihood difference per byte is turned into a
-probability by a logistic curve, fitted on hosts that the counts have not seen (Platt scaling).
+Each is a variable-order Markov model over UTF-8 bytes with Witten-Bell smoothing: a prediction falls back on shorter
+contexts. The mean log-likelihood difference per byte is turned into a probability by a logistic curve, fitted on hosts
+that the counts have not seen (Platt scaling).
+
+Every task holds the most frequent contexts. Any others stay in a table and are joined to the URLs that have them.
 """
 
 from collections.abc import Iterator
@@ -14,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.batches import python_rows
-from cinelake.llm.columns import or_empty, url_host
+from cinelake.llm.columns import digest, or_empty, url_host
+from cinelake.operators.skew import lookup_join
 from cinelake.sources.scratch import ScratchTable
 
 MAX_ORDER = 5
 
 # A gram is a number: a leading 1, the context's bytes and the predicted byte. No UTF-8 holds these two bytes.
 _START, _END = b"\xfe", b"\xff"
+_CONTEXT_BITS = 8 * MAX_ORDER + 1
+_COUNTED_GRAMS = "array<struct<gram: bigint, accepted: bigint, rejected: bigint>>"
 _BYTES_AT_ONCE = 1 << 19
 _CALIBRATION_FOLDS, _RATIO_DECIMALS = 5, 3
 
@@ -52,6 +57,18 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.n
     return values[places] * (keys[places] == wanted)[:, None]
 
 
+def _sorted_counts(grams: pa.Array, accepted: pa.Array, rejected: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and the two counts of each."""
+    distinct, firsts = np.unique(grams.to_numpy(), return_index=True)
+    return distinct, np.column_stack([accepted.to_numpy(), rejected.to_numpy()])[firsts].astype(np.float64)
+
+
+def _by_context(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of sorted grams, and for both classes how often each occurs and how many bytes can follow it."""
+    contexts, firsts = np.unique(grams >> 8, return_index=True)
+    return contexts, np.add.reduceat(np.hstack([counts, counts > 0]), firsts)
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The two Markov models and their calibration.
@@ -59,36 +76,67 @@ class UrlModel:
     Attributes:
         grams, counts: Sorted grams, and how often each occurs in accepted and in rejected URLs.
         slope, intercept: Turn a likelihood ratio into the log-odds of rejection.
+        stored: The ``grams`` of each further ``context``, if they are too many for every task to hold.
     """
 
     grams: np.ndarray
     counts: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
-
-    def ratio(self, url: Column | str) -> Column:
-        """How much likelier the URL is among rejected than among accepted ones, in nats per byte."""
-        grams, counts = self.grams, self.counts
-        contexts, firsts = np.unique(grams >> 8, return_index=True)
-        summaries = np.add.reduceat(np.hstack([counts, counts > 0]), firsts)
-
-        def apply(urls: pa.Array) -> pa.Array:
+    stored: ScratchTable | None = None
+
+    def with_rare_grams(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``rare``: the stored grams of the contexts in their ``url``, or null if there are none."""
+        if self.stored is None:
+            return rows.withColumn("rare", F.lit(None).cast(_COUNTED_GRAMS))
+        held = np.unique(self.grams >> 8)
+
+        def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for numbers, orders in _chunks(batch["url"]):
+                    contexts, first = np.array(orders) >> 8, numbers[0]
+                    pairs = np.unique(((numbers - first) << _CONTEXT_BITS | contexts)[~np.isin(contexts, held)])
+                    offsets, contexts = np.divmod(pairs, 1 << _CONTEXT_BITS)
+                    yield pa.record_batch([batch["_key"].take(first + offsets), contexts], ["_key", "context"])
+
+        keyed = rows.withColumn("_key", digest(or_empty("url")))
+        urls = keyed.select("_key", or_empty("url").alias("url")).distinct()
+        found = lookup_join(urls.mapInArrow(missing, "_key binary, context bigint"), self.stored.rows, ["context"])
+        rare = found.groupBy("_key").agg(F.flatten(F.collect_list("grams")).alias("rare"))
+        return lookup_join(keyed, rare, ["_key"], "left").drop("_key")
+
+    def ratio(self, url: Column | str, rare: Column | str | None = None) -> Column:
+        """How much likelier the URL is among rejected than among accepted ones, in nats per byte.
+
+        Raises:
+            ValueError: The model has stored contexts, and ``rare`` from :meth:`with_rare_grams` is not given.
+        """
+        if rare is None and self.stored is not None:
+            raise ValueError("A model with stored contexts needs the rare grams of each URL")
+        held = self.grams, self.counts
+        held_contexts = _by_context(*held)
+
+        def apply(urls: pa.Array, rare_grams: pa.Array) -> pa.Array:
+            joined = _sorted_counts(*rare_grams.flatten().flatten())
+            joined_contexts = _by_context(*joined)
             sums, lengths = np.zeros((2, len(urls)))
             for rows, orders in _chunks(urls):
                 chance = np.full((len(rows), 2), 1 / 256)
                 for gram in orders:
-                    totals, variety = np.hsplit(_looked_up(contexts, summaries, gram >> 8), 2)
+                    summaries = _looked_up(*held_contexts, gram >> 8) + _looked_up(*joined_contexts, gram >> 8)
+                    counts = _looked_up(*held, gram) + _looked_up(*joined, gram)
+                    totals, variety = np.hsplit(summaries, 2)
                     variety = np.maximum(variety, 1)
-                    chance = (_looked_up(grams, counts, gram) + variety * chance) / (totals + variety)
+                    chance = (counts + variety * chance) / (totals + variety)
                 sums += np.bincount(rows, np.log(chance[:, 1] / chance[:, 0]), len(urls))
                 lengths += np.bincount(rows, minlength=len(urls))
             return pa.array(sums / lengths)
 
-        return F.arrow_udf(apply, "double")(or_empty(url))
+        return F.arrow_udf(apply, "double")(or_empty(url), F.lit(None).cast(_COUNTED_GRAMS) if rare is None else rare)
 
-    def rejection(self, url: Column | str) -> Column:
+    def rejection(self, url: Column | str, rare: Column | str | None = None) -> Column:
         """The calibrated probability that the URL is of the rejected kind."""
-        return 1 / (1 + F.exp(-(self.slope * self.ratio(url) + self.intercept)))
+        return 1 / (1 + F.exp(-(self.slope * self.ratio(url, rare) + self.intercept)))
 
 
 def _count_grams(examples: DataFrame) -> DataFrame:
@@ -107,8 +155,8 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
-def _frequent_contexts(counts: DataFrame, max_grams: int) -> UrlModel:
-    """The model of the most frequent contexts whose grams number no more than ``max_grams``."""
+def _model_of(counts: DataFrame, max_grams: int) -> UrlModel:
+    """A model that holds the most frequent contexts, with at most ``max_grams`` grams, and stores the others."""
     contexts = ScratchTable(
         counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(
             F.floor(F.log2(F.sum(F.col("accepted") + F.col("rejected")))).alias("magnitude"),
@@ -117,10 +165,11 @@ def _frequent_contexts(counts: DataFrame, max_grams: int) -> UrlModel:
     )
     sizes = sorted(contexts.rows.groupBy("magnitude").agg(F.sum(F.size("grams"))).collect(), reverse=True)
     fitting = [size[0] for size, total in zip(sizes, np.cumsum([size[1] for size in sizes])) if total <= max_grams]
-    kept = contexts.rows.where(F.col("magnitude").isin(fitting)).select(F.inline("grams")).toArrow().sort_by("gram")
+    is_held = F.col("magnitude").isin(fitting)
+    held = contexts.rows.where(is_held).select(F.inline("grams")).toArrow()
+    stored = ScratchTable(contexts.rows.where(~is_held).drop("magnitude")) if len(fitting) < len(sizes) else None
     contexts.discard()
-    grams, *by_class = (column.to_numpy() for column in kept.columns)
-    return UrlModel(grams, np.column_stack(by_class).astype(np.float64))
+    return UrlModel(*_sorted_counts(*held.columns), stored=stored)
 
 
 def _platt_scaling(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> tuple[float, float]:
@@ -144,7 +193,10 @@ def _platt_scaling(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarra
 
 
 def _has_both_classes(model: UrlModel) -> bool:
-    return bool(model.counts.any(axis=0).all())
+    seen = model.counts.any(axis=0)
+    if model.stored is not None and not seen.all():
+        seen |= np.array(model.stored.rows.select(F.inline("grams")).groupBy().max("accepted", "rejected").first()) > 0
+    return bool(seen.all())
 
 
 def _calibration(model: UrlModel, unseen: DataFrame) -> tuple[float, float]:
@@ -153,7 +205,7 @@ def _calibration(model: UrlModel, unseen: DataFrame) -> tuple[float, float]:
     They stay as they are if either lacks a class, or if the ratio tells these examples apart no better than chance.
     """
     # Smoothing bounds the ratio, and so the number of its rounded values.
-    histogram = unseen.groupBy(F.round(model.ratio("url"), _RATIO_DECIMALS)).agg(
+    histogram = model.with_rare_grams(unseen).groupBy(F.round(model.ratio("url", "rare"), _RATIO_DECIMALS)).agg(
         F.count_if(~F.col("is_rejected")), F.count_if("is_rejected")
     )
     ratios, accepted, rejected = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
@@ -169,16 +221,19 @@ def fit_url_model(examples: DataFrame, max_grams: int = 1_000_000) -> UrlModel:
 
     The model is meant for hosts that no example names, of which it can be less sure. So it takes its calibration from
     a trial, in which a fifth of the hosts are judged by the counts of the others. If the examples lack a class, there
-    is nothing to compare and every URL gets one half. ``max_grams`` bounds the model, which every task holds, by
-    leaving out the rarest contexts.
+    is nothing to compare and every URL gets one half. ``max_grams`` bounds the part of the model that every task
+    holds, and changes no score.
     """
     site = F.coalesce(F.nullif(url_host("url"), F.lit("")), "url")
     is_held_out = F.pmod(F.xxhash64(site), F.lit(_CALIBRATION_FOLDS)) == 0
     distinct = ScratchTable(examples.select("url", "is_rejected", is_held_out.alias("is_held_out")).dropna().distinct())
     held_out = distinct.rows.where("is_held_out")
     trial = ScratchTable(_summed(_count_grams(distinct.rows.where(~F.col("is_held_out")))))
-    slope, intercept = _calibration(_frequent_contexts(trial.rows, max_grams), held_out)
-    model = _frequent_contexts(_summed(trial.rows.union(_count_grams(held_out))), max_grams)
+    trial_model = _model_of(trial.rows, max_grams)
+    slope, intercept = _calibration(trial_model, held_out)
+    if trial_model.stored is not None:
+        trial_model.stored.discard()
+    model = _model_of(_summed(trial.rows.union(_count_grams(held_out))), max_grams)
     distinct.discard()
     trial.discard()
     if not _has_both_classes(model):

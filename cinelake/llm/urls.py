@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5)
     ruled = ruled.withColumn("ruling", _ruling(rules))
     model = fit_url_model(ruled.select("url", (F.col("ruling.verdict") == BLOCK).alias("is_rejected")))
     return unpacked(
-        ruled.withColumn("rejection", model.rejection("url")),
+        model.with_rare_grams(ruled).withColumn("rejection", model.rejection("url", "rare")),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("ruling")["name"],

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ def test_the_ratio_equals_plain_witten_bell_models_and_pruning_bounds_the_model(
     assert 0 < len(fit_url_model(examples, max_grams=300).grams) <= 300
 
 
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_the_grams_that_a_task_may_hold_do_not_change_any_score(spark, monkeypatch, max_grams):
+    urls = made_up_urls(range(200), "good", "en") + made_up_urls(range(30), "bad", "fr")
+    urls += made_up_urls(range(500, 520), "org", "en") + made_up_urls(range(500, 520), "org", "fr") * 2 + [None, ""]
+    pages, rules = frame(spark, enumerate(urls), "id int, url string"), [Rule(ALLOW, "good"), Rule(BLOCK, "bad")]
+
+    def scores() -> list[float]:
+        return [row.rejection for row in sorted(judge_urls(pages, rules).collect())]
+
+    whole = scores()
+    monkeypatch.setattr("cinelake.llm.urls.fit_url_model", partial(fit_url_model, max_grams=max_grams))
+    assert scores() == pytest.approx(whole)
+
+
 def test_hosts_that_were_only_learned_by_heart_give_no_confidence_in_new_ones(spark):
     def pages_of(hosts: range):
         urls = [(f"http://{prose(host, 3).replace(' ', '')}.test/", host % 2 == 0) for host in hosts]
