@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from copy import copy
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.crowds import Crowds
 from cinelake.operators.frames import both_ways, stack
+from cinelake.operators.ordering import numbered
 from cinelake.operators.overlap import Overlap
-from cinelake.operators.skew import SpreadRows, lookup_join
+from cinelake.operators.skew import MAX_BROADCAST_KEYS, SpreadRows, lookup_join
 from cinelake.sources.scratch import ScratchTable, materialize
 
 _MAX_CHANGE_TABLES = 16
@@ -48,11 +49,16 @@ class _CrowdRelay:
 class MemberGraph:
     """The graph of distinct pairs of ``group`` and ``member``, in which members of a group are neighbours.
 
-    Edges are stored only for neighbours that share no crowd. The others are reached in bulk.
+    Edges are stored only for neighbours that share no crowd. The others are reached in bulk. Within the graph a
+    member is a number, which is cheaper to store and to shuffle than its id; :meth:`named` gives the ids back.
     """
 
     def __init__(self, memberships: DataFrame):
-        overlap = Overlap(memberships)
+        stored = ScratchTable(memberships)
+        self._members = numbered(stored.rows.select("member").distinct(), ["member"])
+        with_numbers = lookup_join(stored.rows, self._members.rows, ["member"])
+        overlap = Overlap(with_numbers.select("group", F.col("number").alias("member")))
+        stored.discard()
         pairs = overlap.ordinary_pairs(ascending=True).where(F.col("shared_crowds") == 0)
         edges = both_ways(pairs, "member", "partner").withColumn("sign", F.lit(1))
         self._crowds, self._relay = overlap.crowds, None
@@ -66,6 +72,10 @@ class MemberGraph:
         self._stored_edges = ScratchTable(edges)
         self._edges = SpreadRows(self._stored_edges.rows, ["partner"])
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Rows about one ``member`` each, with its id in place of its number."""
+        return rows.withColumnRenamed("member", "number").join(self._members.rows, "number").select(*rows.columns)
+
     def towards(self, members: DataFrame) -> "MemberGraph":
         """A graph that sends the same to these members, and has dropped the stored edges to all others."""
         pruned = copy(self)
@@ -158,7 +168,7 @@ def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01
         state = stored.rows.withColumns({**moved, "direction": direction, "effect": effect}).drop("value")
         previous, stored, last_error = stored, hand_on(state), error
         previous.discard()
-    return stored.rows.select("member", "degree", (rank + residual).alias("rank"))
+    return graph.named(stored.rows.select("member", "degree", (rank + residual).alias("rank")))
 
 
 def core(graph: MemberGraph, min_degree: int) -> DataFrame:
@@ -167,11 +177,13 @@ def core(graph: MemberGraph, min_degree: int) -> DataFrame:
     Returns ``member``, ``core_degree`` and ``degree``. Members below the bar are peeled off in waves. A wave follows
     only their edges, and writes only the members that lose a neighbour. Whenever half of the members have gone, the
     survivors and the edges to them are stored anew, so all rewriting together costs no more than the first time.
+    In between the edges stay in place, and so do the members unless a wave reaches too many of them to broadcast.
     """
     is_peeled = F.col("core_degree") < min_degree
 
     def stored(members: DataFrame) -> ScratchTable:
-        return ScratchTable(members, members=F.count("*"), peeled=F.count_if(is_peeled))
+        reach = F.sum(F.when(is_peeled, F.col("degree")))
+        return ScratchTable(members, members=F.count("*"), peeled=F.count_if(is_peeled), reach=reach)
 
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.drop("core_degree").columns).agg(F.min("core_degree").alias("core_degree"))
@@ -184,18 +196,24 @@ def core(graph: MemberGraph, min_degree: int) -> DataFrame:
 
     wave = stored(graph.degrees().withColumn("core_degree", F.col("degree")))
     history, gone, remaining = [], 0, graph
-    while wave.totals["peeled"]:
-        history, gone = [*history, wave], gone + wave.totals["peeled"]
-        messages = remaining.send(wave.rows.where(is_peeled).select("member", F.lit(1).alias("value")))
-        losses = messages.groupBy("member").agg(F.sum("value").alias("lost"))
-        touched = latest(stack(table.rows for table in history).join(losses, "member")).where(~is_peeled)
-        wave = stored(touched.withColumn("core_degree", F.col("core_degree") - F.col("lost")).drop("lost"))
-        if wave.totals["peeled"] and 2 * gone >= history[0].totals["members"]:
-            history, gone, earlier = [folded(history, ~is_peeled)], 0, remaining
-            remaining = earlier.towards(history[0].rows)
-            if earlier is not graph:
-                earlier.discard()
-        elif len(history) > _MAX_CHANGE_TABLES:
-            history = [history[0], folded(history[1:], F.lit(True))]
+    with ExitStack() as pins:
+        pins.enter_context(remaining.pinned())
+        while wave.totals["peeled"]:
+            history, gone = [*history, wave], gone + wave.totals["peeled"]
+            messages = remaining.send(wave.rows.where(is_peeled).select("member", F.lit(1).alias("value")))
+            losses = messages.groupBy("member").agg(F.sum("value").alias("lost"))
+            if wave.totals["reach"] <= MAX_BROADCAST_KEYS:
+                losses = F.broadcast(losses)
+            touched = latest(stack(table.rows for table in history).join(losses, "member")).where(~is_peeled)
+            wave = stored(touched.withColumn("core_degree", F.col("core_degree") - F.col("lost")).drop("lost"))
+            if wave.totals["peeled"] and 2 * gone >= history[0].totals["members"]:
+                history, gone, earlier = [folded(history, ~is_peeled)], 0, remaining
+                pins.close()
+                remaining = earlier.towards(history[0].rows)
+                pins.enter_context(remaining.pinned())
+                if earlier is not graph:
+                    earlier.discard()
+            elif len(history) > _MAX_CHANGE_TABLES:
+                history = [history[0], folded(history[1:], F.lit(True))]
     members = latest(stack(table.rows for table in [*history, wave]))
-    return members.where(~is_peeled).select("member", "core_degree", "degree")
+    return graph.named(members.where(~is_peeled).select("member", "core_degree", "degree"))

@@ -31,6 +31,12 @@ def random_casts(seed: int, people: int = 90) -> dict[str, set[str]]:
     return {f"tt{number}": cast for number, cast in enumerate(casts)}
 
 
+def troupe_casts(titles: int) -> dict[str, set[str]]:
+    """Casts of five, each from one of 40 troupes of 50 people."""
+    rng = random.Random(titles)
+    return {f"tt{at}": {f"nm{at % 40}-{person}" for person in rng.sample(range(50), 5)} for at in range(titles)}
+
+
 def as_memberships(spark, casts: dict[str, set[str]]):
     return frame(spark, [(group, member) for group in casts for member in casts[group]], "group string, member string")
 

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from cinelake.operators import overlap, skew
+from cinelake.session import overridden
 from tests.awkward import awkward_tables
 from tests.support import write_catalogue
 
@@ -79,3 +82,30 @@ def written(monkeypatch) -> dict[Path, int]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
     return counts
+
+
+@pytest.fixture
+def shuffled_by(spark, monkeypatch) -> Iterator[Callable[[Callable], int]]:
+    """A function that runs an action and tells how many bytes it shuffled. No table is broadcast for being small."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def total() -> int:
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.values())
+
+    def write_and_look(writer, *args, **options):
+        """Spark removes the files of a shuffle some time after its last use."""
+        write(writer, *args, **options)
+        total()
+
+    def measure(action: Callable) -> int:
+        before = total()
+        action()
+        return total() - before
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield measure

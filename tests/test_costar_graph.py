@@ -8,7 +8,7 @@ from cinelake.operators import overlap, skew
 from cinelake.operators.connectivity import components, distances
 from cinelake.operators.graph import MemberGraph, core, page_rank
 from tests import brute_force
-from tests.brute_force import as_memberships, casts_in, neighbours, random_casts
+from tests.brute_force import as_memberships, casts_in, neighbours, random_casts, troupe_casts
 from tests.support import assert_rows
 
 
@@ -120,6 +120,14 @@ def test_peeling_a_tail_writes_only_those_it_touches(spark, written):
     assert sum(written.values()) < len(neighbours(casts)) + 3 * 20
 
 
+def test_further_waves_do_not_shuffle_the_edges_again(spark, shuffled_by):
+    def cost(tail: int) -> int:
+        graph = MemberGraph(as_memberships(spark, troupe_casts(4000) | chain(tail)))
+        return shuffled_by(lambda: core(graph, 2).count())
+
+    assert cost(16) < 1.3 * cost(1)
+
+
 def test_communities_are_cohesive_and_hold_their_troupes(spark, medium_catalogue):
     graph = neighbours(casts_in(medium_catalogue))
     rows = costars.costar_communities(spark, medium_catalogue).collect()
