@@ -38,7 +38,7 @@ def _troupes(overlap: Overlap) -> DataFrame:
     """Each director and performer with the name of their ``troupe``'s pool."""
     communities = Communities(overlap.members.union(overlap.partners).distinct())
     communities.propagate(MIN_GAIN)
-    return communities.labels.select("member", prefixed(_TROUPE, F.col("label.member")).alias("troupe"))
+    return communities.labels.select("member", prefixed(_TROUPE, F.col("label").cast("string")).alias("troupe"))
 
 
 def _with_counterpart(people: DataFrame, others: DataFrame) -> DataFrame:

@@ -50,14 +50,16 @@ def find_communities(credits: DataFrame, min_gain: float = 0.03) -> DataFrame:
     Troupes and scenes are named after their least ``nconst``.
     """
     communities = Communities(by_title(casts(credits)))
-    communities.propagate(min_gain)
-    troupes = communities.labels.withColumnRenamed("label", "troupe")
-    communities.merge(min_gain)
-    communities.propagate(min_gain)
-    nested = communities.labels.join(troupes, "member").select("member", F.struct("label", "troupe").alias("label"))
+    with communities.pinned():
+        communities.propagate(min_gain)
+        troupes = communities.labels.withColumnRenamed("label", "troupe")
+        communities.merge(min_gain)
+        communities.propagate(min_gain)
+    labels = materialize(communities.labels.join(troupes, "member"))
+    nested = labels.select("member", F.struct("label", "troupe").alias("label"))
     return (
-        name_clusters(communities.labels, "community")
-        .join(name_clusters(materialize(nested), "troupe"), "member")
+        name_clusters(labels.drop("troupe"), "community")
+        .join(name_clusters(nested, "troupe"), "member")
         .withColumnRenamed("member", "nconst")
     )
 

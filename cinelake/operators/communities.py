@@ -5,12 +5,16 @@ tight communities. Merging those while modularity rises, as the Louvain method d
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import both_ways
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.ordering import numbered
+from cinelake.operators.skew import SpreadRows, lookup_join, spread_join
 from cinelake.sources.scratch import ScratchTable, materialize
 
 # A member or group this many times the size of the average one says little about who belongs together.
@@ -19,21 +23,24 @@ _HUB_FACTOR = 100
 _MIN_SHARE_OF_BEST_GAIN = 0.5
 
 
-def _damping(size: Column, memberships: int, holders: float | None) -> Column:
+def _damping(size: Column, memberships: int, holders: int) -> Column:
     """1 for an ordinary one of the ``holders`` of the memberships, a member or a group, and ever less for a hub."""
-    ordinary = min(2 * math.sqrt(memberships), _HUB_FACTOR * memberships / round(holders or 1))
+    ordinary = min(2 * math.sqrt(memberships), _HUB_FACTOR * memberships / (holders or 1))
     return F.least(ordinary / size, F.lit(1.0)) ** 3
 
 
 def _winning_labels(votes: DataFrame, voter: str) -> DataFrame:
-    """Each voter's heaviest ``label`` with its number of ``votes``. Rounding hides the order of summing."""
+    """Each voter's heaviest ``label``, with its number of ``votes`` out of all the voter's, ``size``.
+
+    Rounding hides the order of summing.
+    """
     weight = F.sum("weight").cast("float").alias("weight")
     return (
         votes.groupBy(voter, "label")
         .agg(weight, F.count("*").alias("votes"))
         .groupBy(voter)
-        .agg(F.max(F.struct("weight", "label", "votes")).alias("best"))
-        .select(voter, "best.label", "best.votes")
+        .agg(F.max(F.struct("weight", "label", "votes")).alias("best"), F.sum("votes").alias("size"))
+        .select(voter, "best.label", "best.votes", "size")
     )
 
 
@@ -44,24 +51,33 @@ class Communities:
     repeatable. Every membership votes, but those of hubs, which would draw everyone into one community, weigh little:
     they decide only for those who have no closer ties.
 
-    Attributes:
-        labels: Each ``member`` with its current ``label``.
+    Members and labels are numbers, in the order that breaks the ties. Weights travel with the labels, so that a step
+    shuffles one short vote per membership each way.
     """
 
     def __init__(self, memberships: DataFrame):
-        stored = ScratchTable(memberships)
-        sized = stored.rows
-        for holder, size in (("member", "groups"), ("group", "members")):
-            sized = lookup_join(sized, stored.rows.groupBy(holder).agg(F.count("*").alias(size)), [holder])
-        groups, members = F.col("groups"), F.col("members")
-        links = ScratchTable(sized, count=F.count("*"), members=F.sum(1 / groups), groups=F.sum(1 / members))
+        stored = ScratchTable(memberships, count=F.count("*"))
+        members = numbered(stored.rows.groupBy("member").agg(F.count("*").alias("size")), ["size", "member"])
+        number, size = F.col("number"), F.col("size")
+        self._ids, self._count = members.rows.drop("size"), stored.totals["count"]
+        links = materialize(spread_join(stored.rows, self._ids, ["member"]).select("group", number.alias("member")))
+        groups = stored.rows.select("group").distinct().count()
         stored.discard()
-        self._count = links.totals["count"]
-        of_member = _damping(groups, self._count, links.totals["members"])
-        of_group = (members - 1) * _damping(members, self._count, links.totals["groups"])
-        self._from_members = links.rows.select("group", "member", of_member.alias("weight"))
-        self._from_groups = links.rows.select("group", "member", of_group.alias("weight"))
-        self.labels = links.rows.select("member", F.struct("groups", "member").alias("label")).distinct()
+        self._member_weight = _damping(size, self._count, members.totals["count"]).alias("weight")
+        self._group_weight = ((size - 1) * _damping(size, self._count, groups)).alias("weight")
+        self._by_member, self._by_group = SpreadRows(links, ["member"]), SpreadRows(links, ["group"])
+        self._labels = members.rows.select(number.alias("member"), number.alias("label"), size)
+
+    @property
+    def labels(self) -> DataFrame:
+        """Each ``member`` with its current ``label``."""
+        return self._labels.withColumnRenamed("member", "number").join(self._ids, "number").select("member", "label")
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Keep the memberships in place for a series of steps."""
+        with self._by_member.pinned(), self._by_group.pinned():
+            yield
 
     def propagate(self, min_gain: float) -> None:
         """Give each group the label of most of its members, then each member that of most of its company.
@@ -70,9 +86,12 @@ class Communities:
         """
         stored, gain = None, math.inf
         while gain > min_gain * self._count:
-            votes = lookup_join(self._from_groups, self._group_labels(), ["group"])
-            earlier, stored = stored, ScratchTable(_winning_labels(votes, "member"), within=F.sum("votes"))
-            gain, self.labels = stored.totals["within"] or 0, stored.rows.drop("votes")
+            of_groups = ScratchTable(self._group_labels().select("group", "label", self._group_weight))
+            votes = self._by_group.join(of_groups.rows)
+            elected = self._by_member.summarize(votes, partial(_winning_labels, voter="member"))
+            earlier, stored = stored, ScratchTable(elected, within=F.sum("votes"))
+            of_groups.discard()
+            gain, self._labels = stored.totals["within"] or 0, stored.rows.drop("votes")
             if earlier:
                 gain -= earlier.totals["within"]
                 earlier.discard()
@@ -84,13 +103,12 @@ class Communities:
             mergers = self._mergers()
             gain = mergers.totals["gain"] or 0
             if gain:
-                moved = lookup_join(self.labels, _followed_to_their_ends(mergers), ["label"], "left")
-                self.labels = materialize(moved.select("member", F.coalesce("target", "label").alias("label")))
+                moved = lookup_join(self._labels, _followed_to_their_ends(mergers), ["label"], "left")
+                self._labels = materialize(moved.select("member", F.coalesce("target", "label").alias("label"), "size"))
 
     def _mergers(self) -> ScratchTable:
         """The ``target`` of each ``label`` that merges, and the total ``gain`` in modularity that they expect."""
-        of_groups = self._group_labels().withColumnRenamed("label", "other")
-        ends = both_ways(lookup_join(self._votes(), of_groups, ["group"]), "label", "other", "weight")
+        ends = both_ways(self._votes_with_outcome(), "label", "other", "weight")
         ties = ScratchTable(ends.groupBy("label", "other").agg(F.sum("weight").alias("ties")), total=F.sum("ties"))
         total = ties.totals["total"] or 1
         volumes = ties.rows.groupBy("label").agg(F.sum("ties").cast("float").alias("volume"))
@@ -110,10 +128,19 @@ class Communities:
         return mergers
 
     def _votes(self) -> DataFrame:
-        return lookup_join(self._from_members, self.labels, ["member"])
+        return self._by_member.join(self._labels.select("member", "label", self._member_weight))
+
+    def _votes_with_outcome(self) -> DataFrame:
+        """The votes, with the label that won their group as ``other``. That takes one shuffle unless a group is hot."""
+        if self._by_group.is_skewed:
+            winners = self._group_labels().select("group", F.col("label").alias("other"))
+            return lookup_join(self._votes(), winners, ["group"])
+        tallies = self._votes().repartition("group").groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+        best = F.max(F.struct(F.col("weight").cast("float"), "label")).over(Window.partitionBy("group"))
+        return tallies.withColumn("other", best.label)
 
     def _group_labels(self) -> DataFrame:
-        return _winning_labels(self._votes(), "group").drop("votes")
+        return self._by_group.summarize(self._votes(), partial(_winning_labels, voter="group"))
 
 
 def _followed_to_their_ends(mergers: ScratchTable) -> DataFrame:

@@ -128,6 +128,11 @@ def test_further_waves_do_not_shuffle_the_edges_again(spark, shuffled_by):
     assert cost(16) < 1.3 * cost(1)
 
 
+def test_communities_shuffle_few_bytes_per_credit(spark, shuffled_by):
+    credits = as_memberships(spark, troupe_casts(4000)).toDF("tconst", "nconst")
+    assert shuffled_by(lambda: costars.find_communities(credits).collect()) / credits.count() < 300
+
+
 def test_communities_are_cohesive_and_hold_their_troupes(spark, medium_catalogue):
     graph = neighbours(casts_in(medium_catalogue))
     rows = costars.costar_communities(spark, medium_catalogue).collect()
