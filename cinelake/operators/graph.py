@@ -1,13 +1,16 @@
 """Degrees, PageRank and cores of the graph that links any two members of a group."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, nullcontext
 from copy import copy
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.blocks import Blocks
 from cinelake.operators.crowds import Crowds
 from cinelake.operators.frames import both_ways, stack
 from cinelake.operators.ordering import numbered
@@ -28,6 +31,7 @@ class _CrowdRelay:
     def __init__(self, crowds: Crowds):
         members = crowds.own.members.select("member", "circle")
         first_meetings = crowds.links.where(F.col("met") == F.col("shared")).select("circle", "partner_circle")
+        self._seats, self._first_meetings = members, first_meetings
         self._deposits = SpreadRows(members.withColumnRenamed("circle", "partner_circle"), ["member"])
         self._draws = SpreadRows(first_meetings, ["partner_circle"])
         self._members = SpreadRows(members, ["circle"])
@@ -45,6 +49,20 @@ class _CrowdRelay:
         circles = self._draws.join(pools).groupBy("circle").agg(total)
         return self._members.join(circles).select("member", "value")
 
+    def legs(self) -> tuple[list[DataFrame], int]:
+        """The steps of :meth:`send` as edges between numbered members and circles, and the number of circles."""
+        circles = numbered(self._seats.select("circle").distinct(), ["circle"])
+
+        def with_number(rows: DataFrame, circle: str) -> DataFrame:
+            found = lookup_join(rows, circles.rows.withColumnRenamed("circle", circle), [circle])
+            return found.withColumn(circle, F.col("number")).drop("number")
+
+        seats = materialize(with_number(self._seats, "circle"))
+        meetings = materialize(with_number(with_number(self._first_meetings, "circle"), "partner_circle"))
+        ends = (seats, "member", "circle"), (meetings, "partner_circle", "circle"), (seats, "circle", "member")
+        legs = [rows.select(source, target, F.lit(1)).toDF("source", "target", "sign") for rows, source, target in ends]
+        return legs, circles.totals["count"]
+
 
 class MemberGraph:
     """The graph of distinct pairs of ``group`` and ``member``, in which members of a group are neighbours.
@@ -69,7 +87,7 @@ class MemberGraph:
         self._store(edges)
 
     def _store(self, edges: DataFrame) -> None:
-        self._stored_edges = ScratchTable(edges)
+        self._stored_edges = ScratchTable(edges, count=F.count("*"))
         self._edges = SpreadRows(self._stored_edges.rows, ["partner"])
 
     def named(self, rows: DataFrame) -> DataFrame:
@@ -101,6 +119,24 @@ class MemberGraph:
         received = along_edges.select("member", (F.col("sign") * F.col("value")).alias("value"))
         return stack([received, self._relay.send(values)]) if self._relay else received
 
+    @contextmanager
+    def in_blocks(self) -> Iterator[tuple[Blocks, Callable[[RDD], RDD]]]:
+        """Blocks of the members, and :meth:`send` for vectors over them. That is cheaper if all send, and often."""
+        edges = self._stored_edges.rows.select("partner", "member", "sign").toDF("source", "target", "sign")
+        legs, circles = self._relay.legs() if self._relay else ([], 0)
+        edge_count = self._stored_edges.totals["count"] + sum(leg.count() for leg in legs)
+        blocks = Blocks(edges.sparkSession, max(self._members.totals["count"], circles), edge_count)
+        with ExitStack() as pins:
+            along_edges, *along_legs = (pins.enter_context(blocks.sums_along(rows)) for rows in [edges, *legs])
+
+            def with_relay(values: RDD) -> RDD:
+                relayed = values
+                for along_leg in along_legs:
+                    relayed = along_leg(relayed)
+                return along_edges(values).join(relayed, blocks.count).mapValues(sum)
+
+            yield blocks, with_relay if legs else along_edges
+
     def degrees(self) -> DataFrame:
         """Each ``member`` that has neighbours, with their number as ``degree``."""
         counts = self._stored_edges.rows.select("member", F.col("sign").alias("value"))
@@ -110,27 +146,44 @@ class MemberGraph:
         return counts.groupBy("member").agg(F.sum("value").alias("degree"))
 
 
-def _gather(state: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of ``state`` with the sum of their member's messages as ``value``, in one shuffle."""
-    kept = [F.max(name).alias(name) for name in state.columns if name != "member"]
-    return (
-        stack([state, messages])
-        .groupBy("member")
-        .agg(*kept, F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
-        .where(F.col("degree").isNotNull())
-    )
+def _hand_on(state: RDD, send: Callable[[RDD], RDD], damping: float) -> RDD:
+    """Add what each member has ``received``: its new residual, if everyone added their residual to their rank."""
+    sums = send(state.mapValues(lambda own: own["residual"] / np.maximum(own["degree"], 1)))
+    return state.join(sums, state.getNumPartitions()).mapValues(lambda pair: pair[0] | {"received": damping * pair[1]})
 
 
-def _is_accurate(rank: Column, residual: Column, largest_residual: float) -> Column:
-    """An aggregate that tells whether the residuals prove every rank to be within its tolerance.
+def _progress(state: RDD, largest_residual: float) -> tuple[float, float, bool]:
+    """The error and the curvature that set the next step, and whether the residuals prove every rank accurate.
 
     A residual of ``1 - damping`` everywhere would put each rank off by itself, and one of that times the
     degree would put it off by its degree. Nine tenths of the tolerance are spent on the first kind. Most of the
     rest goes to the second, which spares a hub from being solved to the same absolute precision as everyone else.
     """
-    excess = (F.abs(residual) / largest_residual - 0.9) / F.col("degree")
-    allowance = 0.09 * rank / F.col("degree")
-    return F.coalesce(F.max(excess) <= F.min(allowance), F.lit(True))
+
+    def of_block(own: dict) -> tuple:
+        names = "degree", "rank", "residual", "received"
+        degree, rank, residual, received = (own[name][own["degree"] > 0] for name in names)
+        return (
+            np.sum(residual * residual / degree),
+            np.sum(residual * (residual - received) / degree),
+            np.max((np.abs(received) / largest_residual - 0.9) / degree, initial=-np.inf),
+            np.min(0.09 * (rank + residual) / degree, initial=np.inf),
+        )
+
+    errors, curvatures, excesses, allowances = zip(*state.values().map(of_block).collect())
+    return sum(errors), sum(curvatures), max(excesses) <= min(allowances)
+
+
+def _stepped(state: RDD, step: float, momentum: float) -> RDD:
+    """The state after one step of conjugate gradients."""
+
+    def move(own: dict) -> dict:
+        direction = own["residual"] + momentum * own["direction"]
+        effect = own["residual"] - own["received"] + momentum * own["effect"]
+        moved = {"rank": own["rank"] + step * direction, "residual": own["residual"] - step * effect}
+        return {"degree": own["degree"], "direction": direction, "effect": effect, **moved}
+
+    return state.mapValues(move)
 
 
 def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -138,37 +191,32 @@ def page_rank(graph: MemberGraph, damping: float = 0.85, tolerance: float = 0.01
 
     The graph is undirected, so the PageRank equation is symmetric once scaled by degree, and conjugate gradients
     solve it in about a third of the passes of power iteration. In the form due to Chronopoulos and Gear, a pass
-    hands each member's ``residual``, the rank it still lacks, to its neighbours. The sums that set the next step
-    are observed while that is written.
+    hands each member's ``residual``, the rank it still lacks, to its neighbours. Nothing else moves: the state stays
+    cached in its blocks. The passes are few, so Spark can recompute a lost block from its lineage.
     """
     if not 0 < tolerance <= 0.1:
         raise ValueError("The tolerance must be above 0 and at most 0.1")
-    degree, rank, residual = F.col("degree"), F.col("rank"), F.col("residual")
-    # If everyone added their residual to their rank, what they received would be their new residual.
-    received = damping * F.col("value")
-
-    def hand_on(state: DataFrame) -> ScratchTable:
-        return ScratchTable(
-            _gather(state, graph.send(state.select("member", (residual / degree).alias("value")))),
-            error=F.sum(residual * residual / degree),
-            curvature=F.sum(residual * (residual - received) / degree),
-            is_accurate=_is_accurate(rank + residual, received, (1 - damping) * tolerance),
-        )
 
-    start = {"rank": 0.0, "residual": 1 - damping, "direction": 0.0, "effect": 0.0}
-    stored = hand_on(materialize(graph.degrees()).withColumns({name: F.lit(value) for name, value in start.items()}))
-    last_error, step = math.inf, 1.0
-    while not stored.totals["is_accurate"]:
-        error = stored.totals["error"]
-        momentum = error / last_error
-        step = error / (stored.totals["curvature"] - momentum * error / step)
-        direction = residual + momentum * F.col("direction")
-        effect = residual - received + momentum * F.col("effect")
-        moved = {"rank": rank + step * direction, "residual": residual - step * effect}
-        state = stored.rows.withColumns({**moved, "direction": direction, "effect": effect}).drop("value")
-        previous, stored, last_error = stored, hand_on(state), error
-        previous.discard()
-    return graph.named(stored.rows.select("member", "degree", (rank + residual).alias("rank")))
+    def start(degree: np.ndarray) -> dict:
+        zeros = dict.fromkeys(("rank", "direction", "effect"), np.zeros_like(degree))
+        return {"degree": degree, "residual": (1 - damping) * (degree > 0), **zeros}
+
+    with graph.in_blocks() as (blocks, send):
+        previous = moved = send(blocks.ones()).mapValues(start).persist(StorageLevel.MEMORY_AND_DISK)
+        last_error, step = math.inf, 1.0
+        while True:
+            state = _hand_on(moved, send, damping).persist(StorageLevel.MEMORY_AND_DISK)
+            error, curvature, is_accurate = _progress(state, (1 - damping) * tolerance)
+            previous.unpersist()
+            if is_accurate:
+                break
+            momentum = error / last_error
+            step = error / (curvature - momentum * error / step)
+            previous, moved, last_error = state, _stepped(state, step, momentum), error
+        solved = state.mapValues(lambda own: (own["degree"], own["rank"] + own["residual"]))
+        ranks = materialize(blocks.rows(solved, "degree", "rank").where(F.col("degree") > 0))
+        state.unpersist()
+    return graph.named(ranks.select(F.col("node").alias("member"), F.col("degree").cast("bigint"), "rank"))
 
 
 def core(graph: MemberGraph, min_degree: int) -> DataFrame:

@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 
 from cinelake.network import costars
-from cinelake.operators import overlap, skew
+from cinelake.operators import blocks, overlap, skew
+from cinelake.operators import graph as graph_module
 from cinelake.operators.connectivity import components, distances
 from cinelake.operators.graph import MemberGraph, core, page_rank
 from tests import brute_force
@@ -49,6 +50,38 @@ def test_ranks_of_a_regular_graph_need_no_step(spark):
     assert_ranks(page_rank(MemberGraph(as_memberships(spark, casts))), neighbours(casts))
 
 
+def test_ranks_of_a_crowd_that_has_no_stored_edges(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_PAIRS_PER_GROUP", 10)
+    casts = {"crowd": {f"nm{at}" for at in range(5)}, "pair": {"one", "other"}}
+    assert_ranks(page_rank(MemberGraph(as_memberships(spark, casts))), neighbours(casts))
+
+
+def test_ranks_are_written_once_however_many_passes_they_take(spark, written):
+    casts = chain(30)
+    graph = MemberGraph(as_memberships(spark, casts))
+    written.clear()
+    assert_ranks(page_rank(graph), neighbours(casts))
+    assert sum(written.values()) == len(neighbours(casts))
+
+
+def test_ranks_in_small_blocks_survive_the_loss_of_all_that_executors_hold(spark, monkeypatch):
+    environment, progress, passes = spark._jvm.org.apache.spark.SparkEnv.get(), graph_module._progress, []
+
+    def lose_in_the_fourth_pass(state, largest_residual):
+        passes.append(state)
+        if len(passes) == 4:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, True)
+        return progress(state, largest_residual)
+
+    monkeypatch.setattr(graph_module, "_progress", lose_in_the_fourth_pass)
+    monkeypatch.setattr(blocks, "BLOCK_NODES", 8)
+    casts = random_casts(7)
+    assert_ranks(page_rank(MemberGraph(as_memberships(spark, casts))), neighbours(casts))
+    assert len(passes) >= 4
+
+
 def test_core(spark, small_catalogue):
     expected = brute_force.core(neighbours(casts_in(small_catalogue)), 10)
     assert_rows(costars.costar_core(spark, small_catalogue), expected)
