@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import stack
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import SpreadRows
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, best_ratings, listed_people
+from cinelake.session import tasks_for
 from cinelake.sources.scratch import scratch_folder
 from cinelake.sources.sinks import Warehouse
 
 PERSON_DETAILS = "person_details"
 
+# A listing takes some 50 times more memory while it is grouped than in a shuffle, so tasks are sized by rows.
+LISTINGS_PER_TASK = 250_000
+
 _ROLES = ("acted", "directed", "written")
 
 
@@ -21,9 +25,10 @@ def _bodies_of_work(credits: DataFrame, crew: DataFrame, ratings: DataFrame) ->
     """Each person's titles per role, their audience and their most voted title. A title's votes count once."""
     listings = attributed(credits), listed_people(crew, "directors"), listed_people(crew, "writers")
     parts = stack(rows.select("tconst", "nconst", F.lit(True).alias(role)) for role, rows in zip(_ROLES, listings))
-    votes = F.col("number_of_votes")
+    votes, tasks = F.col("number_of_votes"), tasks_for(parts.sparkSession, parts.count(), LISTINGS_PER_TASK)
     return (
-        spread_join(parts, best_ratings(ratings), ["tconst"], "left")
+        SpreadRows(parts, ["tconst"])
+        .join(best_ratings(ratings), "left", tasks)
         .groupBy("tconst", "nconst", votes)
         .agg(*(F.bool_or(role).alias(role) for role in _ROLES))
         .groupBy("nconst")

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from cinelake.jobs import person_details
+from cinelake.plans.catalogue import Catalogue
 from cinelake.queries import available_queries
 from cinelake.reports.acting import performer_careers
 from cinelake.reports.dashboard import films_per_release_year
 from cinelake.session import overridden
+from tests.support import write_catalogue
 
 READ_ONLY = {
     name: query
@@ -44,3 +47,11 @@ def test_removing_repeated_credits_reuses_the_shuffle_of_the_join(spark, plan_of
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(performer_careers)
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["tconst", "tconst", "nconst"]
+
+
+@pytest.mark.parametrize("listings", [5_000, 10_000])
+def test_bodies_of_work_get_more_tasks_as_the_listings_grow(spark, plan_of, tmp_path, monkeypatch, listings):
+    monkeypatch.setattr(person_details, "LISTINGS_PER_TASK", 10)
+    folder = write_catalogue(tmp_path, title_principals=[(f"tt{at}", 1, "nm1", "actor") for at in range(listings)])
+    plan = plan_of(lambda *_: person_details.person_details(Catalogue(spark, folder).cleaned_tables()))
+    assert re.search(rf"hashpartitioning\(tconst#\d+, {listings // 10}\), REPARTITION_BY_NUM", plan)
