@@ -14,9 +14,10 @@ from cinelake.models.features import is_held_out
 from cinelake.network.collaborations import by_title
 from cinelake.operators.communities import Communities
 from cinelake.operators.crowds import Crowds
+from cinelake.operators.frames import stack
 from cinelake.operators.ordering import top_per_group, with_running_total
 from cinelake.operators.overlap import Overlap
-from cinelake.operators.skew import lookup_join, tiled_join, with_totals
+from cinelake.operators.skew import SpreadRows, lookup_join, tiled_join, with_totals
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import casts, directors
 from cinelake.sources.scratch import ScratchTable, materialize
@@ -27,6 +28,8 @@ MIN_GAIN = 0.03
 PRIOR_TITLES = 50
 
 _EVERYONE, _TROUPE, _CIRCLE = "everyone", "troupe ", "circle "
+# Above every score, so that it marks a known partner whichever pools they are drawn from.
+_KNOWN = float("inf")
 
 
 def _band(rank: Column) -> Column:
@@ -37,19 +40,32 @@ def _band(rank: Column) -> Column:
 def _troupes(overlap: Overlap) -> DataFrame:
     """Each director and performer with the name of their ``troupe``'s pool."""
     communities = Communities(overlap.members.union(overlap.partners).distinct())
-    communities.propagate(MIN_GAIN)
-    return communities.labels.select("member", prefixed(_TROUPE, F.col("label").cast("string")).alias("troupe"))
+    with communities.pinned():
+        communities.propagate(MIN_GAIN)
+    troupe = prefixed(_TROUPE, F.col("label").cast("string")).alias("troupe")
+    return materialize(communities.labels).select("member", troupe)
 
 
-def _with_counterpart(people: DataFrame, others: DataFrame) -> DataFrame:
-    """Each person with the number of ``titles`` they share with at least one of ``others`` but themselves."""
-    extremes = others.groupBy("group").agg(F.min("member").alias("first"), F.max("member").alias("last"))
-    return (
-        lookup_join(people, extremes, ["group"])
-        .where((F.col("first") != F.col("member")) | (F.col("last") != F.col("member")))
-        .groupBy("member")
+def _with_counterpart(overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The directors and the performers, with the ``titles`` they share with anyone on the other side but themselves."""
+    directs, member = F.col("directs"), F.col("member")
+    seats = stack(
+        [overlap.members.withColumn("directs", F.lit(True)), overlap.partners.withColumn("directs", F.lit(False))]
+    )
+    sides = {"director": F.when(directs, member), "performer": F.when(~directs, member)}
+    firsts = {f"first_{side}": F.min(person) for side, person in sides.items()}
+    lasts = {f"last_{side}": F.max(person) for side, person in sides.items()}
+
+    def meets(side: str) -> Column:
+        return (F.col(f"first_{side}") != member) | (F.col(f"last_{side}") != member)
+
+    counted = materialize(
+        with_totals(seats, ["group"], **firsts, **lasts)
+        .where(F.when(directs, meets("performer")).otherwise(meets("director")))
+        .groupBy("member", "directs")
         .agg(F.count("*").alias("titles"))
     )
+    return counted.where(directs).drop("directs"), counted.where(~directs).drop("directs")
 
 
 def _branch(tiers: int) -> Column:
@@ -67,17 +83,20 @@ def _ranked(pooled: DataFrame) -> DataFrame:
 
 
 def _draw(seekers: DataFrame, wanted_pools: Column, pools: DataFrame) -> DataFrame:
-    """The first ``depth`` partners of each of a seeker's wanted pools, each once and with their best score."""
+    """The first ``depth`` partners of each of a seeker's wanted pools, with the ``score`` they have in each."""
     bands = F.sequence(_band(F.lit(1)), _band(F.col("depth")))
     requests = seekers.withColumn("pool", F.explode(wanted_pools)).withColumn("band", F.explode(bands))
     return (
         tiled_join(requests, pools, ["pool", "band"])
         .where((F.col("rank") <= F.col("depth")) & (F.col("partner") != F.col("member")))
-        .groupBy("member", "partner")
-        .agg(F.max("score").alias("score"))
+        .select("member", "partner", "score")
     )
 
 
+def _best_scores(drawn: DataFrame) -> DataFrame:
+    return drawn.groupBy("member", "partner").agg(F.max("score").alias("score"))
+
+
 def _open_branches(seekers: DataFrame, performers: DataFrame, crowds: Crowds) -> DataFrame:
     """Each seeker with up to ``depth`` pools, ``branch``, none of whose performers shares a huge cast with them.
 
@@ -101,7 +120,7 @@ def _open_branches(seekers: DataFrame, performers: DataFrame, crowds: Crowds) ->
         askers = seekers.groupBy(*own).agg(F.max(F.col("depth") + F.col("spoiled")).alias("depth"))
         drawn = _draw(materialize(tiled_join(askers, open_so_far, ["own"])), F.array("branch"), branches)
         # A branch's name ends with its lowest circle.
-        drawn = drawn.withColumn("partner_circle", F.substring_index("partner", " ", -1))
+        drawn = _best_scores(drawn).withColumn("partner_circle", F.substring_index("partner", " ", -1))
         placed = lookup_join(drawn, askers, ["member"])
         unmet = lookup_join(placed, crowds.links, ["circle", "partner_circle"], "left_anti")
         ranked = with_running_total(materialize(unmet), ["member"], [F.desc("score"), "partner"], F.lit(1), "ahead")
@@ -115,7 +134,8 @@ def suggest_performers(crew: DataFrame, credits: DataFrame, count: int = 10) ->
     """For each director who has directed a performer, the best ``count`` performers that are new to them."""
     overlap = Overlap(by_title(directors(crew)), by_title(casts(credits)))
     troupes, crowds = _troupes(overlap), overlap.crowds
-    performers = _with_counterpart(overlap.partners, overlap.members).join(troupes, "member")
+    directing, acting = _with_counterpart(overlap)
+    performers = acting.join(troupes, "member")
     own_pools = wanted_pools = [F.col("troupe"), F.lit(_EVERYONE)]
     if crowds:
         performers = performers.join(crowds.other.paths, "member", "left")
@@ -124,16 +144,19 @@ def suggest_performers(crew: DataFrame, credits: DataFrame, count: int = 10) ->
     pools = _ranked(performers.select(pool, F.col("member").alias("partner"), "titles"))
     known = materialize(overlap.ordinary_pairs().select("member", "partner"))
     seekers = materialize(
-        _with_counterpart(overlap.members, overlap.partners)
-        .join(troupes, "member")
+        directing.join(troupes, "member")
         .join(known.groupBy("member").count(), "member", "left")
         .select("member", "troupe", (F.coalesce("count", F.lit(0)) + count + 1).alias("depth"))
     )
+    by_director = SpreadRows(known, ["member"])
 
-    def best_strangers(drawn: DataFrame) -> DataFrame:
-        strangers = drawn.join(known, ["member", "partner"], "left_anti")
+    def shortlist(pairs: DataFrame) -> DataFrame:
+        strangers = _best_scores(pairs).where(F.col("score") < _KNOWN)
         return top_per_group(strangers, ["member"], [F.desc("score"), "partner"], count)
 
+    def best_strangers(drawn: DataFrame) -> DataFrame:
+        return by_director.summarize(stack([drawn, known.withColumn("score", F.lit(_KNOWN))]), shortlist)
+
     best = best_strangers(overlap.without_crowd_partners(_draw(seekers, F.array(*wanted_pools), pools)))
     if crowds:
         # A director comes up short only if they share huge casts with the top of every pool they drew from.

@@ -8,6 +8,7 @@ from cinelake.models.ratings import predict_title_rating
 from cinelake.models.segments import cluster_movies
 from cinelake.operators import overlap
 from tests.awkward import awkward_tables
+from tests.brute_force import troupe_casts
 from tests.support import assert_rows, select, write_catalogue
 
 
@@ -173,3 +174,11 @@ def test_directors_who_know_everyone_are_not_paired_with_everyone(spark, tmp_pat
     rows = recommend_performers(spark, write_catalogue(tmp_path, title_crew=crew, title_principals=credits)).collect()
     assert_rows([row[:2] for row in rows], [("newcomer", rank) for rank in range(1, 11)])
     assert len({row.performer_nconst for row in rows} - {"nm0"}) == 10
+
+
+def test_suggestions_shuffle_few_bytes_per_credit(spark, tmp_path, shuffled_by):
+    casts = troupe_casts(4000)
+    crew = [(title, f"d{at % 200}") for at, title in enumerate(casts)]
+    credits = [(title, 1, person, "actor") for title in casts for person in casts[title]]
+    folder = write_catalogue(tmp_path, title_crew=crew, title_principals=credits)
+    assert shuffled_by(lambda: recommend_performers(spark, folder).collect()) / len(credits) < 300
