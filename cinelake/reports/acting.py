character_roles: count titles in the shuffle that drops repeats

Symptom: character_roles shuffled 147 MB for 27 MB of credits (3.3 million rows).
Evidence: After a 50 MB shuffle to drop repeats, grouping sets sent each role on twice, by title and by performer; that was 2.8 million rows and 87 MB, because the pairs of name and title hardly reduce.
Fix: Shuffle the roles by title, where one window drops repeats and marks each name once per title, so only counts per name and performer travel on. A narrow scan finds titles too large for one task, and those are still reduced step by step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 384 -> 258 s, shuffle 1.47 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 185 MB; at 6 GB of input CPU 1200 -> 791 s, shuffle 9.05 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.01 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 308 -> 265 s, shuffle 1.41 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -1,26 +1,62 @@
 """Reports on acting credits: characters and careers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.lists import json_strings
-from cinelake.operators.skew import spread_join
+from cinelake.operators.skew import hot_keys, spread_join
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import attributed, title_years
+from cinelake.plans.marts import identified
+from cinelake.session import shuffle_partitions
 
 
-def count_characters(credits: DataFrame) -> DataFrame:
-    """Each character name with its titles, its performers, and the one who played it in most titles."""
-    most_titles_first = F.when(F.isnotnull("nconst"), F.struct(-F.col("count"), "nconst"))
+def _roles(credits: DataFrame) -> DataFrame:
+    """A row of ``tconst``, ``nconst`` and ``name`` for every item of a character list, repeats included."""
+    return attributed(credits).select("tconst", "nconst", F.explode(json_strings(F.col("characters"))).alias("name"))
+
+
+def _tallies(credits: DataFrame) -> DataFrame:
+    """Rows whose ``count`` adds up to the titles in which ``nconst`` played ``name``, from one shuffle by title.
+
+    ``counts_title`` marks one row for each title that has the name, so those titles need no shuffle of their own.
+    The number of tasks is stated because Spark would merge them by compressed size, into larger sorts.
+    """
+    by_performer = Window.partitionBy("tconst", "name").orderBy("nconst")
+    return (
+        _roles(credits)
+        .repartition(shuffle_partitions(credits.sparkSession), "tconst")
+        .withColumn("before", F.lag("nconst").over(by_performer))
+        .where(~F.col("nconst").eqNullSafe(F.col("before")))
+        .select("name", "nconst", F.lit(1).alias("count"), F.isnull("before").alias("counts_title"))
+    )
+
+
+def _hot_tallies(credits: DataFrame) -> DataFrame:
+    """:func:`_tallies` for titles that are too large for one task. The marked rows have no performer."""
     return (
-        attributed(credits)
-        .select("tconst", "nconst", F.explode(json_strings(F.col("characters"))).alias("name"))
+        _roles(credits)
         .distinct()
         .groupingSets([["name", "tconst"], ["name", "nconst"]], "name", "tconst", "nconst")
         .count()
+        .select("name", "nconst", "count", F.isnotnull("tconst").alias("counts_title"))
+    )
+
+
+def count_characters(credits: DataFrame) -> DataFrame:
+    """Each character name with its titles, its performers, and the one who played it in most titles."""
+    if hot := hot_keys(identified(credits), ["tconst"]):
+        marked, is_hot = hot.with_lane_counts(credits), F.col("_lanes") > 1
+        tallies = _tallies(marked.where(~is_hot)).unionByName(_hot_tallies(marked.where(is_hot)))
+    else:
+        tallies = _tallies(credits)
+    most_titles_first = F.when(F.isnotnull("nconst"), F.struct(-F.col("count"), "nconst"))
+    return (
+        tallies.groupBy("name", "nconst")
+        .agg(F.sum("count").alias("count"), F.count_if("counts_title").alias("titles"))
         .groupBy(F.col("name").alias("character_name"))
         .agg(
-            F.count("tconst").alias("title_count"),
+            F.sum("titles").alias("title_count"),
             F.count("nconst").alias("performer_count"),
             F.min(most_titles_first).nconst.alias("top_nconst"),
         )
