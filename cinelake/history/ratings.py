rating_versions: shuffle the history once, by title

Symptom: rating_versions shuffled 70 MB for 12 MB of rating history (2.0 million rows).
Evidence: Settling retries shuffled 43 MB by title and day, and the windows then shuffled 28 MB by title. The sort and partial aggregate before the first shuffle removed only about 2% of the rows.
Fix: Shuffle by title once, and settle the days and find the periods on that one sort. A scan of the ids finds hot titles, which are still reduced to a reading a day before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 204 -> 158 s, shuffle 0.78 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 650 -> 476 s, shuffle 4.90 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.34 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 211 -> 190 s, shuffle 0.78 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.skew import SpreadRows
 from cinelake.plans.catalogue import Catalogue
 from cinelake.plans.entities import daily_readings, is_usable_rating, reading, title_names
+from cinelake.plans.marts import identified
 from cinelake.sources.scratch import scratch_folder, scratch_scope
 from cinelake.sources.sinks import overwrite_folder
 from cinelake.sources.versioned import VersionedTable
@@ -68,11 +70,8 @@ def apply_loads(table: VersionedTable, history: DataFrame) -> None:
             _upsert_news(table, reader.parquet(f"{folder}/load_day={day}"), labels[day])
 
 
-def rating_periods(history: DataFrame) -> DataFrame:
-    """One row for each period in which a title's rating stayed the same. ``valid_to`` is exclusive.
-
-    Dumps take their place by date, whenever they were loaded. The windows see one row per title and day.
-    """
+def _periods(history: DataFrame) -> DataFrame:
+    """The rows of :func:`rating_periods`. Every step groups by title, and the windows see one row per title and day."""
     by_date = Window.partitionBy("tconst").orderBy("dump_date")
     valid_to = F.lead("dump_date").over(by_date)
     return (
@@ -90,6 +89,16 @@ def rating_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def rating_periods(history: DataFrame) -> DataFrame:
+    """One row for each period in which a title's rating stayed the same. ``valid_to`` is exclusive.
+
+    Dumps take their place by date, whenever they were loaded. One shuffle by title serves both to settle each day and
+    to compare the days. Only a hot title is reduced to its daily readings first.
+    """
+    rows = identified(history)
+    return SpreadRows(rows, ["tconst"]).summarize(rows, _periods)
+
+
 def carry_forward(history: DataFrame, max_days: int = 7) -> DataFrame:
     """The daily readings, with each title's missing days up to the newest dump filled from its reading before.
 
