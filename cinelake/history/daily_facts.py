backfill_daily_facts: settle and filter readings in one shuffle

Symptom: backfill_daily_facts shuffled 82 MB for 24 MB of rating history and titles.
Evidence: Every retained reading was shuffled twice, 35 MB to settle retries by title and day and 31 MB for the join, though the 1.6 million readings gave only 0.95 million facts.
Fix: Shuffle the readings by title, and there both settle them and drop those without a kept title; hot titles are still reduced first. The rest reach the join in title order and compress better, so the write halves the advisory partition size to keep its tasks from growing.
Effect: at 1 GB of input CPU 291 -> 290 s, shuffle 0.90 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 407 -> 373 MB; at 6 GB of input CPU 904 -> 927 s, shuffle 5.69 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 440 MB; with hot keys, at 1 GB of input CPU 282 -> 301 s, shuffle 0.90 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 407 -> 373 MB.

@@ -1,19 +1,29 @@
 """Dated copies of the fact table, so that the dashboard of a past day can be reproduced."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import lookup_join
+from cinelake.operators.skew import SpreadRows, lookup_join
 from cinelake.plans.catalogue import Catalogue
-from cinelake.plans.entities import daily_readings
+from cinelake.plans.entities import daily_readings, title_ids
 from cinelake.plans.marts import FACT_COLUMNS, identified
+from cinelake.session import overridden
 from cinelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from cinelake.sources.sinks import replace_folder
 from cinelake.sources.storage import list_names
 
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def _half_sized_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Halve the shuffled bytes that Spark merges into one task, for the length of a ``with`` block."""
+    parse = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return overridden(spark, {_TASK_BYTES: str(max(1, parse(spark.conf.get(_TASK_BYTES)) // 2))})
+
 
 @dataclass(frozen=True)
 class DailyFacts:
@@ -28,9 +38,13 @@ class DailyFacts:
     retained_days: int = 10
 
     def backfill(self) -> DataFrame:
-        """Replace the folder with all retained days, in a single join, and return the stored facts."""
-        return self._replace_all(self._facts(self._retained_history()))
+        """Replace the folder with all retained days, joined at once, and return the stored facts."""
+        # Spark sizes tasks by compressed bytes. A title's readings reach the join side by side, so they compress to
+        # about half, but its facts take no less memory when they are sorted into days.
+        with scratch_scope(), _half_sized_tasks(self.history.sparkSession):
+            return self._replace_all(self._facts(self._retained_history()))
 
+    @scratch_scope()
     def rebuild(self, day: date) -> None:
         """Replace the facts of one retained day, keep the other retained days as they are, and expire the rest.
 
@@ -46,8 +60,7 @@ class DailyFacts:
             return
         stored = spark.read.schema(facts.schema).parquet(self.path)
         kept = stored.where((F.col("dump_date") > last_expired) & (F.col("dump_date") != day))
-        with scratch_scope():
-            self._replace_all(materialize(kept.unionByName(facts)))
+        self._replace_all(materialize(kept.unionByName(facts)))
 
     def _replace_all(self, facts: DataFrame) -> DataFrame:
         facts.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "dump_date")
@@ -57,10 +70,17 @@ class DailyFacts:
         return self.history.agg(F.date_sub(F.max("dump_date"), self.retained_days))
 
     def _retained_history(self) -> DataFrame:
-        return self.history.where(F.col("dump_date") > self._last_expired().scalar())
+        # The date is stored, or each pass over these rows would scan the whole history for it again.
+        return self.history.where(F.col("dump_date") > materialize(self._last_expired()).scalar())
 
     def _facts(self, dumps: DataFrame) -> DataFrame:
-        facts = lookup_join(identified(self.titles), daily_readings(dumps), ["tconst"])
+        """One shuffle by title settles the readings and drops those of other titles, before they go to the join."""
+
+        def of_known_titles(rows: DataFrame) -> DataFrame:
+            return daily_readings(rows).join(title_ids(self.titles), "tconst", "left_semi")
+
+        readings = SpreadRows(identified(dumps), ["tconst"]).summarize(dumps, of_known_titles)
+        facts = lookup_join(identified(self.titles), readings, ["tconst"])
         return facts.select(*FACT_COLUMNS, "dump_date")
 
 
